@@ -1,0 +1,6 @@
+SELECT workflow, date_trunc('hour', finished_at) AS window_start, count(*) AS runs,
+       count(*) FILTER (status = 'FAILED') AS failures, count(*) FILTER (status = 'TIMED_OUT') AS timeouts,
+       max(epoch_us(finished_at) - epoch_us(started_at)) AS slowest_us
+FROM (SELECT DISTINCT * FROM workflow_runs)
+WHERE finished_at IS NOT NULL
+GROUP BY ALL

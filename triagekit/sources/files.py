@@ -1,0 +1,60 @@
+"""Folder operations on whatever file system a location names: HDFS, a cloud store or local disk."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the Hadoop file system of the session. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def child(self, name: str) -> str:
+        """The full location of an entry."""
+        return f"{self.location}/{name}" if name else self.location
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._path(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The entries that Spark would read, sorted; none if the folder is absent."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._files.listStatus(self._path(name)))
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._path(name))
+
+    def first_touched(self, name: str) -> int:
+        """When the marker file ``name`` was made, in epoch milliseconds. Makes it if it is absent."""
+        self._files.createNewFile(self._path(name))
+        return self._files.getFileStatus(self._path(name)).getModificationTime()
+
+    def publish(self, staged: str, name: str) -> None:
+        """Make a finished folder visible under ``name`` in one step. Nothing is ever replaced."""
+        target = self._path(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(staged), target):
+            raise OSError(f"could not publish {self.child(name)}; is another job writing to this table?")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new hidden subfolder for work in progress. It is removed with whatever is left in it."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._make_path(self.child(name))

@@ -1,0 +1,49 @@
+"""Working space that every executor can reach and that outlives any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder that
+    lasts as long as the Python process.
+    """
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file://{_single_machine_folder().name}"
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there.
+
+    Unlike a cache, the result survives the loss of executors, cuts the lineage and has a known size.
+    """
+    return write_and_reread(rows, new_location(rows.sparkSession, purpose))
+
+
+def write_and_reread(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` to a location that does not exist yet, and return a scan of it."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="triagekit-", ignore_cleanup_errors=True)
