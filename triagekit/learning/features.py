@@ -1,55 +1,62 @@
-"""Describing a ticket as a set of terms. Text, categories and measurements all become terms."""
+"""Describing a ticket as a set of terms. Words, categories and measurements all become terms."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions.columns import ColumnOrName, as_column, bind
-from triagekit.functions.text import or_empty
+from triagekit.functions.columns import ColumnOrName, as_column
 from triagekit.operators.grading import grade_relevance, grade_tone, numbered_steps
 from triagekit.operators.priority import classify_priority
 from triagekit.schemas import SCORE_COLUMNS
 
+PRIORITY_INPUTS = ("subject", "description", "product", "issue_type", "sentiment", *SCORE_COLUMNS.values())
+REPLY_INPUTS = ("response_text", "product", "issue_type")
 
-def text_words(text: ColumnOrName) -> Column:
-    """The lower-case runs of letters, in any script. Numbers and ids carry no meaning of their own."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
-
-
-def text_terms(text: ColumnOrName) -> Column:
-    """A text's words and its pairs of neighbouring words."""
+_REPLY_EVIDENCE = (
+    "names_product",
+    "names_issue",
+    "contextual_relevance",
+    "has_exclamation",
+    "has_emoji",
+    "has_contraction",
+    "professional_tone",
+)
 
-    def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word, index: F.concat_ws(" ", word, F.get(words, index + 1))))
 
-    return bind(text_words(text), with_pairs)
+def text_words(*texts: ColumnOrName) -> Column:
+    """The lower-case runs of letters, in any script. Numbers and ids carry no meaning of their own."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"\p{L}+"), 0)
 
 
 def value_terms(**values: ColumnOrName) -> Column:
     """One term ``name=value`` for each value. Null is a value too."""
-    return F.array(*(F.concat_ws("", F.lit(f"{name}="), as_column(value).cast("string")) for name, value in values.items()))
+    terms = (F.concat_ws("=", F.lit(name), as_column(value).cast("string")) for name, value in values.items())
+    return F.array(*terms)
+
+
+def with_description_terms(tickets: DataFrame) -> DataFrame:
+    """Add the words of the description as ``terms``."""
+    return tickets.withColumn("terms", text_words("description"))
 
 
 def with_priority_terms(tickets: DataFrame) -> DataFrame:
     """Add the ``terms`` from which priority is learned: wording, categories, sentiment and the rules' view."""
-    ruled = classify_priority(tickets.withColumnRenamed("priority", "_stored"))
-    scores = {name: F.floor(F.col(name) * 4) for name in SCORE_COLUMNS.values()}
+    ruled = classify_priority(tickets.select(F.struct("*").alias("_ticket"), *PRIORITY_INPUTS))
+    quarters = {name: F.width_bucket(name, F.lit(0.0), F.lit(1.0), F.lit(4)) for name in SCORE_COLUMNS.values()}
     values = value_terms(
         product="product",
         issue_type="issue_type",
         sentiment="sentiment",
         rule="priority",
         cell=F.concat_ws("/", "sentiment", "impact"),
-        **scores,
+        **quarters,
     )
-    terms = F.concat(text_words(F.concat_ws(" ", "subject", "description")), values)
-    return ruled.withColumn("terms", terms).drop("priority").withColumnRenamed("_stored", "priority")
+    return ruled.select("_ticket.*", F.concat(text_words("subject", "description"), values).alias("terms"))
 
 
 def with_reply_terms(tickets: DataFrame) -> DataFrame:
-    """Add the ``terms`` from which grades are learned: the reply's wording, and what words alone cannot show."""
-    evidence = ("names_product", "names_issue", "contextual_relevance", "has_exclamation", "has_emoji", "has_contraction", "professional_tone")
-    values = value_terms(steps=F.size(numbered_steps("response_text")), **{name: name for name in evidence})
-    terms = F.concat(text_words("response_text"), values)
-    return grade_tone(grade_relevance(tickets)).select(*tickets.columns, terms.alias("terms"))
+    """Add the ``terms`` from which grades are learned: the reply's words, and what words alone cannot show."""
+    values = value_terms(steps=F.size(numbered_steps("response_text")), **{name: name for name in _REPLY_EVIDENCE})
+    examined = grade_tone(grade_relevance(tickets.select(F.struct("*").alias("_ticket"), *REPLY_INPUTS)))
+    return examined.select("_ticket.*", F.concat(text_words("response_text"), values).alias("terms"))

@@ -24,3 +24,9 @@ def with_playbook(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     steps = F.slice(F.array_compact("playbook"), 1, MOST_STEPS).alias("steps")
     usable = catalog.select("product", "issue_type", "scenario_id", steps).filter(F.size("steps") >= FEWEST_STEPS)
     return lookup(rows, earliest(usable, ["product", "issue_type"], ["scenario_id"]), ["product", "issue_type"])
+
+
+def without_unknown_issue_types(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Make ``issue_type`` null where the catalog does not have exactly that text."""
+    known = catalog.selectExpr("issue_type", "issue_type AS _known").distinct()
+    return lookup(rows, known, ["issue_type"]).withColumn("issue_type", F.col("_known")).select(*rows.columns)
