@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from triagekit.functions.columns import ColumnOrName, as_column, bind
 
-# Java turns a class that lists its characters into one table lookup; ranges are tested one by one.
-_BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_base64(text: ColumnOrName) -> Column:
     """The bytes of strict base64: the standard alphabet, padded to a multiple of four, nothing else."""
     text = as_column(text)
-    return F.when((F.octet_length(text) % 4 == 0) & text.rlike(_BASE64), F.unbase64(text))
+    padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    # Spark forgives white space and missing padding. Either one upsets the ratio of the two lengths.
+    return bind(
+        F.try_to_binary(text, F.lit("base64")),
+        lambda data: F.when((F.octet_length(data) + padding) / 3 == F.octet_length(text) / 4, data),
+    )
 
 
 def encode_base64(text: ColumnOrName) -> Column:

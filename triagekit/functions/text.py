@@ -7,20 +7,22 @@ so case, punctuation and spacing never matter. In a listed phrase, ``*`` stands
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triagekit.functions.columns import ColumnOrName, as_column
+from triagekit.functions.columns import ColumnOrName, as_column, bind
 
-# Java's POSIX classes cover ASCII only, and match faster than a class made of ranges.
+# Java's POSIX classes cover ASCII only.
 WORD_CHARACTER = r"\p{Alnum}"
 WORD_END = r"(?!\p{Alnum})"
 _GAP = r"\P{Alnum}+"
+_ALPHABET = string.ascii_lowercase + string.digits
 
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-_NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -28,6 +30,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lowered(text: ColumnOrName) -> Column:
+    """The text in lower case, with null read as empty."""
+    return F.lower(or_empty(text))
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without outer white space of any kind."""
     return F.btrim(text, F.lit(_WHITE_SPACE))
@@ -51,60 +58,47 @@ def parse_number(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text as an array. Null text has none."""
-    return F.array_remove(F.split(F.lower(or_empty(text)), _GAP), "")
+    return F.array_remove(F.split(lowered(text), _GAP), "")
 
 
 def spaced_words(text: ColumnOrName) -> Column:
     """The words of a text with one space around each, so that ``contains`` matches whole phrases."""
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(or_empty(text)), F.lit(" ")), _GAP, " ")
-
-
-def has_words(spaced: Column) -> Column:
-    """Whether the result of :func:`spaced_words` holds a word."""
-    return spaced != " "
-
-
-def find_phrases(text: ColumnOrName, phrases: Iterable[str]) -> Column:
-    """Every occurrence of any of the phrases, found in one pass over the whole text.
+    # Matching whole stretches between punctuation takes far fewer steps than matching every word.
+    stretches = F.regexp_extract_all(lowered(text), F.lit(f"[{_ALPHABET}](?:[{_ALPHABET} ]*[{_ALPHABET}])?"), 0)
+    return bind(
+        F.concat(F.lit(" "), F.array_join(stretches, " "), F.lit(" ")),
+        lambda spaced: F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced),
+    )
 
-    The result is a short array for :func:`count_found` and :func:`any_found` to look at, so several
-    groups of phrases cost one scan. Occurrences may overlap.
-    """
-    split = _split_phrases(phrases)
-    pattern = rf"\P{{Alnum}}(?={_opening_letters(split)})(?=({_alternatives(split)}))"
-    return F.regexp_extract_all(F.concat(F.lit(" "), F.lower(or_empty(text))), F.lit(pattern), 1)
-
-
-def count_found(found: ColumnOrName, phrases: Iterable[str]) -> Column:
-    """How many results of :func:`find_phrases` are one of ``phrases``."""
-    pattern = r"\A" + _alternatives(_split_phrases(phrases))
-    return F.size(F.filter(found, lambda occurrence: occurrence.rlike(pattern)))
 
+def has_words(text: ColumnOrName) -> Column:
+    """Whether a lower-case text holds a word."""
+    return as_column(text).rlike(WORD_CHARACTER)
 
-def any_found(found: ColumnOrName, phrases: Iterable[str]) -> Column:
-    """Whether any result of :func:`find_phrases` is one of ``phrases``."""
-    pattern = r"\A" + _alternatives(_split_phrases(phrases))
-    return F.exists(found, lambda occurrence: occurrence.rlike(pattern))
 
+def count_phrases(column: str, phrases: Iterable[str]) -> Column:
+    """How often the phrases occur in the named column of :func:`lowered` text. Occurrences may overlap."""
+    counts = (f"if({hint}, regexp_count({column}, {pattern}), 0)" for hint, pattern in _searches(column, phrases))
+    return F.expr(" + ".join(counts) or "0")
 
-def has_phrase(spaced: Column, phrases: Iterable[str]) -> Column:
-    """Whether the result of :func:`spaced_words` holds any of the phrases."""
-    split = _split_phrases(phrases)
-    return spaced.rlike(f" (?={_opening_letters(split)}){_alternatives(split)}")
 
+def has_phrase(column: str, phrases: Iterable[str]) -> Column:
+    """Whether any of the phrases occurs in the named column of :func:`lowered` text."""
+    tests = (f"{hint} AND {column} RLIKE {pattern}" for hint, pattern in _searches(column, phrases))
+    return F.expr(" OR ".join(tests) or "false")
 
-def _split_phrases(phrases: Iterable[str]) -> list[list[str]]:
-    """The words of each phrase, longest phrase first so that it wins over its own beginning."""
-    split = (re.findall(r"[a-z0-9]+\*?", phrase.lower()) for phrase in phrases)
-    return sorted(filter(None, split), key=len, reverse=True)
 
+def _searches(column: str, phrases: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """For each phrase, in SQL: a cheap test that rules out most texts, and the exact pattern.
 
-def _alternatives(split: list[list[str]]) -> str:
-    choices = [_GAP.join(phrase).replace("*", WORD_CHARACTER + "*") for phrase in split]
-    return f"(?:{'|'.join(choices) or '(?!)'}){WORD_END}"
-
-
-def _opening_letters(split: list[list[str]]) -> str:
-    """A cheap test that most words fail, which spares trying every alternative on each of them."""
-    openings = [phrase[0].rstrip("*")[:4] for phrase in split]
-    return "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*openings, strict=False))
+    The pattern begins with plain letters, which lets the regex engine skip through the text. Together
+    that is several times faster than one pattern with all phrases as alternatives.
+    """
+    for phrase in phrases:
+        parts = re.findall(r"[a-z0-9]+\*?", phrase.lower())
+        if not parts:
+            continue
+        stems = [part.rstrip("*") for part in parts]
+        rest = _GAP.join(parts).removeprefix(stems[0]).replace("*", WORD_CHARACTER + "*")
+        pattern = f"{stems[0]}(?<!{WORD_CHARACTER}{stems[0]})(?={rest}{WORD_END})"
+        yield f"contains({column}, '{max(stems, key=len)}')", f"r'{pattern}'"

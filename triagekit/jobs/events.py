@@ -7,35 +7,45 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.functions.times import utc_now
+from triagekit.functions.draws import DEFAULT_SEED
+from triagekit.functions.tickets import ticket_id
+from triagekit.functions.times import day_of, utc_now
+from triagekit.inference.calls import TASK_SETTINGS, CallSettings
+from triagekit.inference.model import Model, ask
+from triagekit.inference.prompts import TICKET_PROMPT
 from triagekit.operators.alerts import ticket_alerts
-from triagekit.operators.events import accepted_submissions, decode_records, encode_events, ticket_field
+from triagekit.operators.assignment import assign_moods, assign_scenarios
+from triagekit.operators.events import accepted_submissions, decode_records, encode_events, ticket_data, ticket_field
 from triagekit.operators.failures import require_none, split_failures
-from triagekit.operators.rows import latest, spread
+from triagekit.operators.rows import latest_processing, spread, with_sparse_number
 from triagekit.operators.triage import assess
-from triagekit.schemas import ENVELOPE, LONG, PROCESSED_TICKET, STREAM_RECORD, TEXT, TIME, record
-from triagekit.sources.stores import dead_letter_table, write_together
+from triagekit.schemas import DEAD_LETTER, ENVELOPE, PROCESSED_TICKET, STREAM_RECORD, TEXT, record
 from triagekit.sources.tables import AppendTable, new_batch
 
-DECODED_RECORD = record(sequence_no=LONG, partition_key=TEXT, arrived_at=TIME, ticket=ENVELOPE)
+SORTED_RECORD = record(DEAD_LETTER, ticket=ENVELOPE, outcome=TEXT)
 
 
-def split_records(
-    records: DataFrame, good_location: str, dead_letter_location: str, fail_on_bad: bool = False
-) -> tuple[AppendTable, AppendTable]:
-    """Write decoded records and dead letters to separate tables, each record once, and return the two.
+def split_records(records: DataFrame, location: str, fail_on_bad: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write each record once, decoded under ``outcome=good`` or as it came under ``outcome=dead``.
 
-    With ``fail_on_bad``, a bad record raises before anything is written.
+    One pass fills both tables, which are returned in that order. With ``fail_on_bad``, a bad record
+    raises before anything is written.
     """
-    spark = records.sparkSession
-    good, bad = split_failures(decode_records(spread(records)))
     if fail_on_bad:
-        require_none(bad, "sequence_no", "reason")
-    decoded, dead_letters = AppendTable(spark, good_location, DECODED_RECORD), dead_letter_table(spark, dead_letter_location)
-    write_together(
-        spark, lambda: decoded.append_new(good, "sequence_no"), lambda: dead_letters.append_new(bad, "sequence_no")
+        require_none(split_failures(decode_records(records))[1], "sequence_no", "reason")
+    sorted_records = decode_records(spread(records)).selectExpr(
+        "sequence_no",
+        "partition_key",
+        "arrived_at",
+        "failure.*",
+        "if(failure IS NULL, NULL, payload) AS payload",
+        "if(failure IS NULL, ticket, NULL) AS ticket",
+        "if(failure IS NULL, 'good', 'dead') AS outcome",
     )
-    return decoded, dead_letters
+    tables = AppendTable(records.sparkSession, location, SORTED_RECORD, "outcome")
+    tables.append_new(sorted_records, "sequence_no")
+    good = tables.read(["good"]).select("sequence_no", "partition_key", "arrived_at", "ticket")
+    return good, tables.read(["dead"]).select(*DEAD_LETTER.names)
 
 
 def backfill_alerts(spark: SparkSession, source: str) -> DataFrame:
@@ -56,27 +66,47 @@ def backfill_alerts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def publish_tickets(spark: SparkSession, source: str, target: str, batch: str | None = None) -> DataFrame:
-    """Publish each ticket's last row in the table at ``source`` to the file stream at ``target``.
+def publish(events: DataFrame, target: str, batch: str | None = None) -> DataFrame:
+    """Add encoded events to the file stream at ``target``, after those already there, and return the records.
 
-    The records follow those already there, and are returned. Every call is a new replay, unless it
-    repeats the ``batch`` name of an earlier one.
+    Every call publishes anew, unless it repeats the ``batch`` name of an earlier one.
     """
     batch = batch or new_batch()
-    stream = AppendTable(spark, target, STREAM_RECORD)
+    stream = AppendTable(events.sparkSession, target, STREAM_RECORD)
     last_position = stream.read().agg(F.max("sequence_no")).first()[0] if stream.exists() else None
     position = F.monotonically_increasing_id() + (last_position or 0) + 1
-    stream.append(_events(spark, source).withColumns({"sequence_no": position, "arrived_at": utc_now()}), batch)
+    stream.append(events.withColumns({"sequence_no": position, "arrived_at": utc_now()}), batch)
     return stream.read_batch(batch)
 
 
-def publish_tickets_to_kafka(spark: SparkSession, source: str, topic: str, options: Mapping[str, str]) -> None:
-    """:func:`publish_tickets` for a Kafka topic, which gets the JSON itself and assigns the positions."""
-    messages = _events(spark, source).selectExpr("partition_key AS key", "unbase64(payload) AS value")
+def publish_to_kafka(events: DataFrame, topic: str, options: Mapping[str, str]) -> None:
+    """:func:`publish` for a Kafka topic, which gets the JSON itself and assigns the positions."""
+    messages = events.selectExpr("partition_key AS key", "unbase64(payload) AS value")
     messages.write.save(format="kafka", topic=topic, **options)
 
 
-def _events(spark: SparkSession, source: str) -> DataFrame:
-    unpublished = ("response_text", "priority_reasoning")
-    tickets = spark.read.schema(PROCESSED_TICKET).parquet(str(source)).drop(*unpublished)
-    return encode_events(latest(tickets, ["ticket_id"], ["processed_at"]))
+def publish_tickets(spark: SparkSession, source: str, target: str, batch: str | None = None) -> DataFrame:
+    """Publish each ticket's last row in the warehouse table at ``source``, for a replay or a migration."""
+    tickets = spark.read.schema(PROCESSED_TICKET).parquet(str(source))
+    return publish(encode_events(latest_processing(tickets, "submitted_at", ticket_data())), target, batch)
+
+
+def generate_tickets(
+    requests: DataFrame,
+    key: str,
+    catalog: DataFrame,
+    model: Model,
+    target: str,
+    settings: CallSettings = TASK_SETTINGS["ticket"],
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Have a model write one trial ticket per request, and publish those that came out complete.
+
+    A request is a unique ``key`` and a ``submitted_at``. Each gets a scenario, a mood and a ticket id
+    that depend only on the requests and the seed.
+    """
+    numbered = with_sparse_number(requests.withColumn("day", day_of("submitted_at")), ["day"], [key], "ordinal")
+    named = numbered.withColumn("ticket_id", ticket_id("submitted_at", "ordinal"))
+    drawn = assign_moods(assign_scenarios(named, catalog, key, seed), key=key, seed=seed)
+    written = ask(drawn, model, TICKET_PROMPT, settings).filter("problem IS NULL")
+    return publish(encode_events(written.withColumnRenamed("output", "data")), target)

@@ -15,10 +15,12 @@ from triagekit.operators.grading import grade_replies
 from triagekit.operators.records import parse_export
 from triagekit.operators.rows import spread
 from triagekit.schemas import ALL_CRITERIA_MET, CRITERIA
+from triagekit.session import run_together
 from triagekit.sources.exports import Export, read_grades
-from triagekit.sources.stores import write_together
 from triagekit.sources.tables import SnapshotTable
 
+_GRADED_FIELDS = ("ticket_id", "product", "issue_type", "subject", "description", "response_text")
+
 
 def grade_export_by_rules(
     spark: SparkSession, export: Export, terms: DataFrame, output: str, fail_on_bad: bool = False
@@ -59,12 +61,12 @@ def report_on_grades(spark: SparkSession, location: str) -> DataFrame:
 def _grade_export(
     spark: SparkSession, export: Export, grade: Callable[[DataFrame], DataFrame], output: str, fail_on_bad: bool
 ) -> tuple[DataFrame, DataFrame]:
-    lines = parse_export(spread(export.read(spark)))
-    bad = lines.filter("NOT readable").select("line_id", "file_name", "line_text")
+    lines = spread(export.read(spark))
+    bad = parse_export(lines, ["ticket_id"]).filter("NOT readable").select("line_id", "file_name", "line_text")
     if fail_on_bad:
         require_none(bad, "file_name", "line_id")
-    grades = grade(lines.filter("readable"))
+    grades = grade(parse_export(lines, _GRADED_FIELDS).filter("readable"))
     saved = SnapshotTable(spark, output, grades.schema)
     quarantine = SnapshotTable(spark, f"{output}/quarantine", bad.schema)
-    write_together(spark, lambda: saved.replace(grades), lambda: quarantine.replace(bad))
+    run_together(spark, lambda: saved.replace(grades), lambda: quarantine.replace(bad))
     return saved.read(), quarantine.read()

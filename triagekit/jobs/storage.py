@@ -10,7 +10,8 @@ from triagekit.operators.alerts import document_alerts
 from triagekit.operators.events import ticket_field
 from triagekit.operators.records import archive_records, current_items
 from triagekit.schemas import LONG, TIME, WORKFLOW_DOCUMENT
-from triagekit.sources.stores import archive_table, current_table, outbox_table, write_together
+from triagekit.session import run_together
+from triagekit.sources.stores import archive_table, current_table, outbox_table
 from triagekit.sources.tables import AppendTable, KeyedTable
 
 
@@ -36,7 +37,7 @@ def upsert_documents(documents: DataFrame, table: KeyedTable, set_aside_location
     """
     set_aside = AppendTable(table.spark, set_aside_location, WORKFLOW_DOCUMENT)
     has_id = ticket_field("ticket_id").isNotNull()
-    write_together(
+    run_together(
         table.spark,
         lambda: table.upsert(current_items(documents.filter(has_id))),
         lambda: set_aside.append_new(documents.filter(~has_id), "execution_id"),

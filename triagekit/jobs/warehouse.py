@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.times import day_of
 from triagekit.operators.quality import drop_incomplete, violations
-from triagekit.operators.records import typed_tickets
+from triagekit.operators.records import parse_tickets, typed_tickets
 from triagekit.operators.rows import earliest, latest, spread, with_computed
 from triagekit.schemas import ARCHIVE_FILE, DATE, FLAG, PROCESSED_TICKET, REQUIRED_COLUMNS, TEXT, record
-from triagekit.sources.stores import write_together
+from triagekit.session import run_together
 from triagekit.sources.tables import AppendTable, KeyedTable, new_batch
 
 logger = logging.getLogger(__name__)
@@ -40,10 +40,11 @@ def compact_archive(files: DataFrame, location: str, quarantine_location: str) -
     spark = files.sparkSession
     table = AppendTable(spark, location, COMPACTED_TICKET, "processed_date")
     quarantine = AppendTable(spark, quarantine_location, QUARANTINED_FILE)
-    tickets = typed_tickets(spread(files)).withColumn("processed_date", day_of("processed_at"))
+    files = spread(files)
+    tickets = typed_tickets(files).withColumn("processed_date", day_of("processed_at"))
     readable = tickets.filter("readable").selectExpr(*COMPACTED_TICKET.names)
-    unreadable = tickets.filter("NOT readable").selectExpr(*ARCHIVE_FILE.names, "'unreadable' AS cause")
-    write_together(
+    unreadable = parse_tickets(files, fields=["ticket_id"]).filter("NOT readable").withColumn("cause", F.lit("unreadable"))
+    run_together(
         spark,
         lambda: table.append_new(readable, "object_key", unique=True, complete=_by_day),
         lambda: quarantine.append_new(unreadable, "object_key"),
@@ -70,7 +71,7 @@ def merge_archive(files: DataFrame, warehouse: KeyedTable, quarantine_location:
     listed = F.array_join(F.transform(broken, lambda item: F.concat_ws(":", item.column_name, item.violation)), ",")
     checked = with_computed(typed_tickets(spread(files)), "cause", F.when(F.col("readable"), listed).otherwise("unreadable"))
     quarantine = AppendTable(warehouse.spark, quarantine_location, QUARANTINED_FILE)
-    write_together(
+    run_together(
         warehouse.spark,
         lambda: warehouse.upsert(checked.filter("cause = ''")),
         lambda: quarantine.append_new(checked.filter("cause != ''").select(*QUARANTINED_FILE.names), "object_key"),

@@ -15,29 +15,33 @@ from pyspark.sql import functions as F
 DIMENSIONS = 2**14
 
 
+def with_features(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Replace the array ``terms`` by ``features``, which says for each hash bucket whether a term fell into it."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=dimensions, binary=True)
+    return hashing.transform(rows).drop("terms")
+
+
 @dataclass(frozen=True)
 class TermClassifier:
-    """Predicts a label from the array column ``terms``. It is saved as an ordinary MLlib pipeline."""
+    """Predicts a label from ``features``. It is saved as an ordinary MLlib pipeline."""
 
     pipeline: PipelineModel
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, label: str, labels: Sequence[str], learner: ProbabilisticClassifier, dimensions: int = DIMENSIONS
-    ) -> TermClassifier:
+    def fit(cls, examples: DataFrame, label: str, labels: Sequence[str], learner: ProbabilisticClassifier) -> TermClassifier:
         """Learn from the examples whose ``label`` is one of ``labels``, by their ``weight`` if they have one.
 
         Every label also gets one example without terms, so that a rare or absent one stays possible.
         """
-        known = F.lit(list(labels))
         weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        index = F.array_position(known, F.col(label).cast("string")) - 1
-        given = examples.select(index.alias("label"), "terms", weight.alias("weight")).filter("label >= 0")
-        blank = examples.sparkSession.range(len(labels), numPartitions=1).selectExpr("id", "array()", "1D")
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=dimensions, binary=True)
-        model = learner.setWeightCol("weight").fit(hashing.transform(given.union(blank)))
+        index = F.array_position(F.lit(list(labels)), F.col(label).cast("string")) - 1
+        given = examples.select(index.alias("label"), weight.alias("weight"), "features").filter("label >= 0")
+        each_label = examples.sparkSession.range(len(labels), numPartitions=1)
+        blank = each_label.selectExpr("id", "1D AS weight", "CAST(array() AS array<string>) AS terms")
+        dimensions = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+        model = learner.setWeightCol("weight").fit(given.union(with_features(blank, dimensions)))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-        return cls(PipelineModel([hashing, model, naming]))
+        return cls(PipelineModel([model, naming]))
 
     @classmethod
     def load(cls, location: str) -> TermClassifier:
@@ -47,7 +51,13 @@ class TermClassifier:
         """Save to a location that does not exist yet."""
         self.pipeline.save(str(location))
 
+    @property
+    def dimensions(self) -> int:
+        return self.pipeline.stages[0].numFeatures
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label, and ``chances``, a map from every label to its probability."""
+        if "features" not in rows.columns:
+            return self.predict(with_features(rows, self.dimensions)).drop("features")
         chances = F.map_from_arrays(F.lit(self.pipeline.stages[-1].getLabels()), vector_to_array("probability"))
         return self.pipeline.transform(rows).select(*rows.columns, "predicted", chances.alias("chances"))

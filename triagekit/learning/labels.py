@@ -5,57 +5,59 @@ Each ``train`` function saves a model, and its counterpart loads that model and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.learning.classifier import TermClassifier
+from triagekit.learning.classifier import TermClassifier, with_features
 from triagekit.learning.features import with_description_terms, with_priority_terms, with_reply_terms
 from triagekit.operators.grade_reports import criterion_counts
 from triagekit.operators.rows import cached
 from triagekit.schemas import CRITERIA, PRIORITIES, SCORE_COLUMNS, SENTIMENTS
-from triagekit.sources.stores import write_together
+from triagekit.session import run_together
+
+# What a routing model answers when it had no ticket to learn from.
+UNROUTED = "Unrouted"
 
 
 def train_sentiment(tickets: DataFrame, location: str) -> None:
     """Learn ``sentiment`` from ``description``."""
-    TermClassifier.fit(with_description_terms(tickets), "sentiment", SENTIMENTS, _softmax()).save(location)
+    _train_softmax(with_description_terms(tickets), "sentiment", SENTIMENTS, location)
 
 
 def predict_sentiment(tickets: DataFrame, location: str) -> DataFrame:
     """Add the ``predicted`` sentiment and the four scores."""
     scored = TermClassifier.load(location).predict(with_description_terms(tickets))
     scores = {column: F.col("chances")[name.upper()] for name, column in SCORE_COLUMNS.items()}
-    return scored.withColumns(scores).drop("terms", "chances")
+    return scored.withColumns(scores).drop("chances")
 
 
 def train_priority(tickets: DataFrame, location: str) -> None:
     """Learn ``priority`` from what is known before the reply is written."""
-    TermClassifier.fit(with_priority_terms(tickets), "priority", PRIORITIES, _softmax()).save(location)
+    _train_softmax(with_priority_terms(tickets), "priority", PRIORITIES, location)
 
 
 def predict_priority(tickets: DataFrame, location: str) -> DataFrame:
     """Add the ``predicted`` priority and ``high_probability``."""
     scored = TermClassifier.load(location).predict(with_priority_terms(tickets))
-    return scored.withColumn("high_probability", F.col("chances")["HIGH"]).drop("terms", "chances")
+    return scored.withColumn("high_probability", F.col("chances")["HIGH"]).drop("chances")
 
 
 def train_routing(tickets: DataFrame, location: str) -> None:
     """Learn ``issue_type`` from ``description``. With this many classes, one counting pass beats iterating."""
     labelled = tickets.filter("issue_type IS NOT NULL")
     issue_types = sorted(row.issue_type for row in labelled.select("issue_type").distinct().collect())
-    if not issue_types:
-        raise ValueError("no ticket has an issue type to learn from")
-    learner = NaiveBayes(smoothing=0.05)
-    TermClassifier.fit(with_description_terms(labelled), "issue_type", issue_types, learner).save(location)
+    examples = with_features(with_description_terms(labelled))
+    TermClassifier.fit(examples, "issue_type", issue_types or [UNROUTED], NaiveBayes(smoothing=0.05)).save(location)
 
 
 def predict_routing(tickets: DataFrame, location: str) -> DataFrame:
     """Add the ``predicted`` issue type and the model's ``confidence`` in it."""
     scored = TermClassifier.load(location).predict(with_description_terms(tickets))
-    return scored.withColumn("confidence", F.array_max(F.map_values("chances"))).drop("terms", "chances")
+    return scored.withColumn("confidence", F.array_max(F.map_values("chances"))).drop("chances")
 
 
 def train_grader(graded: DataFrame, location: str) -> None:
@@ -67,21 +69,23 @@ def train_grader(graded: DataFrame, location: str) -> None:
         model = TermClassifier.fit(examples.withColumn("weight", weight), criterion, ["false", "true"], learner)
         model.save(f"{location}/{criterion}")
 
-    with cached(with_reply_terms(graded).select("terms", *CRITERIA)) as examples:
+    with cached(with_features(with_reply_terms(graded).select("terms", *CRITERIA))) as examples:
         counts = criterion_counts(examples).filter(F.col("criterion").isin(*CRITERIA)).collect()
-        write_together(graded.sparkSession, *(partial(train, examples, *row) for row in counts))
+        run_together(graded.sparkSession, *(partial(train, examples, *row) for row in counts))
 
 
 def predict_grades(replies: DataFrame, location: str) -> DataFrame:
     """One row per reply and ``criterion``, with the ``predicted`` verdict and its ``pass_probability``."""
-    scored = with_reply_terms(replies)
-    for criterion in CRITERIA:
-        scored = TermClassifier.load(f"{location}/{criterion}").predict(scored)
-        scored = scored.withColumn(f"_{criterion}", F.col("chances")["true"]).drop("predicted", "chances")
+    models = run_together(replies.sparkSession, *(partial(TermClassifier.load, f"{location}/{name}") for name in CRITERIA))
+    scored = with_features(with_reply_terms(replies), models[0].dimensions)
+    for criterion, model in zip(CRITERIA, models, strict=True):
+        scored = model.predict(scored).withColumn(f"_{criterion}", F.col("chances")["true"]).drop("predicted", "chances")
     chances = F.create_map(*(item for criterion in CRITERIA for item in (F.lit(criterion), f"_{criterion}")))
     verdicts = scored.select(*replies.columns, F.explode(chances).alias("criterion", "pass_probability"))
     return verdicts.withColumn("predicted", F.col("pass_probability") > 0.5)
 
 
-def _softmax() -> LogisticRegression:
-    return LogisticRegression(family="multinomial", maxIter=12, regParam=0.05)
+def _train_softmax(tickets: DataFrame, label: str, labels: Sequence[str], location: str) -> None:
+    learner = LogisticRegression(family="multinomial", maxIter=12, regParam=0.05)
+    with cached(with_features(tickets.select("terms", label))) as examples:
+        TermClassifier.fit(examples, label, labels, learner).save(location)

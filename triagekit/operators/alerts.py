@@ -82,6 +82,11 @@ def missed_urgent(documents: DataFrame, levels: Sequence[str] = ALERT_LEVELS) ->
     )
 
 
+def product_group() -> Column:
+    """The product as a ``group`` key. Inside an array, a null product joins like any other."""
+    return F.array("product").alias("group")
+
+
 def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS, fold_limit: int = 200_000) -> DataFrame:
     """Send a product's first alert, then only those that come after a quiet time since the last one sent.
 
@@ -90,9 +95,8 @@ def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS, fold_limit:
     product with at most ``fold_limit`` alert times is decided by one fold over them; a busier one
     is decided just as exactly by following pointers, with its rows spread over the cluster.
     """
-    # Inside an array, a null product joins and groups like any other.
     moments = materialize(
-        alerts.groupBy(F.array("product").alias("group"), "processed_at").agg(
+        alerts.groupBy(product_group(), "processed_at").agg(
             F.count("*").alias("alerts"), F.min(F.struct("execution_id", "ticket_id")).alias("first")
         ),
         "alert-times",

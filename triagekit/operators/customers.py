@@ -12,54 +12,42 @@ from triagekit.operators.graphs import connected_components
 from triagekit.operators.joins import with_group_totals
 from triagekit.operators.records import document_columns
 from triagekit.operators.rows import latest_processing
-from triagekit.operators.sequences import value_runs, widen_to_sessions
+from triagekit.operators.sequences import SLOT_SECONDS, streak_summary, widen_to_sessions
 from triagekit.sources.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 SESSION = ("customer", "first_arrived_at", "last_arrived_at")
 
 
-def at_risk_customers(tickets: DataFrame, at_least: int = 3) -> DataFrame:
+def at_risk_customers(tickets: DataFrame, at_least: int = 3, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Customers who sent ``at_least`` NEGATIVE tickets in a row, with their longest and current streak."""
     negative = is_true(F.col("sentiment") == "NEGATIVE").alias("negative")
     moods = latest_processing(tickets, "submitted_at", _customer(), negative).filter("customer IS NOT NULL")
-    return (
-        value_runs(moods, "customer", "submitted_at", "negative", ties=["ticket_id"])
-        .withColumn("streak", F.expr("if(negative, length, 0)"))
-        .groupBy("customer")
-        .agg(
-            F.sum("length").alias("tickets"),
-            F.max("streak").alias("longest_streak"),
-            F.max_by("started_at", F.struct("streak", -F.col("run_no"))).alias("streak_started_at"),
-            F.max_by("streak", "run_no").alias("current_streak"),
-        )
-        .filter(F.col("longest_streak") >= at_least)
-    )
+    summary = streak_summary(moods, "customer", "submitted_at", "negative", ["ticket_id"], slot_seconds)
+    return summary.withColumnRenamed("rows", "tickets").filter(F.col("longest_streak") >= at_least)
 
 
 def identity_groups(documents: DataFrame) -> DataFrame:
     """Group the addresses that are linked, by chains of any length, through a shared name and company.
 
-    Addresses with the same name and company are linked to the least of them and not to each
-    other, so the links grow with the addresses and not with their square.
+    The least address of each name and company is its hub, so no pairs of addresses are formed. Only
+    hubs that share an address take part in the search for chains.
     """
     fields = ["email", "full_name", "company"]
-    contacts = materialize(
+    contacts = (
         document_columns(documents, "execution_id", *fields)
         .withColumns({name: folded(name) for name in fields})
         .filter("email IS NOT NULL")
-        .groupBy(*fields)
-        .agg(F.count_distinct("execution_id").alias("documents")),
-        "contacts",
+        .groupBy("email", F.expr("if(full_name IS NULL OR company IS NULL, array(email), array(full_name, company)) AS identity"))
+        .agg(F.count_distinct("execution_id").alias("documents"))
     )
-    named = contacts.filter("full_name IS NOT NULL AND company IS NOT NULL")
-    links = with_group_totals(named, ["full_name", "company"], "email", other=(F.min, "email"))
-    components = connected_components(links.selectExpr("email AS node", "other"))
+    contacts = materialize(with_group_totals(contacts, ["identity"], "email", hub=(F.min, "email")), "contacts")
+    bridges = with_group_totals(contacts, ["email"], "hub", other=(F.min, "hub")).selectExpr("hub AS node", "other")
     addresses = (
-        contacts.select("email", "documents")
-        .unionByName(components.withColumnRenamed("node", "email"), allowMissingColumns=True)
-        .groupBy("email")
-        .agg(F.sum("documents").alias("documents"), F.coalesce(F.min("component"), "email").alias("group_email"))
+        contacts.groupBy("email")
+        .agg(F.sum("documents").alias("documents"), F.min("hub").alias("node"))
+        .join(connected_components(bridges), "node", "left")
+        .withColumn("group_email", F.coalesce("component", "node"))
     )
     return with_group_totals(
         addresses, ["group_email"], "email", group_addresses=(F.sum, F.lit(1)), group_documents=(F.sum, "documents")

@@ -70,23 +70,27 @@ def flatten_events(events: DataFrame) -> DataFrame:
     return events.selectExpr(*(item for name in events.columns for item in (fields if name == "ticket" else [name])))
 
 
-def encode_events(tickets: DataFrame) -> DataFrame:
-    """Warehouse rows as submissions ready for the stream: ``partition_key`` and ``payload``."""
+def ticket_data() -> Column:
+    """An envelope's ``data`` from the columns of a warehouse row, which has no company."""
     contact = F.struct(
         *(F.col(f"customer_{name}").alias(name) for name in ("first_name", "last_name", "full_name", "email")),
         F.lit(None).cast("string").alias("company"),
     )
-    data = F.struct(
+    return F.struct(
         "subject",
         "description",
         contact.alias("customer_contact_information"),
         F.struct("product", "issue_type").alias("product_issue_information"),
-    )
+    ).alias("data")
+
+
+def encode_events(tickets: DataFrame) -> DataFrame:
+    """``ticket_id``, ``submitted_at`` and ``data`` as submissions for the stream: ``partition_key``, ``payload``."""
     envelope = F.struct(
         F.lit(SUBMISSION_EVENT).alias("eventName"),
         F.col("ticket_id").alias("ticketId"),
         iso_text("submitted_at").alias("submittedAt"),
-        data.alias("data"),
+        "data",
     )
     payload = encode_base64(to_json_with_nulls(envelope))
     return tickets.select(F.col("ticket_id").alias("partition_key"), payload.alias("payload"))

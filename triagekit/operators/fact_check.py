@@ -6,9 +6,12 @@ unverified and not wrong; judging it takes a model, see :func:`triagekit.inferen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagekit.functions.columns import bind
 from triagekit.functions.text import spaced_words
 from triagekit.operators.grading import glossary_phrases, numbered_steps, with_glossary
 from triagekit.operators.joins import lookup
@@ -17,41 +20,58 @@ from triagekit.operators.rows import with_computed
 VERDICTS = ("supported", "unverified", "misapplied", "unsafe")
 
 
-def check_statements(replies: DataFrame, terms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the number of ``statements``, how many got each verdict, and ``factually_accurate``.
+def check_statements(
+    replies: DataFrame, terms: DataFrame, catalog: DataFrame, key: Sequence[str] = ("ticket_id", "processed_at")
+) -> DataFrame:
+    """Per reply: its number of ``statements``, how many got each verdict, and whether it is ``factually_accurate``.
 
     A statement is a numbered step, and its verdict is the first that applies: ``unsafe`` if it holds
     advice that must never be given, ``supported`` if it names a term of the product or repeats one
-    of its playbook steps, ``misapplied`` if it names a term of other products only, and otherwise
+    of its playbook steps, ``misapplied`` if it names a term of another product, and otherwise
     ``unverified``. An accurate reply has a supported statement, no misapplied one, and no unsafe
     advice anywhere in its text.
     """
-    playbooks = catalog.select("product", F.explode("playbook").alias("step")).filter("step IS NOT NULL")
-    playbooks = playbooks.groupBy("product").agg(F.collect_set(spaced_words("step")).alias("_playbook"))
-    any_product = (
-        glossary_phrases(terms)
-        .groupBy(F.expr("product IS NOT NULL AND NOT unsafe AS _has_reply"))
-        .agg(F.collect_set("phrase").alias("_known"))
-        .filter("_has_reply")
+    statements = _judge_by_own_product(replies, terms, catalog, key)
+
+    # Statements that are still open meet only those terms of the whole glossary that begin with one of their words.
+    phrases = glossary_phrases(terms).filter("NOT unsafe").select("phrase").distinct()
+    by_first_word = phrases.withColumn("word", F.substring_index(F.trim("phrase"), " ", 1))
+    open_words = F.when(F.col("verdict").isNull(), F.array_distinct(F.split(F.trim("statement"), " ")))
+    foreign = F.bool_or(F.col("statement").contains(F.col("phrase")))
+    verdict = F.coalesce("verdict", F.when(foreign, "misapplied").when(F.col("position").isNotNull(), "unverified"))
+    return (
+        lookup(statements.withColumn("word", F.explode_outer(open_words)), by_first_word, ["word"])
+        .groupBy(*key, "gives_unsafe_advice", "position", "verdict")
+        .agg(verdict.alias("final"))
+        .groupBy(*key)
+        .agg(
+            F.count("final").alias("statements"),
+            *(F.count_if(F.col("final") == name).alias(name) for name in VERDICTS),
+            F.bool_or("gives_unsafe_advice").alias("gives_unsafe_advice"),
+        )
+        .withColumn("factually_accurate", F.expr("supported > 0 AND misapplied = 0 AND NOT gives_unsafe_advice"))
     )
-    informed = lookup(with_glossary(replies, terms), playbooks, ["product"])
-    informed = lookup(informed.withColumn("_has_reply", F.col("response_text").isNotNull()), any_product, ["_has_reply"])
+
+
+def _judge_by_own_product(replies: DataFrame, terms: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per statement, or one for a reply that has none. The verdict is unsafe, supported or still null."""
 
     def mentions(text: Column, phrases: str) -> Column:
         return F.exists(phrases, lambda phrase: text.contains(phrase))
 
-    def verdict(statement: Column) -> Column:
-        return (
-            F.when(mentions(statement, "unsafe_phrases"), "unsafe")
-            .when(mentions(statement, "safe_phrases") | F.array_contains("_playbook", statement), "supported")
-            .when(mentions(statement, "_known"), "misapplied")
-            .otherwise("unverified")
-        )
+    def judge(statement: Column) -> Column:
+        supported = mentions(statement, "safe_phrases") | F.array_contains("playbook", statement)
+        verdict = F.when(mentions(statement, "unsafe_phrases"), "unsafe").when(supported, "supported")
+        return F.struct(statement.alias("statement"), verdict.alias("verdict"))
 
-    statements = F.transform(numbered_steps("response_text"), lambda line: spaced_words(F.regexp_replace(line, r"\A\s*\d+", "")))
-    judged = with_computed(informed, "_verdicts", F.transform(statements, verdict))
-    judged = with_computed(judged, "_words", spaced_words("response_text"))
-    tallies = [F.expr(f"size(filter(_verdicts, verdict -> verdict = '{name}')) AS {name}") for name in VERDICTS]
-    return judged.select(
-        *replies.columns, F.size("_verdicts").alias("statements"), *tallies, mentions(F.col("_words"), "unsafe_phrases").alias("gives_unsafe_advice")
-    ).withColumn("factually_accurate", F.expr("supported > 0 AND misapplied = 0 AND NOT gives_unsafe_advice"))
+    steps = catalog.select("product", F.explode(F.array_compact("playbook")).alias("step"))
+    playbooks = steps.groupBy("product").agg(F.collect_set(spaced_words("step")).alias("playbook"))
+    informed = lookup(with_glossary(replies, terms), playbooks, ["product"])
+    anywhere = bind(spaced_words("response_text"), lambda reply: mentions(reply, "unsafe_phrases"))
+    unnumbered = F.transform(numbered_steps("response_text"), lambda line: F.regexp_replace(line, r"\A\s*\d+", ""))
+    judged = F.transform(unnumbered, lambda line: bind(spaced_words(line), judge))
+    return (
+        with_computed(informed, "gives_unsafe_advice", anywhere)
+        .select(*key, "gives_unsafe_advice", F.posexplode_outer(judged).alias("position", "judged"))
+        .select(*key, "gives_unsafe_advice", "position", "judged.*")
+    )

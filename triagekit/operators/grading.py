@@ -9,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions.columns import ColumnOrName
-from triagekit.functions.text import WORD_CHARACTER, WORD_END, has_phrase, has_words, or_empty, spaced_words, words
+from triagekit.functions.columns import ColumnOrName, bind
+from triagekit.functions.text import (
+    WORD_CHARACTER,
+    WORD_END,
+    has_phrase,
+    has_words,
+    lowered,
+    or_empty,
+    spaced_words,
+    words,
+)
 from triagekit.operators.catalog import FEWEST_STEPS, MOST_STEPS
 from triagekit.operators.joins import lookup
 from triagekit.operators.rows import with_computed
@@ -27,7 +36,7 @@ SHORTEST_ISSUE_WORD = 4
 _EMOJI = r"[\x{2600}-\x{27BF}\x{1F300}-\x{1FAFF}]"
 # Starting at the apostrophe and looking back is much faster than starting at every word.
 _CONTRACTION = (
-    rf"['’](?:(?<={WORD_CHARACTER}.)(?:{'|'.join(CONTRACTION_ENDINGS)})"
+    rf"'(?:(?<={WORD_CHARACTER}.)(?:{'|'.join(CONTRACTION_ENDINGS)})"
     rf"|(?<=(?<!{WORD_CHARACTER})(?:{'|'.join(CONTRACTED_BEFORE_S)}).)s){WORD_END}"
 )
 
@@ -68,7 +77,16 @@ def grade_accuracy(replies: DataFrame, terms: DataFrame) -> DataFrame:
 
 def grade_tone(replies: DataFrame) -> DataFrame:
     """A professional reply has no exclamation mark, emoji, slang or contraction."""
-    return _tone(_with_words(replies)).drop("_words")
+    reply = F.col("_reply")
+    evidence = {
+        "has_exclamation": reply.contains("!"),
+        "has_emoji": (F.octet_length(reply) > F.length(reply)) & reply.rlike(_EMOJI),
+        "has_slang": has_phrase("_reply", SLANG),
+        "has_contraction": F.replace(reply, F.lit("’"), F.lit("'")).rlike(_CONTRACTION),
+    }
+    formal = has_words(reply) & ~F.expr(" OR ".join(evidence))
+    examined = with_computed(replies, "_reply", lowered("response_text")).withColumns(evidence)
+    return examined.withColumn("professional_tone", formal).drop("_reply")
 
 
 def grade_guidance(replies: DataFrame, terms: DataFrame) -> DataFrame:
@@ -79,7 +97,7 @@ def grade_guidance(replies: DataFrame, terms: DataFrame) -> DataFrame:
 def grade_replies(replies: DataFrame, terms: DataFrame) -> DataFrame:
     """Add all four grades, splitting each reply into words and looking up its glossary only once."""
     prepared = _with_words(with_glossary(replies, terms))
-    return _guidance(_tone(_accuracy(_relevance(prepared)))).selectExpr(*replies.columns, *CRITERIA)
+    return grade_tone(_guidance(_accuracy(_relevance(prepared)))).selectExpr(*replies.columns, *CRITERIA)
 
 
 def _with_words(replies: DataFrame) -> DataFrame:
@@ -87,13 +105,13 @@ def _with_words(replies: DataFrame) -> DataFrame:
 
 
 def _relevance(replies: DataFrame) -> DataFrame:
-    reply, product = F.col("_words"), spaced_words("product")
+    reply = F.col("_words")
 
     def in_reply(word: Column) -> Column:
         return (F.length(word) >= SHORTEST_ISSUE_WORD) & reply.contains(F.concat(F.lit(" "), word, F.lit(" ")))
 
     evidence = {
-        "names_product": has_words(product) & reply.contains(product),
+        "names_product": bind(spaced_words("product"), lambda product: has_words(product) & reply.contains(product)),
         "names_issue": F.exists(words("issue_type"), in_reply),
     }
     return replies.withColumns(evidence).withColumn("contextual_relevance", F.expr("names_product AND names_issue"))
@@ -107,21 +125,9 @@ def _accuracy(replies: DataFrame) -> DataFrame:
     return replies.withColumns(evidence).withColumn("technical_accuracy", F.expr("safe_terms > 0 AND unsafe_terms = 0"))
 
 
-def _tone(replies: DataFrame) -> DataFrame:
-    reply = or_empty("response_text")
-    evidence = {
-        "has_exclamation": reply.contains("!"),
-        "has_emoji": (F.octet_length(reply) > F.length(reply)) & reply.rlike(_EMOJI),
-        "has_slang": has_phrase(F.col("_words"), SLANG),
-        "has_contraction": F.lower(reply).rlike(_CONTRACTION),
-    }
-    formal = has_words(F.col("_words")) & ~F.expr(" OR ".join(evidence))
-    return replies.withColumns(evidence).withColumn("professional_tone", formal)
-
-
 def _guidance(replies: DataFrame) -> DataFrame:
     def specific(step: Column) -> Column:
-        return has_phrase(step, TOOL_WORDS) | F.exists("safe_phrases", lambda phrase: step.contains(phrase))
+        return step.rlike(f" (?:{'|'.join(TOOL_WORDS)}) ") | F.exists("safe_phrases", lambda phrase: step.contains(phrase))
 
     steps = F.transform(numbered_steps("response_text"), lambda line: spaced_words(line))
     actionable = F.col("step_count").between(FEWEST_STEPS, MOST_STEPS) & (F.col("specific_steps") == F.col("step_count"))

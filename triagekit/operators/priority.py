@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.columns import ColumnOrName, as_column, translate
-from triagekit.functions.text import any_found, find_phrases
+from triagekit.functions.text import has_phrase, lowered
 from triagekit.operators.rows import latest_processing, with_computed
 from triagekit.operators.sentiment import STRONG_NEGATIVE_CUES
 from triagekit.schemas import PRIORITIES
@@ -74,16 +74,14 @@ def classify_priority(
 ) -> DataFrame:
     """Add ``impact``, ``priority`` and ``priority_reasoning``. An unknown sentiment has no priority."""
     sentiment = as_column(sentiment)
-    cues = [cue for class_cues in rules.impact_cues.values() for cue in class_cues]
-    found = F.struct(
-        find_phrases(subject, cues).alias("subject"),
-        find_phrases(description, [*cues, *rules.anger_cues]).alias("description"),
+    texts = F.struct(lowered(subject).alias("subject"), lowered(description).alias("description"))
+    classes = (
+        F.when(has_phrase("_texts.subject", cues) | has_phrase("_texts.description", cues), name)
+        for name, cues in rules.impact_cues.items()
     )
-    anywhere = F.concat("_found.subject", "_found.description")
-    classes = (F.when(any_found(anywhere, class_cues), name) for name, class_cues in rules.impact_cues.items())
     signals = F.struct(
         F.coalesce(*classes, F.lit(NO_IMPACT)).alias("impact"),
-        ((sentiment == "NEGATIVE") & any_found("_found.description", rules.anger_cues)).alias("angry"),
+        ((sentiment == "NEGATIVE") & has_phrase("_texts.description", rules.anger_cues)).alias("angry"),
     )
     impact, angry = F.col("_signals.impact"), F.col("_signals.angry")
     cells = {
@@ -98,9 +96,9 @@ def classify_priority(
     )
     priority = F.when(angry, "HIGH").otherwise(translate(F.concat(sentiment, F.lit("/"), impact), cells))
     return (
-        with_computed(with_computed(rows, "_found", found), "_signals", signals)
+        with_computed(with_computed(rows, "_texts", texts), "_signals", signals)
         .withColumns({"impact": impact, "priority": priority, "priority_reasoning": reasoning})
-        .drop("_found", "_signals")
+        .drop("_texts", "_signals")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,8 +33,8 @@ ARCHIVE_RECORD = record(
     **{field.name: TEXT if field.dataType == TIME else field.dataType for field in PROCESSED_TICKET},
 )
 
-# Both archive versions with every value as text, so that typing can tell "absent" from "bad".
-UNTYPED_TICKET = record(**dict.fromkeys(PROCESSED_TICKET.names + LEGACY_TICKET.names, TEXT))
+# The fields of both archive versions.
+ARCHIVE_FIELDS = tuple(dict.fromkeys(PROCESSED_TICKET.names + LEGACY_TICKET.names))
 
 # Where each stored column comes from in a workflow document.
 _DOCUMENT_PATHS = (
@@ -85,16 +87,20 @@ def with_flat_scores(items: DataFrame) -> DataFrame:
     return items.selectExpr(*CURRENT_TICKET.names[:position], *scores, *CURRENT_TICKET.names[position + 1 :])
 
 
-def parse_tickets(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Add the fields of the JSON ticket in ``text``, untyped, and whether it was ``readable``."""
-    parsed = with_computed(rows, "_record", parse_object(text, UNTYPED_TICKET))
+def parse_tickets(rows: DataFrame, text: str = "body", fields: Sequence[str] = ARCHIVE_FIELDS) -> DataFrame:
+    """Add the ``fields`` of the JSON ticket in ``text``, and whether it was ``readable``.
+
+    Every value stays text, so that typing can tell an absent value from a bad one. Fewer fields are
+    faster to read, and do not change what is readable.
+    """
+    parsed = with_computed(rows, "_record", parse_object(text, record(**dict.fromkeys(fields, TEXT))))
     return parsed.selectExpr(*rows.columns, "_record IS NOT NULL AS readable", "_record.*")
 
 
-def parse_export(lines: DataFrame) -> DataFrame:
+def parse_export(lines: DataFrame, fields: Sequence[str] = ARCHIVE_FIELDS) -> DataFrame:
     """:func:`parse_tickets` for export lines. Outer white space and blank lines are ignored."""
     stripped = with_computed(lines, "_stripped", strip("line_text")).filter("_stripped != ''")
-    return parse_tickets(stripped, "_stripped").drop("_stripped")
+    return parse_tickets(stripped, "_stripped", fields).drop("_stripped")
 
 
 def conversions(rows: DataFrame, schema: StructType) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.columns import ColumnOrName
-from triagekit.functions.text import count_found, find_phrases
+from triagekit.functions.text import count_phrases, lowered
 from triagekit.operators.records import attach
 from triagekit.operators.rows import with_computed
 from triagekit.schemas import SENTIMENTS
@@ -22,9 +22,6 @@ class Lexicon:
     negative: Mapping[int, Sequence[str]]
     positive: Mapping[int, Sequence[str]]
 
-    def phrases(self) -> list[str]:
-        return [phrase for side in (self.negative, self.positive) for cues in side.values() for phrase in cues]
-
 
 # Phrases typical of angry, disappointed, content and delighted customers.
 STRONG_NEGATIVE_CUES = ("outrageous", "unacceptable", "immediately", "switching providers")
@@ -46,19 +43,19 @@ def score_sentiment(rows: DataFrame, text: ColumnOrName, lexicon: Lexicon = DEFA
     Negative and positive weight that cancel out count as mixed, the surplus counts for its side,
     and neutral always has weight 1. The heaviest wins, in the order below if there is a tie.
     """
-    found = with_computed(rows, "_cues", find_phrases(text, lexicon.phrases()))
+    prepared = with_computed(rows, "_text", lowered(text))
     sums = F.struct(_weight(lexicon.negative).alias("negative"), _weight(lexicon.positive).alias("positive"))
     negative, positive = F.col("_sums.negative"), F.col("_sums.positive")
     shared = F.least(negative, positive)
     weights = {"MIXED": 2 * shared, "NEGATIVE": negative - shared, "POSITIVE": positive - shared, "NEUTRAL": F.lit(1)}
     heaviest, total = F.greatest(*weights.values()), negative + positive + 1
     return attach(
-        with_computed(found, "_sums", sums),
+        with_computed(prepared, "_sums", sums),
         "sentiment_result",
         Sentiment=F.coalesce(*(F.when(weight == heaviest, name) for name, weight in weights.items())),
         SentimentScore=F.struct(*((weights[name] / total).alias(name.title()) for name in SENTIMENTS)),
-    ).drop("_cues", "_sums")
+    ).drop("_text", "_sums")
 
 
 def _weight(cues_by_weight: Mapping[int, Sequence[str]]) -> Column:
-    return sum((weight * count_found("_cues", cues) for weight, cues in cues_by_weight.items()), F.lit(0))
+    return sum((weight * count_phrases("_text", cues) for weight, cues in cues_by_weight.items()), F.lit(0))

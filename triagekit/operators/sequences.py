@@ -37,6 +37,7 @@ def value_runs(
     before = F.lag(F.struct(value)).over(Window.partitionBy(key, "_slot").orderBy(time, *ties))
     pieces = (
         rows.withColumn("_slot", slot_of(time, slot_seconds))
+        .filter(f"{key} IS NOT NULL AND _slot IS NOT NULL")
         .withColumn("_opens", ~F.struct(value).eqNullSafe(before))
         .withColumn("_piece", F.count_if("_opens").over(in_slot))
         .groupBy(key, "_slot", "_piece", value)
@@ -75,6 +76,50 @@ def value_runs(
     )
 
 
+def streak_summary(
+    rows: DataFrame, key: str, time: str, flag: str, ties: Sequence[str] = (), slot_seconds: int = SLOT_SECONDS
+) -> DataFrame:
+    """Per key, the streaks of consecutive rows whose non-null ``flag`` is true.
+
+    Returns ``key``, ``rows``, ``longest_streak``, the ``streak_started_at`` of the earliest that long,
+    and the ``current_streak`` that holds the last row. Of a slot's streaks only three can matter: the
+    one it opens with, its longest, and the one it closes with.
+    """
+    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    streak = F.struct(F.count_if(flag).alias("length"), F.min(F.when(F.col(flag), F.col(time))).alias("start"))
+    slots = (
+        rows.withColumn("_slot", slot_of(time, slot_seconds))
+        .withColumn("breaks", F.count_if(~F.col(flag)).over(in_slot))
+        .groupBy(key, "_slot", "breaks")
+        .agg(F.count("*").alias("rows"), streak.alias("streak"))
+        .groupBy(key, "_slot")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr("max(breaks) > 0 AS broken"),
+            F.expr("max(if(breaks = 0, streak, NULL)) AS opening"),
+            F.expr("max_by(streak, struct(streak.length, -breaks)) AS longest"),
+            F.expr("max_by(streak, breaks) AS closing"),
+        )
+    )
+    # A slot's closing streak gets the same number as the openings that continue it.
+    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = "stack(3, 0, opening, rows, 1, longest, 0L, 2, closing, 0L) AS (place, streak, rows)"
+    return (
+        slots.withColumn("first_no", 2 * F.count_if("broken").over(earlier))
+        .selectExpr(key, "first_no", "broken", pieces)
+        .filter("broken OR place = 0")
+        .groupBy(key, F.expr("first_no + place AS streak_no"))
+        .agg(F.sum("rows").alias("rows"), F.expr("coalesce(sum(streak.length), 0) AS length"), F.min("streak.start").alias("start"))
+        .groupBy(key)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("length").alias("longest_streak"),
+            F.expr("max_by(start, struct(length, -streak_no)) AS streak_started_at"),
+            F.expr("max_by(length, streak_no) AS current_streak"),
+        )
+    )
+
+
 def with_next_event(
     probes: DataFrame,
     events: DataFrame,

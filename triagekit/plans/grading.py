@@ -39,7 +39,8 @@ def grade_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_factual_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many steps of each stored reply the glossary and playbooks support, and how many they refute."""
-    return _per_reply(spark, data_dir, check_statements, "product_terms", "issue_catalog")
+    terms, catalog = read_table(spark, data_dir, "product_terms"), read_table(spark, data_dir, "issue_catalog")
+    return check_statements(spread(read_table(spark, data_dir, "processed_tickets")), terms, catalog)
 
 
 def reply_format_compliance(spark: SparkSession, data_dir: str) -> DataFrame:

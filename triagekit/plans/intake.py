@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.encoding import decode_base64, decode_utf8
 from triagekit.inference.replay import replay_model, replay_settings
-from triagekit.jobs.events import backfill_alerts, publish_tickets, split_records
+from triagekit.jobs.events import backfill_alerts, generate_tickets, publish_tickets, split_records
 from triagekit.operators.events import decode_records, flatten_events, is_submission
-from triagekit.operators.records import with_flat_scores
+from triagekit.operators.records import document_columns, with_flat_scores
 from triagekit.operators.rows import spread
 from triagekit.operators.triage import enrich_by_rules
 from triagekit.schemas import PROCESSED_TICKET
 from triagekit.sources.datasets import read_table, table_location, table_stream
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.workspace import new_location
-from triagekit.streaming.intake import land_raw_records, triage_by_rules, triage_with_model
+from triagekit.streaming.intake import IntakeStores, land_raw_records, redrive, triage_by_rules, triage_with_model
 from triagekit.streaming.load import intake_and_load
 
 
@@ -31,9 +31,8 @@ def decode_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream records that intake cannot process, with the reason and the payload for a replay."""
-    work = new_location(spark, "dead-letters")
-    _, dead_letters = split_records(read_table(spark, data_dir, "ticket_stream"), f"{work}/decoded", f"{work}/dead")
-    return dead_letters.read().select("sequence_no", "partition_key", "arrived_at", "reason", "payload")
+    _, dead_letters = split_records(read_table(spark, data_dir, "ticket_stream"), new_location(spark, "records"))
+    return dead_letters.select("sequence_no", "partition_key", "arrived_at", "reason", "payload")
 
 
 def triage_backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +57,7 @@ def ticket_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_triage_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each submission in live intake with a model, here one that replays the call log."""
-    work = new_location(spark, "model-triage")
-    model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no")
-    source = table_stream(data_dir, "ticket_stream")
-    stores = triage_with_model(spark, source, f"{work}/store", f"{work}/state", model, replay_settings("reply"))
+    stores = _replay_triage(spark, data_dir)
     return (
         stores.journal.read()
         .filter("failure.step IS DISTINCT FROM 'decode'")
@@ -79,6 +75,14 @@ def ticket_triage_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that the model left unanswered, after the rules have answered them in its place."""
+    enrich = partial(enrich_by_rules, catalog=read_table(spark, data_dir, "issue_catalog"))
+    second_try = redrive(_replay_triage(spark, data_dir), new_location(spark, "redrive-state"), enrich)
+    answers = ("execution_id", "ticket_id", "priority", "response_text")
+    return document_columns(second_try.journal.read(), *answers).withColumnRenamed("execution_id", "sequence_no")
+
+
 def stream_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after the whole system has run: stream, triage, JSON archive and typed load."""
     work = new_location(spark, "end-to-end")
@@ -100,3 +104,19 @@ def publish_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:
     records = publish_tickets(spark, table_location(data_dir, "processed_tickets"), new_location(spark, "published"))
     text = decode_utf8(decode_base64("payload")).alias("event_json")
     return flatten_events(decode_records(spread(records)).select("partition_key", text, "ticket"))
+
+
+def generate_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial tickets written by a model and published under new ids; here the model replays its logged tickets."""
+    calls, catalog = read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "issue_catalog")
+    requests = calls.filter("task = 'ticket'").selectExpr("call_id", "called_at AS submitted_at")
+    model = replay_model(calls, "ticket", "call_id")
+    records = generate_tickets(requests, "call_id", catalog, model, new_location(spark, "generated"))
+    return flatten_events(decode_records(records).select("partition_key", "ticket"))
+
+
+def _replay_triage(spark: SparkSession, data_dir: str) -> IntakeStores:
+    work = new_location(spark, "model-triage")
+    model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no")
+    source = table_stream(data_dir, "ticket_stream")
+    return triage_with_model(spark, source, f"{work}/store", f"{work}/state", model, replay_settings("reply"))

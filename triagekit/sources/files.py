@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._make_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> str:
@@ -28,7 +30,10 @@ class Folder:
         """The entries that Spark would read, sorted; none if the folder is absent."""
         if not self.exists(name):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._path(name)))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path(name)))
+        # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        entries = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def create(self, name: str = "") -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.operators.joins import fits_broadcast, join_null_safe
-from triagekit.operators.rows import cached, empty_frame, latest
+from triagekit.operators.rows import cached, empty_frame, latest, stored_bytes
 from triagekit.schemas import FLAG, INT, TEXT, record
 from triagekit.sources.files import Folder
 
@@ -33,7 +33,7 @@ def new_batch() -> str:
 class AppendTable:
     """An append-only table in folders ``[<partition>=<value>/]batch=<name>/``.
 
-    The partition column must hold dates or whole numbers.
+    The partition column must hold dates, whole numbers or plain words.
     """
 
     def __init__(
@@ -158,9 +158,11 @@ class SnapshotTable:
         self._publish(rows.selectExpr(*self.schema.names), _SNAPSHOT)
 
     def superseded(self) -> list[str]:
-        """Folders that no new read needs, for the owner's retention policy to expire."""
-        live = set(self._live_versions())
-        return [self.folder.child(name) for name in self._versions() if name not in live]
+        """Folders that neither a new read nor a restart needs, for the owner's retention policy to expire."""
+        versions = self._versions()
+        last_batch = [name for name, batch in versions.items() if batch != _SNAPSHOT][-1:]
+        needed = {*self._live_versions(), *last_batch}
+        return [self.folder.child(name) for name in versions if name not in needed]
 
     def _versions(self) -> dict[str, str]:
         """Folder name and batch name of each version, oldest first."""
@@ -190,8 +192,12 @@ class KeyedTable(SnapshotTable):
 
     An upsert writes only its own rows, whatever the table's size. Of the rows written for a key,
     the one that is greatest in ``order_by`` counts, and among equals the one written last.
+    Once the changes outweigh the snapshot they are folded into it, so all folding together writes
+    only a small multiple of what the upserts wrote.
     """
 
+    compact_every = 16
+
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str], order_by: Sequence[str] = ()
     ):
@@ -219,8 +225,10 @@ class KeyedTable(SnapshotTable):
     def upsert(self, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> None:
         """Put ``rows`` and drop the other keys in ``remove``, in one step and once per batch name.
 
-        A table without ``order_by`` expects at most one row per key.
+        A table without ``order_by`` expects at most one row per key, and only it can remove keys.
         """
+        if remove is not None and self.order_by:
+            raise ValueError("a removal has no place in the order of a table with order_by")
         batch = batch or new_batch()
         if self.has_batch(batch):
             return
@@ -232,12 +240,20 @@ class KeyedTable(SnapshotTable):
         if removing or self.order_by:
             changes = latest(changes, self.key, ["_present", *self.order_by])
         self._publish(changes.withColumn("_version", F.lit(self._next_version())), batch)
+        if self._changes_outweigh_snapshot():
+            self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which a read is a plain scan."""
         if len(self._live_versions()) > 1:
             self.replace(self.read())
 
+    def _changes_outweigh_snapshot(self) -> bool:
+        snapshot, *changes = self._live_versions()
+        if not changes or len(changes) % self.compact_every:
+            return False
+        return stored_bytes(self._scan(changes, self._stored)) >= stored_bytes(self._scan([snapshot], self._stored))
+
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         order = [*self.order_by, "_version"]
         changed_keys = changes.select(*self.key)

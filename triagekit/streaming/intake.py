@@ -15,8 +15,9 @@ from triagekit.operators.alerts import ALERT_LEVELS, document_alerts
 from triagekit.operators.failures import split_failures
 from triagekit.operators.records import archive_records, current_items
 from triagekit.operators.triage import enrich_by_rules, to_documents
-from triagekit.schemas import FAILURE, INT, STREAM_RECORD, WORKFLOW_DOCUMENT, record
-from triagekit.sources.stores import archive_table, current_table, dead_letter_table, outbox_table, write_together
+from triagekit.schemas import DEAD_LETTER, FAILURE, INT, STREAM_RECORD, WORKFLOW_DOCUMENT, record
+from triagekit.session import run_together
+from triagekit.sources.stores import archive_table, current_table, dead_letter_table, outbox_table
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.streaming.ledger import Ledger
@@ -32,13 +33,17 @@ class IntakeStores:
     """The tables that intake writes under one location.
 
     The journal holds the outcome of every record. It is written first and the other tables are
-    filled from it, so they all show the same model answer, also after a restart.
+    filled from it, so they all show the same model answer, also after a restart. Each redrive has a
+    journal and dead letters of its own, and shares the rest.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, redrives: int = 0):
         self.spark = spark
-        self.journal = Ledger(spark, f"{location}/journal", JOURNAL_ENTRY, "sequence_no", "arrived_at")
-        self.dead_letters = dead_letter_table(spark, f"{location}/dead_letters")
+        self.location = location
+        self.redrives = redrives
+        own = f"{location}/redrive-{redrives}" if redrives else location
+        self.journal = Ledger(spark, f"{own}/journal", JOURNAL_ENTRY, "sequence_no", "arrived_at")
+        self.dead_letters = dead_letter_table(spark, f"{own}/dead_letters")
         self.current = current_table(spark, f"{location}/current", order_by=["execution_id"])
         self.archive = archive_table(spark, f"{location}/archive")
         self.alerts = outbox_table(spark, f"{location}/alerts")
@@ -53,7 +58,7 @@ def process_records(
         return enrich(to_documents(new_records)).withColumn("payload", F.expr("if(failure IS NULL, NULL, payload)"))
 
     documents, failed = split_failures(stores.journal.admit(records, batch, process))
-    write_together(
+    run_together(
         stores.spark,
         lambda: stores.dead_letters.append(failed, batch),
         lambda: stores.current.upsert(current_items(documents), batch),
@@ -100,6 +105,20 @@ def triage_with_model(
     return run_intake(spark, source, store, state, enrich, every)
 
 
+def redrive(stores: IntakeStores, state: str, enrich: Enricher) -> IntakeStores:
+    """Take the dead letters on which a model failed through intake again, each once, while intake is paused.
+
+    A record keeps its stream position, so it never replaces a later submission of its ticket. What
+    fails again is in the dead letters of the returned stores, which can be redriven in their turn.
+    """
+    again = IntakeStores(stores.spark, stores.location, stores.redrives + 1)
+    stores.dead_letters.folder.create()
+    failed = StreamSource(stores.dead_letters.location).open(stores.spark, DEAD_LETTER, state)
+    records = failed.filter("step != 'decode'").select(*STREAM_RECORD.names)
+    run_batches(records, partial(process_records, stores=again, enrich=enrich), state)
+    return again
+
+
 def land_raw_records(
     spark: SparkSession, source: StreamSource, target: str, state: str, every: str | None = None
 ) -> AppendTable:

@@ -17,8 +17,8 @@ from triagekit.operators.quality import drop_incomplete, has_values, require_no_
 from triagekit.operators.records import cast_to_schema, legacy_projection, parse_tickets
 from triagekit.operators.rows import spread
 from triagekit.schemas import ARCHIVE_FILE, LONG, PROCESSED_TICKET, TEXT, TIME, record
+from triagekit.session import run_together
 from triagekit.sources.archive import Archive
-from triagekit.sources.stores import write_together
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
@@ -121,7 +121,7 @@ def _load_files(files: DataFrame, batch: str, target: Warehouse, state: LoadStat
         writes.append(lambda: target.append(accepted, batch))
     if written < read and refused is not None:
         writes.append(lambda: state.rejected.append(refused, batch))
-    write_together(state.spark, *writes)
+    run_together(state.spark, *writes)
     logger.info("load %s: %d rows read, %d written, %d null cells", batch, read, written, nulls)
 
 
@@ -135,9 +135,13 @@ def _divide(files: DataFrame, report: DataFrame, policy: NullPolicy) -> tuple[Da
     """The rows to load, and the files to keep aside."""
     if policy is NullPolicy.LEGACY:
         return legacy_projection(drop_incomplete(parse_tickets(files))), None
+    spoiled = report.filter("null_cells > 0").select("window_start")
+    suspect = lookup(files, spoiled, ["window_start"], "left_semi")
     if policy is NullPolicy.STRICT:
-        spoiled = report.filter("null_cells > 0").select("window_start")
-        clean = lookup(files, spoiled, ["window_start"], "left_anti")
-        return cast_to_schema(parse_tickets(clean)), lookup(files, spoiled, ["window_start"], "left_semi")
-    tickets, complete = cast_to_schema(parse_tickets(files)), has_values(PROCESSED_TICKET.names)
-    return tickets.filter(complete), tickets.filter(~complete)
+        return _typed(lookup(files, spoiled, ["window_start"], "left_anti")), suspect
+    complete = has_values(PROCESSED_TICKET.names)
+    return _typed(files).filter(complete), _typed(suspect).filter(~complete)
+
+
+def _typed(files: DataFrame) -> DataFrame:
+    return cast_to_schema(parse_tickets(files))

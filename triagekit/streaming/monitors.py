@@ -16,15 +16,16 @@ from triagekit.operators.alarms import (
     alarm_timeline,
     failure_counts,
 )
-from triagekit.operators.alerts import QUIET_SECONDS, high_priority, throttle
+from triagekit.operators.alerts import QUIET_SECONDS, high_priority, product_group, throttle
 from triagekit.operators.grade_reports import pass_rates
-from triagekit.operators.joins import join_null_safe
+from triagekit.operators.joins import lookup
 from triagekit.operators.records import document_columns
 from triagekit.schemas import DATE, DOUBLE, LONG, NOTIFICATION, REPLY_GRADE, TEXT, TIME, WORKFLOW_DOCUMENT, WORKFLOW_RUN, record
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import KeyedTable
+from triagekit.sources.workspace import materialize
 from triagekit.streaming.ledger import Ledger, accumulate
-from triagekit.streaming.runner import TimeSpan, run_batches
+from triagekit.streaming.runner import BatchHandler, TimeSpan, run_batches
 
 _FINISHED_RUN = record(run_id=LONG, workflow=TEXT, finished_at=TIME, status=TEXT)
 _ALERT = record(execution_id=LONG, product=TEXT, ticket_id=TEXT, processed_at=TIME)
@@ -153,9 +154,7 @@ def throttle_alerts(
             since = TimeSpan(span.first, datetime.max).widen(before=quiet_seconds)
             sent = result.read().filter(since.covers("processed_at"))
             restarts = _restarts(alerts, sent, quiet_seconds)
-            alerts, undecided = (
-                join_null_safe(rows, restarts, ["product"]).filter("processed_at >= restart") for rows in (seen.read(since), sent)
-            )
+            alerts, undecided = _from_restart(seen.read(since), restarts), _from_restart(sent, restarts)
         result.upsert(throttle(alerts, quiet_seconds), batch, remove=undecided)
 
     run_batches(source.open(spark, WORKFLOW_DOCUMENT, state), handle, state, every)
@@ -164,16 +163,18 @@ def throttle_alerts(
 
 def _restarts(new_alerts: DataFrame, sent: DataFrame, quiet_seconds: int) -> DataFrame:
     """For each product with new alerts, the time from which its decisions may change."""
-    earliest_new = new_alerts.groupBy("product").agg(F.min("processed_at").alias("new_at"))
-    in_force = (F.col("processed_at") <= F.col("new_at")) & (F.col("new_at") < add_seconds("processed_at", quiet_seconds))
-    return (
-        join_null_safe(earliest_new, sent.select("product", "processed_at"), ["product"], "left")
-        .groupBy("product")
-        .agg(F.min(F.when(in_force, F.col("processed_at")).otherwise(F.col("new_at"))).alias("restart"))
-    )
+    earliest_new = new_alerts.groupBy(product_group()).agg(F.min("processed_at").alias("new_at"))
+    in_force = (F.col("sent_at") <= F.col("new_at")) & (F.col("new_at") < add_seconds("sent_at", quiet_seconds))
+    restart = F.min(F.when(in_force, F.col("sent_at")).otherwise(F.col("new_at"))).alias("restart")
+    paired = earliest_new.join(sent.select(product_group(), F.col("processed_at").alias("sent_at")), "group", "left")
+    return materialize(paired.groupBy("group").agg(restart), "restarts")
+
+
+def _from_restart(alerts: DataFrame, restarts: DataFrame) -> DataFrame:
+    return lookup(alerts.select("*", product_group()), restarts, ["group"], "inner").filter("processed_at >= restart")
 
 
-def _upsert_updates(table: KeyedTable):
+def _upsert_updates(table: KeyedTable) -> BatchHandler:
     """A handler that stores the updates of a stateful aggregate.
 
     Spark saves the aggregate's state only if the batch is read to its end, so a replayed batch is

@@ -65,7 +65,8 @@ class TimeSpan:
 
     def widen(self, before: int = 0, after: int = 0) -> TimeSpan:
         """The span with some seconds added at either end."""
-        return TimeSpan(self.first - timedelta(seconds=before), self.last + timedelta(seconds=after))
+        first = self.first - min(timedelta(seconds=before), self.first - datetime.min)
+        return TimeSpan(first, self.last + min(timedelta(seconds=after), datetime.max - self.last))
 
     def covers(self, time: str) -> Column:
         return F.col(time).between(time_literal(self.first), time_literal(self.last))

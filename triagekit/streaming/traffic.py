@@ -14,6 +14,7 @@ from triagekit.functions.times import time_literal
 from triagekit.operators import traffic
 from triagekit.operators.customers import SESSION, SESSION_GAP_SECONDS, merge_sessions, session_totals
 from triagekit.operators.events import accepted_submissions, ticket_field
+from triagekit.operators.joins import lookup
 from triagekit.operators.rows import spread
 from triagekit.operators.workflows import PICKUP_SECONDS, match_outcomes
 from triagekit.schemas import INT, LONG, STREAM_RECORD, TEXT, TIME, WORKFLOW_RUN, record
@@ -51,7 +52,7 @@ def track_first_submissions(
         touched = seen.append_new(submissions.withColumn("shelf", _shelf("ticket_id")), "sequence_no", batch)
         if result.exists():
             shelved = seen.read(seen.partitions(batch))
-            touched = shelved.join(touched.select("ticket_id").distinct(), "ticket_id", "left_semi")
+            touched = lookup(shelved, touched.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
         result.upsert(traffic.first_submissions(touched), batch)
 
     run_batches(source.open(spark, STREAM_RECORD, state), handle, state, every)
