@@ -71,7 +71,18 @@ REPLY_LINES = [
     f"Ticket {HOT_TICKET}",
     "word " * 148,
 ]
-NOT_OBJECTS = ["", " ", "null", "[]", '[{"a": 1}]', '"text"', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": {"b": 1']
+NOT_OBJECTS = [
+    "",
+    " ",
+    "null",
+    "[]",
+    '[{"a": 1}]',
+    '"text"',
+    '{"a": 1} x',
+    '{"a": 1}{"a": 2}',
+    "{'a': 1}",
+    '{"a": {"b": 1',
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
@@ -152,10 +163,22 @@ class _Maker(Random):
             output = {
                 "grade": self.grades() | self.choice([{}, {}, {CRITERIA[0]: "true"}, {CRITERIA[2]: 1}]),
                 "ticket": self.ticket()["data"],
-            }.get(task, {"customer_response": self.reply(), "priority": self.choice(PRIORITIES), "priority_reasoning": "Why"})
+                "reply": {
+                    "customer_response": self.reply(),
+                    "priority": self.choice(PRIORITIES),
+                    "priority_reasoning": "Why",
+                },
+            }[task.lower()]
             answer = json.dumps({"output": output}, indent=self.choice([None, 1]))
             damaged = [f"```json\n{answer}\n```", answer.replace("\\n", "\n"), f"{answer} Use {{braces}}.", answer[:-1]]
-            others = [json.dumps(output), '{"output": "none"}', '{"output": {}}', '{"output": {"priority": 5}}', "} No {", None]
+            others = [
+                json.dumps(output),
+                '{"output": "none"}',
+                '{"output": {}}',
+                '{"output": {"priority": 5}}',
+                "} No {",
+                None,
+            ]
             rows.append(
                 {
                     "call_id": call_id,
@@ -237,7 +260,13 @@ class _Maker(Random):
         ]
 
     def processed_tickets(self) -> list[dict]:
-        scores = [(0.1, 0.6, 0.2, 0.1), (0.25,) * 4, (0.0,) * 4, (10.0, 60.0, 20.0, 10.0), (None, float("nan"), 0.5, 0.5)]
+        scores = [
+            (0.1, 0.6, 0.2, 0.1),
+            (0.25,) * 4,
+            (0.0,) * 4,
+            (10.0, 60.0, 20.0, 10.0),
+            (None, float("nan"), 0.5, 0.5),
+        ]
         rows = {}
         for _ in range(400):
             submitted_at = self.time(12, 15) - timedelta(days=self.choice([0] * 20 + list(range(30))))
@@ -272,7 +301,11 @@ class _Maker(Random):
 
     def reply_grades(self) -> list[dict]:
         return [
-            {"grade_id": grade_id, "ticket_id": self.ticket_id(220) if grade_id % 15 else None, "graded_at": self.time(12)}
+            {
+                "grade_id": grade_id,
+                "ticket_id": self.ticket_id(220) if grade_id % 15 else None,
+                "graded_at": self.time(12),
+            }
             | self.grades()
             for grade_id in range(250)
         ]

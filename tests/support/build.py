@@ -107,7 +107,12 @@ def document(execution_id: int, ticket: dict, priority: str | None = "NORMAL", p
         "processed_at": processed_at,
         "ticket": ticket,
         "sentiment_result": {"Sentiment": "NEUTRAL", "SentimentScore": scores},
-        "reply": {"statusCode": 200, "response": "Thank you.", "priority": priority, "priority_reasoning": "As stated."},
+        "reply": {
+            "statusCode": 200,
+            "response": "Thank you.",
+            "priority": priority,
+            "priority_reasoning": "As stated.",
+        },
     }
 
 

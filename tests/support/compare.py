@@ -40,7 +40,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets, with doubles allowed to differ in their last digits."""
-    actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else _in_order(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows_of(rows) if isinstance(rows, DataFrame) else _in_order(rows) for rows in (actual, expected)
+    )
     for left, right in zip(actual, expected, strict=False):
         differing = [(a, b) for a, b in zip(left, right, strict=True) if not _same_value(a, b)]
         assert not differing, f"{differing} in row {left}"

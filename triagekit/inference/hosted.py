@@ -46,7 +46,8 @@ class ChatEndpoint:
             with self.send(self._http_request(request), timeout=self.timeout_seconds) as response:
                 body = response.read()
         except urllib.error.HTTPError as error:
-            raise ModelError(_ERROR_OF_STATUS.get(error.code, "service" if error.code >= 500 else "rejected")) from error
+            otherwise = "service" if error.code >= 500 else "rejected"
+            raise ModelError(_ERROR_OF_STATUS.get(error.code, otherwise)) from error
         except TimeoutError as error:
             raise ModelError("timeout") from error
         except (OSError, http.client.HTTPException) as error:

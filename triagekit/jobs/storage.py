@@ -26,7 +26,9 @@ def start_current_table(items: DataFrame, location: str) -> KeyedTable:
     """Fill a keyed table that does not exist yet with ``items``. Any document replaces such an item."""
     table = current_table(items.sparkSession, location)
     if not table.exists():
-        table.replace(items.withColumns({"processed_at": F.lit(None).cast(TIME), "execution_id": F.lit(None).cast(LONG)}))
+        table.replace(
+            items.withColumns({"processed_at": F.lit(None).cast(TIME), "execution_id": F.lit(None).cast(LONG)})
+        )
     return table
 
 
@@ -45,7 +47,9 @@ def upsert_documents(documents: DataFrame, table: KeyedTable, set_aside_location
     return set_aside
 
 
-def fill_outbox(documents: DataFrame, runs: DataFrame, location: str, alarm: AlarmSetting = DEFAULT_ALARM) -> AppendTable:
+def fill_outbox(
+    documents: DataFrame, runs: DataFrame, location: str, alarm: AlarmSetting = DEFAULT_ALARM
+) -> AppendTable:
     """Append the HIGH ticket alerts and the failure alarms that the outbox lacks."""
     counts = failure_counts(runs.filter("status = 'FAILED'"), alarm.period_seconds)
     alarms = alarm_notifications(alarm_states(counts, alarm).filter("notify"))

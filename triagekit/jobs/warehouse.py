@@ -43,11 +43,11 @@ def compact_archive(files: DataFrame, location: str, quarantine_location: str) -
     files = spread(files)
     tickets = typed_tickets(files).withColumn("processed_date", day_of("processed_at"))
     readable = tickets.filter("readable").selectExpr(*COMPACTED_TICKET.names)
-    unreadable = parse_tickets(files, fields=["ticket_id"]).filter("NOT readable").withColumn("cause", F.lit("unreadable"))
+    unreadable = parse_tickets(files, fields=["ticket_id"]).filter("NOT readable")
     run_together(
         spark,
         lambda: table.append_new(readable, "object_key", unique=True, complete=_by_day),
-        lambda: quarantine.append_new(unreadable, "object_key"),
+        lambda: quarantine.append_new(unreadable.withColumn("cause", F.lit("unreadable")), "object_key"),
     )
     return table
 
@@ -69,7 +69,8 @@ def merge_archive(files: DataFrame, warehouse: KeyedTable, quarantine_location:
     """
     broken = violations(required=[*REQUIRED_COLUMNS, "processed_at"], count_bytes=False)
     listed = F.array_join(F.transform(broken, lambda item: F.concat_ws(":", item.column_name, item.violation)), ",")
-    checked = with_computed(typed_tickets(spread(files)), "cause", F.when(F.col("readable"), listed).otherwise("unreadable"))
+    cause = F.when(F.col("readable"), listed).otherwise("unreadable")
+    checked = with_computed(typed_tickets(spread(files)), "cause", cause)
     quarantine = AppendTable(warehouse.spark, quarantine_location, QUARANTINED_FILE)
     run_together(
         warehouse.spark,
@@ -89,7 +90,9 @@ def start_warehouse(tickets: DataFrame, location: str) -> AppendTable:
 
 def append_new_tickets(files: DataFrame, warehouse: AppendTable) -> tuple[DataFrame, AppendReport]:
     """Append the first usable file of every ticket that the warehouse lacks. Returns those rows and a report."""
-    usable = drop_incomplete(typed_tickets(spread(files))).selectExpr(*PROCESSED_TICKET.names, "modified_at", "object_key")
+    usable = drop_incomplete(typed_tickets(spread(files))).selectExpr(
+        *PROCESSED_TICKET.names, "modified_at", "object_key"
+    )
     first = earliest(usable, ["ticket_id"], ["modified_at", "object_key"])
     appended = warehouse.append_new(first, "ticket_id", new_batch(), unique=True)
     read, written = files.count(), appended.count()

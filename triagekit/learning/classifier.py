@@ -28,7 +28,9 @@ class TermClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, labels: Sequence[str], learner: ProbabilisticClassifier) -> TermClassifier:
+    def fit(
+        cls, examples: DataFrame, label: str, labels: Sequence[str], learner: ProbabilisticClassifier
+    ) -> TermClassifier:
         """Learn from the examples whose ``label`` is one of ``labels``, by their ``weight`` if they have one.
 
         Every label also gets one example without terms, so that a rare or absent one stays possible.

@@ -76,10 +76,12 @@ def train_grader(graded: DataFrame, location: str) -> None:
 
 def predict_grades(replies: DataFrame, location: str) -> DataFrame:
     """One row per reply and ``criterion``, with the ``predicted`` verdict and its ``pass_probability``."""
-    models = run_together(replies.sparkSession, *(partial(TermClassifier.load, f"{location}/{name}") for name in CRITERIA))
+    loads = (partial(TermClassifier.load, f"{location}/{criterion}") for criterion in CRITERIA)
+    models = run_together(replies.sparkSession, *loads)
     scored = with_features(with_reply_terms(replies), models[0].dimensions)
     for criterion, model in zip(CRITERIA, models, strict=True):
-        scored = model.predict(scored).withColumn(f"_{criterion}", F.col("chances")["true"]).drop("predicted", "chances")
+        scored = model.predict(scored).withColumn(f"_{criterion}", F.col("chances")["true"])
+        scored = scored.drop("predicted", "chances")
     chances = F.create_map(*(item for criterion in CRITERIA for item in (F.lit(criterion), f"_{criterion}")))
     verdicts = scored.select(*replies.columns, F.explode(chances).alias("criterion", "pass_probability"))
     return verdicts.withColumn("predicted", F.col("pass_probability") > 0.5)

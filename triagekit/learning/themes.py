@@ -22,7 +22,8 @@ def discover_themes(
     tickets: DataFrame, themes: int = 40, keywords: int = 5, dimensions: int = 2**12, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Replace ``subject`` and ``description`` by a ``theme``, its ``theme_tickets`` and its ``keywords``."""
-    terms = F.concat(F.flatten(F.array_repeat(text_words("subject"), SUBJECT_WEIGHT)), F.array_distinct(text_words("description")))
+    subject = F.flatten(F.array_repeat(text_words("subject"), SUBJECT_WEIGHT))
+    terms = F.concat(subject, F.array_distinct(text_words("description")))
     described = tickets.withColumn("terms", terms).drop("subject", "description")
     hashing = HashingTF(inputCol="terms", outputCol="frequencies", numFeatures=dimensions)
     with cached(hashing.transform(described)) as counted:
@@ -40,7 +41,9 @@ def summarize_themes(assigned: DataFrame, keywords: int) -> DataFrame:
     best = top_rows(usage.withColumn("telling", telling), ["theme"], [F.desc("telling"), "word"], keywords, "rank")
     listed = best.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
     sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_tickets"))
-    return sizes.join(listed, "theme", "left").select("theme", "theme_tickets", F.concat_ws(" ", "words").alias("keywords"))
+    return sizes.join(listed, "theme", "left").select(
+        "theme", "theme_tickets", F.concat_ws(" ", "words").alias("keywords")
+    )
 
 
 def _cluster(counted: DataFrame, themes: int, seed: int) -> DataFrame:

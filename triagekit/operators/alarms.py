@@ -150,7 +150,9 @@ def episode_impact(runs: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFra
     return (
         in_flight.unionByName(found, allowMissingColumns=True)
         .groupBy(*found.columns)
-        .agg(F.count_distinct("run_id").alias("runs_in_flight"), F.count_distinct("ticket_id").alias("tickets_in_flight"))
+        .agg(
+            F.count_distinct("run_id").alias("runs_in_flight"), F.count_distinct("ticket_id").alias("tickets_in_flight")
+        )
     )
 
 

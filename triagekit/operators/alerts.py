@@ -110,16 +110,21 @@ def throttle(alerts: DataFrame, quiet_seconds: int = QUIET_SECONDS, fold_limit:
         sent = _send_by_folding(lookup(moments, busy, ["group"], "left_anti"), quiet_seconds).unionByName(
             _send_by_jumping(lookup(moments, busy, ["group"], "inner"), quiet_seconds)
         )
+    return _count_held_back(moments, materialize(sent, "sent-alerts"), quiet_seconds)
 
-    # A quiet time reaches at most into the slot after the one in which it begins.
+
+def _count_held_back(moments: DataFrame, sent: DataFrame, quiet_seconds: int) -> DataFrame:
+    """Give each sent alert the others in its quiet time, which reaches at most into the next slot."""
     slot = slot_of("sent_at", quiet_seconds)
-    quiet_times = materialize(sent, "sent-alerts").withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    quiet_times = sent.withColumn("quiet_until", add_seconds("sent_at", quiet_seconds))
+    quiet_times = quiet_times.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    slotted = moments.withColumn("slot", slot_of("processed_at", quiet_seconds))
     return (
-        lookup(moments.withColumn("slot", slot_of("processed_at", quiet_seconds)), quiet_times, ["group", "slot"], "inner")
-        .filter((F.col("sent_at") <= F.col("processed_at")) & (F.col("processed_at") < add_seconds("sent_at", quiet_seconds)))
-        .groupBy("group", "sent_at")
+        lookup(slotted, quiet_times, ["group", "slot"], "inner")
+        .filter("sent_at <= processed_at AND processed_at < quiet_until")
+        .groupBy(F.col("group")[0].alias("product"), "sent_at")
         .agg(F.min_by("first", "processed_at").alias("first"), (F.sum("alerts") - 1).alias("held_back"))
-        .selectExpr("first.execution_id", "group[0] AS product", "first.ticket_id", "sent_at AS processed_at", "held_back")
+        .selectExpr("first.execution_id", "product", "first.ticket_id", "sent_at AS processed_at", "held_back")
     )
 
 
@@ -135,7 +140,8 @@ def _send_by_folding(moments: DataFrame, quiet_seconds: int) -> DataFrame:
 
 def _send_by_jumping(moments: DataFrame, quiet_seconds: int) -> DataFrame:
     """Each moment points to the alert that would be sent after it; the opening's path is what is sent."""
-    probes = moments.select("group", "processed_at", "opening", add_seconds("processed_at", quiet_seconds).alias("time"))
+    quiet_until = add_seconds("processed_at", quiet_seconds)
+    probes = moments.select("group", "processed_at", "opening", quiet_until.alias("time"))
     events = moments.selectExpr("group", "processed_at AS time")
     steps = with_next_event(probes, events, "group", "time", "following", inclusive=True).selectExpr(
         "struct(group, processed_at AS sent_at) AS node",

@@ -23,12 +23,15 @@ MOOD_WEIGHTS = {
 }
 
 
-def assign_scenarios(rows: DataFrame, catalog: DataFrame, key: str = "ticket_id", seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_scenarios(
+    rows: DataFrame, catalog: DataFrame, key: str = "ticket_id", seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``scenario_id``, ``product`` and ``issue_type`` of a catalog row drawn with equal chance."""
     numbered, size = with_dense_number(catalog.select("scenario_id", "product", "issue_type"), "scenario_id", "_number")
-    if size == 0:
+    if size == 0 and not rows.isEmpty():
         raise ValueError("the catalog has no scenario to assign")
-    return lookup(rows.withColumn("_number", draw_index(key, size, "scenario", seed)), numbered, ["_number"]).drop("_number")
+    drawn = rows.withColumn("_number", draw_index(key, size, "scenario", seed))
+    return lookup(drawn, numbered, ["_number"]).drop("_number")
 
 
 def assign_moods(
@@ -59,7 +62,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
 
 def grading_sample(tickets: DataFrame, grades: DataFrame, per_product: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """A sample of each product's replies that nobody has graded yet."""
-    replied = latest_processing(tickets, "product", F.col("response_text").isNotNull().alias("replied")).filter("replied")
+    replied = latest_processing(tickets, "product", F.expr("response_text IS NOT NULL AS replied")).filter("replied")
     ungraded = replied.join(grades.select("ticket_id").distinct(), "ticket_id", "left_anti")
     sample = stratified_sample(ungraded, "product", "ticket_id", per_product, seed)
     return sample.select("product", "slot", "ticket_id", "stratum_size", "weight")

@@ -49,7 +49,8 @@ def load_audit(files: DataFrame, interval_seconds: int = LOAD_INTERVAL_SECONDS)
     """What a strict load does in every window from the first file to the last, idle ones included."""
     slot = slot_of("modified_at", interval_seconds)
     span = files.agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
-    windows = with_each_slot(span, "first", "last", "slot").select(slot_start("slot", interval_seconds).alias("window_start"))
+    slots = with_each_slot(span, "first", "last", "slot")
+    windows = slots.select(slot_start("slot", interval_seconds).alias("window_start"))
     counts = ["files", "unreadable", "lenient_rows", "null_cells", "complete_rows"]
     outcome = F.when(F.col("files") == 0, "empty").when(F.col("null_cells") > 0, "rejected").otherwise("loaded")
     return (
@@ -72,11 +73,17 @@ def source_files(files: DataFrame, shown: int = 10) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per day, the top-level keys and JSON types in the archive, and whether the warehouse expects the key."""
     entries = F.map_entries(parse_object("body", MapType(TEXT, VariantType())))
-    fields = F.transform(entries, lambda entry: F.struct(entry.key.alias("field_name"), json_type(entry.value).alias("json_type")))
+    fields = F.transform(
+        entries, lambda entry: F.struct(entry.key.alias("field_name"), json_type(entry.value).alias("json_type"))
+    )
     return (
         files.select("modified_at", F.inline(F.array_distinct(fields)))
         .groupBy(day_of("modified_at").alias("modified_date"), "field_name", "json_type")
-        .agg(F.count("*").alias("files"), F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
+        )
         .withColumn("expected", F.col("field_name").isin(PROCESSED_TICKET.names))
     )
 
@@ -88,7 +95,9 @@ def reconcile(items: DataFrame, files: DataFrame) -> DataFrame:
     """
     compared = [field.name for field in CURRENT_TICKET if field.dataType == TEXT and field.name != "ticket_id"]
     long_texts = ("description", "response_text", "priority_reasoning")
-    values = F.struct(*(F.expr(f"unhex(sha2({name}, 256)) AS {name}") if name in long_texts else name for name in compared))
+    values = F.struct(
+        *(F.expr(f"unhex(sha2({name}, 256)) AS {name}") if name in long_texts else name for name in compared)
+    )
     archived = (
         parse_tickets(files)
         .filter("ticket_id IS NOT NULL")
@@ -106,5 +115,6 @@ def reconcile(items: DataFrame, files: DataFrame) -> DataFrame:
         .join(latest(archived, ["ticket_id"], ["modified_at", "object_key"]), "ticket_id", "full")
         .withColumn("finding", finding)
         .filter("finding IS NOT NULL")
-        .select("ticket_id", "finding", "object_key", F.when(F.col("finding") == "differs", differing).alias("differing"))
+        .withColumn("differing", F.when(F.col("finding") == "differs", differing))
+        .select("ticket_id", "finding", "object_key", "differing")
     )

@@ -38,7 +38,10 @@ def identity_groups(documents: DataFrame) -> DataFrame:
         document_columns(documents, "execution_id", *fields)
         .withColumns({name: folded(name) for name in fields})
         .filter("email IS NOT NULL")
-        .groupBy("email", F.expr("if(full_name IS NULL OR company IS NULL, array(email), array(full_name, company)) AS identity"))
+        .groupBy(
+            "email",
+            F.expr("if(full_name IS NULL OR company IS NULL, array(email), array(full_name, company)) AS identity"),
+        )
         .agg(F.count_distinct("execution_id").alias("documents"))
     )
     contacts = materialize(with_group_totals(contacts, ["identity"], "email", hub=(F.min, "email")), "contacts")
@@ -82,7 +85,9 @@ def customers_affected(tickets: DataFrame, precision: int = 14) -> DataFrame:
     )
     merged = sketches.cube("product", "week_start").agg(F.hll_union_agg("sketch").alias("sketch"))
     # A sketch's default estimate depends on the order of its input. A union with itself forgets that order.
-    return merged.select("product", "week_start", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("customers"))
+    return merged.select(
+        "product", "week_start", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("customers")
+    )
 
 
 def heavy_customers(tickets: DataFrame, share: float = 0.004) -> DataFrame:
@@ -93,7 +98,11 @@ def heavy_customers(tickets: DataFrame, share: float = 0.004) -> DataFrame:
     """
     customers = tickets.select(_customer()).filter("customer IS NOT NULL")
     candidates = customers.freqItems(["customer"], share / 2).select(F.explode("customer_freqItems").alias("candidate"))
-    counts = customers.join(F.broadcast(candidates), F.col("customer") == F.col("candidate"), "left").groupBy("candidate").count()
+    counts = (
+        customers.join(F.broadcast(candidates), F.col("customer") == F.col("candidate"), "left")
+        .groupBy("candidate")
+        .count()
+    )
     return (
         counts.agg(F.collect_list(F.struct("candidate", "count")).alias("counts"), F.sum("count").alias("total_rows"))
         .select(F.inline("counts").alias("customer", "estimated_rows"), "total_rows")

@@ -97,7 +97,10 @@ def repeatability(grades: DataFrame) -> DataFrame:
     The pairs of a ticket's gradings are counted from its numbers of passes and failures, never listed.
     """
     tallies = grades.filter("ticket_id IS NOT NULL").groupBy("ticket_id").agg(
-        *(F.expr(f"struct(count_if({name}) AS yes, count_if(NOT {name}) AS no, count({name}) AS n) AS {name}") for name in CRITERIA)
+        *(
+            F.expr(f"struct(count_if({name}) AS yes, count_if(NOT {name}) AS no, count({name}) AS n) AS {name}")
+            for name in CRITERIA
+        )
     )
     return _per_criterion(
         tallies.groupBy(),

@@ -33,6 +33,7 @@ CONTRACTED_BEFORE_S = ("it", "that", "there", "here", "what", "who", "he", "she"
 TOOL_WORDS = ("console", "log", "logs", "metric", "metrics", "command", "commands")
 SHORTEST_ISSUE_WORD = 4
 
+_TOOL = f" (?:{'|'.join(TOOL_WORDS)}) "
 _EMOJI = r"[\x{2600}-\x{27BF}\x{1F300}-\x{1FAFF}]"
 # Starting at the apostrophe and looking back is much faster than starting at every word.
 _CONTRACTION = (
@@ -53,9 +54,9 @@ def glossary_phrases(terms: DataFrame) -> DataFrame:
 
 def with_glossary(replies: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the ``safe_phrases`` and ``unsafe_phrases`` that apply: the product's own and those for any reply."""
-    lists = glossary_phrases(terms).groupBy("product").agg(
-        F.expr("struct(collect_set(if(unsafe, NULL, phrase)) AS safe, collect_set(if(unsafe, phrase, NULL)) AS unsafe) AS _own")
-    )
+    safe = F.collect_set(F.when(~F.col("unsafe"), F.col("phrase"))).alias("safe")
+    unsafe = F.collect_set(F.when(F.col("unsafe"), F.col("phrase"))).alias("unsafe")
+    lists = glossary_phrases(terms).groupBy("product").agg(F.struct(safe, unsafe).alias("_own"))
     general = lists.selectExpr("product IS NULL AS _has_reply", "_own AS _general").filter("_has_reply")
     with_own = lookup(replies, lists, ["product"]).withColumn("_has_reply", F.col("response_text").isNotNull())
     applicable = (
@@ -127,13 +128,13 @@ def _accuracy(replies: DataFrame) -> DataFrame:
 
 def _guidance(replies: DataFrame) -> DataFrame:
     def specific(step: Column) -> Column:
-        return step.rlike(f" (?:{'|'.join(TOOL_WORDS)}) ") | F.exists("safe_phrases", lambda phrase: step.contains(phrase))
+        return step.rlike(_TOOL) | F.exists("safe_phrases", lambda phrase: step.contains(phrase))
 
-    steps = F.transform(numbered_steps("response_text"), lambda line: spaced_words(line))
-    actionable = F.col("step_count").between(FEWEST_STEPS, MOST_STEPS) & (F.col("specific_steps") == F.col("step_count"))
+    steps = F.transform(numbered_steps("response_text"), spaced_words)
+    enough = F.col("step_count").between(FEWEST_STEPS, MOST_STEPS)
     return (
         with_computed(replies, "_steps", steps)
         .withColumns({"step_count": F.size("_steps"), "specific_steps": F.size(F.filter("_steps", specific))})
-        .withColumn("actionable_guidance", actionable)
+        .withColumn("actionable_guidance", enough & (F.col("specific_steps") == F.col("step_count")))
         .drop("_steps")
     )

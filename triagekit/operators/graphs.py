@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def with_least(links: DataFrame) -> DataFrame:
         return with_group_totals(links, ["node"], "other", least=(F.min, F.least("node", "other")))
 
-    def contract(links: DataFrame) -> DataFrame:
+    def shorten(links: DataFrame) -> DataFrame:
         large = with_least(both_ways(links)).filter("other > node").selectExpr("other AS node", "least AS other")
         small = with_least(large.distinct())
         return small.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
@@ -85,7 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return degrees.filter("links > 1 AND least < node").isEmpty()
 
     start = edges.filter("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    return _repeat(start.distinct(), contract, all_stars).withColumnRenamed("other", "component")
+    return _repeat(start.distinct(), shorten, all_stars).withColumnRenamed("other", "component")
 
 
 def _repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:

@@ -23,7 +23,8 @@ def processing_latency(tickets: DataFrame) -> DataFrame:
     A ticket that was processed before it was submitted is a clock error and has no latency.
     """
     key = ["submitted_date", "priority"]
-    first = earliest(tickets.select("ticket_id", "processed_at", "submitted_at", "priority"), ["ticket_id"], ["processed_at"])
+    processings = tickets.select("ticket_id", "processed_at", "submitted_at", "priority")
+    first = earliest(processings, ["ticket_id"], ["processed_at"])
     latency = F.when(F.col("processed_at") >= F.col("submitted_at"), micros_between("submitted_at", "processed_at"))
     counts = materialize(
         first.groupBy(day_of("submitted_at").alias("submitted_date"), "priority", latency.alias("latency")).count(),
@@ -59,9 +60,14 @@ def follow_up_chains(tickets: DataFrame) -> DataFrame:
     The parent is the first ticket that the description cites, provided it exists and is strictly
     older, which rules out cycles. Only tickets with a parent take part in the iteration.
     """
-    nodes = materialize(latest_processing(tickets, "submitted_at", cited_ticket("description").alias("parent")), "citations")
+    citation = cited_ticket("description").alias("parent")
+    nodes = materialize(latest_processing(tickets, "submitted_at", citation).drop("processed_at"), "citations")
     cited = nodes.selectExpr("ticket_id AS parent", "submitted_at AS parent_submitted_at")
-    links = nodes.join(cited, "parent").filter("parent_submitted_at < submitted_at").selectExpr("ticket_id AS node", "parent")
+    links = (
+        nodes.join(cited, "parent")
+        .filter("parent_submitted_at < submitted_at")
+        .selectExpr("ticket_id AS node", "parent")
+    )
     followers = find_roots(links)
     roots = followers.selectExpr("root AS node", "string(NULL) AS parent", "root", "0 AS depth").distinct()
     chains = with_group_totals(followers.unionByName(roots), ["root"], "node", members=(F.sum, F.lit(1)))

@@ -107,29 +107,28 @@ def violations(
     return F.array_compact(F.array(*map(first_broken, dict.fromkeys([*required, *limits]))))
 
 
+def constraint_violations(tickets: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per value that the warehouse's declared constraints would refuse, named by ``key``."""
+    return tickets.select(*key, F.inline(violations()))
+
+
 def duplicate_keys(tickets: DataFrame) -> DataFrame:
     """Ticket ids with several warehouse rows, and whether a collision, a rerun or a reload caused it."""
-    cause = (
-        F.when(F.col("submissions") > 1, "collision")
-        .when(F.col("processings") > 1, "reprocessed")
-        .otherwise("loaded_twice")
-    )
-    # Rows with the same id and processing time are copies, so each level below counts distinct values.
-    processings = tickets.groupBy("ticket_id", "submitted_at", "processed_at").count()
+    processings, submissions = F.count("*"), F.count_distinct("submitted_at")
+    cause = F.when(submissions > 1, "collision").when(processings > 1, "reprocessed").otherwise("loaded_twice")
+    # Rows with the same id and processing time are copies, so this leaves one row per processing.
+    copies = tickets.groupBy("ticket_id", "submitted_at", "processed_at").count()
     return (
-        processings.groupBy("ticket_id")
+        copies.groupBy("ticket_id")
         .agg(
             F.sum("count").alias("row_count"),
-            F.count("*").alias("processings"),
-            F.count_distinct("submitted_at").alias("submissions"),
+            processings.alias("processings"),
+            submissions.alias("submissions"),
+            cause.alias("cause"),
             F.min("processed_at").alias("first_processed_at"),
             F.max("processed_at").alias("last_processed_at"),
         )
         .filter("row_count > 1")
-        .select(
-            "ticket_id", "row_count", "processings", "submissions", cause.alias("cause"),
-            "first_processed_at", "last_processed_at",
-        )
     )
 
 

@@ -37,12 +37,10 @@ def exact_percentiles(
         .drop("count")
     )
     in_band = Window.partitionBy(*key, "_band").orderBy(value)
+    picks = {name: F.when(holds(percent, F.col("_before")), F.col(value)) for name, percent in percents.items()}
     return (
         join_null_safe(banded, bands, [*key, "_band"])
         .withColumn("_before", F.col("_below") + F.sum("count").over(in_band) - F.col("count"))
         .groupBy(*key)
-        .agg(
-            *(F.max(F.when(holds(percent, F.col("_before")), F.col(value))).alias(name)
-              for name, percent in percents.items())
-        )
+        .agg(*(F.max(pick).alias(name) for name, pick in picks.items()))
     )

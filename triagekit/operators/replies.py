@@ -39,7 +39,7 @@ def draft_replies(
     prepared = with_playbook(keyed, catalog).withColumns(
         {"steps": F.coalesce("steps", F.lit(list(GENERAL_STEPS))), "promised_window": promised_window(priority, policy)}
     )
-    greeting = F.coalesce(_phrase("Dear ", F.nullif(ticket_field("full_name"), F.lit("")), ","), F.lit("Dear customer,"))
+    greeting = _phrase("Dear ", F.coalesce(F.nullif(ticket_field("full_name"), F.lit("")), F.lit("customer")), ",")
     acknowledgment = _join(
         F.coalesce(translate("sentiment_result.Sentiment", OPENINGS), F.lit(OPENINGS["NEUTRAL"])),
         F.lit(" We have read your report"),

@@ -109,7 +109,11 @@ def streak_summary(
         .selectExpr(key, "first_no", "broken", pieces)
         .filter("broken OR place = 0")
         .groupBy(key, F.expr("first_no + place AS streak_no"))
-        .agg(F.sum("rows").alias("rows"), F.expr("coalesce(sum(streak.length), 0) AS length"), F.min("streak.start").alias("start"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr("coalesce(sum(streak.length), 0) AS length"),
+            F.min("streak.start").alias("start"),
+        )
         .groupBy(key)
         .agg(
             F.sum("rows").alias("rows"),

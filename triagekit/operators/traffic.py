@@ -23,7 +23,9 @@ def first_submissions(submissions: DataFrame) -> DataFrame:
     )
     return (
         wordings.groupBy("ticket_id")
-        .agg(F.sum("records").alias("records"), F.min_by(F.struct("kept", "records"), "kept.sequence_no").alias("first"))
+        .agg(
+            F.sum("records").alias("records"), F.min_by(F.struct("kept", "records"), "kept.sequence_no").alias("first")
+        )
         .selectExpr("ticket_id", "first.kept.*", "records - 1 AS resends", "records - first.records AS changed_resends")
     )
 

@@ -72,7 +72,9 @@ def top_issues_weekly(tickets: DataFrame, count: int = 10) -> DataFrame:
         .withColumn("previous_tickets", F.coalesce(F.sum("tickets").over(week_before), F.lit(0)))
     )
     ranked = top_rows(weekly, ["week_start"], [F.desc("tickets"), "product", "issue_type"], count, "issue_rank")
-    return ranked.select("week_start", "issue_rank", "product", "issue_type", "tickets", "high_tickets", "previous_tickets")
+    return ranked.select(
+        "week_start", "issue_rank", "product", "issue_type", "tickets", "high_tickets", "previous_tickets"
+    )
 
 
 def volume_spikes(tickets: DataFrame, baseline_days: int = 14, factor: int = 3, at_least: int = 5) -> DataFrame:
@@ -97,7 +99,13 @@ def volume_spikes(tickets: DataFrame, baseline_days: int = 14, factor: int = 3,
         days.withColumn("before", F.coalesce(F.sum("tickets").over(_days_of_product(-baseline_days, -1)), F.lit(0)))
         .filter((F.col("tickets") >= at_least) & (F.col("tickets") * baseline_days > F.col("before") * factor))
         .filter(F.col("submitted_date") >= first_judged)
-        .select("product", "submitted_date", "tickets", (F.col("before") / baseline_days).alias("baseline"), "top_issue_type")
+        .select(
+            "product",
+            "submitted_date",
+            "tickets",
+            (F.col("before") / baseline_days).alias("baseline"),
+            "top_issue_type",
+        )
     )
 
 

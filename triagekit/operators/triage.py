@@ -32,7 +32,9 @@ def assess(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, rules: Prio
     return classify_priority(scored, ticket_field("subject"), description, "sentiment_result.Sentiment", rules)
 
 
-def attach_reply(documents: DataFrame, text: ColumnOrName, priority: ColumnOrName, reasoning: ColumnOrName) -> DataFrame:
+def attach_reply(
+    documents: DataFrame, text: ColumnOrName, priority: ColumnOrName, reasoning: ColumnOrName
+) -> DataFrame:
     """Add the ``reply`` of a workflow document."""
     return attach(
         documents,

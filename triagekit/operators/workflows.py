@@ -36,7 +36,9 @@ def unfinished_tickets(submissions: DataFrame, runs: DataFrame) -> DataFrame:
 def failure_recovery(runs: DataFrame) -> DataFrame:
     """Failures by workflow and step, with how many a later success of the ticket made good, and how fast."""
     finished = runs.filter("finished_at IS NOT NULL")
-    failures = finished.filter("status = 'FAILED'").select("run_id", "workflow", "failed_step", "ticket_id", "finished_at")
+    failures = finished.filter("status = 'FAILED'").select(
+        "run_id", "workflow", "failed_step", "ticket_id", "finished_at"
+    )
     successes = finished.filter("status = 'SUCCEEDED' AND ticket_id IS NOT NULL").select("ticket_id", "finished_at")
     seconds = micros_between("finished_at", "recovered_at") / MICROS
     return (
@@ -52,7 +54,9 @@ def failure_recovery(runs: DataFrame) -> DataFrame:
     )
 
 
-def match_outcomes(submissions: DataFrame, runs: DataFrame, how: str = "left", within_seconds: int = PICKUP_SECONDS) -> DataFrame:
+def match_outcomes(
+    submissions: DataFrame, runs: DataFrame, how: str = "left", within_seconds: int = PICKUP_SECONDS
+) -> DataFrame:
     """Pair each submission with the runs of its ticket that started within the time limit.
 
     The time slot is part of the join key, so a much-repeated ticket is compared only with itself nearby.

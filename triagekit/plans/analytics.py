@@ -29,7 +29,8 @@ def priority_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's negative sentiment by day and over the trailing week."""
-    return trends.sentiment_trend(_tickets(spark, data_dir, "product", "submitted_at", "sentiment", "sentiment_score_negative"))
+    tickets = _tickets(spark, data_dir, "product", "submitted_at", "sentiment", "sentiment_score_negative")
+    return trends.sentiment_trend(tickets)
 
 
 def top_issues_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

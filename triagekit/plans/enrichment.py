@@ -65,7 +65,8 @@ def render_reply_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_grading_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grading prompt of every exported line that has a subject, a description and a reply."""
-    tickets = drop_incomplete(parse_export(packed_export(data_dir).read(spark)), ["subject", "description", "response_text"])
+    texts = ["subject", "description", "response_text"]
+    tickets = drop_incomplete(parse_export(packed_export(data_dir).read(spark), ["ticket_id", *texts]), texts)
     return render_prompts(tickets, GRADE_PROMPT).select("line_id", "ticket_id", "system_message", "prompt")
 
 
@@ -109,8 +110,8 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         reply_model = sentiment_model = endpoint.as_model()
         settings = replace(TASK_SETTINGS["reply"], tasks=endpoint.concurrent_calls)
     else:
-        reply_model, sentiment_model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no"), None
-        settings = replay_settings("reply")
+        reply_model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no")
+        sentiment_model, settings = None, replay_settings("reply")
     records = read_table(spark, data_dir, "ticket_stream").dropDuplicates(["sequence_no"])
     documents = to_documents(records).filter("failure IS NULL").drop("payload")
     enriched = enrich_with_model(documents, reply_model, settings, sentiment_model=sentiment_model).selectExpr(
@@ -124,7 +125,8 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure.step AS failed_step",
         "failure.reason",
     )
-    return materialize(enriched, "enriched").withColumn("answered_by", F.lit(endpoint.model_name if endpoint else "call log"))
+    answered_by = endpoint.model_name if endpoint else "call log"
+    return materialize(enriched, "enriched").withColumn("answered_by", F.lit(answered_by))
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:

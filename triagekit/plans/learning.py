@@ -51,7 +51,8 @@ def learn_issue_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     training, others = _split(typed, _is_early() & F.col("issue_type").isNotNull())
     model = new_location(spark, "routing-model")
     labels.train_routing(training, model)
-    return labels.predict_routing(others, model).selectExpr("ticket_id", "issue_type AS actual", "predicted", "confidence")
+    routed = labels.predict_routing(others, model)
+    return routed.selectExpr("ticket_id", "issue_type AS actual", "predicted", "confidence")
 
 
 def learn_reply_grader(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def learn_reply_grader(spark: SparkSession, data_dir: str) -> DataFrame:
     model = new_location(spark, "grader-model")
     labels.train_grader(training.dropna(how="all", subset=list(CRITERIA)), model)
     actual = F.coalesce(*(F.when(F.col("criterion") == name, F.col(name)) for name in CRITERIA)).alias("actual")
-    return labels.predict_grades(held_out, model).select("ticket_id", "criterion", actual, "predicted", "pass_probability")
+    graded = labels.predict_grades(held_out, model)
+    return graded.select("ticket_id", "criterion", actual, "predicted", "pass_probability")
 
 
 def discover_ticket_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,20 @@ def failure_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow's finished runs, failures, timeouts and slowest run, hour by hour."""
-    return monitors.watch_run_health(spark, table_stream(data_dir, "workflow_runs"), *_locations(spark, "run-health")).read()
+    source = table_stream(data_dir, "workflow_runs")
+    return monitors.watch_run_health(spark, source, *_locations(spark, "run-health")).read()
 
 
 def stream_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pass rates per criterion, to notice a drop in reply quality."""
-    return monitors.track_pass_rates(spark, table_stream(data_dir, "reply_grades"), *_locations(spark, "pass-rates")).read()
+    source = table_stream(data_dir, "reply_grades")
+    return monitors.track_pass_rates(spark, source, *_locations(spark, "pass-rates")).read()
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HIGH alerts sent when a product may raise one per 30 minutes, and how many each held back."""
-    return monitors.throttle_alerts(spark, table_stream(data_dir, "workflow_documents"), *_locations(spark, "throttle")).read()
+    source = table_stream(data_dir, "workflow_documents")
+    return monitors.throttle_alerts(spark, source, *_locations(spark, "throttle")).read()
 
 
 def stream_first_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,8 @@ def stream_first_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late submissions reach the stream, hour by hour."""
-    return traffic.track_arrival_lag(spark, table_stream(data_dir, "ticket_stream"), *_locations(spark, "arrival-lag")).read()
+    source = table_stream(data_dir, "ticket_stream")
+    return traffic.track_arrival_lag(spark, source, *_locations(spark, "arrival-lag")).read()
 
 
 def stream_product_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,8 @@ def stream_product_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's bursts of submissions, so that one specialist can take them together."""
-    return traffic.track_customer_sessions(spark, table_stream(data_dir, "ticket_stream"), *_locations(spark, "sessions")).read()
+    source = table_stream(data_dir, "ticket_stream")
+    return traffic.track_customer_sessions(spark, source, *_locations(spark, "sessions")).read()
 
 
 def stream_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

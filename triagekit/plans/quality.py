@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triagekit.operators import audits, quality
 from triagekit.operators.records import parse_tickets, typed_tickets
@@ -29,7 +28,7 @@ def archive_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived values that the warehouse's NOT NULL columns and length limits would refuse."""
-    return typed_tickets(_files(spark, data_dir)).filter("readable").select("object_key", F.inline(quality.violations()))
+    return quality.constraint_violations(typed_tickets(_files(spark, data_dir)).filter("readable"), ["object_key"])
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

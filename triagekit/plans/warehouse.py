@@ -46,7 +46,8 @@ def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived tickets that the warehouse lacked, as they were appended to it."""
-    table = warehouse.start_warehouse(read_table(spark, data_dir, "processed_tickets"), new_location(spark, "append-load"))
+    location = new_location(spark, "append-load")
+    table = warehouse.start_warehouse(read_table(spark, data_dir, "processed_tickets"), location)
     appended, _ = warehouse.append_new_tickets(packed_archive(data_dir).read(spark), table)
     return appended
 
@@ -54,4 +55,5 @@ def warehouse_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-file-per-ticket archive, in both versions, as one typed table by processing day."""
     work = new_location(spark, "compacted")
-    return warehouse.compact_archive(packed_archive(data_dir).read(spark), f"{work}/tickets", f"{work}/quarantine").read()
+    table = warehouse.compact_archive(packed_archive(data_dir).read(spark), f"{work}/tickets", f"{work}/quarantine")
+    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -39,7 +39,7 @@ class Archive:
             raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Everything in the archive."""
+        """Everything in the archive, except loose files of zero bytes, which Spark does not scan."""
         return self._scan(spark.read)
 
     def read_new(self, spark: SparkSession) -> DataFrame:
@@ -52,8 +52,19 @@ class Archive:
         if self.layout == "packed":
             return reader.schema(ARCHIVE_FILE).parquet(location).filter(F.col("object_key").startswith(self.folder))
         records = reader.text(location, wholetext=self.layout == "documents").select(
-            F.col("_metadata.file_path").alias("object_key"),
+            _object_key("_metadata.file_path"),
             from_instant("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("body"),
         )
         return records.filter(F.col("body").rlike(r"\S")) if self.layout == "lines" else records
+
+
+def with_empty_files(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add an empty body for each ``listed`` file that the scan passed over for having no bytes."""
+    unread = listed.select(_object_key("path"), "modified_at").join(documents, "object_key", "left_anti")
+    return documents.unionByName(unread.withColumn("body", F.lit("")))
+
+
+def _object_key(path: str) -> Column:
+    """A file's location in one spelling: ``file:///a`` and ``file:/a`` are the same file."""
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("object_key")

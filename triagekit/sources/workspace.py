@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagekit.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -27,7 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the new locations of the block in one new folder, and remove that folder afterwards.
+
+    Without this they stay, because a DataFrame that is returned to the caller may still read them.
+    """
+    folder = Folder(spark, shared_folder(spark))
+    with folder.staging() as name:
+        outer = _scratch_folder.set(folder.child(name))
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

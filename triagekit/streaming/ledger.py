@@ -29,15 +29,19 @@ class Ledger:
         self.key = key
         self.time = time
 
-    def admit(self, rows: DataFrame, batch: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def admit(
+        self, rows: DataFrame, batch: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """Record and return the rows that no other batch has brought. A replayed batch gets the same rows."""
-        return self.table.append_new(rows.withColumn(self.table.partition_by, day_of(self.time)), self.key, batch, complete)
+        dated = rows.withColumn(self.table.partition_by, day_of(self.time))
+        return self.table.append_new(dated, self.key, batch, complete)
 
     def read(self, span: TimeSpan | None = None) -> DataFrame:
         """All rows, or those within ``span``, with the ``batch`` that brought each."""
         if span is None:
             return self.table.read(with_batch=True)
-        days = [day for day in self.table.partitions() if span.first.date() <= date.fromisoformat(day) <= span.last.date()]
+        first, last = span.first.date(), span.last.date()
+        days = [day for day in self.table.partitions() if first <= date.fromisoformat(day) <= last]
         return self.table.read(days, with_batch=True).filter(span.covers(self.time))
 
 

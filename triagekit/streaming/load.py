@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,15 @@ from triagekit.operators.audits import window_quality, with_load_window
 from triagekit.operators.joins import lookup
 from triagekit.operators.quality import drop_incomplete, has_values, require_no_nulls
 from triagekit.operators.records import cast_to_schema, legacy_projection, parse_tickets
-from triagekit.operators.rows import spread
+from triagekit.operators.rows import cached, spread
 from triagekit.schemas import ARCHIVE_FILE, LONG, PROCESSED_TICKET, TEXT, TIME, record
 from triagekit.session import run_together
-from triagekit.sources.archive import Archive
+from triagekit.sources.archive import Archive, with_empty_files
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
 from triagekit.streaming.intake import Enricher, IntakeStores, run_intake
-from triagekit.streaming.runner import run_batches
+from triagekit.streaming.runner import listed_files, run_batches
 
 logger = logging.getLogger(__name__)
 
@@ -75,9 +74,18 @@ def load_warehouse(
     of the files before they are checked.
     """
     state = LoadState(spark, bookmark)
+
+    def handle(files: DataFrame, batch: str) -> None:
+        if archive.layout != "documents":
+            _load_files(repair(files), batch, target, state, policy)
+            return
+        # Opening one file per ticket costs more than all the rest, so it is done only once.
+        with cached(files):
+            every_file = with_empty_files(files, listed_files(spark, bookmark, batch))
+            _load_files(repair(every_file), batch, target, state, policy)
+
     target.create()
-    handle = partial(_load_files, target=target, state=state, policy=policy)
-    run_batches(repair(archive.read_new(spark)), handle, bookmark, every)
+    run_batches(archive.read_new(spark), handle, bookmark, every)
     return state
 
 
@@ -128,7 +136,9 @@ def _load_files(files: DataFrame, batch: str, target: Warehouse, state: LoadStat
 def _report(files: DataFrame, policy: NullPolicy) -> DataFrame:
     kept = "lenient_rows" if policy is NullPolicy.LEGACY else "complete_rows"
     written = "if(null_cells = 0, files, 0)" if policy is NullPolicy.STRICT else kept
-    return window_quality(files).selectExpr("*", "files AS rows_read", f"{kept} AS rows_kept", f"{written} AS rows_written")
+    return window_quality(files).selectExpr(
+        "*", "files AS rows_read", f"{kept} AS rows_kept", f"{written} AS rows_written"
+    )
 
 
 def _divide(files: DataFrame, report: DataFrame, policy: NullPolicy) -> tuple[DataFrame, DataFrame | None]:

@@ -20,7 +20,18 @@ from triagekit.operators.alerts import QUIET_SECONDS, high_priority, product_gro
 from triagekit.operators.grade_reports import pass_rates
 from triagekit.operators.joins import lookup
 from triagekit.operators.records import document_columns
-from triagekit.schemas import DATE, DOUBLE, LONG, NOTIFICATION, REPLY_GRADE, TEXT, TIME, WORKFLOW_DOCUMENT, WORKFLOW_RUN, record
+from triagekit.schemas import (
+    DATE,
+    DOUBLE,
+    LONG,
+    NOTIFICATION,
+    REPLY_GRADE,
+    TEXT,
+    TIME,
+    WORKFLOW_DOCUMENT,
+    WORKFLOW_RUN,
+    record,
+)
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import KeyedTable
 from triagekit.sources.workspace import materialize
@@ -78,7 +89,7 @@ def watch_failures(
 ) -> FailureAlarm:
     """Sum failed runs per workflow and period, and notify when a workflow enters ALARM. Late reports count."""
     alarm = FailureAlarm(spark, target, setting)
-    seen = Ledger(spark, f"{state}/runs", _FINISHED_RUN, "run_id", "finished_at")
+    seen = Ledger(spark, f"{target}/runs", _FINISHED_RUN, "run_id", "finished_at")
 
     def handle(runs: DataFrame, batch: str) -> None:
         alarm.record(seen.admit(runs.filter("finished_at IS NOT NULL").select(*_FINISHED_RUN.names), batch), batch)
@@ -144,7 +155,7 @@ def throttle_alerts(
     A late alert can change every later decision on its product, so a batch decides again from the
     alert that was in force when the product's earliest new one happened.
     """
-    seen = Ledger(spark, f"{state}/alerts", _ALERT, "execution_id", "processed_at")
+    seen = Ledger(spark, f"{target}/alerts", _ALERT, "execution_id", "processed_at")
     result = KeyedTable(spark, target, SENT_ALERT, ["processed_at", "execution_id"])
 
     def handle(documents: DataFrame, batch: str) -> None:

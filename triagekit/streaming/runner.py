@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.functions.times import time_literal
+from triagekit.functions.times import from_instant, time_literal
 from triagekit.sources.files import Folder
+from triagekit.sources.workspace import scratch
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -31,7 +32,8 @@ def run_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
-            handle(rows, f"{job}-{number:09d}")
+            with scratch(stream.sparkSession):
+                handle(rows, f"{job}-{number:09d}")
         except Exception as error:
             failures.append(error)
             raise
@@ -50,6 +52,14 @@ def run_batches(
         query.stop()
 
 
+def listed_files(spark: SparkSession, state: str, batch: str) -> DataFrame:
+    """``path`` and ``modified_at`` of the files that the checkpoint of a file stream assigns to a batch."""
+    number = int(batch.rpartition("-")[2])
+    log = spark.read.schema("path string, timestamp long, batchId long")
+    entries = log.json(f"{state}/checkpoint/sources/0/{{{number},{number}.compact}}").filter(F.col("batchId") == number)
+    return entries.select("path", from_instant(F.timestamp_millis("timestamp")).alias("modified_at"))
+
+
 @dataclass(frozen=True)
 class TimeSpan:
     """The stretch of time that a batch touches, by which stored rows are pruned."""

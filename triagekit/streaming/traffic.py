@@ -1,7 +1,8 @@
 """Live views of the ticket stream.
 
-Each job keeps a keyed result table at ``target`` up to date after every batch, and its restart
-state in ``state``. Batch boundaries, arrival order and restarts do not change the result.
+Each job keeps a keyed result table at ``target`` up to date after every batch, with a ledger of
+what it has counted beside it, and its position in the stream in ``state``. Batch boundaries, arrival
+order and restarts do not change the result, and neither does reading the stream again from the start.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from triagekit.streaming.runner import TimeSpan, run_batches
 
 _SUBMISSION = record(ticket_id=TEXT, sequence_no=LONG, arrived_at=TIME, subject=TEXT, description=TEXT)
 _SESSION_BOUNDS = record(customer=TEXT, first_arrived_at=TIME, last_arrived_at=TIME)
+_SESSION_PART = record(_SESSION_BOUNDS, product=TEXT, records=LONG)
 
 FIRST_SUBMISSION = record(_SUBMISSION, resends=LONG, changed_resends=LONG)
 HOURLY_LAG = record(hour_start=TIME, records=LONG, **dict.fromkeys(traffic.LAG_CLASSES, LONG), max_lag_us=LONG)
@@ -43,7 +45,7 @@ def track_first_submissions(
     Records are shelved by the day in their ticket id. All records of a ticket are thus on one shelf,
     and a batch reads only the few shelves of its own tickets.
     """
-    seen = AppendTable(spark, f"{state}/submissions", record(_SUBMISSION, shelf=INT), "shelf")
+    seen = AppendTable(spark, f"{target}/submissions", record(_SUBMISSION, shelf=INT), "shelf")
     result = KeyedTable(spark, target, FIRST_SUBMISSION, ["ticket_id"])
 
     def handle(records: DataFrame, batch: str) -> None:
@@ -63,7 +65,7 @@ def track_arrival_lag(
     spark: SparkSession, source: StreamSource, target: str, state: str, every: str | None = None
 ) -> KeyedTable:
     """Count hour by hour how late submissions reach the stream."""
-    seen = SubmissionLedger(spark, f"{state}/submissions", "submitted_at")
+    seen = SubmissionLedger(spark, f"{target}/submissions", "submitted_at")
     result = KeyedTable(spark, target, HOURLY_LAG, ["hour_start"])
 
     def handle(records: DataFrame, batch: str) -> None:
@@ -79,7 +81,7 @@ def track_product_surges(
     spark: SparkSession, source: StreamSource, target: str, state: str, catalog: DataFrame, every: str | None = None
 ) -> KeyedTable:
     """Spot surges on one product. A batch recounts only the sliding windows that its time span touches."""
-    seen = SubmissionLedger(spark, f"{state}/submissions", "ticket_id", "product")
+    seen = SubmissionLedger(spark, f"{target}/submissions", "ticket_id", "product")
     result = KeyedTable(spark, target, SURGE, ["product", "window_start"])
     length = traffic.SURGE_WINDOW_SECONDS
 
@@ -105,8 +107,8 @@ def track_customer_sessions(
     The state is a count per session and product, so a session that never ends costs a batch no
     more than a short one.
     """
-    seen = SubmissionLedger(spark, f"{state}/submissions", "email", "product")
-    parts = KeyedTable(spark, f"{state}/parts", record(_SESSION_BOUNDS, product=TEXT, records=LONG), [*SESSION, "product"])
+    seen = SubmissionLedger(spark, f"{target}/submissions", "email", "product")
+    parts = KeyedTable(spark, f"{target}/parts", _SESSION_PART, [*SESSION, "product"])
     result = KeyedTable(spark, target, CUSTOMER_SESSION, ["customer", "first_arrived_at"])
 
     def handle(records: DataFrame, batch: str) -> None:
@@ -146,12 +148,12 @@ def track_record_outcomes(
     A submission without a run shows at once with a null ``run_id``, and that row is withdrawn when
     a matching run is reported, however late.
     """
-    seen_records = SubmissionLedger(spark, f"{state}/submissions", "ticket_id")
-    seen_runs = Ledger(spark, f"{state}/runs", WORKFLOW_RUN, "run_id", "started_at")
+    seen_records = SubmissionLedger(spark, f"{target}/submissions", "ticket_id")
+    seen_runs = Ledger(spark, f"{target}/runs", WORKFLOW_RUN, "run_id", "started_at")
     result = KeyedTable(spark, target, RECORD_OUTCOME, ["sequence_no", "run_id"])
 
     def handle(rows: DataFrame, batch: str) -> None:
-        new_records = seen_records.admit_records(rows.filter("sequence_no IS NOT NULL").select(*STREAM_RECORD.names), batch)
+        new_records = seen_records.admit_records(rows.filter("run_id IS NULL").select(*STREAM_RECORD.names), batch)
         new_runs = seen_runs.admit(rows.filter("run_id IS NOT NULL").select(*WORKFLOW_RUN.names), batch)
         arrivals = TimeSpan.of(new_records, "arrived_at")
         candidates = seen_runs.read(arrivals.widen(after=within_seconds)) if arrivals else new_runs
@@ -159,11 +161,12 @@ def track_record_outcomes(
         if result.exists() and (starts := TimeSpan.of(new_runs, "started_at")):
             waiting = seen_records.read(starts.widen(before=within_seconds)).filter(F.col("batch") != batch)
             picked_up = match_outcomes(waiting, new_runs, "inner", within_seconds)
-            outcomes, withdrawn = outcomes.unionByName(picked_up), picked_up.withColumn("run_id", F.lit(None).cast(LONG))
+            outcomes = outcomes.unionByName(picked_up)
+            withdrawn = picked_up.withColumn("run_id", F.lit(None).cast(LONG))
         result.upsert(outcomes, batch, remove=withdrawn)
 
-    both = records.open(spark, STREAM_RECORD, state).unionByName(runs.open(spark, WORKFLOW_RUN, state), allowMissingColumns=True)
-    run_batches(both, handle, state, every)
+    record_stream, run_stream = records.open(spark, STREAM_RECORD, state), runs.open(spark, WORKFLOW_RUN, state)
+    run_batches(record_stream.unionByName(run_stream, allowMissingColumns=True), handle, state, every)
     return result
 
 
