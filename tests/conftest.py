@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Clocks in this zone skip an hour on 9 March 2025, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -93,7 +93,9 @@ def test_roots_of_a_long_chain_and_of_a_much_cited_node(spark):
     assert_same_rows(graphs.find_roots(frame(spark, "node int, parent int", chain + star)), expected)
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("size_limit", [0, 2**20])
+def test_connected_components(spark, setting, size_limit):
+    setting(joins.BROADCAST_LIMIT_SETTING, size_limit)
     random = Random(6)
     path = random.sample(range(40), 40)
     edges = [*zip(path, path[1:], strict=False), *((199, node) for node in range(100, 130)), (500, 500)]
@@ -139,7 +141,9 @@ def test_lookup_gives_the_same_rows_when_the_table_is_too_large_to_broadcast(spa
     assert_same_rows(joins.lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
-def test_group_totals(spark):
+@pytest.mark.parametrize("size_limit", [0, 2**20])
+def test_group_totals(spark, setting, size_limit):
+    setting(joins.BROADCAST_LIMIT_SETTING, size_limit)
     given = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 5) AS key", "id")
     found = joins.with_group_totals(given, ["key"], "id", least=(F.min, "id"), size=(F.sum, F.lit(1)))
     assert_same_rows(

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pandas as pd
 import pytest
 
-from tests.support.build import frame, read_rows, warehouse_row, write_table
+from tests.support.build import deliver, envelope, frame, read_rows, stream_record, warehouse_row, write_table
+from tests.support.compare import rows_of
 from triagekit.learning.forecast import forecast_volume
-from triagekit.learning.labels import predict_sentiment, train_sentiment
+from triagekit.learning.labels import predict_sentiment, train_priority, train_sentiment
+from triagekit.learning.triage import enrich_by_learned_models
 from triagekit.plans import learning
 from triagekit.schemas import CRITERIA, PRIORITIES, PROCESSED_TICKET, SCORE_COLUMNS
+from triagekit.sources.datasets import read_table
+from triagekit.sources.streams import StreamSource
+from triagekit.streaming.intake import run_intake
 
 HOLDOUT = pd.Timestamp(learning.HOLDOUT_START)
 
@@ -101,6 +107,22 @@ def test_a_saved_model_ignores_case_and_copes_with_unseen_and_missing_text(spark
     assert all(None not in row for row in others)
 
 
+def test_intake_can_run_on_the_learned_models(spark, tmp_path, awkward_data):
+    angry = warehouse_row(description="awful mess", sentiment="NEGATIVE", priority="HIGH")
+    past = frame(spark, PROCESSED_TICKET, [angry, warehouse_row(description="lovely work", sentiment="POSITIVE")] * 10)
+    models = {"sentiment_model": tmp_path / "sentiment", "priority_model": tmp_path / "priority"}
+    train_sentiment(past, models["sentiment_model"])
+    train_priority(past, models["priority_model"])
+
+    tickets = [envelope("A", description="An awful day."), envelope("B", description="Lovely!"), "not json"]
+    source = StreamSource(deliver(tmp_path, "ticket_stream", [stream_record(*item) for item in enumerate(tickets)]))
+    enrich = partial(enrich_by_learned_models, catalog=read_table(spark, awkward_data, "issue_catalog"), **models)
+    stores = run_intake(spark, source, tmp_path / "store", tmp_path / "state", enrich)
+    stored = rows_of(stores.current.read(), "ticket_id", "sentiment", "priority")
+    assert stored == [("A", "NEGATIVE", "HIGH"), ("B", "POSITIVE", "NORMAL")]
+    assert rows_of(stores.alerts.read(), "ticket_id") == [("A",)]
+
+
 def test_nothing_is_learned_from_held_out_tickets(spark, tmp_path):
     early = [warehouse_row(f"E{number}", submitted_at=datetime(2025, 2, 16, 23, 59)) for number in range(5)]
     late = [warehouse_row(f"L{number}", submitted_at=datetime(2025, 2, 17), priority="HIGH") for number in range(50)]

@@ -13,6 +13,9 @@ from triagekit.operators.alarms import AlarmSetting, alarm_notifications
 from triagekit.sources.datasets import read_table, table_stream
 from triagekit.streaming import monitors, traffic
 
+# How the folder of every version of a keyed table begins.
+ANY_VERSION = "/v00000"
+
 EVENT_TIMES = {
     "ticket_stream": "arrived_at",
     "workflow_runs": "started_at",
@@ -41,7 +44,7 @@ def run_in_pieces(job, spark, folder, awkward_data, tables: list[str]):
     run()
     for number in (1, 2):
         deliver_piece(number)
-        with crashing(f"/v{number + 1:09d}-", after=number == 1), pytest.raises(Crash):
+        with crashing(ANY_VERSION, after=number == 1), pytest.raises(Crash):
             run()
     return run()
 

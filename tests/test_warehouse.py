@@ -63,7 +63,8 @@ def test_strict_load_reports_keeps_and_retries_a_rejected_batch(spark, tmp_path,
     assert rows_of(retried.rejected.read(), "right(object_key, 13)") == [("ticket_E.json",)]
 
 
-def test_a_load_reads_only_new_files_and_survives_a_stop(spark, tmp_path, archive):
+def test_a_load_reads_only_new_files_and_survives_a_stop(spark, tmp_path, archive, setting):
+    setting("spark.sql.streaming.fileSource.log.compactInterval", 2)
     target = AppendTable(spark, tmp_path / "target", PROCESSED_TICKET)
     load = partial(load_warehouse, spark, archive, target, tmp_path / "bookmark")
     with crashing("target/batch=job", after=True), pytest.raises(Crash):

@@ -37,8 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("triagekit").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    options.run(build_session(options.master, settings), options)
+    options.run(build_session(options.master, dict(options.conf)), options)
 
 
 def _intake(spark: SparkSession, options: Namespace) -> None:
@@ -109,8 +108,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _source(options: Namespace) -> StreamSource:
-    reader_options = dict(option.split("=", 1) for option in options.option)
-    return StreamSource(options.source, options.format, options.start, options.batch_limit, reader_options)
+    return StreamSource(options.source, options.format, options.start, options.batch_limit, dict(options.option))
 
 
 def _hosted_model(spark: SparkSession, task: str, instead_of: str) -> tuple[Model, CallSettings]:
@@ -120,10 +118,18 @@ def _hosted_model(spark: SparkSession, task: str, instead_of: str) -> tuple[Mode
     return endpoint.as_model(), replace(TASK_SETTINGS[task], tasks=endpoint.concurrent_calls)
 
 
+def _add_pairs(parser: ArgumentParser, flag: str, purpose: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=purpose)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="triagekit", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    _add_pairs(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *locations: str) -> ArgumentParser:
@@ -140,7 +146,7 @@ def _parser() -> ArgumentParser:
         added.add_argument("--format", default="parquet", help="a file format, or kafka")
         added.add_argument("--start", choices=("earliest", "latest"), default="earliest")
         added.add_argument("--batch-limit", type=int, help="the most files or Kafka records per batch")
-        added.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="a reader option")
+        _add_pairs(added, "--option", "a reader option")
         return added
 
     intake = stream_command("intake", _intake)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from triagekit.functions.times import day_of
 from triagekit.operators.quality import drop_incomplete, violations
 from triagekit.operators.records import parse_tickets, typed_tickets
-from triagekit.operators.rows import earliest, latest, spread, with_computed
+from triagekit.operators.rows import cached, earliest, latest, spread, with_computed
 from triagekit.schemas import ARCHIVE_FILE, DATE, FLAG, PROCESSED_TICKET, REQUIRED_COLUMNS, TEXT, record
 from triagekit.session import run_together
-from triagekit.sources.tables import AppendTable, KeyedTable, new_batch
+from triagekit.sources.tables import AppendTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -93,8 +93,8 @@ def append_new_tickets(files: DataFrame, warehouse: AppendTable) -> tuple[DataFr
     usable = drop_incomplete(typed_tickets(spread(files))).selectExpr(
         *PROCESSED_TICKET.names, "modified_at", "object_key"
     )
-    first = earliest(usable, ["ticket_id"], ["modified_at", "object_key"])
-    appended = warehouse.append_new(first, "ticket_id", new_batch(), unique=True)
+    with cached(earliest(usable, ["ticket_id"], ["modified_at", "object_key"])) as first:
+        appended = warehouse.append_new(first, "ticket_id", unique=True)
     read, written = files.count(), appended.count()
     report = AppendReport(read, read - written, written)
     logger.info("appended to %s: %s", warehouse.location, report)

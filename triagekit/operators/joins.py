@@ -47,15 +47,18 @@ def with_group_totals(
     salts: int = 1024,
     **totals: tuple[Callable[[ColumnOrName], Column], ColumnOrName],
 ) -> DataFrame:
-    """Give every row aggregates of its group, without gathering any group in one task.
+    """Give every row aggregates of its group, without gathering a large group in one task.
 
     Each total is ``name=(function, column)`` with a function that can be applied to its own results,
-    such as ``sum`` or ``min``. A group is cut into at most ``salts`` parts by the hash of
-    ``spread_by``, and only the parts' subtotals meet. Keys must not be null.
+    such as ``sum`` or ``min``. Unless all rows together pass the size check, a group is cut into at
+    most ``salts`` parts by the hash of ``spread_by``, and only the parts' subtotals meet. Keys must
+    not be null.
     """
+    group = Window.partitionBy(*key)
+    if fits_broadcast(rows):
+        return rows.withColumns({name: combine(value).over(group) for name, (combine, value) in totals.items()})
     part = [*key, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     subtotals = salted.groupBy(*part).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-    group = Window.partitionBy(*key)
     combined = subtotals.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return salted.join(combined, part).drop("_salt")

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from triagekit.functions.columns import ColumnOrName
 
-# Spark does not split files into pieces smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Spark reads less than this in one or two tasks, however many cores are idle.
+_SMALL_INPUT_BYTES = 8 * 2**20
 # Stored bytes of text that make a task worth starting.
 _SMALLEST_TASK_BYTES = 128 * 2**10
 
@@ -29,14 +29,10 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before costly per-row work.
-
-    An input that is large enough to be read by all cores anyway is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Share an input of a few megabytes among the cores before costly per-row work. Others stay as they are."""
     size = stored_bytes(rows)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + 2 * size // _SMALLEST_SPLIT_BYTES else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,15 @@ def attach_reply(
     )
 
 
+def reply_from_playbooks(assessed: DataFrame, catalog: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``sentiment_result`` of assessed documents, with a ``reply`` in 0 ``attempts``."""
+    drafted = draft_replies(assessed, catalog, "priority")
+    replied = attach_reply(drafted, "response_text", "priority", "priority_reasoning")
+    return replied.select(*keep, "sentiment_result", "reply", F.lit(0).alias("attempts"))
+
+
 def enrich_by_rules(
     documents: DataFrame, catalog: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, rules: PriorityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add ``sentiment_result`` and ``reply`` without a model, and so with 0 ``attempts``."""
-    drafted = draft_replies(assess(documents, lexicon, rules), catalog, "priority")
-    replied = attach_reply(drafted, "response_text", "priority", "priority_reasoning")
-    return replied.select(*documents.columns, "sentiment_result", "reply", F.lit(0).alias("attempts"))
+    """Add ``sentiment_result``, ``reply`` and ``attempts`` without any model."""
+    return reply_from_playbooks(assess(documents, lexicon, rules), catalog, documents.columns)

@@ -16,7 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of each expression doubles the time to build a micro-batch's plan.
+    # Keep generated code around for the next micro-batch or pass, which needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression slows down building every micro-batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

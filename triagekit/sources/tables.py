@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.operators.joins import fits_broadcast, join_null_safe
-from triagekit.operators.rows import cached, empty_frame, latest, stored_bytes
+from triagekit.operators.rows import empty_frame, latest, stored_bytes
 from triagekit.schemas import FLAG, INT, TEXT, record
 from triagekit.sources.files import Folder
 
@@ -104,17 +104,16 @@ class AppendTable:
 
         This is deduplication without a time limit and without a state store that grows for ever.
         Rows with the same key must have the same partition value, so only the keys of the touched
-        partitions are read, within the batch's key range. ``complete`` runs on the new rows just
-        before they are written, which keeps costly work away from repeats. ``unique`` promises that
-        ``rows`` repeat no key among themselves, which saves a shuffle.
+        partitions are read, within the batch's key range; finding those takes a first pass over
+        ``rows``. ``complete`` runs once, on the new rows just before they are written, which keeps
+        costly work away from repeats. ``unique`` promises that ``rows`` repeat no key among
+        themselves, which saves a shuffle.
         """
         batch = batch or new_batch()
-        rows = rows if unique else rows.dropDuplicates([key])
+        new = rows if unique else rows.dropDuplicates([key])
         if self.exists():
-            with cached(rows):
-                self.append(complete(rows.join(self._keys_near(rows, key), key, "left_anti")), batch)
-        else:
-            self.append(complete(rows), batch)
+            new = new.join(self._keys_near(rows, key), key, "left_anti")
+        self.append(complete(new), batch)
         return self.read_batch(batch)
 
     def _keys_near(self, rows: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ batch reads only the days that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from triagekit.functions.times import day_of
 from triagekit.operators.events import accepted_submissions, ticket_field
-from triagekit.operators.rows import spread
+from triagekit.operators.rows import cached, spread
 from triagekit.schemas import DATE, LONG, TEXT, TIME, record
 from triagekit.sources.tables import AppendTable, KeyedTable
 from triagekit.streaming.runner import TimeSpan
@@ -54,8 +55,15 @@ class SubmissionLedger(Ledger):
         self.fields = fields
 
     def admit_records(self, records: DataFrame, batch: str) -> DataFrame:
-        submissions = accepted_submissions(spread(records))
-        return self.admit(submissions.select("sequence_no", "arrived_at", *map(ticket_field, self.fields)), batch)
+        """:meth:`admit` for raw stream records."""
+        with decoded_once(records, self.fields) as submissions:
+            return self.admit(submissions, batch)
+
+
+def decoded_once(records: DataFrame, fields: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """A batch's submissions with some ticket ``fields``, kept for the passes that admitting them takes."""
+    submissions = accepted_submissions(spread(records))
+    return cached(submissions.select("sequence_no", "arrived_at", *map(ticket_field, fields)))
 
 
 def accumulate(table: KeyedTable, subtotals: DataFrame, totals: Sequence[Column], batch: str) -> None:

@@ -14,13 +14,14 @@ from triagekit.operators.audits import window_quality, with_load_window
 from triagekit.operators.joins import lookup
 from triagekit.operators.quality import drop_incomplete, has_values, require_no_nulls
 from triagekit.operators.records import cast_to_schema, legacy_projection, parse_tickets
-from triagekit.operators.rows import cached, spread
+from triagekit.operators.rows import spread
 from triagekit.schemas import ARCHIVE_FILE, LONG, PROCESSED_TICKET, TEXT, TIME, record
 from triagekit.session import run_together
 from triagekit.sources.archive import Archive, with_empty_files
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
+from triagekit.sources.workspace import materialize
 from triagekit.streaming.intake import Enricher, IntakeStores, run_intake
 from triagekit.streaming.runner import listed_files, run_batches
 
@@ -76,16 +77,15 @@ def load_warehouse(
     state = LoadState(spark, bookmark)
 
     def handle(files: DataFrame, batch: str) -> None:
-        if archive.layout != "documents":
-            _load_files(repair(files), batch, target, state, policy)
-            return
-        # Opening one file per ticket costs more than all the rest, so it is done only once.
-        with cached(files):
-            every_file = with_empty_files(files, listed_files(spark, bookmark, batch))
-            _load_files(repair(every_file), batch, target, state, policy)
+        if archive.layout == "documents":
+            # One file per ticket is slow to open and would give as many tiny output files, so pack them first.
+            packed = materialize(files.hint("rebalance"), "packed-files")
+            files = with_empty_files(packed, listed_files(spark, bookmark, batch))
+        _load_files(repair(files), batch, target, state, policy)
 
+    new_files = archive.read_new(spark)
     target.create()
-    run_batches(archive.read_new(spark), handle, bookmark, every)
+    run_batches(new_files, handle, bookmark, every)
     return state
 
 

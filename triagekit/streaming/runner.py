@@ -55,8 +55,10 @@ def run_batches(
 def listed_files(spark: SparkSession, state: str, batch: str) -> DataFrame:
     """``path`` and ``modified_at`` of the files that the checkpoint of a file stream assigns to a batch."""
     number = int(batch.rpartition("-")[2])
-    log = spark.read.schema("path string, timestamp long, batchId long")
-    entries = log.json(f"{state}/checkpoint/sources/0/{{{number},{number}.compact}}").filter(F.col("batchId") == number)
+    log = Folder(spark, f"{state}/checkpoint/sources/0")
+    name = f"{number}" if log.exists(f"{number}") else f"{number}.compact"
+    reader = spark.read.schema("path string, timestamp long, batchId long")
+    entries = reader.json(log.child(name)).filter(F.col("batchId") == number)
     return entries.select("path", from_instant(F.timestamp_millis("timestamp")).alias("modified_at"))
 
 

@@ -14,14 +14,12 @@ from triagekit.functions.text import folded
 from triagekit.functions.times import time_literal
 from triagekit.operators import traffic
 from triagekit.operators.customers import SESSION, SESSION_GAP_SECONDS, merge_sessions, session_totals
-from triagekit.operators.events import accepted_submissions, ticket_field
 from triagekit.operators.joins import lookup
-from triagekit.operators.rows import spread
 from triagekit.operators.workflows import PICKUP_SECONDS, match_outcomes
 from triagekit.schemas import INT, LONG, STREAM_RECORD, TEXT, TIME, WORKFLOW_RUN, record
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable, KeyedTable
-from triagekit.streaming.ledger import Ledger, SubmissionLedger, accumulate
+from triagekit.streaming.ledger import Ledger, SubmissionLedger, accumulate, decoded_once
 from triagekit.streaming.runner import TimeSpan, run_batches
 
 _SUBMISSION = record(ticket_id=TEXT, sequence_no=LONG, arrived_at=TIME, subject=TEXT, description=TEXT)
@@ -49,9 +47,8 @@ def track_first_submissions(
     result = KeyedTable(spark, target, FIRST_SUBMISSION, ["ticket_id"])
 
     def handle(records: DataFrame, batch: str) -> None:
-        fields = map(ticket_field, ("ticket_id", "subject", "description"))
-        submissions = accepted_submissions(spread(records)).select("sequence_no", "arrived_at", *fields)
-        touched = seen.append_new(submissions.withColumn("shelf", _shelf("ticket_id")), "sequence_no", batch)
+        with decoded_once(records, ["ticket_id", "subject", "description"]) as submissions:
+            touched = seen.append_new(submissions.withColumn("shelf", _shelf("ticket_id")), "sequence_no", batch)
         if result.exists():
             shelved = seen.read(seen.partitions(batch))
             touched = lookup(shelved, touched.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
