@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from triagekit.sources.files import Folder
+from triagekit.files import Folder
 
 
 class Crash(Exception):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support.build import warehouse_row, write_table
+from tests.support.build import archived, warehouse_row, write_file, write_table
 from tests.support.compare import rows_of
 from triagekit.cli import main
 from triagekit.sources.datasets import table_location
@@ -33,6 +33,14 @@ def test_from_publishing_a_ticket_to_the_report_on_its_reply(spark, run, tmp_pat
     assert "|professional_tone|1|0|100.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_compaction_takes_new_files_and_quarantines_empty_ones(spark, run, tmp_path):
+    for name, body in (("A", archived("A")), ("B", "")):
+        write_file(tmp_path / f"tickets/2025/ticket {name}.json", body)
+        run("compact", tmp_path / "tickets", tmp_path / "table", tmp_path / "state")
+    assert rows_of(spark.read.parquet(str(tmp_path / "table")), "ticket_id") == [("A",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "state/quarantine")), "right(object_key, 6)") == [("B.json",)]
+
+
 def test_the_alarm_takes_its_setting_from_the_options(spark, run, tmp_path, awkward_data):
     run(
         "alarm",

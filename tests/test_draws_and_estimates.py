@@ -13,7 +13,7 @@ import pytest
 from tests.support.build import at, frame, read_rows, warehouse_row, write_table
 from tests.support.compare import rows_of
 from triagekit.operators.assignment import MOOD_WEIGHTS
-from triagekit.operators.usage import cost_breakdown
+from triagekit.operators.costs import cost_breakdown
 from triagekit.plans import analytics, enrichment, grading, operations
 from triagekit.schemas import PROCESSED_TICKET
 

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tests.support.build import at, deliver, document, envelope, read_rows, stream_record, workflow_run
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.crashes import Crash, crashing
 from triagekit.operators.alarms import AlarmSetting, alarm_notifications
 from triagekit.sources.datasets import read_table, table_stream
@@ -57,7 +57,6 @@ def run_in_pieces(job, spark, folder, awkward_data, tables: list[str]):
         ("stream_customer_sessions", traffic.track_customer_sessions, ["ticket_stream"]),
         ("stream_record_outcomes", traffic.track_record_outcomes, ["ticket_stream", "workflow_runs"]),
         ("stream_pass_rates", monitors.track_pass_rates, ["reply_grades"]),
-        ("stream_run_health", monitors.watch_run_health, ["workflow_runs"]),
         ("stream_alert_throttle", monitors.throttle_alerts, ["workflow_documents"]),
     ],
 )
@@ -71,6 +70,25 @@ def test_surges_in_pieces_are_the_surges_of_the_whole(spark, tmp_path, awkward_d
     assert_matches_sql(surges.read(), "stream_product_surges", awkward_data)
 
 
+def test_run_health_in_pieces_counts_each_run_once(spark, tmp_path, awkward_data):
+    exact = """
+        SELECT workflow, date_trunc('hour', finished_at), count(*), count_if(status = 'FAILED'),
+               count_if(status = 'TIMED_OUT'), max(epoch_us(finished_at) - epoch_us(started_at))
+        FROM (SELECT DISTINCT * FROM workflow_runs) WHERE finished_at IS NOT NULL GROUP BY ALL
+    """
+    health = run_in_pieces(monitors.watch_run_health, spark, tmp_path, awkward_data, ["workflow_runs"])
+    assert_same_rows(health.read(), run_sql(exact, awkward_data))
+
+
+def test_run_health_estimates_large_counts_and_closes_a_window_after_the_allowed_lateness(spark, tmp_path):
+    busy_hour = [workflow_run(number, "SUCCEEDED", at(1)) for number in range(20_000)]
+    for runs in ([*busy_hour, workflow_run(-1, "FAILED", at(3 * 24 * 60))], [workflow_run(-2, "FAILED", at(2))]):
+        deliver(tmp_path, "workflow_runs", runs)
+        source = table_stream(tmp_path, "workflow_runs")
+        health = monitors.watch_run_health(spark, source, tmp_path / "health", tmp_path / "state")
+    assert rows_of(health.read(), "failures", "runs") == [(0, pytest.approx(20_000, rel=0.03)), (1, 1)]
+
+
 def test_alarm_in_pieces_ends_with_one_notification_per_entry(spark, tmp_path, awkward_data):
     alarm = run_in_pieces(monitors.watch_failures, spark, tmp_path, awkward_data, ["workflow_runs"])
     timeline = alarm.timeline()

@@ -10,11 +10,11 @@ import pytest
 from tests.support.build import frame
 from tests.support.compare import rows_of
 from tests.support.crashes import Crash, crashing
+from triagekit.files import Folder
 from triagekit.operators.joins import BROADCAST_LIMIT_SETTING
 from triagekit.schemas import DATE, INT, TEXT, record
-from triagekit.sources.files import Folder
 from triagekit.sources.tables import AppendTable, KeyedTable, SnapshotTable
-from triagekit.sources.workspace import materialize, scratch, shared_folder
+from triagekit.workspace import materialize, scratch, shared_folder
 
 DATED = record(id=INT, day=DATE)
 ITEM = record(key=TEXT, clock=INT, value=TEXT)

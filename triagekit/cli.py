@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.inference.calls import TASK_SETTINGS, CallSettings
 from triagekit.inference.hosted import SETTINGS_PREFIX, configured_endpoint
@@ -28,7 +28,7 @@ from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import CatalogTable
 from triagekit.streaming.intake import land_raw_records, run_intake
-from triagekit.streaming.load import NullPolicy, load_warehouse
+from triagekit.streaming.load import NullPolicy, for_new_files, load_warehouse
 from triagekit.streaming.monitors import watch_failures
 
 
@@ -73,8 +73,12 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Gather the archive's many small files into one typed table."""
-    compact_archive(Archive(options.source, options.layout).read(spark), options.target, options.quarantine)
+    """Gather the archive's new small files into one typed table."""
+
+    def compact(files: DataFrame, _batch: str) -> None:
+        compact_archive(files, options.target, f"{options.state}/quarantine")
+
+    for_new_files(spark, Archive(options.source, options.layout), options.state, compact, options.every)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +168,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--policy", choices=[policy.value for policy in NullPolicy], default=NullPolicy.STRICT.value)
     load.add_argument("--table", help="also register the target in the catalog under this name")
 
-    compact = command("compact", _compact, "source", "target", "quarantine")
+    compact = command("compact", _compact, "source", "target", "state")
     compact.add_argument("--layout", choices=LAYOUTS, default="documents")
 
     command("publish", _publish, "source", "target")

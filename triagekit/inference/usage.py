@@ -1,10 +1,7 @@
-"""What running the desk costs, and how the language model is used."""
+"""Reports on the log of model calls."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,40 +9,9 @@ from triagekit.functions.columns import translate
 from triagekit.functions.times import HOUR, day_of, floor_time
 from triagekit.inference.calls import TASK_SETTINGS, TRANSIENT_ERRORS
 
-# Dollars per 100 processed tickets, by service component.
-DEFAULT_RATE_CARD = {
-    "functions": "0.008",
-    "language_model": "0.310",
-    "stream": "0.012",
-    "workflow": "0.025",
-    "keyed_store": "0.002",
-    "object_store": "0.001",
-    "monitoring": "0.003",
-}
-
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def cost_breakdown(
-    tickets: DataFrame, rate_card: Mapping[str, str | float | Decimal] = DEFAULT_RATE_CARD, by: str = "product"
-) -> DataFrame:
-    """Price each group's processings per component, in exact millionths of a dollar and as a label."""
-    per_ticket = (F.lit(item) for name, rate in rate_card.items() for item in (name, Decimal(str(rate)) / 100))
-    dollars = F.col("processings") * F.col("rate")
-    return (
-        tickets.groupBy(by)
-        .agg(F.count_distinct("ticket_id", "processed_at").alias("processings"))
-        .select("*", F.explode(F.create_map(*per_ticket)).alias("component", "rate"))
-        .select(
-            by,
-            "component",
-            "processings",
-            F.round(dollars * 1_000_000).cast("long").alias("cost_micro_usd"),
-            F.concat(F.lit("$"), dollars.cast("decimal(30,3)").cast("string")).alias("cost_label"),
-        )
-    )
-
-
 def model_usage(calls: DataFrame) -> DataFrame:
     """Calls, errors, tokens and answers that hit the token limit, per task and hour."""
     limit = translate("task", {task: settings.max_tokens for task, settings in TASK_SETTINGS.items()})

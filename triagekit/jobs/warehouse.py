@@ -44,10 +44,11 @@ def compact_archive(files: DataFrame, location: str, quarantine_location: str) -
     tickets = typed_tickets(files).withColumn("processed_date", day_of("processed_at"))
     readable = tickets.filter("readable").selectExpr(*COMPACTED_TICKET.names)
     unreadable = parse_tickets(files, fields=["ticket_id"]).filter("NOT readable")
+    unreadable = unreadable.withColumn("cause", F.lit("unreadable"))
     run_together(
         spark,
         lambda: table.append_new(readable, "object_key", unique=True, complete=_by_day),
-        lambda: quarantine.append_new(unreadable.withColumn("cause", F.lit("unreadable")), "object_key"),
+        lambda: quarantine.append_new(unreadable, "object_key", unique=True),
     )
     return table
 
@@ -75,7 +76,7 @@ def merge_archive(files: DataFrame, warehouse: KeyedTable, quarantine_location:
     run_together(
         warehouse.spark,
         lambda: warehouse.upsert(checked.filter("cause = ''")),
-        lambda: quarantine.append_new(checked.filter("cause != ''").select(*QUARANTINED_FILE.names), "object_key"),
+        lambda: quarantine.append_new(checked.filter("cause != ''"), "object_key", unique=True),
     )
     return quarantine
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.times import HOUR, slot_of, slot_start, time_literal
 from triagekit.operators.sequences import with_each_slot
 from triagekit.schemas import PRIORITIES
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 _DAY = 24
 _WEEK = 7 * _DAY

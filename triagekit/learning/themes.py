@@ -11,7 +11,7 @@ from triagekit.functions.draws import DEFAULT_SEED
 from triagekit.learning.features import text_words
 from triagekit.operators.joins import lookup
 from triagekit.operators.rows import cached, top_rows
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 # A subject says what the ticket is about, while much of a description is background.
 SUBJECT_WEIGHT = 3

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They know nothing about where data is stored."""
+"""Transformations from DataFrame to DataFrame. They know nothing about where input and output are stored."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.times import MINUTE, floor_time, iso_text, slot_of, slot_start
 from triagekit.operators.joins import lookup
 from triagekit.operators.sequences import SLOT_SECONDS, with_each_slot
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 ALARM_SUBJECT = "Workflow Failure Alarm"
 
@@ -136,9 +136,12 @@ def episode_impact(runs: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFra
     episode_slots = with_each_slot(
         found, slot_of("episode_start", slot_seconds), slot_of("episode_end", slot_seconds), "slot"
     )
+    # Slots before the first episode cannot match, however long ago a run claims to have started.
+    first_episode = found.select(F.min("episode_start")).scalar()
+    watched_from = F.least(F.greatest("started_at", first_episode), "finished_at")
     run_slots = with_each_slot(
-        runs.filter("finished_at IS NOT NULL"),
-        slot_of(F.least("started_at", "finished_at"), slot_seconds),
+        runs.filter(F.col("finished_at") >= first_episode).withColumn("watched_from", watched_from),
+        slot_of("watched_from", slot_seconds),
         slot_of("finished_at", slot_seconds),
         "slot",
     )

@@ -14,7 +14,7 @@ from triagekit.operators.graphs import follow_paths
 from triagekit.operators.joins import lookup
 from triagekit.operators.records import document_columns
 from triagekit.operators.sequences import with_next_event
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 ALERT_LEVELS = ("HIGH",)
 URGENT_LEVELS = ("HIGH", "CRITICAL")

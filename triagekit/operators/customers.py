@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.columns import is_true
+from triagekit.functions.sketches import DEFAULT_PRECISION, distinct_estimate, distinct_sketch
 from triagekit.functions.text import folded
 from triagekit.functions.times import MINUTE, week_start
 from triagekit.operators.graphs import connected_components
@@ -13,7 +14,7 @@ from triagekit.operators.joins import with_group_totals
 from triagekit.operators.records import document_columns
 from triagekit.operators.rows import latest_processing
 from triagekit.operators.sequences import SLOT_SECONDS, streak_summary, widen_to_sessions
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 SESSION = ("customer", "first_arrived_at", "last_arrived_at")
@@ -71,23 +72,19 @@ def session_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SESSION).agg(F.sum("records").alias("records"), F.count("product").alias("products"))
 
 
-def customers_affected(tickets: DataFrame, precision: int = 14) -> DataFrame:
+def customers_affected(tickets: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Estimated distinct customers per product and week; a null stands for all products or all weeks.
 
-    One HyperLogLog sketch is built per product and week, and the wider groups merge those. The
-    standard error is about ``1.04 / sqrt(2 ** precision)``, 0.8% by default.
+    One sketch is built per product and week, and the wider groups merge those.
     """
     sketches = (
         tickets.select("product", week_start("submitted_at").alias("week_start"), _customer())
         .filter("product IS NOT NULL AND customer IS NOT NULL")
         .groupBy("product", "week_start")
-        .agg(F.hll_sketch_agg("customer", precision).alias("sketch"))
+        .agg(distinct_sketch("customer", precision).alias("sketch"))
     )
     merged = sketches.cube("product", "week_start").agg(F.hll_union_agg("sketch").alias("sketch"))
-    # A sketch's default estimate depends on the order of its input. A union with itself forgets that order.
-    return merged.select(
-        "product", "week_start", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("customers")
-    )
+    return merged.select("product", "week_start", distinct_estimate("sketch").alias("customers"))
 
 
 def heavy_customers(tickets: DataFrame, share: float = 0.004) -> DataFrame:

@@ -11,9 +11,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triagekit.files import Folder
 from triagekit.operators.joins import with_group_totals
-from triagekit.sources.files import Folder
-from triagekit.sources.workspace import new_location, write_and_reread
+from triagekit.workspace import new_location, write_and_reread
 
 
 def find_roots(links: DataFrame) -> DataFrame:

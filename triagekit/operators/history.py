@@ -12,7 +12,7 @@ from triagekit.operators.joins import join_null_safe, with_group_totals
 from triagekit.operators.quantiles import exact_percentiles
 from triagekit.operators.rows import earliest, latest_processing
 from triagekit.operators.sequences import value_runs
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 LATENCY_PERCENTILES = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
 

@@ -10,7 +10,7 @@ from triagekit.functions.times import day_of, week_start
 from triagekit.operators.catalog import with_category
 from triagekit.operators.rows import top_rows
 from triagekit.schemas import PRIORITIES
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 
 def volume_rollup(tickets: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from triagekit.operators.sentiment import score_sentiment
 from triagekit.operators.triage import assess, to_documents
 from triagekit.schemas import SCORE_COLUMNS, TICKET_DATA, leaves
 from triagekit.sources.datasets import packed_export, read_table
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 _SENTIMENT_COLUMNS = [
     "sentiment_result.Sentiment AS sentiment",

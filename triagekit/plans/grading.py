@@ -14,7 +14,7 @@ from triagekit.operators.replies import check_format
 from triagekit.operators.rows import spread
 from triagekit.schemas import ALL_CRITERIA_MET, PROCESSED_TICKET
 from triagekit.sources.datasets import packed_export, read_table, table_location
-from triagekit.sources.workspace import new_location
+from triagekit.workspace import new_location
 
 
 def grade_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from triagekit.operators.triage import enrich_by_rules
 from triagekit.schemas import PROCESSED_TICKET
 from triagekit.sources.datasets import read_table, table_location, table_stream
 from triagekit.sources.tables import AppendTable
-from triagekit.sources.workspace import new_location
 from triagekit.streaming.intake import IntakeStores, land_raw_records, redrive, triage_by_rules, triage_with_model
 from triagekit.streaming.load import intake_and_load
+from triagekit.workspace import new_location
 
 
 def decode_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:

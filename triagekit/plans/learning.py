@@ -17,7 +17,7 @@ from triagekit.operators.grade_reports import latest_grades
 from triagekit.operators.rows import latest_processing, spread
 from triagekit.schemas import CRITERIA, PRIORITIES, SCORE_COLUMNS, SENTIMENTS
 from triagekit.sources.datasets import read_table
-from triagekit.sources.workspace import materialize, new_location
+from triagekit.workspace import materialize, new_location
 
 # Tickets submitted from this day on are held out: nothing is learned from them.
 HOLDOUT_START = date(2025, 2, 17)
@@ -69,7 +69,8 @@ def learn_reply_grader(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_ticket_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets grouped into forty themes by their wording, to find problems that the catalog misses."""
     tickets = _tickets(spark, data_dir, "issue_type", "subject", "description").drop("processed_at", "submitted_at")
-    return discover_themes(tickets.dropna(how="all", subset=["subject", "description"]))
+    worded = tickets.dropna(how="all", subset=["subject", "description"])
+    return discover_themes(spread(materialize(worded, "worded-tickets")))
 
 
 def forecast_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:

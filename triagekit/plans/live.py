@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.sources.datasets import read_table, table_stream
-from triagekit.sources.workspace import new_location
 from triagekit.streaming import monitors, traffic
+from triagekit.workspace import new_location
 
 
 def failure_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def failure_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each workflow's finished runs, failures, timeouts and slowest run, hour by hour."""
+    """Each workflow's estimated runs, failures and timeouts and its slowest run, hour by hour."""
     source = table_stream(data_dir, "workflow_runs")
     return monitors.watch_run_health(spark, source, *_locations(spark, "run-health")).read()
 

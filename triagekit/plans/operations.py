@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagekit.inference import usage
 from triagekit.inference.completions import schema_errors
-from triagekit.operators import alarms, usage, workflows
+from triagekit.operators import alarms, costs, workflows
 from triagekit.operators.events import accepted_submissions, ticket_field
 from triagekit.operators.rows import spread
 from triagekit.sources.datasets import read_table
@@ -50,4 +51,4 @@ def completion_schema_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product's tickets cost in each service component."""
-    return usage.cost_breakdown(read_table(spark, data_dir, "processed_tickets"))
+    return costs.cost_breakdown(read_table(spark, data_dir, "processed_tickets"))

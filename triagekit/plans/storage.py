@@ -10,7 +10,7 @@ from triagekit.operators.audits import reconcile
 from triagekit.operators.records import with_flat_scores
 from triagekit.operators.rows import spread
 from triagekit.sources.datasets import packed_archive, read_table
-from triagekit.sources.workspace import new_location
+from triagekit.workspace import new_location
 
 
 def write_dated_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Queries that load the archive into the warehouse in each of the supported ways."""
+"""Queries that load the archive into the warehouse in each of the supported ways.
+
+Here the archive is the packed table ``archive_files``. The same jobs read JSON files under nested
+folders when they are given such an archive.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,8 @@ from triagekit.jobs import warehouse
 from triagekit.schemas import LEGACY_TICKET, PROCESSED_TICKET
 from triagekit.sources.datasets import packed_archive, read_table
 from triagekit.sources.tables import AppendTable
-from triagekit.sources.workspace import new_location
 from triagekit.streaming.load import NullPolicy, load_warehouse, retry_rejected
+from triagekit.workspace import new_location
 
 
 def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triagekit.files import Folder
 from triagekit.functions.encoding import encode_base64
 from triagekit.functions.times import from_instant
 from triagekit.schemas import STREAM_RECORD
-from triagekit.sources.files import Folder
 
 # Bits of a stream position that hold the Kafka partition; the offset takes the rest.
 _PARTITION_BITS = 16

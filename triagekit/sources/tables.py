@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triagekit.files import Folder
 from triagekit.operators.joins import fits_broadcast, join_null_safe
 from triagekit.operators.rows import empty_frame, latest, stored_bytes
 from triagekit.schemas import FLAG, INT, TEXT, record
-from triagekit.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SNAPSHOT = "snapshot"

@@ -13,7 +13,7 @@ from triagekit.operators.joins import join_null_safe
 from triagekit.operators.rows import empty_frame
 from triagekit.schemas import PROCESSED_TICKET, TEXT_LIMITS
 from triagekit.sources.tables import AppendTable
-from triagekit.sources.workspace import materialize
+from triagekit.workspace import materialize
 
 
 class Warehouse(Protocol):

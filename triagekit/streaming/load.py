@@ -21,9 +21,9 @@ from triagekit.sources.archive import Archive, with_empty_files
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
-from triagekit.sources.workspace import materialize
 from triagekit.streaming.intake import Enricher, IntakeStores, run_intake
-from triagekit.streaming.runner import listed_files, run_batches
+from triagekit.streaming.runner import BatchHandler, listed_files, run_batches
+from triagekit.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +60,22 @@ class LoadState:
         self.rejected = AppendTable(spark, f"{location}/rejected", ARCHIVE_FILE)
 
 
+def for_new_files(
+    spark: SparkSession, archive: Archive, bookmark: str, handle: BatchHandler, every: str | None = None
+) -> None:
+    """Hand ``handle`` the archive files that no earlier run with this ``bookmark`` has seen through.
+
+    This also makes the jobs of :mod:`triagekit.jobs.warehouse` incremental.
+    """
+
+    def handle_documents(files: DataFrame, batch: str) -> None:
+        # One file per ticket is slow to open and would give as many tiny output files, so pack them first.
+        packed = materialize(files.hint("rebalance"), "packed-files")
+        handle(with_empty_files(packed, listed_files(spark, bookmark, batch)), batch)
+
+    run_batches(archive.read_new(spark), handle_documents if archive.layout == "documents" else handle, bookmark, every)
+
+
 def load_warehouse(
     spark: SparkSession,
     archive: Archive,
@@ -76,16 +92,11 @@ def load_warehouse(
     """
     state = LoadState(spark, bookmark)
 
-    def handle(files: DataFrame, batch: str) -> None:
-        if archive.layout == "documents":
-            # One file per ticket is slow to open and would give as many tiny output files, so pack them first.
-            packed = materialize(files.hint("rebalance"), "packed-files")
-            files = with_empty_files(packed, listed_files(spark, bookmark, batch))
+    def load(files: DataFrame, batch: str) -> None:
         _load_files(repair(files), batch, target, state, policy)
 
-    new_files = archive.read_new(spark)
     target.create()
-    run_batches(new_files, handle, bookmark, every)
+    for_new_files(spark, archive, bookmark, load, every)
     return state
 
 

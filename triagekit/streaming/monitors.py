@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.functions.times import add_seconds, day_of, from_instant, to_instant
+from triagekit.functions.sketches import distinct_estimate, distinct_sketch
+from triagekit.functions.times import add_seconds, day_of, from_instant, micros_between, to_instant
 from triagekit.operators.alarms import (
     DEFAULT_ALARM,
     AlarmSetting,
@@ -34,9 +35,9 @@ from triagekit.schemas import (
 )
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import KeyedTable
-from triagekit.sources.workspace import materialize
 from triagekit.streaming.ledger import Ledger, accumulate
 from triagekit.streaming.runner import BatchHandler, TimeSpan, run_batches
+from triagekit.workspace import materialize
 
 _FINISHED_RUN = record(run_id=LONG, workflow=TEXT, finished_at=TIME, status=TEXT)
 _ALERT = record(execution_id=LONG, product=TEXT, ticket_id=TEXT, processed_at=TIME)
@@ -109,22 +110,26 @@ def watch_run_health(
 ) -> KeyedTable:
     """Keep finished runs, failures, timeouts and the slowest run per workflow and window, for a dashboard.
 
-    This is the cheap monitor: all its state is Spark's own and expires with the watermark. In return,
-    a report that trails the newest finish by more than ``lateness`` is not counted.
+    This is the cheap monitor. Runs are counted with sketches, which ignore copies and are within
+    about 1% for large counts, so the state is one row per open window and nothing per run. It expires
+    with the watermark: a report that trails the newest finish by more than ``lateness`` is not counted.
     """
+
+    def runs(where: str = "true") -> Column:
+        return distinct_estimate(distinct_sketch(F.when(F.expr(where), F.col("run_id"))))
+
     result = KeyedTable(spark, target, RUN_HEALTH, ["workflow", "window_start"])
     health = (
         source.open(spark, WORKFLOW_RUN, state)
         .filter("finished_at IS NOT NULL")
-        .withColumns({name: to_instant(name) for name in ("started_at", "finished_at")})
-        .withWatermark("finished_at", lateness)
-        .dropDuplicates(["run_id", "finished_at"])
-        .groupBy("workflow", F.window("finished_at", window))
+        .withColumn("finish", to_instant("finished_at"))
+        .withWatermark("finish", lateness)
+        .groupBy("workflow", F.window("finish", window))
         .agg(
-            F.count("*").alias("runs"),
-            F.count_if(F.col("status") == "FAILED").alias("failures"),
-            F.count_if(F.col("status") == "TIMED_OUT").alias("timeouts"),
-            F.max(F.unix_micros("finished_at") - F.unix_micros("started_at")).alias("slowest_us"),
+            runs().alias("runs"),
+            runs("status = 'FAILED'").alias("failures"),
+            runs("status = 'TIMED_OUT'").alias("timeouts"),
+            F.max(micros_between("started_at", "finished_at")).alias("slowest_us"),
         )
         .withColumn("window_start", from_instant("window.start"))
     )

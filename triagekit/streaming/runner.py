@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.files import Folder
 from triagekit.functions.times import from_instant, time_literal
-from triagekit.sources.files import Folder
-from triagekit.sources.workspace import scratch
+from triagekit.workspace import scratch
 
 BatchHandler = Callable[[DataFrame, str], None]
 

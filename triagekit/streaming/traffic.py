@@ -2,7 +2,7 @@
 
 Each job keeps a keyed result table at ``target`` up to date after every batch, with a ledger of
 what it has counted beside it, and its position in the stream in ``state``. Batch boundaries, arrival
-order and restarts do not change the result, and neither does reading the stream again from the start.
+order and restarts do not change the result.
 """
 
 from __future__ import annotations

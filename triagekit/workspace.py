@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triagekit.sources.files import Folder
+from triagekit.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
