@@ -91,9 +91,9 @@ def test_phrases_are_counted_as_runs_of_whole_words(spark):
     found = rows.repartition(2).select(
         "value",
         text.spaced_words("value"),
-        text.count_phrases("lower", ["Ha ha"]),
-        text.count_phrases("lower", ["ha*", "?!"]),
-        text.has_phrase("lower", ["ha"]),
+        text.count_phrases(["Ha ha"], "lower"),
+        text.count_phrases(["ha*", "?!"], "lower"),
+        text.has_phrase(["ha"], "lower"),
     )
     for value, spaced, pairs, stems, present in found.collect():
         words = re.findall("[a-z0-9]+", value.lower())

@@ -76,23 +76,24 @@ def has_words(text: ColumnOrName) -> Column:
     return as_column(text).rlike(WORD_CHARACTER)
 
 
-def count_phrases(column: str, phrases: Iterable[str]) -> Column:
-    """How often the phrases occur in the named column of :func:`lowered` text. Occurrences may overlap."""
-    counts = (f"if({hint}, regexp_count({column}, {pattern}), 0)" for hint, pattern in _searches(column, phrases))
-    return F.expr(" + ".join(counts) or "0")
+def count_phrases(phrases: Iterable[str], *columns: str) -> Column:
+    """How often the phrases occur in the named columns of :func:`lowered` text. Occurrences may overlap."""
+    counts = (f"if({hint}, regexp_count(text, {pattern}), 0)" for hint, pattern in _searches(phrases))
+    return F.expr(f"aggregate(array({', '.join(columns)}), 0, (total, text) -> {' + '.join(['total', *counts])})")
 
 
-def has_phrase(column: str, phrases: Iterable[str]) -> Column:
-    """Whether any of the phrases occurs in the named column of :func:`lowered` text."""
-    tests = (f"{hint} AND {column} RLIKE {pattern}" for hint, pattern in _searches(column, phrases))
-    return F.expr(" OR ".join(tests) or "false")
+def has_phrase(phrases: Iterable[str], *columns: str) -> Column:
+    """Whether any of the phrases occurs in one of the named columns of :func:`lowered` text."""
+    tests = (f"{hint} AND text RLIKE {pattern}" for hint, pattern in _searches(phrases))
+    return F.expr(f"exists(array({', '.join(columns)}), text -> {' OR '.join(tests) or 'false'})")
 
 
-def _searches(column: str, phrases: Iterable[str]) -> Iterator[tuple[str, str]]:
-    """For each phrase, in SQL: a cheap test that rules out most texts, and the exact pattern.
+def _searches(phrases: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """For each phrase, in SQL: a cheap test of ``text`` that rules out most rows, and the exact pattern.
 
-    The pattern begins with plain letters, which lets the regex engine skip through the text. Together
-    that is several times faster than one pattern with all phrases as alternatives.
+    The pattern begins with plain letters, which lets the regex engine skip through the text. The
+    searches belong in a lambda: inlined into generated code, a few dozen of them make a method too
+    long for the JVM to compile.
     """
     for phrase in phrases:
         parts = re.findall(r"[a-z0-9]+\*?", phrase.lower())
@@ -101,4 +102,4 @@ def _searches(column: str, phrases: Iterable[str]) -> Iterator[tuple[str, str]]:
         stems = [part.rstrip("*") for part in parts]
         rest = _GAP.join(parts).removeprefix(stems[0]).replace("*", WORD_CHARACTER + "*")
         pattern = f"{stems[0]}(?<!{WORD_CHARACTER}{stems[0]})(?={rest}{WORD_END})"
-        yield f"contains({column}, '{max(stems, key=len)}')", f"r'{pattern}'"
+        yield f"contains(text, '{max(stems, key=len)}')", f"r'{pattern}'"

@@ -82,7 +82,7 @@ def grade_tone(replies: DataFrame) -> DataFrame:
     evidence = {
         "has_exclamation": reply.contains("!"),
         "has_emoji": (F.octet_length(reply) > F.length(reply)) & reply.rlike(_EMOJI),
-        "has_slang": has_phrase("_reply", SLANG),
+        "has_slang": has_phrase(SLANG, "_reply"),
         "has_contraction": F.replace(reply, F.lit("’"), F.lit("'")).rlike(_CONTRACTION),
     }
     formal = has_words(reply) & ~F.expr(" OR ".join(evidence))

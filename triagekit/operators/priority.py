@@ -76,12 +76,12 @@ def classify_priority(
     sentiment = as_column(sentiment)
     texts = F.struct(lowered(subject).alias("subject"), lowered(description).alias("description"))
     classes = (
-        F.when(has_phrase("_texts.subject", cues) | has_phrase("_texts.description", cues), name)
+        F.when(has_phrase(cues, "_texts.subject", "_texts.description"), name)
         for name, cues in rules.impact_cues.items()
     )
     signals = F.struct(
         F.coalesce(*classes, F.lit(NO_IMPACT)).alias("impact"),
-        ((sentiment == "NEGATIVE") & has_phrase("_texts.description", rules.anger_cues)).alias("angry"),
+        ((sentiment == "NEGATIVE") & has_phrase(rules.anger_cues, "_texts.description")).alias("angry"),
     )
     impact, angry = F.col("_signals.impact"), F.col("_signals.angry")
     cells = {

@@ -58,4 +58,4 @@ def score_sentiment(rows: DataFrame, text: ColumnOrName, lexicon: Lexicon = DEFA
 
 
 def _weight(cues_by_weight: Mapping[int, Sequence[str]]) -> Column:
-    return sum((weight * count_phrases("_text", cues) for weight, cues in cues_by_weight.items()), F.lit(0))
+    return sum((weight * count_phrases(cues, "_text") for weight, cues in cues_by_weight.items()), F.lit(0))
