@@ -80,6 +80,16 @@ def test_a_load_reads_only_new_files_and_survives_a_stop(spark, tmp_path, archiv
     assert state.rejected.read().count() == 3
 
 
+def test_a_late_file_of_a_rejected_batch_is_kept_with_it(spark, tmp_path, archive):
+    target = AppendTable(spark, tmp_path / "target", PROCESSED_TICKET)
+    load_warehouse(spark, archive, target, tmp_path / "bookmark")
+    write_file(tmp_path / "tickets/late/ticket_F.json", archived("F"), at(179))
+    write_file(tmp_path / "tickets/late/ticket_G.json", archived("G"), at(180))
+    state = load_warehouse(spark, archive, target, tmp_path / "bookmark")
+    assert rows_of(target.read(), "ticket_id") == [("A",), ("B",), ("G",)]
+    assert state.rejected.read().count() == 4
+
+
 def test_an_empty_file_spoils_its_batch(spark, tmp_path):
     write_file(tmp_path / "tickets/a/ticket_A.json", archived("A"), at(0))
     write_file(tmp_path / "tickets/b/ticket_B.json", "", at(1))

@@ -1,6 +1,7 @@
 WITH counts AS ({{minute_failures}}),
 settings AS (
-    SELECT *, unnest([1, 3, 5]) AS periods FROM (SELECT DISTINCT workflow, unnest([0, 1, 5]) AS threshold FROM workflow_runs)
+    SELECT *, unnest([1, 3, 5]) AS periods FROM (SELECT DISTINCT workflow, unnest([0, 1, 5]) AS threshold
+    FROM workflow_runs)
 ),
 alarms AS (
     SELECT workflow, threshold, periods, minute_start,

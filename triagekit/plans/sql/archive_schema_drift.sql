@@ -1,4 +1,5 @@
-WITH fields AS (SELECT object_key, modified_at, record, unnest(json_keys(record)) AS field_name FROM ({{archived_text}}))
+WITH fields AS (SELECT object_key, modified_at, record, unnest(json_keys(record)) AS field_name
+    FROM ({{archived_text}}))
 SELECT modified_at::DATE AS modified_date, field_name,
        CASE json_type(record, '$."' || field_name || '"')
            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'

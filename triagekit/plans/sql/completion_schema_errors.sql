@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT *, list_filter(
                if(task = 'reply', ['customer_response', 'priority', 'priority_reasoning'],
                   ['contextual_relevance', 'technical_accuracy', 'professional_tone', 'actionable_guidance']),
-               lambda name: json_type(output, '$.' || name) IS DISTINCT FROM if(task = 'reply', 'VARCHAR', 'BOOLEAN')) AS bad
+               lambda name: json_type(output, '$.' || name) IS DISTINCT
+                   FROM if(task = 'reply', 'VARCHAR', 'BOOLEAN')) AS bad
     FROM ({{parsed_calls}})
     WHERE error_code IS NULL AND task IN ('reply', 'grade')
 )

@@ -9,6 +9,7 @@ links AS (
 chains AS (
     SELECT ticket_id, parent_id, ticket_id AS root_id, 0 AS depth FROM links WHERE parent_id IS NULL
     UNION ALL
-    SELECT links.ticket_id, links.parent_id, root_id, depth + 1 FROM links JOIN chains ON links.parent_id = chains.ticket_id
+    SELECT links.ticket_id, links.parent_id, root_id, depth + 1
+    FROM links JOIN chains ON links.parent_id = chains.ticket_id
 )
 SELECT *, count(*) OVER (PARTITION BY root_id) AS chain_tickets FROM chains

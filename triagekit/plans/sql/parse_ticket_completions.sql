@@ -15,7 +15,8 @@ WITH tickets AS (
 SELECT call_id,
        CASE WHEN answer IS NULL THEN 'bad_json'
             WHEN output IS NULL THEN 'no_output'
-            WHEN list_count([subject, description, first_name, last_name, full_name, email, company, product, issue_type]) < 9
+            WHEN list_count([subject, description, first_name, last_name, full_name, email, company, product,
+                issue_type]) < 9
                 THEN 'missing_field'
             ELSE 'parsed' END AS outcome,
        * EXCLUDE (call_id, answer, output)

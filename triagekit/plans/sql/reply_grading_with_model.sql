@@ -10,8 +10,10 @@ judged AS (
                 WHEN output IS NULL THEN 'bad_completion'
                 ELSE 'graded' END AS outcome,
            list_transform(
-               json_extract(output, ['contextual_relevance', 'technical_accuracy', 'professional_tone', 'actionable_guidance']),
-               lambda grade: CASE WHEN outcome = 'graded' AND json_type(grade) = 'BOOLEAN' THEN grade::BOOLEAN END) AS grades
+               json_extract(output, ['contextual_relevance', 'technical_accuracy', 'professional_tone',
+                   'actionable_guidance']),
+               lambda grade: CASE WHEN outcome = 'graded' AND json_type(grade) = 'BOOLEAN' THEN grade::BOOLEAN END)
+                   AS grades
     FROM ({{exported_tickets}}) LEFT JOIN answers USING (line_id)
 )
 SELECT line_id, ticket_id, outcome, grades[1] AS contextual_relevance, grades[2] AS technical_accuracy,

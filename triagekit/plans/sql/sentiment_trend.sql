@@ -6,6 +6,7 @@ WITH days AS (
     WHERE product IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (sum(tickets) OVER week)::BIGINT AS tickets_7d, sum(negative_tickets) OVER week / tickets_7d AS negative_share_7d
+SELECT *, (sum(tickets) OVER week)::BIGINT AS tickets_7d, sum(negative_tickets) OVER week / tickets_7d
+           AS negative_share_7d
 FROM days
 WINDOW week AS (PARTITION BY product ORDER BY submitted_date RANGE INTERVAL 6 DAY PRECEDING)

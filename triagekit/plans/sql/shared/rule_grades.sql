@@ -1,6 +1,7 @@
 -- The rows of "replies" with the four rule grades and the evidence for them.
 WITH terms AS (
-    SELECT product, unsafe, list_transform([term], {{spaced_words}})[1] AS phrase FROM product_terms WHERE trim(phrase) <> ''
+    SELECT product, unsafe, list_transform([term], {{spaced_words}})[1] AS phrase FROM product_terms
+    WHERE trim(phrase) <> ''
 ),
 worded AS (
     SELECT *,

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, arrived_at - lag(arrived_at) OVER (PARTITION BY customer ORDER BY arrived_at) > INTERVAL 30 MINUTE AS opens
+    SELECT *, arrived_at - lag(arrived_at) OVER (PARTITION BY customer ORDER BY arrived_at) > INTERVAL 30 MINUTE
+               AS opens
     FROM (SELECT lower(trim(email, ' ')) AS customer, arrived_at, product FROM ({{submissions}}))
     WHERE customer <> ''
 ),

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT product, ticket_id, time_bucket(INTERVAL 15 MINUTE, arrived_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT product, ticket_id, time_bucket(INTERVAL 15 MINUTE, arrived_at) - to_minutes(unnest([0, 15, 30, 45]))
+               AS window_start
     FROM ({{submissions}})
     WHERE product IS NOT NULL
 ),

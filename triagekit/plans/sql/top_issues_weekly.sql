@@ -6,7 +6,8 @@ WITH weekly AS (
     GROUP BY ALL
 ),
 previous AS (SELECT week_start + 7 AS week_start, product, issue_type, tickets AS before FROM weekly)
-SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY tickets DESC, product, issue_type))::INT AS issue_rank,
+SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY tickets DESC, product, issue_type))::INT
+           AS issue_rank,
        product, issue_type, tickets, high_tickets, coalesce(before, 0) AS previous_tickets
 FROM weekly LEFT JOIN previous USING (week_start, product, issue_type)
 QUALIFY issue_rank <= 10

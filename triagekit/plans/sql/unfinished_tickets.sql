@@ -10,4 +10,5 @@ last_runs AS (
 )
 SELECT submitted.*, coalesce(runs, 0) AS runs, status AS last_status, failed_step
 FROM submitted LEFT JOIN last_runs USING (ticket_id)
-WHERE NOT EXISTS (SELECT 1 FROM workflow_runs AS run WHERE run.ticket_id = submitted.ticket_id AND run.status = 'SUCCEEDED')
+WHERE NOT EXISTS (SELECT 1 FROM workflow_runs AS run
+    WHERE run.ticket_id = submitted.ticket_id AND run.status = 'SUCCEEDED')

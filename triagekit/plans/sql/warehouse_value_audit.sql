@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT *, regexp_full_match(ticket_id, 'TKT-[0-9]{8}-[0-9]{4,}') AS well_formed,
-           [sentiment_score_mixed, sentiment_score_negative, sentiment_score_neutral, sentiment_score_positive] AS scores,
+           [sentiment_score_mixed, sentiment_score_negative, sentiment_score_neutral, sentiment_score_positive]
+               AS scores,
            len(list_filter(scores, lambda score: score BETWEEN 0 AND 1)) = 4 AS in_range,
            list_position(['MIXED', 'NEGATIVE', 'NEUTRAL', 'POSITIVE'], sentiment) AS own
     FROM (SELECT DISTINCT * FROM processed_tickets)

@@ -38,10 +38,10 @@ LOAD_REPORT = record(
 
 
 class NullPolicy(Enum):
-    """What a load does about nulls. A load batch is a run's new files of one two-hour window."""
+    """What a load does about nulls. A load batch is the files of one two-hour window."""
 
     STRICT = "strict"
-    """A batch with any null is kept aside whole, and the other batches are loaded."""
+    """A batch with any null is kept aside whole, with files that join it later, and the other batches are loaded."""
     FAIL = "fail"
     """Any null stops the run before it writes, and the next run gets the same files."""
     QUARANTINE = "quarantine"
@@ -129,7 +129,7 @@ def _load_files(files: DataFrame, batch: str, target: Warehouse, state: LoadStat
     files = with_load_window(spread(files))
     if policy is NullPolicy.FAIL:
         require_no_nulls(parse_tickets(files))
-    state.reports.append(_report(files, policy), batch)
+    state.reports.append(_report(files, state.reports.read(), policy), batch)
     report = state.reports.read_batch(batch)
     totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_read", "rows_written", "null_cells")))
     read, written, nulls = totals.first()
@@ -144,19 +144,22 @@ def _load_files(files: DataFrame, batch: str, target: Warehouse, state: LoadStat
     logger.info("load %s: %d rows read, %d written, %d null cells", batch, read, written, nulls)
 
 
-def _report(files: DataFrame, policy: NullPolicy) -> DataFrame:
+def _report(files: DataFrame, earlier_reports: DataFrame, policy: NullPolicy) -> DataFrame:
+    """For each window, how many rows are fit to load and how many of those the policy lets through."""
     kept = "lenient_rows" if policy is NullPolicy.LEGACY else "complete_rows"
-    written = "if(null_cells = 0, files, 0)" if policy is NullPolicy.STRICT else kept
-    return window_quality(files).selectExpr(
-        "*", "files AS rows_read", f"{kept} AS rows_kept", f"{written} AS rows_written"
-    )
+    windows = window_quality(files).selectExpr("*", "files AS rows_read", f"{kept} AS rows_kept")
+    if policy is not NullPolicy.STRICT:
+        return windows.withColumn("rows_written", F.col("rows_kept"))
+    refused = earlier_reports.filter("null_cells > 0").selectExpr("window_start", "true AS refused").distinct()
+    written = F.expr("if(null_cells > 0 OR refused, 0, rows_read)")
+    return lookup(windows, refused, ["window_start"]).withColumn("rows_written", written)
 
 
 def _divide(files: DataFrame, report: DataFrame, policy: NullPolicy) -> tuple[DataFrame, DataFrame | None]:
     """The rows to load, and the files to keep aside."""
     if policy is NullPolicy.LEGACY:
         return legacy_projection(drop_incomplete(parse_tickets(files))), None
-    spoiled = report.filter("null_cells > 0").select("window_start")
+    spoiled = report.filter("rows_written < rows_read").select("window_start")
     suspect = lookup(files, spoiled, ["window_start"], "left_semi")
     if policy is NullPolicy.STRICT:
         return _typed(lookup(files, spoiled, ["window_start"], "left_anti")), suspect
