@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.build import archived, warehouse_row, write_file, write_table
 from tests.support.compare import rows_of
 from triagekit.cli import main
+from triagekit.plans.registry import QUERIES
 from triagekit.sources.datasets import table_location
 from triagekit.streaming.monitors import FailureAlarm
 
@@ -59,6 +63,11 @@ def test_a_query_is_run_by_name(spark, run, tmp_path, awkward_data):
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 10
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(QUERIES)
+
+
 def test_intake_needs_a_catalog_or_a_model(run):
     with pytest.raises(SystemExit, match="--catalog"):
         run("intake", "source", "store", "state")
