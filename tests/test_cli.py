@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.build import archived, warehouse_row, write_file, write_table
+from tests.support.build import archived, at, warehouse_row, write_file, write_table
 from tests.support.compare import rows_of
 from triagekit.cli import main
+from triagekit.jobs.warehouse import keyed_warehouse
 from triagekit.plans.registry import QUERIES
 from triagekit.sources.datasets import table_location
 from triagekit.streaming.monitors import FailureAlarm
@@ -45,6 +46,13 @@ def test_compaction_takes_new_files_and_quarantines_empty_ones(spark, run, tmp_p
     assert rows_of(spark.read.parquet(str(tmp_path / "state/quarantine")), "right(object_key, 6)") == [("B.json",)]
 
 
+def test_merging_keeps_the_last_processing_whichever_file_comes_first(spark, run, tmp_path):
+    for minutes in (9, 1):
+        write_file(tmp_path / f"tickets/{minutes}/ticket_A.json", archived("A", processed_at=at(minutes)))
+        run("merge", tmp_path / "tickets", tmp_path / "table", tmp_path / "state")
+    assert rows_of(keyed_warehouse(spark, tmp_path / "table").read(), "ticket_id", "processed_at") == [("A", at(9))]
+
+
 def test_the_alarm_takes_its_setting_from_the_options(spark, run, tmp_path, awkward_data):
     run(
         "alarm",

@@ -16,7 +16,7 @@ from triagekit.inference.model import Model
 from triagekit.inference.tasks import enrich_with_model
 from triagekit.jobs.events import publish_tickets
 from triagekit.jobs.grading import grade_export_by_rules, grade_export_with_model, report_on_grades
-from triagekit.jobs.warehouse import compact_archive
+from triagekit.jobs.warehouse import compact_archive, keyed_warehouse, merge_archive
 from triagekit.operators.alarms import DEFAULT_ALARM, AlarmSetting
 from triagekit.operators.triage import enrich_by_rules
 from triagekit.plans.registry import QUERIES
@@ -81,6 +81,16 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     for_new_files(spark, Archive(options.source, options.layout), options.state, compact, options.every)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge new archive files into a warehouse with one row per ticket."""
+    warehouse = keyed_warehouse(spark, options.target)
+
+    def merge(files: DataFrame, _batch: str) -> None:
+        merge_archive(files, warehouse, f"{options.state}/quarantine")
+
+    for_new_files(spark, Archive(options.source, options.layout), options.state, merge, options.every)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a table of tickets to a file stream."""
     publish_tickets(spark, options.source, options.target)
@@ -153,6 +163,11 @@ def _parser() -> ArgumentParser:
         _add_pairs(added, "--option", "a reader option")
         return added
 
+    def archive_command(name: str, run: Callable) -> ArgumentParser:
+        added = command(name, run, "source", "target", "state")
+        added.add_argument("--layout", choices=LAYOUTS, default="documents")
+        return added
+
     intake = stream_command("intake", _intake)
     intake.add_argument("--catalog", help="the scenario catalog; without it, the session's hosted model replies")
 
@@ -163,13 +178,12 @@ def _parser() -> ArgumentParser:
     alarm.add_argument("--periods", type=int, default=DEFAULT_ALARM.periods)
     alarm.add_argument("--period-seconds", type=int, default=DEFAULT_ALARM.period_seconds)
 
-    load = command("load", _load, "source", "target", "state")
-    load.add_argument("--layout", choices=LAYOUTS, default="documents")
+    load = archive_command("load", _load)
     load.add_argument("--policy", choices=[policy.value for policy in NullPolicy], default=NullPolicy.STRICT.value)
     load.add_argument("--table", help="also register the target in the catalog under this name")
 
-    compact = command("compact", _compact, "source", "target", "state")
-    compact.add_argument("--layout", choices=LAYOUTS, default="documents")
+    archive_command("compact", _compact)
+    archive_command("merge", _merge)
 
     command("publish", _publish, "source", "target")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.functions.times import day_of
@@ -53,10 +53,15 @@ def compact_archive(files: DataFrame, location: str, quarantine_location: str) -
     return table
 
 
+def keyed_warehouse(spark: SparkSession, location: str) -> KeyedTable:
+    """A warehouse with one row per ticket, which also names the archive file that the row came from."""
+    schema = record(PROCESSED_TICKET, object_key=TEXT)
+    return KeyedTable(spark, location, schema, ["ticket_id"], ["processed_at", "object_key"])
+
+
 def start_keyed_warehouse(tickets: DataFrame, location: str) -> KeyedTable:
     """Fill a keyed warehouse that does not exist yet with the last row of each ticket."""
-    schema = record(PROCESSED_TICKET, object_key=TEXT)
-    table = KeyedTable(tickets.sparkSession, location, schema, ["ticket_id"], ["processed_at", "object_key"])
+    table = keyed_warehouse(tickets.sparkSession, location)
     if not table.exists():
         table.replace(latest(tickets, ["ticket_id"], ["processed_at"]).withColumn("object_key", F.lit(None).cast(TEXT)))
     return table
