@@ -23,6 +23,10 @@ class Folder:
         """The full location of an entry."""
         return f"{self.location}/{name}" if name else self.location
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 

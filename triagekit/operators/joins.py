@@ -12,6 +12,8 @@ from triagekit.operators.rows import stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.triagekit.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 10 * 2**20
+# Adaptive execution splits a part further if it is still too large for one task.
+_PARTS_PER_KEY = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -40,25 +42,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """A left or inner join to ``facts``, which have one row per key and may be as many as the ``rows``.
+
+    The rows of a key are cut into parts by the hash of ``spread_by``, and its fact is copied only to
+    the parts that exist. A hot key is split, while a key with a single row costs a single copy.
+    """
+    part = [*key, "_salt"]
+    salted = _salted(rows, spread_by)
+    copies = salted.select(*part).distinct().join(facts, list(key))
+    return salted.join(copies, part, how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: Sequence[str],
     spread_by: str,
-    salts: int = 1024,
     **totals: tuple[Callable[[ColumnOrName], Column], ColumnOrName],
 ) -> DataFrame:
     """Give every row aggregates of its group, without gathering a large group in one task.
 
     Each total is ``name=(function, column)`` with a function that can be applied to its own results,
-    such as ``sum`` or ``min``. Unless all rows together pass the size check, a group is cut into at
-    most ``salts`` parts by the hash of ``spread_by``, and only the parts' subtotals meet. Keys must
-    not be null.
+    such as ``sum`` or ``min``. A group is cut into parts by the hash of ``spread_by``, and only the
+    parts' subtotals meet. Keys must not be null.
     """
     group = Window.partitionBy(*key)
-    if fits_broadcast(rows):
-        return rows.withColumns({name: combine(value).over(group) for name, (combine, value) in totals.items()})
     part = [*key, "_salt"]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = _salted(rows, spread_by)
     subtotals = salted.groupBy(*part).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
     combined = subtotals.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return salted.join(combined, part).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_PARTS_PER_KEY)))
