@@ -20,14 +20,14 @@ class MinHasher:
 
     Words are parted by ASCII white space, with A to Z in lower case. Fewer words than a shingle has
     make one shingle. That includes none, so null, empty and blank texts are like each other and
-    unlike all else. Each permutation is ``a * x + b`` modulo 2**64 with an odd ``a``, whose upper half
-    is the universal multiply-add-shift hash.
+    unlike all else. Each permutation is ``a * x + b`` modulo 2**32 with an odd ``a``. Its upper bits,
+    which decide the minimum, are the universal multiply-add-shift hash.
     """
 
     def __init__(self, permutations: int = 128, shingle_words: int = 5, seed: int = 0):
         self.permutations, self.shingle_words = permutations, shingle_words
-        draws = np.frombuffer(hashlib.shake_128(b"minhash %d" % seed).digest(16 * permutations), "<u8")
-        self._factors, self._terms = draws[::2, None] | np.uint64(1), draws[1::2, None].copy()
+        draws = np.frombuffer(hashlib.shake_128(b"minhash %d" % seed).digest(8 * permutations), "<u4")
+        self._factors, self._terms = draws[::2, None] | np.uint32(1), draws[1::2, None].copy()
 
     def shingles(self, text: bytes) -> np.ndarray:
         """A 64-bit hash of every shingle of the whole text, repeats included."""
@@ -39,13 +39,13 @@ class MinHasher:
         return hashes
 
     def signature(self, text: bytes) -> np.ndarray:
-        shingles = self.shingles(text)
-        least = np.full(self.permutations, np.iinfo(np.uint64).max)
+        shingles = (self.shingles(text) >> np.uint64(32)).astype(np.uint32)
+        least = np.full(self.permutations, 2**32 - 1, np.uint32)
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
             permuted = self._factors * shingles[start : start + _SHINGLES_AT_ONCE]
             permuted += self._terms
             np.minimum(least, permuted.min(axis=1), out=least)
-        return (least >> np.uint64(32)).astype(">u4")
+        return least.astype(">u4")
 
 
 def minhash(text: Column | str, hasher: MinHasher = MinHasher()) -> Column:
