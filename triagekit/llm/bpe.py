@@ -9,7 +9,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
@@ -20,8 +20,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triagekit.llm.batches import each_text, once_per_worker, text_slices
-from triagekit.llm.tokens import Encoder, build_encoder, pack_ids, token_ids
+from triagekit.llm.batches import each_text, once_per_worker
+from triagekit.llm.tokens import Encoder, build_encoder, from_ids, pack_ids, token_ids
 from triagekit.llm.transducer import MergeTransducer
 
 # Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and number the others from U+0100.
@@ -47,25 +47,30 @@ def bpe_decode(spark: SparkSession, ids: Column | str, path: str | Path, as_text
 
     Null or no ids give an empty text. Ids that the vocabulary lacks, or that are null, are skipped.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    spellings = once_per_worker(spark, lambda: Spellings(definition, as_text))
+    decode_packed = _packed_decoder(spark, path, as_text)
 
-    def decode_one(packed: bytes) -> str:
-        decoder, values = StreamingDecoder(spellings()), np.frombuffer(packed, "<u4")
-        starts = range(0, len(values), _IDS_DECODED_AT_ONCE)
-        parts = [decoder.push(values[start : start + _IDS_DECODED_AT_ONCE].tolist()) for start in starts]
-        return "".join(parts) + decoder.finish()
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            if pa.types.is_list(batch.type):
-                batch = pack_ids(pa.ListArray.from_arrays(batch.offsets, batch.values.fill_null(-1)))
-            for rows in text_slices(batch):
-                yield pa.array(list(map(decode_one, each_text(batch[rows]))), pa.string())
+    def decode(batch: pa.Array) -> pa.Array:
+        if pa.types.is_list(batch.type):
+            batch = pack_ids(pa.ListArray.from_arrays(batch.offsets, batch.values.fill_null(-1)))
+        return decode_packed(batch)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
+def bpe_encode_and_decode(spark: SparkSession, text: Column | str, path: str | Path) -> Column:
+    """A text's packed ``ids`` and the ``text`` that they decode to, which shows what a model gets to see.
+
+    Both steps run in one Python worker, where :func:`bpe_encode` and :func:`bpe_decode` would take two.
+    """
+    decode_packed = _packed_decoder(spark, path, None)
+
+    def both(ids: pa.ListArray) -> pa.Array:
+        packed = pack_ids(ids)
+        return pa.StructArray.from_arrays([packed, decode_packed(packed)], ["ids", "text"])
+
+    return from_ids(text, streaming_encoder(spark, path), both, "ids binary, text string")
+
+
 def streaming_encoder(spark: SparkSession, path: str | Path) -> Encoder:
     """An encoder whose merges are done by the transducer."""
     return build_encoder(spark, path, lambda definition: StreamingEncoder(definition).encode_all)
@@ -166,3 +171,16 @@ class StreamingDecoder:
         """What is left at the end of a text. The decoder is then ready for another."""
         self._due = b""
         return self._characters.decode(b"", final=True)
+
+
+def _packed_decoder(spark: SparkSession, path: str | Path, as_text: bool | None) -> Callable[[pa.Array], pa.Array]:
+    definition = Path(path).read_text(encoding="utf-8")
+    spellings = once_per_worker(spark, lambda: Spellings(definition, as_text))
+
+    def decode(packed: bytes) -> str:
+        decoder, ids = StreamingDecoder(spellings()), np.frombuffer(packed, "<u4")
+        starts = range(0, len(ids), _IDS_DECODED_AT_ONCE)
+        parts = [decoder.push(ids[start : start + _IDS_DECODED_AT_ONCE].tolist()) for start in starts]
+        return "".join(parts) + decoder.finish()
+
+    return lambda batch: pa.array(list(map(decode, each_text(batch))), pa.string())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm import toxicity
-from triagekit.llm.bpe import bpe_decode, bpe_encode
+from triagekit.llm.bpe import bpe_encode_and_decode
 from triagekit.llm.embeddings import embedding_groups
 from triagekit.llm.license_templates import KEY_PHRASES
 from triagekit.llm.licenses import scan_licenses
@@ -111,13 +111,12 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and the digest of its token ids, and the digest of what they decode to."""
-    path = tokenizer_file()
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe_encode(spark, "text", path, packed=True).alias("ids")).select(
+    return docs.select("doc_id", bpe_encode_and_decode(spark, "text", tokenizer_file()).alias("coded")).selectExpr(
         "doc_id",
-        F.expr("length(ids) div 4 AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe_decode(spark, "ids", path), 256).alias("decoded_sha256"),
+        "length(coded.ids) div 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.text, 256) AS decoded_sha256",
     )
 
 

@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,14 @@ from triagekit.llm.batches import each_text, once_per_worker, text_slices
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-BYTES_ENCODED_AT_ONCE = 4 * 2**20
+BYTES_ENCODED_AT_ONCE = 6 * 2**20
 
 EncodeTexts = Callable[[list[str]], Sequence[Sequence[int]]]
 
 _IDS = pa.list_(pa.int32())
 _CACHE_BYTES = 64 * 2**20
-_SPACING_PROBE = "  It's 12 o'clock,\tthe  END .\r\n\nnaïve (x) \x0b\x0c日本 "
+_SPACING_PROBE = "  It's 12 o'clock,\tthe  END .\r\n\nnaïve; (x) so: \x0b\x0c日本 why?! etc. "
+_CLOSING_PUNCTUATION = r"([a-z])([.,;:!?]+)$"
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> Path:
@@ -52,17 +54,19 @@ def library_encoder(spark: SparkSession, path: str | Path) -> Encoder:
 
 
 def build_encoder(spark: SparkSession, path: str | Path, load: Callable[[str], EncodeTexts]) -> Encoder:
-    """An encoder that each Python worker sets up once, by calling ``load`` with the content of the file."""
+    """An encoder that each Python worker sets up once, by calling ``load`` with the content of the file.
+
+    A tokenizer that drops white space is asked word by word, through a cache. Others get whole texts.
+    """
     definition = Path(path).read_text(encoding="utf-8")
     parsed = json.loads(definition)
     size = max([len(parsed["model"]["vocab"]), *(token["id"] + 1 for token in parsed["added_tokens"])])
-    spaced_tokens = any(len(token["content"].split()) != 1 for token in parsed["added_tokens"])
+    probe = " ".join([_SPACING_PROBE, *(token["content"] for token in parsed["added_tokens"])])
 
     def set_up() -> Callable[[pa.Array], pa.ListArray]:
         encode = load(definition)
-        whole, *words = encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        ignores_spacing = not spaced_tokens and list(whole) == [token for word in words for token in word]
-        return WordCache(encode).encode if ignores_spacing else lambda texts: _encode_each(encode, texts)
+        by_words, whole = WordCache(encode).encode, partial(_encode_each, encode)
+        return by_words if by_words(pa.array([probe])) == whole(pa.array([probe])) else whole
 
     worker = once_per_worker(spark, set_up)
     return Encoder(lambda texts: worker()(texts), size)
@@ -70,12 +74,23 @@ def build_encoder(spark: SparkSession, path: str | Path, load: Callable[[str], E
 
 def token_ids(text: Column | str, encoder: Encoder, packed: bool = False) -> Column:
     """The ids of a whole text, as an array or ``packed`` into binary. A null or empty text has none."""
-    return _encoded(text, encoder, pack_ids if packed else lambda ids: ids, "binary" if packed else "array<int>")
+    return from_ids(text, encoder, pack_ids if packed else lambda ids: ids, "binary" if packed else "array<int>")
 
 
 def token_count(text: Column | str, encoder: Encoder) -> Column:
     """How many ids a whole text has. The ids themselves never leave the Python worker."""
-    return _encoded(text, encoder, pc.list_value_length, "int")
+    return from_ids(text, encoder, pc.list_value_length, "int")
+
+
+def from_ids(text: Column | str, encoder: Encoder, finish: Callable[[pa.ListArray], pa.Array], kind: str) -> Column:
+    """A column of the type ``kind`` that ``finish`` makes from the ids of each text, in the worker that encodes it."""
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts, BYTES_ENCODED_AT_ONCE):
+                yield finish(encoder.encode(texts[rows]))
+
+    return F.arrow_udf(encode, kind)(text)
 
 
 def pack_ids(ids: pa.ListArray) -> pa.Array:
@@ -89,7 +104,8 @@ def pack_ids(ids: pa.ListArray) -> pa.Array:
 class WordCache:
     """Encodes each distinct word once, for tokenizers that treat words alike wherever they stand.
 
-    Splitting, looking up and putting together all run in Arrow. The cache starts over when it is full.
+    Punctuation that closes a word counts as a word of its own. Splitting, looking up and putting
+    together all run in Arrow. The cache starts over when it is full.
     """
 
     def __init__(self, encode: EncodeTexts, capacity_bytes: int = _CACHE_BYTES):
@@ -100,10 +116,10 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > self._capacity:
             self._clear()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        words = split.values.dictionary_encode()
-        per_word = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+        return _word_by_word(texts.cast(pa.string()).fill_null(""), self._ids_of_punctuated)
+
+    def _ids_of_punctuated(self, distinct: pa.Array) -> pa.ListArray:
+        return _word_by_word(pc.replace_substring_regex(distinct, _CLOSING_PUNCTUATION, r"\1 \2"), self._ids_of)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
@@ -121,6 +137,13 @@ class WordCache:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
 
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    per_word = ids_of(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+
+
 def _library_encoding(definition: str) -> EncodeTexts:
     # Spark gives a task one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -135,12 +158,3 @@ def _encode_each(encode: EncodeTexts, texts: pa.Array) -> pa.ListArray:
     for rows in text_slices(texts, 2**12):
         parts.append(pa.array(encode([text.decode(errors="replace") for text in each_text(texts[rows])]), _IDS))
     return pa.concat_arrays(parts)
-
-
-def _encoded(text: Column | str, encoder: Encoder, finish: Callable[[pa.ListArray], pa.Array], kind: str) -> Column:
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts, BYTES_ENCODED_AT_ONCE):
-                yield finish(encoder.encode(texts[rows]))
-
-    return F.arrow_udf(encode, kind)(text)
