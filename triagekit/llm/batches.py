@@ -16,6 +16,19 @@ from pyspark.sql.types import DataType
 
 T = TypeVar("T")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MiB at a time, unless it has chosen a size itself.
+
+    A batch is copied several times outside the JVM's heap, so with Spark's default each task that
+    reads texts takes hundreds of megabytes there.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of items. Each holds its first item and less than ``limit`` more in ``sizes``."""
@@ -37,6 +50,7 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
 
 def per_text(function: Callable[[bytes], object], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to each text's UTF-8. Only that column crosses into Python."""
+    use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triagekit.llm.batches import each_text, once_per_worker
+from triagekit.llm.batches import each_text, once_per_worker, use_small_batches
 from triagekit.llm.tokens import Encoder, build_encoder, from_ids, pack_ids, token_ids
 from triagekit.llm.transducer import MergeTransducer
 
@@ -174,6 +174,7 @@ class StreamingDecoder:
 
 
 def _packed_decoder(spark: SparkSession, path: str | Path, as_text: bool | None) -> Callable[[pa.Array], pa.Array]:
+    use_small_batches(spark)
     definition = Path(path).read_text(encoding="utf-8")
     spellings = once_per_worker(spark, lambda: Spellings(definition, as_text))
 

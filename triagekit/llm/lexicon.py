@@ -8,7 +8,7 @@ from collections.abc import Mapping
 ANY_ENDING = "*"
 
 _DEAD, _START = 0, 1
-_STATE_LIMIT = 100_000
+_STATE_LIMIT = 30_000
 
 
 def allowed_edits(term: str) -> int:

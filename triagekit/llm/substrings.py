@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.llm.batches import each_text, text_slices
+from triagekit.llm.batches import each_text, text_slices, use_small_batches
 from triagekit.llm.chunking import Chunker
 from triagekit.llm.frames import spare_name
 from triagekit.workspace import materialize
@@ -33,6 +33,7 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), span
     Rows without an id come last, and equal ids are ordered by a hash of the text. Rows equal in id and
     text are one document, so they do not erase each other.
     """
+    use_small_batches(docs.sparkSession)
     key, found = spare_name(docs, "identity"), spare_name(docs, "found")
     identity = F.struct("doc_id", F.hash("text").alias("content"))
     repeats = materialize(_repeats(docs, chunker), "repeats").toDF(key, found)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triagekit.llm.batches import each_text, once_per_worker, text_slices
+from triagekit.llm.batches import each_text, once_per_worker, text_slices, use_small_batches
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -58,6 +58,7 @@ def build_encoder(spark: SparkSession, path: str | Path, load: Callable[[str], E
 
     A tokenizer that drops white space is asked word by word, through a cache. Others get whole texts.
     """
+    use_small_batches(spark)
     definition = Path(path).read_text(encoding="utf-8")
     parsed = json.loads(definition)
     size = max([len(parsed["model"]["vocab"]), *(token["id"] + 1 for token in parsed["added_tokens"])])

@@ -28,6 +28,7 @@ CONTEXT_WORDS = 5
 PER_EDIT, IF_QUOTED, IF_REPORTED, IF_ADDRESSED = 0.6, 0.3, 0.4, 1.5
 
 _WORD = re.compile(r"\w+(?:[@$*]+\w+)*")
+_BLANK_PUNCTUATION = re.sub(rb"[^\w@$*\x80-\xFF]", b" ", bytes(range(256)))
 _QUOTATION = re.compile(r'("[^"\n]{1,400}"|„[^“\n]{1,400}“|“[^”\n]{1,400}”|«[^»\n]{1,400}»|^>.*)', re.MULTILINE)
 _REMEMBERED_WORDS = 400_000
 _ASSESSMENT = "score double, evidence double, n_words long, n_hits long, n_misspelled long, n_quoted long"
@@ -67,7 +68,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def split_words(text: bytes) -> list[str]:
     """Lower-case words. Symbols that stand in for a letter, as in ``l*ser``, stay inside them."""
-    return _WORD.findall(text.decode(errors="replace").lower())
+    spaced = text.translate(_BLANK_PUNCTUATION).decode(errors="replace").lower()
+    words = spaced.split()
+    # The pattern is several times slower, and most texts hold nothing that it would split further.
+    return words if "".join(words).isalnum() else _WORD.findall(spaced)
 
 
 def term_matcher(terms: Mapping[str, float]) -> TermMatcher:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.batches import each_text, per_text, text_slices
+from triagekit.llm.batches import each_text, per_text, text_slices, use_small_batches
 from triagekit.llm.frames import bounded_sample
 from triagekit.llm.lexicon import ANY_ENDING
 from triagekit.llm.toxicity import ToxicityModel, score_toxicity, split_words, term_matcher
@@ -44,6 +44,7 @@ def train_toxicity(
     ignored, conflicting ones mean toxic, and repeated rows count once. Without examples of both
     classes, ``start`` is returned.
     """
+    use_small_batches(docs.sparkSession)
     with scratch(docs.sparkSession):
         known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
         verdicts = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
