@@ -21,6 +21,7 @@ UNUSUAL_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
+    "Straße, ÀÉÎÕÜ. µª camelCase x×y",
     "It's 1234 o'clock, isn't it?! WE'LL see...",
     "ΟΔΟΣ İstanbul ǅ ß ſ K J\u030c e\u0301 \u0301a",
     "日本語のテキスト 👩‍👩‍👧 \U0001fae8",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triagekit.llm.batches import each_text, once_per_worker, use_small_batches
-from triagekit.llm.tokens import Encoder, build_encoder, from_ids, pack_ids, token_ids
+from triagekit.llm.tokens import Encoder, build_encoder, from_ids, latin_word_shortcut, pack_ids, token_ids
 from triagekit.llm.transducer import MergeTransducer
 
 # Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and number the others from U+0100.
@@ -84,6 +84,7 @@ class StreamingEncoder:
         model, added = parsed["model"], parsed["added_tokens"]
         library = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._single_piece = latin_word_shortcut(library)
         flags = ["lstrip", "rstrip", "single_word", *(["normalized"] if self._normalizer else [])]
         if (
             model["type"] != "BPE"
@@ -103,6 +104,13 @@ class StreamingEncoder:
         self._cached_piece = lru_cache(_CACHED_PIECES)(lambda piece: tuple(self._stream_piece(piece)))
 
     def encode(self, text: str) -> Iterator[int]:
+        piece = self._single_piece(text)
+        return self._stream_piece(piece) if piece else self._stream_text(text)
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [list(self.encode(text)) for text in texts]
+
+    def _stream_text(self, text: str) -> Iterator[int]:
         for number, part in enumerate(self._added_pattern.split(text)):
             if number % 2:
                 yield self._added[part]
@@ -111,9 +119,6 @@ class StreamingEncoder:
             for piece, _ in self._splitter.pre_tokenize_str(normal):
                 yield from (self._cached_piece if len(piece) <= _LONGEST_CACHED_PIECE else self._stream_piece)(piece)
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [list(self.encode(text)) for text in texts]
-
     def _stream_piece(self, piece: str) -> Iterator[int]:
         inner = map(self._inner.__getitem__, islice(piece, len(piece) - 1))
         return self.transducer.tokens(chain(inner, [self._final[piece[-1]]]))

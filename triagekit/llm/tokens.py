@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -102,6 +103,26 @@ def pack_ids(ids: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
 
 
+def latin_word_shortcut(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function that gives a word of Latin-1 letters as the tokenizer's model gets it, and None for other texts.
+
+    Normalising and splitting cost several times as much as merging. A tokenizer that keeps all these
+    letters in one piece and spells each on its own need be asked only once per letter.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        split = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        return [piece for piece, _ in split]
+
+    letters = "".join(filter(str.isalpha, map(chr, range(256))))
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in letters}
+    is_word = re.compile(f"[{letters}]+").fullmatch
+    probe, added = letters + letters[::-1], tokenizer.get_added_tokens_decoder().values()
+    applies = pieces(probe) == [probe.translate(spelling)] and not any(is_word(token.content) for token in added)
+    return lambda text: text.translate(spelling) if applies and is_word(text) else None
+
+
 class WordCache:
     """Encodes each distinct word once, for tokenizers that treat words alike wherever they stand.
 
@@ -146,12 +167,17 @@ def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -
 
 
 def _library_encoding(definition: str) -> EncodeTexts:
-    # Spark gives a task one core, so the library's own threads would only compete with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    single_piece, merge = latin_word_shortcut(tokenizer), tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        if piece := single_piece(text):
+            return [token.id for token in merge(piece)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return lambda texts: list(map(encode, texts))
 
 
 def _encode_each(encode: EncodeTexts, texts: pa.Array) -> pa.ListArray:
