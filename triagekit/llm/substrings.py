@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,9 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), span
     repeats = materialize(_repeats(docs, chunker), "repeats").toDF(key, found)
     cut = F.arrow_udf(_cut_texts, "text string, spans array<struct<start: int, end: int>>")
     joined = docs.withColumn(key, identity).join(repeats, key, "left")
-    # Texts without repeats, which are most, do not cross into Python.
-    edited = joined.withColumn(key, cut(F.when(F.col(found).isNotNull(), F.col("text")), found)).drop(found)
+    # Texts without repeats do not cross into Python, and the generator keeps later filters from cutting again.
+    outcome = F.explode(F.array(cut(F.when(F.col(found).isNotNull(), F.col("text")), found)))
+    edited = joined.withColumn(key, outcome).drop(found)
     report = {spans: F.col(key)["spans"]} if spans else {}
     return edited.withColumns({"text": F.coalesce(F.col(key)["text"], "text"), **report}).drop(key)
 
@@ -92,18 +94,19 @@ def _stretch_rows(docs: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
 
 def _cut_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
     remaining, removed = [], []
-    for text, stretches in zip(each_text(texts), found, strict=True):
-        spans = _merged(text, stretches.as_py() or [])
+    starts, ends = (side.to_numpy() for side in found.values.flatten())
+    for text, (first, stop) in zip(each_text(texts), pairwise(found.offsets.to_numpy().tolist()), strict=True):
+        spans = _merged(text, zip(starts[first:stop].tolist(), ends[first:stop].tolist(), strict=True))
         remaining.append(_without(text, spans) if spans else None)
         removed.append(spans)
     columns = [pa.array(remaining, pa.binary()).view(pa.string()), pa.array(removed, _SPANS)]
     return pa.StructArray.from_arrays(columns, ["text", "spans"])
 
 
-def _merged(text: bytes, stretches: list[dict]) -> list[tuple[int, int]]:
+def _merged(text: bytes, stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Stretches that overlap, or have only white space between them, as single spans."""
     spans: list[tuple[int, int]] = []
-    for start, end in sorted((stretch["start"], stretch["end"]) for stretch in stretches):
+    for start, end in sorted(stretches):
         if spans and not text[spans[-1][1] : start].strip():
             spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:
