@@ -8,7 +8,7 @@ from collections.abc import Mapping
 ANY_ENDING = "*"
 
 _DEAD, _START = 0, 1
-_STATE_LIMIT = 30_000
+_STATE_LIMIT = 80_000
 
 
 def allowed_edits(term: str) -> int:
@@ -17,7 +17,9 @@ def allowed_edits(term: str) -> int:
 
 
 class TermMatcher:
-    """Matches words against all terms at once, each within its own number of ``edits``.
+    """Matches words against all terms at once, each within its own number of ``edits`` after the first letter.
+
+    The first letter is seldom misspelled, and insisting on it keeps most of the trie out of every search.
 
     A state of the automaton is the set of trie nodes that the letters so far can lead to, each with
     the fewest insertions, deletions and substitutions that it takes. A branch is cut off once those
@@ -28,7 +30,7 @@ class TermMatcher:
     def __init__(self, edits: Mapping[str, int]):
         self._edits = dict(edits)
         self._children: list[dict[str, int]] = [{}]
-        self._allowance = [max(edits.values(), default=0)]
+        self._allowance = [0]
         self._terms: dict[int, str] = {}
         # The nodes below stems, which take any number of letters for free.
         self._endings: set[int] = set()
@@ -60,6 +62,8 @@ class TermMatcher:
         return self._nearest[state]
 
     def _step(self, state: int, letter: str) -> int:
+        if state == _START:
+            return self._state_of([(self._children[0][letter], 0)] if letter in self._children[0] else [])
         reached = []
         for node, edits in self._members[state]:
             reached.append((node, edits + (node not in self._endings)))
@@ -74,7 +78,7 @@ class TermMatcher:
             if edits < fewest.get(node, self._allowance[node] + 1):
                 fewest[node] = edits
                 reached.extend((child, edits + (child not in self._endings)) for child in self._children[node].values())
-        members = frozenset(fewest.items())
+        members = tuple(sorted(fewest.items()))
         if members not in self._numbers:
             self._numbers[members] = len(self._members)
             self._members.append(members)
@@ -84,8 +88,8 @@ class TermMatcher:
         return self._numbers[members]
 
     def _forget_states(self) -> None:
-        self._numbers: dict[frozenset, int] = {}
-        self._members: list[frozenset] = []
+        self._numbers: dict[tuple, int] = {}
+        self._members: list[tuple] = []
         self._moves: list[dict[str, int]] = []
         self._nearest: list[tuple[int, str] | None] = []
         self._state_of([])
