@@ -51,7 +51,7 @@ class TermMatcher:
         """The distance to the nearest term within its allowance, and that term; ties go by the alphabet."""
         if len(self._moves) > _STATE_LIMIT:
             self._forget_states()
-        state, moves = _START, self._moves
+        state, moves = _START if word else _DEAD, self._moves
         for letter in word:
             following = moves[state].get(letter)
             if following is None:
