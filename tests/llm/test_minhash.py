@@ -25,7 +25,8 @@ def jaccard(left: set, right: set) -> float:
 
 def exact_groups(texts: dict[int, str]) -> list[tuple[int, int]]:
     sets = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
-    return list(least_reachable(sets, (pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8)).items())
+    links = (pair for pair in combinations(sets, 2) if jaccard(*map(sets.get, pair)) >= 0.8)
+    return list(least_reachable(sets, links).items())
 
 
 def test_likeness_estimates_the_jaccard_similarity(spark):

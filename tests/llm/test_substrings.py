@@ -13,7 +13,7 @@ from triagekit.llm.chunking import GEAR, GEAR_SHIFT, Chunker, gear_hashes
 from triagekit.llm.queries import repeated_passages
 from triagekit.llm.substrings import remove_repeated_passages
 
-WORD = st.tuples(st.text("abé", min_size=1, max_size=3), st.sampled_from([" ", " ", " ", " ", "  ", "\n"])).map("".join)
+WORD = st.tuples(st.text("abé", min_size=1, max_size=3), st.sampled_from([" "] * 4 + ["  ", "\n"])).map("".join)
 
 
 def stretch_texts(text: str) -> set[bytes]:

@@ -41,7 +41,8 @@ def labelled_corpus(spark, size: int = 240):
         (number, f"{prose(number, 60)} {' '.join(draw.sample(INSULTS, 3)) if number % 6 == 0 else 'jaxwork'}")
         for number in range(size)
     ]
-    return rows, spark.createDataFrame([(number, int(number % 6 == 0)) for number in range(size)], "doc_id long, toxic int")
+    labels = [(number, int(number % 6 == 0)) for number in range(size)]
+    return rows, spark.createDataFrame(labels, "doc_id long, toxic int")
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -120,7 +121,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     for name, table in {"true": labels, "flipped": flipped}.items():
         documents(spark, rows).write.parquet(str(tmp_path / name / "documents.parquet"))
         table.write.parquet(str(tmp_path / name / "labels.parquet"))
-    assert corpus_toxicity_model(spark, str(tmp_path / "true")) == corpus_toxicity_model(spark, str(tmp_path / "flipped"))
+    one, other = (corpus_toxicity_model(spark, str(tmp_path / name)) for name in ("true", "flipped"))
+    assert one == other
 
 
 def test_held_out_documents_are_judged_well(spark, sample_data):

@@ -104,7 +104,8 @@ def _grow(cells: DataFrame, features: Sequence[str], ensemble: Ensemble, boostin
 def _histograms(rows: DataFrame, features: Sequence[str]) -> dict[int, dict[str, Histogram]]:
     long = rows.select("_node", "_gradient", "_curvature", F.posexplode(F.array(*features)).alias("feature", "limit"))
     # Rounded, so that the order in which tasks finish cannot break a tie between splits.
-    sums = long.groupBy("_node", "feature", "limit").agg(F.round(F.sum("_gradient"), 6), F.round(F.sum("_curvature"), 6))
+    totals = (F.round(F.sum(name), 6) for name in ("_gradient", "_curvature"))
+    sums = long.groupBy("_node", "feature", "limit").agg(*totals)
     histograms = defaultdict(lambda: defaultdict(list))
     for node, feature, *entry in sorted(sums.collect()):
         histograms[node][features[feature]].append(tuple(entry))

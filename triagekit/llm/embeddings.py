@@ -121,7 +121,9 @@ def _close_blocks(ordered: DataFrame, blocks: int, axes: int, epsilon: float) ->
     return pairs
 
 
-def _join_blocks(ordered: DataFrame, pairs: DataFrame, basis: np.ndarray, threshold: float, epsilon: float) -> DataFrame:
+def _join_blocks(
+    ordered: DataFrame, pairs: DataFrame, basis: np.ndarray, threshold: float, epsilon: float
+) -> DataFrame:
     """Per pair of blocks and ``node`` with links in it: their number, and an ``other`` node that they lead to."""
 
     def join(rows: pa.Table) -> pa.Table:

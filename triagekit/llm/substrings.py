@@ -40,8 +40,8 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), span
     repeats = materialize(_repeats(docs, chunker), "repeats").toDF(key, found)
     cut = F.arrow_udf(_cut_texts, "text string, spans array<struct<start: int, end: int>>")
     joined = docs.withColumn(key, identity).join(repeats, key, "left")
-    # Texts without repeats do not cross into Python, and the generator keeps later filters from cutting again.
-    outcome = F.explode(F.array(cut(F.when(F.col(found).isNotNull(), F.col("text")), found)))
+    # Texts without repeats do not cross into Python. Spark copies no nondeterministic call into later filters.
+    outcome = cut.asNondeterministic()(F.when(F.col(found).isNotNull(), F.col("text")), found)
     edited = joined.withColumn(key, outcome).drop(found)
     report = {spans: F.col(key)["spans"]} if spans else {}
     return edited.withColumns({"text": F.coalesce(F.col(key)["text"], "text"), **report}).drop(key)
