@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support.crashes import Crash, crashing
 from triagekit.files import Folder
 from triagekit.operators.joins import BROADCAST_LIMIT_SETTING
 from triagekit.schemas import DATE, INT, TEXT, record
+from triagekit.operators.rows import latest
 from triagekit.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from triagekit.workspace import materialize, scratch, shared_folder
 
@@ -90,7 +92,7 @@ def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, tmp_path):
     assert rows_of(table.read(), "key", "clock") == [("a", 2), ("k0", 7), ("k1", 1), ("k2", 2)]
 
 
-def test_few_changes_to_a_large_table_are_merged_without_shuffling_it(spark, tmp_path, setting):
+def test_few_changes_to_a_large_table_are_merged_by_their_order(spark, tmp_path, setting):
     table = KeyedTable(spark, tmp_path, ITEM, ["key"], ["clock"])
     table.replace(spark.range(20_000).selectExpr("string(id) AS key", "5 AS clock", "md5(string(id)) AS value"))
     table.upsert(frame(spark, ITEM, [("1", 6, "wins"), ("2", 4, "loses"), ("new", 1, "added")]))
@@ -98,7 +100,31 @@ def test_few_changes_to_a_large_table_are_merged_without_shuffling_it(spark, tmp
     merged = table.read()
     assert merged.count() == 20_001
     assert rows_of(merged.filter("length(value) < 32"), "key", "value") == [("1", "wins"), ("new", "added")]
-    assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_pending_changes_shuffle_only_their_own_rows(spark, tmp_path, setting):
+    table = KeyedTable(spark, tmp_path, ITEM, ["key"], ["clock"])
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "5 AS clock", "md5(string(id)) AS value"))
+    table.upsert(spark.range(5000).selectExpr("string(id) AS key", "6 AS clock", "'new' AS value"))
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    with patch("triagekit.sources.tables.latest", wraps=latest) as shuffle:
+        assert rows_of(table.read().groupBy("clock").count()) == [(5, 45_000), (6, 5000)]
+    assert 10_000 <= shuffle.call_args.args[0].count() < 10_100
+
+
+def test_small_upserts_to_a_large_table_leave_few_live_versions(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ITEM, ["key"], cluster_by="key")
+    table.compact_every = 3
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "-1 AS clock", "md5(string(id)) AS value"))
+    for clock in range(7):
+        removed = frame(spark, ITEM, [(f"{clock + 100}", 0, None)])
+        table.upsert(frame(spark, ITEM, [(f"{clock % 4}", clock, "x")]), remove=removed)
+        live = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+        assert len(live) <= 3 and min(live).endswith("v000000001-snapshot")
+    for _ in ("before compaction", "after it"):
+        assert rows_of(table.read().filter("clock >= 0"), "key", "clock") == [("0", 4), ("1", 5), ("2", 6), ("3", 3)]
+        assert table.read().count() == 20_000 - 7
+        table.compact()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

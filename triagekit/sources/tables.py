@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.files import Folder
-from triagekit.operators.joins import fits_broadcast, join_null_safe
+from triagekit.operators.joins import fits_broadcast
 from triagekit.operators.rows import empty_frame, latest, stored_bytes
 from triagekit.schemas import FLAG, INT, TEXT, record
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SNAPSHOT = "snapshot"
+_SNAPSHOT, _FOLDED = "snapshot", "folded"
+# Changed keys are marked in a bitmap of so many 64-bit words, which bounds what a read broadcasts.
+_MARK_WORDS = 2**20
 _VERSION = re.compile(r"v(\d{9})-(.+)")
 
 
@@ -63,6 +65,10 @@ class AppendTable:
         if not self.exists():
             self.append(empty_frame(self.spark, self.schema), "created")
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a table without partitions has published this batch."""
+        return self.folder.exists(f"batch={batch}")
+
     def partitions(self, batch: str | None = None) -> list[str]:
         """The partition values of the table, or of one batch, as text."""
         names = (name for name in self.folder.names() if batch is None or self.folder.exists(f"{name}/batch={batch}"))
@@ -82,7 +88,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch. Whatever an earlier attempt published under that name stays and is skipped."""
-        if self.folder.exists(f"batch={batch}"):
+        if self.has_batch(batch):
             return
         writer = rows.selectExpr(*self.schema.names).write.format(self.file_format).option("ignoreNullFields", False)
         with self.folder.staging() as staging:
@@ -138,12 +144,13 @@ class AppendTable:
 
 
 class SnapshotTable:
-    """A Parquet table that is replaced whole. Each version is a folder, and the last one counts."""
+    """A table that is replaced whole. Each version is a folder, and the last one counts."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema
+        self.file_format = file_format
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -156,10 +163,13 @@ class SnapshotTable:
         """Make ``rows`` the table. Until they are all written, readers get the earlier rows."""
         self._publish(rows.selectExpr(*self.schema.names), _SNAPSHOT)
 
+    def next_version(self) -> int:
+        return 1 + max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
+
     def superseded(self) -> list[str]:
         """Folders that neither a new read nor a restart needs, for the owner's retention policy to expire."""
         versions = self._versions()
-        last_batch = [name for name, batch in versions.items() if batch != _SNAPSHOT][-1:]
+        last_batch = [name for name, batch in versions.items() if batch not in (_SNAPSHOT, _FOLDED)][-1:]
         needed = {*self._live_versions(), *last_batch}
         return [self.folder.child(name) for name in versions if name not in needed]
 
@@ -172,18 +182,15 @@ class SnapshotTable:
         start = max((name for name, batch in versions.items() if batch == _SNAPSHOT), default="")
         return [name for name in versions if name >= start]
 
-    def _next_version(self) -> int:
-        return 1 + max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
-
     def _publish(self, rows: DataFrame, batch: str) -> None:
         with self.folder.staging() as staging:
-            rows.write.parquet(self.folder.child(f"{staging}/rows"))
-            self.folder.publish(f"{staging}/rows", f"v{self._next_version():09d}-{batch}")
+            rows.write.save(self.folder.child(f"{staging}/rows"), self.file_format)
+            self.folder.publish(f"{staging}/rows", f"v{self.next_version():09d}-{batch}")
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         if not names:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
+        return self.spark.read.load(list(map(self.folder.child, names)), self.file_format, schema)
 
 
 class KeyedTable(SnapshotTable):
@@ -191,18 +198,27 @@ class KeyedTable(SnapshotTable):
 
     An upsert writes only its own rows, whatever the table's size. Of the rows written for a key,
     the one that is greatest in ``order_by`` counts, and among equals the one written last.
-    Once the changes outweigh the snapshot they are folded into it, so all folding together writes
-    only a small multiple of what the upserts wrote.
+
+    A read opens at most ``compact_every`` batches of changes. At that number they are folded into one,
+    or into the snapshot if they outweigh it or touch so many keys that reads would begin to shuffle it.
+    Snapshots are sorted by the key column ``cluster_by``, so that a filter on it skips most of one.
     """
 
     compact_every = 16
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str], order_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        key: Sequence[str],
+        order_by: Sequence[str] = (),
+        cluster_by: str | None = None,
     ):
         super().__init__(spark, location, schema)
         self.key = list(key)
         self.order_by = list(order_by)
+        self.cluster_by = cluster_by
         self._stored = record(schema, _version=INT, _present=FLAG)
 
     def read(self) -> DataFrame:
@@ -238,28 +254,40 @@ class KeyedTable(SnapshotTable):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         if removing or self.order_by:
             changes = latest(changes, self.key, ["_present", *self.order_by])
-        self._publish(changes.withColumn("_version", F.lit(self._next_version())), batch)
-        if self._changes_outweigh_snapshot():
-            self.compact()
+        self._publish(changes.withColumn("_version", F.lit(self.next_version())), batch)
+        if len(self._live_versions()) > self.compact_every:
+            self._fold_changes()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which a read is a plain scan."""
         if len(self._live_versions()) > 1:
-            self.replace(self.read())
+            rows, order = self.read(), self.cluster_by
+            self.replace(rows.repartitionByRange(order).sortWithinPartitions(order) if order else rows)
+
+    def _live_versions(self) -> list[str]:
+        live, batches = super()._live_versions(), self._versions()
+        last_fold = max((name for name in live if batches[name] == _FOLDED), default="")
+        return live[:1] + [name for name in live[1:] if name >= last_fold]
+
+    def _fold_changes(self) -> None:
+        live = self._live_versions()
+        base, changes = self._scan(live[:1], self._stored), self._scan(live[1:], self._stored)
+        if stored_bytes(changes) >= stored_bytes(base) or changes.count() > 8 * _MARK_WORDS:
+            self.compact()
+        else:
+            self._publish(self._winners(changes), _FOLDED)
 
-    def _changes_outweigh_snapshot(self) -> bool:
-        snapshot, *changes = self._live_versions()
-        if not changes or len(changes) % self.compact_every:
-            return False
-        return stored_bytes(self._scan(changes, self._stored)) >= stored_bytes(self._scan([snapshot], self._stored))
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, [*self.order_by, "_version"])
 
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        order = [*self.order_by, "_version"]
-        changed_keys = changes.select(*self.key)
-        if fits_broadcast(base) or not fits_broadcast(changed_keys):
-            return latest(base.unionByName(changes), self.key, order)
-        # Few changes to a large table: rows whose key did not change pass without a shuffle.
-        changed_keys = F.broadcast(changed_keys)
-        contested = join_null_safe(base, changed_keys, self.key, "left_semi").unionByName(changes)
-        untouched = join_null_safe(base, changed_keys, self.key, "left_anti")
-        return untouched.unionByName(latest(contested, self.key, order))
+        """Only the rows whose key hashes to the bit of a changed key are shuffled: these and a few others."""
+        if fits_broadcast(base):
+            return self._winners(base.unionByName(changes))
+        hashed = f"xxhash64({', '.join(self.key)})"
+        word, bit = F.expr(f"pmod({hashed} >> 6, {_MARK_WORDS}) AS _word"), F.expr(f"1L << int({hashed} & 63)")
+        marks = changes.groupBy(word).agg(F.bit_or(bit).alias("_marks"))
+        probed = base.select("*", word).join(F.broadcast(marks), "_word", "left")
+        marked = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
+        untouched, contested = (probed.filter(side).select(*base.columns) for side in (~marked, marked))
+        return untouched.unionByName(self._winners(contested.unionByName(changes)))

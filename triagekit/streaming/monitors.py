@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from triagekit.functions.sketches import distinct_estimate, distinct_sketch
-from triagekit.functions.times import add_seconds, day_of, from_instant, micros_between, to_instant
+from triagekit.functions.times import HOUR, add_seconds, day_of, floor_time, micros_between
 from triagekit.operators.alarms import (
     DEFAULT_ALARM,
     AlarmSetting,
@@ -41,6 +42,12 @@ from triagekit.workspace import materialize
 
 _FINISHED_RUN = record(run_id=LONG, workflow=TEXT, finished_at=TIME, status=TEXT)
 _ALERT = record(execution_id=LONG, product=TEXT, ticket_id=TEXT, processed_at=TIME)
+_COUNTED_RUNS = {
+    "runs": "run_id",
+    "failures": "if(status = 'FAILED', run_id, NULL)",
+    "timeouts": "if(status = 'TIMED_OUT', run_id, NULL)",
+}
+_RUN_SKETCHES = record(workflow=TEXT, window_start=TIME, **dict.fromkeys(_COUNTED_RUNS, BinaryType()), slowest_us=LONG)
 
 FAILURE_COUNT = record(workflow=TEXT, period_start=TIME, failures=LONG)
 SENT_ALERT = record(_ALERT, held_back=LONG)
@@ -104,36 +111,32 @@ def watch_run_health(
     source: StreamSource,
     target: str,
     state: str,
-    window: str = "1 hour",
-    lateness: str = "1 day",
+    window_seconds: int = HOUR,
     every: str | None = None,
 ) -> KeyedTable:
     """Keep finished runs, failures, timeouts and the slowest run per workflow and window, for a dashboard.
 
     This is the cheap monitor. Runs are counted with sketches, which ignore copies and are within
-    about 1% for large counts, so the state is one row per open window and nothing per run. It expires
-    with the watermark: a report that trails the newest finish by more than ``lateness`` is not counted.
+    about 1% for large counts, so nothing is stored per run. Each batch's sketches are merged into the
+    stored ones of their windows, however early or late its reports are.
     """
+    key = ["workflow", "window_start"]
+    sketches = KeyedTable(spark, f"{target}/sketches", _RUN_SKETCHES, key, cluster_by="window_start")
+    result = KeyedTable(spark, target, RUN_HEALTH, key)
 
-    def runs(where: str = "true") -> Column:
-        return distinct_estimate(distinct_sketch(F.when(F.expr(where), F.col("run_id"))))
-
-    result = KeyedTable(spark, target, RUN_HEALTH, ["workflow", "window_start"])
-    health = (
-        source.open(spark, WORKFLOW_RUN, state)
-        .filter("finished_at IS NOT NULL")
-        .withColumn("finish", to_instant("finished_at"))
-        .withWatermark("finish", lateness)
-        .groupBy("workflow", F.window("finish", window))
-        .agg(
-            runs().alias("runs"),
-            runs("status = 'FAILED'").alias("failures"),
-            runs("status = 'TIMED_OUT'").alias("timeouts"),
+    def handle(runs: DataFrame, batch: str) -> None:
+        window = floor_time("finished_at", window_seconds).alias("window_start")
+        windows = runs.filter("finished_at IS NOT NULL").groupBy("workflow", window)
+        subtotals = windows.agg(
+            *(distinct_sketch(F.expr(counted)).alias(name) for name, counted in _COUNTED_RUNS.items()),
             F.max(micros_between("started_at", "finished_at")).alias("slowest_us"),
         )
-        .withColumn("window_start", from_instant("window.start"))
-    )
-    run_batches(health, _upsert_updates(result), state, every, output_mode="update")
+        merged = [F.hll_union_agg(name).alias(name) for name in _COUNTED_RUNS]
+        accumulate(sketches, subtotals, [*merged, F.max("slowest_us").alias("slowest_us")], batch)
+        changed, _ = sketches.read_changes(batch)
+        result.upsert(changed.withColumns({name: distinct_estimate(name) for name in _COUNTED_RUNS}), batch)
+
+    run_batches(source.open(spark, WORKFLOW_RUN, state), handle, state, every)
     return result
 
 
@@ -161,7 +164,7 @@ def throttle_alerts(
     alert that was in force when the product's earliest new one happened.
     """
     seen = Ledger(spark, f"{target}/alerts", _ALERT, "execution_id", "processed_at")
-    result = KeyedTable(spark, target, SENT_ALERT, ["processed_at", "execution_id"])
+    result = KeyedTable(spark, target, SENT_ALERT, ["processed_at", "execution_id"], cluster_by="processed_at")
 
     def handle(documents: DataFrame, batch: str) -> None:
         urgent = high_priority(document_columns(documents, *_ALERT.names, "priority"))

@@ -105,7 +105,7 @@ def track_customer_sessions(
     more than a short one.
     """
     seen = SubmissionLedger(spark, f"{target}/submissions", "email", "product")
-    parts = KeyedTable(spark, f"{target}/parts", _SESSION_PART, [*SESSION, "product"])
+    parts = KeyedTable(spark, f"{target}/parts", _SESSION_PART, [*SESSION, "product"], cluster_by="last_arrived_at")
     result = KeyedTable(spark, target, CUSTOMER_SESSION, ["customer", "first_arrived_at"])
 
     def handle(records: DataFrame, batch: str) -> None:
