@@ -6,13 +6,15 @@ from functools import partial
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.build import archived, at, document, envelope, frame, warehouse_row, workflow_run, write_file
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import Crash, crashing
+from triagekit.functions.times import time_literal
 from triagekit.jobs import storage, warehouse
+from triagekit.jobs.events import publish_tickets
 from triagekit.operators.quality import NullsFoundError, require_no_nulls
 from triagekit.operators.records import cast_to_schema
 from triagekit.schemas import (
@@ -20,12 +22,15 @@ from triagekit.schemas import (
     CURRENT_TICKET,
     LEGACY_TICKET,
     PROCESSED_TICKET,
+    TEXT,
     WORKFLOW_DOCUMENT,
     WORKFLOW_RUN,
+    record,
 )
 from triagekit.sources.archive import Archive
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import CatalogTable, JdbcTable
+from triagekit.streaming.bookmark import for_new_files
 from triagekit.streaming.load import NullPolicy, load_warehouse, retry_rejected
 
 
@@ -63,8 +68,7 @@ def test_strict_load_reports_keeps_and_retries_a_rejected_batch(spark, tmp_path,
     assert rows_of(retried.rejected.read(), "right(object_key, 13)") == [("ticket_E.json",)]
 
 
-def test_a_load_reads_only_new_files_and_survives_a_stop(spark, tmp_path, archive, setting):
-    setting("spark.sql.streaming.fileSource.log.compactInterval", 2)
+def test_a_load_reads_only_new_files_and_survives_a_stop(spark, tmp_path, archive):
     target = AppendTable(spark, tmp_path / "target", PROCESSED_TICKET)
     load = partial(load_warehouse, spark, archive, target, tmp_path / "bookmark")
     with crashing("target/batch=job", after=True), pytest.raises(Crash):
@@ -129,21 +133,81 @@ def test_a_catalog_table_is_created_once_and_shows_every_load(spark, tmp_path, a
     assert rows_of(spark.sql("SELECT ticket_id FROM loaded_tickets")) == [("A",), ("B",)]
 
 
-def test_a_jdbc_table_gets_only_the_processings_it_lacks(spark):
-    stored = [warehouse_row("A"), warehouse_row("B", processed_at=None)]
-    batch = frame(spark, PROCESSED_TICKET, [*stored, warehouse_row("A", processed_at=at(9))])
+def test_a_jdbc_table_skips_what_a_batch_has_written_and_keeps_repeats_from_others(spark):
+    stored = frame(spark, record(PROCESSED_TICKET, load_batch=TEXT), [warehouse_row("A", load_batch="first")])
+    batch = frame(spark, PROCESSED_TICKET, [warehouse_row(name) for name in "AAB"])
     target = JdbcTable(spark, {"dbtable": "desk.tickets"})
     with (
-        patch.object(JdbcTable, "read", return_value=frame(spark, PROCESSED_TICKET, stored)),
+        patch.object(DataFrameReader, "load", return_value=stored),
         patch.object(DataFrameWriter, "save", autospec=True) as save,
     ):
         target.create()
         target.append(batch, "first")
-    created, appended = save.call_args_list
+        target.append(batch, "second")
+    created, resumed, repeated = save.call_args_list
     assert created.kwargs["mode"] == "ignore"
     assert "subject VARCHAR(500)" in created.kwargs["createTableColumnTypes"]
-    assert appended.kwargs == {"format": "jdbc", "mode": "append", "dbtable": "desk.tickets"}
-    assert rows_of(appended.args[0]._df, "ticket_id", "processed_at") == [("A", at(9))]
+    assert resumed.kwargs == {"format": "jdbc", "mode": "append", "dbtable": "desk.tickets"}
+    assert rows_of(resumed.args[0]._df, "ticket_id", "load_batch") == [("A", "first"), ("B", "first")]
+    assert rows_of(repeated.args[0]._df, "ticket_id", "load_batch") == [(name, "second") for name in "AAB"]
+
+
+def test_the_strict_load_waits_until_a_window_has_ended(spark, tmp_path):
+    target = AppendTable(spark, tmp_path / "target", PROCESSED_TICKET)
+
+    def load_at(minute: int, final: bool = False):
+        archive, clock = Archive(tmp_path / "tickets"), partial(time_literal, at(minute))
+        state = load_warehouse(spark, archive, target, tmp_path / "bookmark", final=final, clock=clock)
+        return [name for (name,) in rows_of(target.read(), "ticket_id")], state.rejected.read().count()
+
+    write_file(tmp_path / "tickets/ticket_A.json", archived("A"), at(0))
+    assert load_at(1) == ([], 0)
+    write_file(tmp_path / "tickets/ticket_B.json", archived("B", subject=None), at(5))
+    write_file(tmp_path / "tickets/ticket_C.json", archived("C"), at(60))
+    write_file(tmp_path / "tickets/ticket_D.json", archived("D"), at(180))
+    assert load_at(60) == ([], 2)
+    assert load_at(180) == (["C"], 2)
+    assert load_at(181, final=True) == (["C", "D"], 2)
+
+
+def test_a_rewritten_file_is_judged_anew_and_loaded_once_more(spark, tmp_path):
+    target, file = AppendTable(spark, tmp_path / "target", PROCESSED_TICKET), tmp_path / "tickets/ticket_A.json"
+    load = partial(load_warehouse, spark, Archive(file.parent), target, tmp_path / "bookmark", NullPolicy.QUARANTINE)
+    for minute, priority in enumerate([None, "NORMAL", "HIGH"]):
+        write_file(file, archived("A", priority=priority), at(minute))
+        load()
+    assert load().rejected.read().count() == 1
+    assert rows_of(target.read(), "priority") == [("HIGH",), ("NORMAL",)]
+
+
+def test_the_archive_shows_empty_files(spark, tmp_path):
+    write_file(tmp_path / "a b/ticket_é%.json", "", at(1))
+    write_file(tmp_path / "a b/ticket_ü%.json", "{}", at(2))
+    assert rows_of(Archive(tmp_path).read(spark), "modified_at", "body") == [(at(1), ""), (at(2), "{}")]
+
+
+def test_a_job_on_an_interval_picks_up_later_files(spark, tmp_path, archive):
+    sizes = []
+
+    def handle(new_files, _batch):
+        sizes.append(new_files.count())
+        if len(sizes) == 2:
+            raise Crash
+        write_file(tmp_path / "tickets/ticket_F.json", archived("F"))
+
+    with pytest.raises(Crash):
+        for_new_files(spark, archive, tmp_path / "bookmark", handle, every="1 second")
+    assert sizes == [5, 1]
+
+
+def test_a_merged_warehouse_can_be_published_and_an_unknown_layout_cannot(spark, tmp_path):
+    table = warehouse.keyed_warehouse(spark, tmp_path / "parent/merged")
+    for name in "AB":
+        warehouse.merge_archive(files(spark, archived(name)), table, tmp_path / "quarantine")
+    published = publish_tickets(spark, tmp_path / "parent/merged", tmp_path / "topic")
+    assert rows_of(published, "partition_key") == [("A",), ("B",)]
+    with pytest.raises(ValueError, match="no warehouse"):
+        publish_tickets(spark, tmp_path / "parent", tmp_path / "topic")
 
 
 def test_typing_and_the_gate_pass_over_absent_columns_unless_told_otherwise(spark):
@@ -217,3 +281,10 @@ def test_filling_the_outbox_again_appends_nothing(spark, tmp_path):
     for _ in range(2):
         outbox = storage.fill_outbox(documents, runs, tmp_path)
     assert rows_of(outbox.read(), "alert_id") == [("alarm/main/2025-03-09T01:00:00",), ("ticket/1",)]
+
+
+def test_a_late_report_of_the_minute_before_raises_no_second_alarm(spark, tmp_path):
+    for minutes in ([5], [4, 5, 7]):
+        runs = frame(spark, WORKFLOW_RUN, [workflow_run(minute, "FAILED", at(minute)) for minute in minutes])
+        outbox = storage.fill_outbox(frame(spark, WORKFLOW_DOCUMENT, []), runs, tmp_path)
+    assert rows_of(outbox.read(), "raised_at") == [(at(5),), (at(7),)]

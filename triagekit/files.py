@@ -48,6 +48,10 @@ class Folder:
         self._files.createNewFile(self._path(name))
         return self._files.getFileStatus(self._path(name)).getModificationTime()
 
+    def modified_millis(self, uri: str) -> int:
+        """When a file of this file system was last written, in epoch milliseconds."""
+        return self._files.getFileStatus(self._make_path(self._java("java.net.URI")(uri))).getModificationTime()
+
     def publish(self, staged: str, name: str) -> None:
         """Make a finished folder visible under ``name`` in one step. Nothing is ever replaced."""
         target = self._path(name)

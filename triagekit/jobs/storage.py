@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.operators.alarms import DEFAULT_ALARM, AlarmSetting, alarm_notifications, alarm_states, failure_counts
@@ -50,9 +50,16 @@ def upsert_documents(documents: DataFrame, table: KeyedTable, set_aside_location
 def fill_outbox(
     documents: DataFrame, runs: DataFrame, location: str, alarm: AlarmSetting = DEFAULT_ALARM
 ) -> AppendTable:
-    """Append the HIGH ticket alerts and the failure alarms that the outbox lacks."""
+    """Append the HIGH ticket alerts and the failure alarms that the outbox lacks.
+
+    An episode gets one alarm, also if a late report shows that it began before the period already announced.
+    """
     counts = failure_counts(runs.filter("status = 'FAILED'"), alarm.period_seconds)
-    alarms = alarm_notifications(alarm_states(counts, alarm).filter("notify"))
     outbox = outbox_table(documents.sparkSession, location)
+    episode = F.count_if("notify").over(Window.partitionBy("workflow").orderBy("period_start"))
+    periods = alarm_states(counts, alarm).filter("state = 'ALARM'").withColumn("episode", episode)
+    sent = outbox.read().filter("kind = 'alarm'").selectExpr("workflow", "raised_at AS period_start")
+    announced = periods.join(sent, ["workflow", "period_start"], "left_semi")
+    alarms = alarm_notifications(periods.filter("notify").join(announced, ["workflow", "episode"], "left_anti"))
     outbox.append_new(document_alerts(documents).unionByName(alarms), "alert_id")
     return outbox

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.times import day_of
 from triagekit.operators.quality import drop_incomplete, violations
 from triagekit.operators.records import parse_tickets, typed_tickets
-from triagekit.operators.rows import cached, earliest, latest, spread, with_computed
+from triagekit.operators.rows import cached, earliest, latest, spread, stored_bytes, with_computed
 from triagekit.schemas import ARCHIVE_FILE, DATE, FLAG, PROCESSED_TICKET, REQUIRED_COLUMNS, TEXT, record
 from triagekit.session import run_together
 from triagekit.sources.tables import AppendTable, KeyedTable
@@ -59,6 +59,15 @@ def keyed_warehouse(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, ["ticket_id"], ["processed_at", "object_key"])
 
 
+def read_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """The tickets of a merged, an append-only or a plain Parquet warehouse. Any other layout raises ValueError."""
+    merged = keyed_warehouse(spark, location)
+    tickets = merged.read() if merged.exists() else spark.read.schema(PROCESSED_TICKET).parquet(str(location))
+    if not stored_bytes(tickets):
+        raise ValueError(f"{location} holds no warehouse table")
+    return tickets.select(*PROCESSED_TICKET.names)
+
+
 def start_keyed_warehouse(tickets: DataFrame, location: str) -> KeyedTable:
     """Fill a keyed warehouse that does not exist yet with the last row of each ticket."""
     table = keyed_warehouse(tickets.sparkSession, location)

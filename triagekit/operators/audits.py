@@ -23,14 +23,14 @@ def with_load_window(files: DataFrame, interval_seconds: int = LOAD_INTERVAL_SEC
     return files.withColumn("window_start", floor_time("modified_at", interval_seconds))
 
 
-def window_quality(files: DataFrame) -> DataFrame:
-    """For each ``window_start``, in one pass, everything that the null policies decide on.
+def window_quality(tickets: DataFrame) -> DataFrame:
+    """For each ``window_start`` of parsed tickets, in one pass, everything that the null policies decide on.
 
     ``lenient_rows`` have both required fields before typing and ``complete_rows`` have all 19 after
     it. ``null_counts`` maps each column to its nulls after typing, and ``null_cells`` is their total.
     """
     names = PROCESSED_TICKET.names
-    typed = cast_to_schema(parse_tickets(files).withColumn("lenient", has_values(REQUIRED_COLUMNS)))
+    typed = cast_to_schema(tickets.withColumn("lenient", has_values(REQUIRED_COLUMNS)))
     null_counts = F.expr("map({})".format(", ".join(f"'{name}', count(*) - count({name})" for name in names)))
     return (
         typed.groupBy("window_start")
@@ -53,8 +53,9 @@ def load_audit(files: DataFrame, interval_seconds: int = LOAD_INTERVAL_SECONDS)
     windows = slots.select(slot_start("slot", interval_seconds).alias("window_start"))
     counts = ["files", "unreadable", "lenient_rows", "null_cells", "complete_rows"]
     outcome = F.when(F.col("files") == 0, "empty").when(F.col("null_cells") > 0, "rejected").otherwise("loaded")
+    tickets = parse_tickets(with_load_window(spread(files), interval_seconds))
     return (
-        windows.join(window_quality(with_load_window(spread(files), interval_seconds)), "window_start", "left")
+        windows.join(window_quality(tickets), "window_start", "left")
         .select("window_start", *counts)
         .fillna(0, counts)
         .withColumn("outcome", outcome)

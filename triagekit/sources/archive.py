@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from triagekit.files import Folder
 from triagekit.functions.tickets import ARCHIVE_FOLDER
 from triagekit.functions.times import from_instant
-from triagekit.schemas import ARCHIVE_FILE
-from triagekit.sources.streams import StreamSource
+from triagekit.operators.rows import empty_frame
+from triagekit.schemas import ARCHIVE_FILE, TEXT, TIME, record
 
 LAYOUTS = ("documents", "lines", "packed")
+FILE_VERSION = record(object_key=TEXT, modified_at=TIME)
 
 
 @dataclass(frozen=True)
@@ -39,30 +40,44 @@ class Archive:
             raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Everything in the archive, except loose files of zero bytes, which Spark does not scan."""
-        return self._scan(spark.read)
+        """Everything in the archive. A document of zero bytes has an empty body.
 
-    def read_new(self, spark: SparkSession) -> DataFrame:
-        """The archive as a stream, whose checkpoint remembers the files already handled."""
-        return self._scan(spark.readStream)
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        Loose files are opened only if their ``body`` is used and they pass the filters on the other columns.
+        """
         location = str(self.location)
-        reader = reader.options(**StreamSource(location).reader_options())
+        reader = spark.read.option("recursiveFileLookup", True)
         if self.layout == "packed":
             return reader.schema(ARCHIVE_FILE).parquet(location).filter(F.col("object_key").startswith(self.folder))
-        records = reader.text(location, wholetext=self.layout == "documents").select(
-            _object_key("_metadata.file_path"),
-            from_instant("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("body"),
-        )
-        return records.filter(F.col("body").rlike(r"\S")) if self.layout == "lines" else records
-
-
-def with_empty_files(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add an empty body for each ``listed`` file that the scan passed over for having no bytes."""
-    unread = listed.select(_object_key("path"), "modified_at").join(documents, "object_key", "left_anti")
-    return documents.unionByName(unread.withColumn("body", F.lit("")))
+        if self.layout == "lines":
+            return _with_version(reader.text(location), "value").filter(F.col("body").rlike(r"\S"))
+        files = reader.load(location, "binaryFile")
+        return _with_version(files, "content").unionByName(_empty_files(files, Folder(spark, location)))
+
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """``object_key`` and ``modified_at`` of every file, without reading any body."""
+        whole_files = Archive(self.location, "documents") if self.layout == "lines" else self
+        return whole_files.read(spark).select(*FILE_VERSION.names)
+
+
+def _with_version(files: DataFrame, body: str) -> DataFrame:
+    modified_at = from_instant("_metadata.file_modification_time").alias("modified_at")
+    return files.select(_object_key("_metadata.file_path"), modified_at, F.col(body).cast("string").alias("body"))
+
+
+def _empty_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """The files that Spark has listed but does not scan, because they have no bytes."""
+    spark = files.sparkSession
+    # The listing stays in the JVM, because fetching thousands of entries one by one takes seconds.
+    listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    scanned = files.select(_object_key("_metadata.file_path"))
+    skipped = DataFrame(listed.toDF(), spark).select(_object_key("value")).join(scanned, "object_key", "left_anti")
+    found = [(key, folder.modified_millis(key)) for (key,) in skipped.collect()]
+    if not found:
+        return empty_frame(spark, ARCHIVE_FILE)
+    modified_at = from_instant(F.timestamp_millis("millis")).alias("modified_at")
+    rows = spark.createDataFrame(found, "object_key string, millis long")
+    return rows.select("object_key", modified_at, F.lit("").alias("body"))
 
 
 def _object_key(path: str) -> Column:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from triagekit.operators.joins import join_null_safe
 from triagekit.operators.rows import empty_frame
-from triagekit.schemas import PROCESSED_TICKET, TEXT_LIMITS
+from triagekit.schemas import PROCESSED_TICKET, TEXT, TEXT_LIMITS, record
 from triagekit.sources.tables import AppendTable
 from triagekit.workspace import materialize
 
+_LONGEST_BATCH_NAME = 64
+
 
 class Warehouse(Protocol):
     """What a load needs of its target. :class:`AppendTable` is the plain-folder target."""
@@ -50,34 +51,32 @@ class CatalogTable(AppendTable):
 class JdbcTable:
     """A table in an external database; ``options`` are those of Spark's JDBC source.
 
-    The database does not know batch names, so a repeated append is recognised by ``identity``,
-    the columns that name one processing of a ticket.
+    Each row carries the name of its batch in the extra column ``load_batch``, which should have an
+    index. An append reads back only the rows of its own batch, of which there are none unless an
+    earlier attempt was stopped, and adds the rest.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: Mapping[str, str],
-        schema: StructType = PROCESSED_TICKET,
-        identity: Sequence[str] = ("ticket_id", "processed_at"),
-    ):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], schema: StructType = PROCESSED_TICKET):
         self.spark = spark
         self.options = dict(options)
         self.schema = schema
-        self.identity = list(identity)
 
     def create(self) -> None:
-        sized = ", ".join(f"{name} VARCHAR({TEXT_LIMITS[name]})" for name in self.schema.names if name in TEXT_LIMITS)
-        self._write(empty_frame(self.spark, self.schema), "ignore", createTableColumnTypes=sized)
+        stored, limits = record(self.schema, load_batch=TEXT), TEXT_LIMITS | {"load_batch": _LONGEST_BATCH_NAME}
+        sized = ", ".join(f"{name} VARCHAR({limits[name]})" for name in stored.names if name in limits)
+        self._write(empty_frame(self.spark, stored), "ignore", createTableColumnTypes=sized)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        rows = materialize(rows.select(*self.schema.names), f"load-{batch}")
-        leading = F.col(self.identity[0])
-        low, high = rows.agg(F.min(leading), F.max(leading)).first()
-        loaded = self.read().filter(leading.between(low, high)).select(*self.identity)
-        self._write(join_null_safe(rows, loaded, self.identity, "left_anti"), "append")
+        attempted = self._scan().filter(F.col("load_batch") == batch).select(*self.schema.names)
+        loaded, missing = materialize(attempted, "attempted"), rows.select(*self.schema.names)
+        if not loaded.isEmpty():
+            missing = missing.exceptAll(loaded)
+        self._write(missing.withColumn("load_batch", F.lit(batch)), "append")
 
     def read(self) -> DataFrame:
+        return self._scan().select(*self.schema.names)
+
+    def _scan(self) -> DataFrame:
         return self.spark.read.load(format="jdbc", preferTimestampNTZ=True, **self.options)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

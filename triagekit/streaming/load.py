@@ -6,24 +6,24 @@ import logging
 from collections.abc import Callable
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from triagekit.operators.audits import window_quality, with_load_window
+from triagekit.functions.times import floor_time, utc_now
+from triagekit.operators.audits import LOAD_INTERVAL_SECONDS, window_quality, with_load_window
 from triagekit.operators.joins import lookup
 from triagekit.operators.quality import drop_incomplete, has_values, require_no_nulls
 from triagekit.operators.records import cast_to_schema, legacy_projection, parse_tickets
-from triagekit.operators.rows import spread
+from triagekit.operators.rows import cached, spread
 from triagekit.schemas import ARCHIVE_FILE, LONG, PROCESSED_TICKET, TEXT, TIME, record
 from triagekit.session import run_together
-from triagekit.sources.archive import Archive, with_empty_files
+from triagekit.sources.archive import Archive
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
+from triagekit.streaming.bookmark import for_new_files
 from triagekit.streaming.intake import Enricher, IntakeStores, run_intake
-from triagekit.streaming.runner import BatchHandler, listed_files, run_batches
-from triagekit.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -60,22 +60,6 @@ class LoadState:
         self.rejected = AppendTable(spark, f"{location}/rejected", ARCHIVE_FILE)
 
 
-def for_new_files(
-    spark: SparkSession, archive: Archive, bookmark: str, handle: BatchHandler, every: str | None = None
-) -> None:
-    """Hand ``handle`` the archive files that no earlier run with this ``bookmark`` has seen through.
-
-    This also makes the jobs of :mod:`triagekit.jobs.warehouse` incremental.
-    """
-
-    def handle_documents(files: DataFrame, batch: str) -> None:
-        # One file per ticket is slow to open and would give as many tiny output files, so pack them first.
-        packed = materialize(files.hint("rebalance"), "packed-files")
-        handle(with_empty_files(packed, listed_files(spark, bookmark, batch)), batch)
-
-    run_batches(archive.read_new(spark), handle_documents if archive.layout == "documents" else handle, bookmark, every)
-
-
 def load_warehouse(
     spark: SparkSession,
     archive: Archive,
@@ -84,19 +68,27 @@ def load_warehouse(
     policy: NullPolicy = NullPolicy.STRICT,
     every: str | None = None,
     repair: Callable[[DataFrame], DataFrame] = lambda files: files,
+    final: bool = False,
+    clock: Callable[[], Column] = utc_now,
 ) -> LoadState:
-    """Load the archive files that no earlier run with this ``bookmark`` has handled.
+    """Load the archive files that are new or rewritten since the earlier runs with this ``bookmark``.
 
     The bookmark moves only after a run has written everything. ``repair`` may mend the ``body``
-    of the files before they are checked.
+    of the files before they are checked. The strict policy judges whole windows, so it leaves the files
+    of one that has not ended by the ``clock`` for a later run, unless the input is declared ``final``.
     """
     state = LoadState(spark, bookmark)
 
     def load(files: DataFrame, batch: str) -> None:
         _load_files(repair(files), batch, target, state, policy)
 
+    def ready() -> Column:
+        if final or policy is not NullPolicy.STRICT:
+            return F.lit(True)
+        return F.col("modified_at") < floor_time(clock(), LOAD_INTERVAL_SECONDS)
+
     target.create()
-    for_new_files(spark, archive, bookmark, load, every)
+    for_new_files(spark, archive, bookmark, load, every, ready)
     return state
 
 
@@ -126,28 +118,31 @@ def intake_and_load(
 
 
 def _load_files(files: DataFrame, batch: str, target: Warehouse, state: LoadState, policy: NullPolicy) -> None:
+    """Each body is parsed once. The report and both writes then work from the parsed fields."""
     files = with_load_window(spread(files))
-    if policy is NullPolicy.FAIL:
-        require_no_nulls(parse_tickets(files))
-    state.reports.append(_report(files, state.reports.read(), policy), batch)
-    report = state.reports.read_batch(batch)
-    totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_read", "rows_written", "null_cells")))
-    read, written, nulls = totals.first()
-
-    accepted, refused = _divide(files, report, policy)
-    writes = []
-    if written:
-        writes.append(lambda: target.append(accepted, batch))
-    if written < read and refused is not None:
-        writes.append(lambda: state.rejected.append(refused, batch))
-    run_together(state.spark, *writes)
+    parsed = parse_tickets(files)
+    with cached(parsed if policy is NullPolicy.QUARANTINE else parsed.drop("body")) as tickets:
+        if policy is NullPolicy.FAIL:
+            require_no_nulls(tickets)
+        state.reports.append(_report(tickets, state.reports.read(), policy), batch)
+        report = state.reports.read_batch(batch)
+        sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows_read", "rows_written", "null_cells"))
+        read, written, nulls = report.agg(*sums).first()
+
+        accepted, refused = _divide(files, tickets, report, policy)
+        writes = []
+        if written:
+            writes.append(lambda: target.append(accepted, batch))
+        if written < read and refused is not None:
+            writes.append(lambda: state.rejected.append(refused, batch))
+        run_together(state.spark, *writes)
     logger.info("load %s: %d rows read, %d written, %d null cells", batch, read, written, nulls)
 
 
-def _report(files: DataFrame, earlier_reports: DataFrame, policy: NullPolicy) -> DataFrame:
+def _report(tickets: DataFrame, earlier_reports: DataFrame, policy: NullPolicy) -> DataFrame:
     """For each window, how many rows are fit to load and how many of those the policy lets through."""
     kept = "lenient_rows" if policy is NullPolicy.LEGACY else "complete_rows"
-    windows = window_quality(files).selectExpr("*", "files AS rows_read", f"{kept} AS rows_kept")
+    windows = window_quality(tickets).selectExpr("*", "files AS rows_read", f"{kept} AS rows_kept")
     if policy is not NullPolicy.STRICT:
         return windows.withColumn("rows_written", F.col("rows_kept"))
     refused = earlier_reports.filter("null_cells > 0").selectExpr("window_start", "true AS refused").distinct()
@@ -155,17 +150,16 @@ def _report(files: DataFrame, earlier_reports: DataFrame, policy: NullPolicy) ->
     return lookup(windows, refused, ["window_start"]).withColumn("rows_written", written)
 
 
-def _divide(files: DataFrame, report: DataFrame, policy: NullPolicy) -> tuple[DataFrame, DataFrame | None]:
+def _divide(
+    files: DataFrame, tickets: DataFrame, report: DataFrame, policy: NullPolicy
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows to load, and the files to keep aside."""
     if policy is NullPolicy.LEGACY:
-        return legacy_projection(drop_incomplete(parse_tickets(files))), None
-    spoiled = report.filter("rows_written < rows_read").select("window_start")
-    suspect = lookup(files, spoiled, ["window_start"], "left_semi")
+        return legacy_projection(drop_incomplete(tickets)), None
+    typed = cast_to_schema(tickets)
     if policy is NullPolicy.STRICT:
-        return _typed(lookup(files, spoiled, ["window_start"], "left_anti")), suspect
+        spoiled = report.filter("rows_written < rows_read").select("window_start")
+        refused = lookup(files, spoiled, ["window_start"], "left_semi")
+        return lookup(typed, spoiled, ["window_start"], "left_anti"), refused
     complete = has_values(PROCESSED_TICKET.names)
-    return _typed(files).filter(complete), _typed(suspect).filter(~complete)
-
-
-def _typed(files: DataFrame) -> DataFrame:
-    return cast_to_schema(parse_tickets(files))
+    return typed.filter(complete), typed.filter(~complete)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.files import Folder
-from triagekit.functions.times import from_instant, time_literal
+from triagekit.functions.times import time_literal
 from triagekit.workspace import scratch
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -27,7 +27,7 @@ def run_batches(
     such as ``"2 hours"``, it goes on until it is stopped. A batch that fails is handed over again by
     the next run under the same name, and no other job or restart state ever uses that name.
     """
-    job = _job_id(stream.sparkSession, state)
+    job = job_id(stream.sparkSession, state)
     failures = []
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -52,16 +52,6 @@ def run_batches(
         query.stop()
 
 
-def listed_files(spark: SparkSession, state: str, batch: str) -> DataFrame:
-    """``path`` and ``modified_at`` of the files that the checkpoint of a file stream assigns to a batch."""
-    number = int(batch.rpartition("-")[2])
-    log = Folder(spark, f"{state}/checkpoint/sources/0")
-    name = f"{number}" if log.exists(f"{number}") else f"{number}.compact"
-    reader = spark.read.schema("path string, timestamp long, batchId long")
-    entries = reader.json(log.child(name)).filter(F.col("batchId") == number)
-    return entries.select("path", from_instant(F.timestamp_millis("timestamp")).alias("modified_at"))
-
-
 @dataclass(frozen=True)
 class TimeSpan:
     """The stretch of time that a batch touches, by which stored rows are pruned."""
@@ -84,7 +74,8 @@ class TimeSpan:
         return F.col(time).between(time_literal(self.first), time_literal(self.last))
 
 
-def _job_id(spark: SparkSession, state: str) -> str:
+def job_id(spark: SparkSession, state: str) -> str:
+    """A name that stays the same for as long as the restart state does."""
     folder = Folder(spark, f"{state}/job")
     if not folder.names():
         folder.create(f"job{uuid.uuid4().hex[:12]}")
