@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.compare import assert_matches_sql
+from triagekit.operators.events import decode_records
+from triagekit.operators.grading import grade_tone
 from triagekit.operators.joins import BROADCAST_LIMIT_SETTING
 from triagekit.operators.rows import spread
 from triagekit.plans.registry import QUERIES
+from triagekit.sources.datasets import read_table
 
 RULE_QUERIES = [
     "triage_backfill_alerts",
@@ -44,7 +47,22 @@ def test_no_python_and_no_join_without_keys(plan, name):
     "name", ["triage_backfill_alerts", "archive_constraint_violations", "completion_schema_errors"]
 )
 def test_json_is_parsed_once_per_row(plan, name):
-    assert plan(name).count("json_array_length(") + plan(name).count("lengthOfJsonArray(") == 1
+    assert len(re.findall(r"from_json\(|json_array_length\(|lengthOfJsonArray\(", plan(name))) == 1
+
+
+def test_a_filter_after_an_operator_reaches_the_scan(spark, awkward_data, plan):
+    graded = grade_tone(read_table(spark, awkward_data, "processed_tickets"))
+    assert "EqualTo(product,x)" in plan_of(graded.filter("product = 'x'"))
+    decoded = decode_records(read_table(spark, awkward_data, "ticket_stream"))
+    assert "GreaterThan(sequence_no,5)" in plan_of(decoded.filter("sequence_no > 5"))
+
+
+def test_recipients_reach_the_tasks_whole_only_below_the_size_limit(spark, awkward_data, setting, plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Subquery" in plan("alert_fan_out") and "Join" not in plan("alert_fan_out")
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    assert not re.search("Subquery|Broadcast", plan("alert_fan_out"))
+    assert_matches_sql(QUERIES["alert_fan_out"](spark, str(awkward_data)), "alert_fan_out", awkward_data)
 
 
 def test_a_report_reads_only_its_columns(plan):
@@ -70,7 +88,7 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["draft_replies", "grade_guidance", "alert_fan_out"])
+@pytest.mark.parametrize("name", ["draft_replies", "grade_guidance"])
 def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, awkward_data, setting, plan, name):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "BroadcastHashJoin" in plan(name)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from triagekit.functions.columns import ColumnOrName, as_column, bind
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no text can foresee, so none can pass an item of its own off as the closing one.
+_LAST = f"last_{uuid.uuid4().hex}"
 
 
 def decode_base64(text: ColumnOrName) -> Column:
@@ -36,16 +40,18 @@ def parse_object(text: ColumnOrName, schema: StructType | MapType, raw_line_brea
     """The fields of a text that is exactly one JSON object; null for any other text.
 
     ``from_json`` alone stops after the first value and turns cut text into a row of nulls. Inside
-    an array both are errors, so the text must make an array of one, and of two with one more item.
+    an array both are errors, so the text must make an array of two with a closing item of ours.
     """
     options = _STRICT_JSON | {"allowUnquotedControlChars": str(raw_line_breaks).lower()}
+    is_record = isinstance(schema, StructType)
+    item = StructType([*schema.fields, StructField(_LAST, StringType())]) if is_record else schema
 
-    def parse(opened: Column) -> Column:
-        items = F.from_json(F.concat(opened, F.lit("]")), ArrayType(schema), options)
-        only_item = bind(items, lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))
-        return F.when(F.json_array_length(F.concat(opened, F.lit(",0]"))) == 2, only_item)
+    def first_of_two(items: Column) -> Column:
+        closed = (F.size(items) == 2) & F.get(items, 1)[_LAST].isNotNull()
+        return F.when(closed, items[0].dropFields(_LAST) if is_record else items[0])
 
-    return bind(F.concat(F.lit("["), text), parse)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}": "1"}}]'))
+    return bind(F.from_json(wrapped, ArrayType(item), options), first_of_two)
 
 
 def to_json_with_nulls(value: Column) -> Column:

@@ -18,13 +18,15 @@ from triagekit.workspace import materialize
 
 _DAY = 24
 _WEEK = 7 * _DAY
-# Growth is believed only after this many whole weeks, and may at most halve or double the level.
+# Growth is believed only after this many whole weeks.
 _WEEKS_FOR_TREND = 3
-_GROWTH_LIMIT = 2.0
 
 
-def forecast_volume(tickets: DataFrame, start: date, hours: int = 2 * _WEEK) -> DataFrame:
-    """For each priority and hour from ``start``: the ``actual`` tickets, and a ``forecast`` from earlier ones."""
+def forecast_volume(tickets: DataFrame, start: date, hours: int = 2 * _WEEK, growth_limit: float = 2.0) -> DataFrame:
+    """For each priority and hour from ``start``: the ``actual`` tickets, and a ``forecast`` from earlier ones.
+
+    The trend may multiply or divide the past's level by at most ``growth_limit``.
+    """
     origin = slot_of(time_literal(datetime.combine(start, time())), HOUR)
     counts = materialize(
         tickets.filter(F.col("priority").isin(*PRIORITIES))
@@ -37,29 +39,27 @@ def forecast_volume(tickets: DataFrame, start: date, hours: int = 2 * _WEEK) ->
     calendar = with_each_slot(counts.agg((first_day * _DAY).alias("first")), "first", F.lit(hours - 1), "hour")
     grid = calendar.select("first", "hour", F.explode(F.lit(list(PRIORITIES))).alias("priority"))
     grid = grid.join(counts, ["priority", "hour"], "left").fillna(0, ["actual"])
-
-    past = F.when(F.col("hour") < 0, F.col("actual"))
-
-    def mean(*by: Column) -> Column:
-        return F.avg(past).over(Window.partitionBy("first", *by))
-
-    def factor(season: Column) -> Column:
-        return F.coalesce(F.try_divide(mean(season), mean()), F.lit(1.0))
-
-    hour_of_day, weekday = F.pmod("hour", F.lit(_DAY)), F.pmod(F.floor(F.col("hour") / _DAY), F.lit(7))
-    forecast = mean(F.col("priority")) * factor(hour_of_day) * factor(weekday) * _growth(past)
-    return (
-        grid.withColumn("forecast", F.coalesce(forecast, F.lit(0.0)))
-        .filter("hour >= 0")
-        .select("priority", slot_start(origin + F.col("hour"), HOUR).alias("hour_start"), "actual", "forecast")
+    grid = grid.selectExpr(
+        "*",
+        "if(hour < 0, actual, NULL) AS past",
+        f"pmod(hour, {_DAY}) AS hour_of_day",
+        f"pmod(floor(hour / {_DAY}), 7) AS weekday",
+        f"floor(hour / {_WEEK}) AS week",
     )
 
+    future = grid.filter("hour >= 0").withColumn("overall", _overall(grid))
+    for effect in ("priority", "hour_of_day", "weekday"):
+        future = future.join(F.broadcast(grid.groupBy(effect).agg(F.avg("past").alias(f"by_{effect}"))), effect)
+    seasons = " * ".join(f"coalesce(try_divide(by_{season}, overall.mean), 1)" for season in ("hour_of_day", "weekday"))
+    fitted = F.expr("try_divide(overall.intercept + overall.slope * week, overall.weekly_mean)")
+    trend = F.coalesce(F.when(F.col("first") <= -_WEEKS_FOR_TREND * _WEEK, fitted), F.lit(1.0))
+    growth = F.greatest(F.least(trend, F.lit(growth_limit)), F.lit(1 / growth_limit))
+    forecast = F.coalesce(F.col("by_priority") * F.expr(seasons) * growth, F.lit(0.0)).alias("forecast")
+    return future.select("priority", slot_start(origin + F.col("hour"), HOUR).alias("hour_start"), "actual", forecast)
+
 
-def _growth(past: Column) -> Column:
-    """A week's level relative to the mean, on the straight line through the past's whole weeks."""
-    week = F.floor(F.col("hour") / _WEEK)
-    volume = F.when(week * _WEEK >= F.col("first"), past)
-    calendar = Window.partitionBy("first")
-    fitted = F.regr_intercept(volume, week).over(calendar) + F.regr_slope(volume, week).over(calendar) * week
-    growth = F.when(F.col("first") <= -_WEEKS_FOR_TREND * _WEEK, F.try_divide(fitted, F.avg(volume).over(calendar)))
-    return F.greatest(F.least(F.coalesce(growth, F.lit(1.0)), F.lit(_GROWTH_LIMIT)), F.lit(1 / _GROWTH_LIMIT))
+def _overall(grid: DataFrame) -> Column:
+    """The past's mean, and the straight line through its whole weeks with their mean."""
+    volume = F.when(F.col("week") * _WEEK >= F.col("first"), F.col("past"))
+    line = F.regr_intercept(volume, "week").alias("intercept"), F.regr_slope(volume, "week").alias("slope")
+    return grid.agg(F.struct(F.avg("past").alias("mean"), *line, F.avg(volume).alias("weekly_mean"))).scalar()

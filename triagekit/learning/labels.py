@@ -46,10 +46,15 @@ def predict_priority(tickets: DataFrame, location: str) -> DataFrame:
     return scored.withColumn("high_probability", F.col("chances")["HIGH"]).drop("chances")
 
 
-def train_routing(tickets: DataFrame, location: str) -> None:
-    """Learn ``issue_type`` from ``description``. With this many classes, one counting pass beats iterating."""
+def train_routing(tickets: DataFrame, location: str, max_types: int = 1000) -> None:
+    """Learn ``issue_type`` from ``description``. With this many classes, one counting pass beats iterating.
+
+    The model holds weights for every type, so more than ``max_types`` of them raise ValueError.
+    """
     labelled = tickets.filter("issue_type IS NOT NULL")
-    issue_types = sorted(row.issue_type for row in labelled.select("issue_type").distinct().collect())
+    issue_types = sorted(row.issue_type for row in labelled.select("issue_type").distinct().take(max_types + 1))
+    if len(issue_types) > max_types:
+        raise ValueError(f"more than {max_types} issue types; keep only those of the catalog")
     examples = with_features(with_description_terms(labelled))
     TermClassifier.fit(examples, "issue_type", issue_types or [UNROUTED], NaiveBayes(smoothing=0.05)).save(location)
 

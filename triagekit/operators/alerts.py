@@ -11,7 +11,7 @@ from triagekit.functions.text import label, strip
 from triagekit.functions.tickets import ALERT_SUBJECT, alert_message
 from triagekit.functions.times import MINUTE, add_seconds, slot_of
 from triagekit.operators.graphs import follow_paths
-from triagekit.operators.joins import lookup
+from triagekit.operators.joins import fits_broadcast, lookup
 from triagekit.operators.records import document_columns
 from triagekit.operators.sequences import with_next_event
 from triagekit.workspace import materialize
@@ -53,15 +53,19 @@ def subscribers(lists: DataFrame) -> DataFrame:
     return entries.select(strip("entry").alias("recipient")).filter("recipient != ''").distinct()
 
 
-def fan_out(alerts: DataFrame, recipients: DataFrame, channels: int = 8) -> DataFrame:
+def fan_out(alerts: DataFrame, recipients: DataFrame, page_size: int = 10_000) -> DataFrame:
     """Address every alert to every recipient.
 
-    Each recipient listens on one of a few channels and each alert goes out on all of them. That
-    makes it an equi-join, which also works when the recipients are too many to broadcast.
+    Recipients that pass the size check reach the tasks as one array, and no alert is shuffled. More
+    than that are cut into pages, and each alert is joined with each page.
     """
-    listening = recipients.withColumn("_channel", F.pmod(F.hash("recipient"), F.lit(channels)))
-    sent = alerts.withColumn("_channel", F.explode(F.sequence(F.lit(0), F.lit(channels - 1))))
-    return lookup(sent, listening, ["_channel"], "inner").drop("_channel")
+    if fits_broadcast(recipients):
+        return alerts.withColumn("recipient", F.explode(recipients.agg(F.collect_list("recipient")).scalar()))
+    count = 1 + recipients.count() // page_size
+    page = F.pmod(F.hash("recipient"), F.lit(count)).alias("_page")
+    pages = recipients.groupBy(page).agg(F.collect_list("recipient").alias("recipient"))
+    sent = alerts.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return lookup(sent, pages, ["_page"], "inner").withColumn("recipient", F.explode("recipient")).drop("_page")
 
 
 def missed_urgent(documents: DataFrame, levels: Sequence[str] = ALERT_LEVELS) -> DataFrame:

@@ -57,13 +57,12 @@ def with_glossary(replies: DataFrame, terms: DataFrame) -> DataFrame:
     safe = F.collect_set(F.when(~F.col("unsafe"), F.col("phrase"))).alias("safe")
     unsafe = F.collect_set(F.when(F.col("unsafe"), F.col("phrase"))).alias("unsafe")
     lists = glossary_phrases(terms).groupBy("product").agg(F.struct(safe, unsafe).alias("_own"))
-    general = lists.selectExpr("product IS NULL AS _has_reply", "_own AS _general").filter("_has_reply")
-    with_own = lookup(replies, lists, ["product"]).withColumn("_has_reply", F.col("response_text").isNotNull())
+    general = lists.filter("product IS NULL").select("_own").scalar()
     applicable = (
         f"array_union(coalesce(_own.{kind}, array()), coalesce(_general.{kind}, array())) AS {kind}_phrases"
         for kind in ("safe", "unsafe")
     )
-    return lookup(with_own, general, ["_has_reply"]).selectExpr(*replies.columns, *applicable)
+    return lookup(replies, lists, ["product"]).withColumn("_general", general).selectExpr(*replies.columns, *applicable)
 
 
 def grade_relevance(replies: DataFrame) -> DataFrame:

@@ -39,9 +39,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
     With a plain ``withColumn``, the optimizer copies the expression into every later filter that
-    uses it. It leaves one alone that mentions the partition id, as this always-true condition does.
+    uses it. A generator of one row stops that, and still lets filters on other columns reach the scan.
+
+    Spark 4.1 can lose a column when it prunes nested fields through a generator. Rows with such fields
+    get an always-true condition on the partition id instead, which no filter passes; filter them first.
     """
-    return rows.withColumn(name, F.when(F.expr("spark_partition_id() >= 0"), value))
+    if any("struct<" in kind for _, kind in rows.dtypes):
+        return rows.withColumn(name, F.when(F.expr("spark_partition_id() >= 0"), value))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 @contextmanager

@@ -41,8 +41,11 @@ def failure_recovery(runs: DataFrame) -> DataFrame:
     )
     successes = finished.filter("status = 'SUCCEEDED' AND ticket_id IS NOT NULL").select("ticket_id", "finished_at")
     seconds = micros_between("finished_at", "recovered_at") / MICROS
+    # Failures without a ticket can never recover, and would all meet under one key.
+    named, unnamed = (failures.filter(f"ticket_id {test}").distinct() for test in ("IS NOT NULL", "IS NULL"))
     return (
-        with_next_event(failures.distinct(), successes.distinct(), "ticket_id", "finished_at", "recovered_at")
+        with_next_event(named, successes.distinct(), "ticket_id", "finished_at", "recovered_at")
+        .unionByName(unnamed, allowMissingColumns=True)
         .groupBy("workflow", "failed_step")
         .agg(
             F.count("*").alias("failures"),
