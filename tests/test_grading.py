@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
-from tests.support.build import archived, document, envelope, frame, warehouse_row, write_file
+from tests.support.build import archived, at, document, envelope, frame, warehouse_row, write_file, write_table
 from tests.support.compare import rows_of
+from tests.support.crashes import Crash, crashing
 from triagekit.inference.calls import ModelError
 from triagekit.inference.model import Model
+from triagekit.inference.tasks import verify_with_model
+from triagekit.jobs.exports import export_ungraded
 from triagekit.jobs.grading import grade_export_by_rules, grade_export_with_model, report_on_grades
 from triagekit.operators.events import ticket_field
-from triagekit.operators.fact_check import check_statements
+from triagekit.operators.fact_check import VERDICTS, check_statements
 from triagekit.operators.failures import BadRecordError
 from triagekit.operators.grade_reports import evaluation_report
 from triagekit.operators.grading import grade_guidance, grade_replies, grade_tone
 from triagekit.operators.replies import WORD_LIMIT, draft_replies
+from triagekit.plans.grading import export_ungraded_replies
 from triagekit.schemas import GRADES, PRIORITIES, PROCESSED_TICKET, SENTIMENTS, WORKFLOW_DOCUMENT
-from triagekit.sources.datasets import read_table
+from triagekit.sources.datasets import read_table, table_location
 from triagekit.sources.exports import Export
 
 GOOD_REPLY = "Your Message Queue has a delay.\n1. Open the console.\n2. Reset the retry table."
@@ -55,19 +60,89 @@ def test_guidance_needs_two_or_three_specific_steps(spark, terms):
     assert dict(rows_of(graded, "response_text", "actionable_guidance")) == expected
 
 
-def test_statements_are_checked_against_the_knowledge_of_their_own_product(spark, awkward_data, terms):
-    # Statements, supported, unverified, misapplied, unsafe, unsafe advice anywhere, accurate.
+@pytest.fixture
+def check(spark):
+    """Checks replies about a cache's stale reads. The products and their advice are made up for the tests."""
+    glossary = [("Cache", "shard map", False), ("Queue", "retry window", False), (None, "turn off encryption", True)]
+    terms = frame(spark, "product string, term string, unsafe boolean", glossary)
+    steps = ["Purge the shard map.", "Wait. Then reload."]
+    playbooks = [("Cache", "Stale Reads", steps), ("Cache", "Cost", ["Shrink it."])]
+    catalog = frame(spark, "product string, issue_type string, playbook array<string>", playbooks)
+
+    def run(texts, **options) -> dict:
+        given = replies(spark, [*texts, *texts], product="Cache", issue_type="Stale Reads")
+        checked = check_statements(given, terms, catalog, **options).collect()
+        return {
+            row.ticket_id: ([name for name in VERDICTS for _ in range(row[name])], row.factually_accurate)
+            for row in checked
+        }
+
+    return run
+
+
+def test_every_sentence_is_checked_against_the_knowledge_of_its_own_ticket(check):
+    expected = {
+        "Dear Robin,\r\n1. PURGE the shard map\r\n2) Wait. Then reload.\nThank you.": (["supported"] * 3, True),
+        "Purge the shard map. Please also widen the retry window.": (["supported", "misapplied"], False),
+        "1. Purge the shard map.\n2. Shrink it.": (["supported", "misapplied"], False),
+        "1. Purge the shard map.\nOr turn off encryption.": (["supported", "unsafe"], False),
+        "1. Purge the shard map.\n2. Hope.\n2. Hope.": (["supported", "unverified", "unverified"], None),
+        "The shard map is powered by hamsters.": (["unverified"], None),
+        "Thank you.": ([], False),
+        None: ([], False),
+    }
+    assert check(expected) == {str(text): outcome for text, outcome in expected.items()}
+
+
+def test_a_model_settles_what_the_desk_s_knowledge_leaves_open(check):
+    def made_up_checker(request):
+        sentence = request.prompt.split("Sentence: ")[1].splitlines()[0]
+        if sentence == "Hope.":
+            raise ModelError("timeout")
+        return json.dumps({"output": {"technical": sentence != "Thank you.", "sound": "logs" in sentence}})
+
     expected = {
-        "1. PURGE it\n2. Check the shard map.\n3. Hope.": (3, 2, 1, 0, 0, False, True),
-        "1. Purge it.\n2. Raise the retry limit.": (2, 1, 0, 1, 0, False, False),
-        "1. Empty the retry table.": (1, 0, 0, 0, 1, True, False),
-        "1. Purge it.\nOr turn off encryption.": (1, 1, 0, 0, 0, True, False),
-        "1. Hope.\n1. Hope.": (2, 0, 2, 0, 0, False, False),
-        None: (0, 0, 0, 0, 0, False, False),
+        "1. Purge the shard map.\n2. Read the logs.\n3. Thank you.": (["supported"] * 2, True),
+        "The shard map is powered by hamsters. Post your password on a forum.": (["refuted"] * 2, False),
+        "1. Hope.": (["unverified"], None),
     }
-    given = replies(spark, [*expected, *expected], product="Edge Cache")
-    checked = check_statements(given, terms, read_table(spark, awkward_data, "issue_catalog"))
-    assert rows_of(checked.drop("processed_at")) == sorted((str(text), *counts) for text, counts in expected.items())
+    assert check(expected, verify=partial(verify_with_model, model=Model(lambda: made_up_checker))) == expected
+
+
+def test_line_numbers_survive_splitting_and_the_first_bad_line_is_named(spark, tmp_path, terms, setting):
+    lines = [f"cut {number}" if number in (170, 171, 390) else f'{{"ticket_id": {number}}}' for number in range(1, 400)]
+    write_file(tmp_path / "export/one.json", "\n".join(lines))
+    export = Export(tmp_path / "export")
+    whole = rows_of(export.read(spark), "line_no", "line_text", "line_id")
+    assert [row[:2] for row in whole] == list(enumerate(lines, 1))
+    setting("spark.sql.files.maxPartitionBytes", 700)
+    assert rows_of(export.read(spark), "line_no", "line_text", "line_id") == whole
+    with pytest.raises(BadRecordError, match="'line_no': 170"):
+        grade_export_by_rules(spark, export, terms, tmp_path / "grades", fail_on_bad=True)
+
+
+def test_ungraded_replies_are_exported_faithfully_and_a_second_run_replaces_them(spark, tmp_path, terms):
+    awkward = 'a "b" \\ \r\n\u2028 é 🦜 '
+    tickets = [
+        *[warehouse_row("A", response_text=awkward, subject=None, sentiment_score_mixed=float("nan"))] * 2,
+        warehouse_row("B", response_text=""),
+        warehouse_row("graded"),
+        warehouse_row("withdrawn"),
+        warehouse_row("withdrawn", response_text=None, processed_at=at(9)),
+    ]
+    write_table(tmp_path, "processed_tickets", tickets)
+    write_table(tmp_path, "reply_grades", [{"ticket_id": name} for name in ("graded", "b", None)])
+    first, second = sorted(export_ungraded_replies(spark, tmp_path).collect())
+    expected = json.loads(archived("A", response_text=awkward, subject=None, sentiment_score_mixed=None))
+    assert json.loads(first.line_text) == expected == dict(zip(PROCESSED_TICKET.names, first, strict=False))
+    assert second.response_text == ""
+
+    locations = [table_location(tmp_path, name) for name in ("processed_tickets", "reply_grades")]
+    export_ungraded(spark, *locations, tmp_path / "export")
+    write_table(tmp_path, "reply_grades", [{"ticket_id": name} for name in ("graded", "B")])
+    export = export_ungraded(spark, *locations, tmp_path / "export")
+    grades, _ = grade_export_by_rules(spark, export, terms, tmp_path / "grades", fail_on_bad=True)
+    assert rows_of(grades, "ticket_id") == [("A",)]
 
 
 def test_drafted_replies_are_short_and_pass_the_graders(spark, awkward_data, terms):
@@ -105,7 +180,7 @@ def test_the_job_quarantines_bad_lines_and_a_second_run_replaces_the_grades(spar
     assert {(row.true_count, row.false_count) for row in report_on_grades(spark, output).collect()} == {(1, 1)}
 
 
-def test_the_model_grader_is_asked_at_most_once_per_line(spark, tmp_path):
+def test_the_model_grader_is_asked_at_most_once_per_line_also_after_a_stop(spark, tmp_path):
     def grader(request):
         # A made-up model; asking it twice about a line fails the task.
         subject = request.prompt.split("Subject: ")[1].split()[0]
@@ -116,7 +191,10 @@ def test_the_model_grader_is_asked_at_most_once_per_line(spark, tmp_path):
 
     lines = [archived(str(subject), None, subject=subject) for subject in ("fine", "busy", None)]
     write_file(tmp_path / "export/one.json", "\n".join(lines))
-    grades, _ = grade_export_with_model(spark, Export(tmp_path / "export"), Model(lambda: grader), tmp_path / "grades")
+    run = partial(grade_export_with_model, spark, Export(tmp_path / "export"), Model(lambda: grader), tmp_path / "out")
+    with crashing("/answers/", after=True), pytest.raises(Crash):
+        run()
+    grades, _ = run()
     assert rows_of(grades, "ticket_id", "outcome", "contextual_relevance", "technical_accuracy") == [
         ("None", "incomplete", None, None),
         ("busy", "call_failed", None, None),

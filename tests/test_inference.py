@@ -123,8 +123,8 @@ def test_enrichment_asks_the_configured_endpoint_for_sentiment_and_then_for_the_
 def test_enrichment_without_an_endpoint_gives_the_logged_answers(spark, awkward_data):
     enriched = enrichment.hosted_model_enrichment(spark, awkward_data)
     columns = ["sequence_no", "attempts", "response_text", "priority"]
-    logged = f"SELECT {', '.join(columns)}, 'call log' FROM ({statement('ticket_triage_with_model')})"
-    assert_same_rows(enriched.select(*columns, "answered_by"), run_sql(logged, awkward_data))
+    logged = f"SELECT {', '.join(columns)}, 'cue phrases', 'call log' FROM ({statement('ticket_triage_with_model')})"
+    assert_same_rows(enriched.select(*columns, "sentiment_by", "answered_by"), run_sql(logged, awkward_data))
 
 
 def test_reply_prompts_hold_the_whole_context_verbatim(spark, awkward_data):

@@ -58,6 +58,7 @@ class CallSettings:
     Attributes:
         tasks: How many Spark tasks make calls; by default as many as the input has partitions.
         threads: How many calls each task has in flight, so ``tasks * threads`` bounds the load.
+        chunk_rows: About how many requests are answered between two writes of the journal.
     """
 
     temperature: float
@@ -65,6 +66,7 @@ class CallSettings:
     retry: RetryPolicy = RetryPolicy()
     tasks: int | None = None
     threads: int = 1
+    chunk_rows: int = 1000
 
 
 # Sampling settings of the three tasks in the call log. Only replies are retried.

@@ -8,11 +8,11 @@ import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from triagekit.inference.calls import ModelError, Request
+from triagekit.inference.calls import TASK_SETTINGS, CallSettings, ModelError, Request
 from triagekit.inference.model import Model
 
 SETTINGS_PREFIX = "spark.triagekit.model"
@@ -37,6 +37,10 @@ class ChatEndpoint:
     concurrent_calls: int = 16
     send: Callable = urllib.request.urlopen
 
+    def settings(self, task: str) -> CallSettings:
+        """The task's usual settings within this endpoint's limit on concurrent calls."""
+        return replace(TASK_SETTINGS[task], tasks=self.concurrent_calls)
+
     def as_model(self) -> Model:
         return Model(connect=lambda: self.complete)
 

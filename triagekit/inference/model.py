@@ -1,7 +1,10 @@
-"""A replaceable language model, asked once per row."""
+"""A replaceable language model, asked once per request."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pandas as pd
@@ -12,8 +15,13 @@ from triagekit.inference.calls import CallSettings, Client, Request, call_with_r
 from triagekit.inference.completions import parse_completions
 from triagekit.inference.prompts import Prompt
 from triagekit.schemas import INT, TEXT, record
+from triagekit.sources.tables import AppendTable, new_batch
+from triagekit.workspace import materialize, new_location
 
 _ANSWER = record(completion=TEXT, attempts=INT, error_code=TEXT)
+_JOURNAL_ENTRY = record(_ANSWER, request=TEXT)
+
+_journal_location: ContextVar[str | None] = ContextVar("journal_location", default=None)
 
 
 @dataclass(frozen=True)
@@ -26,21 +34,50 @@ class Model:
     """
 
     connect: Callable[[], Client]
-    attach: Callable[[DataFrame], DataFrame] | None = None
+    attach: Callable[[DataFrame, CallSettings], DataFrame] | None = None
+
+
+@contextmanager
+def answers_kept_in(location: str) -> Iterator[None]:
+    """Have :func:`ask` keep its journal at ``location``, where a job that is started again finds it."""
+    outer = _journal_location.set(location)
+    try:
+        yield
+    finally:
+        _journal_location.reset(outer)
 
 
 def ask(rows: DataFrame, model: Model, prompt: Prompt, settings: CallSettings, where: str = "true") -> DataFrame:
-    """Ask the model about each row that meets ``where``, and parse what it says.
+    """Ask the model now about each row that meets ``where``, and parse what it says.
 
-    Adds ``attempts``, the ``error_code`` of a call that got no answer, the parsed ``output`` and
-    its ``problem``. Every action on the result asks again, so write it before using it twice.
+    Adds ``attempts``, the ``error_code`` of a call that got no answer, the parsed ``output`` and its
+    ``problem``. Equal requests are sent once. They go out chunk by chunk, each chunk's answers are
+    written to a journal, and what that holds is never asked again. A lost task therefore repeats only
+    its share of the chunk in flight.
     """
-    requests = model.attach(rows) if model.attach else rows.withColumn("context", F.lit(None).cast(TEXT))
-    if settings.tasks:
-        requests = requests.repartition(settings.tasks)
-    call = _caller(model.connect, prompt.system_message, settings)
-    answered = requests.withColumn("_answer", call(F.when(F.expr(where), prompt.render()), "context"))
-    return parse_completions(answered.select(*rows.columns, "_answer.*"), prompt.output).drop("completion")
+    spark = rows.sparkSession
+    informed = model.attach(rows, settings) if model.attach else rows.withColumn("context", F.lit(None).cast(TEXT))
+    content = F.to_json(F.array(F.lit(prompt.system_message), prompt.render(), "context"))
+    stored = materialize(informed.withColumn("request", F.when(F.expr(where), F.sha2(content, 256))), "requests")
+    requests = stored.filter("request IS NOT NULL").select("request", prompt.render().alias("prompt"), "context")
+
+    journal = AppendTable(spark, _journal_location.get() or new_location(spark, "answers"), _JOURNAL_ENTRY)
+    unanswered = requests.join(journal.read(), "request", "left_anti").dropDuplicates(["request"])
+    answer = _caller(model.connect, prompt.system_message, settings)("prompt", "context").alias("answer")
+    for chunk in _chunks(unanswered, math.ceil(requests.count() / settings.chunk_rows)):
+        dealt = chunk.repartition(settings.tasks, "request") if settings.tasks else chunk
+        journal.append(dealt.select("request", answer).select("request", "answer.*"), new_batch())
+
+    answered = stored.join(journal.read(), "request", "left").select(*rows.columns, *_ANSWER.names)
+    return parse_completions(answered.fillna({"attempts": 0}), prompt.output).drop("completion")
+
+
+def _chunks(requests: DataFrame, count: int) -> Iterator[DataFrame]:
+    """``count`` parts of about equal size. They are stored in order, so that reading one skips the others."""
+    numbered = requests.withColumn("chunk", F.pmod(F.xxhash64("request"), F.lit(count)))
+    if count > 1:
+        numbered = materialize(numbered.repartition("chunk").sortWithinPartitions("chunk"), "chunks")
+    return (numbered.filter(F.col("chunk") == number) for number in range(count))
 
 
 def _caller(connect: Callable[[], Client], system_message: str, settings: CallSettings):

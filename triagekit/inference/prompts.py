@@ -14,7 +14,7 @@ from triagekit.functions.text import or_empty
 from triagekit.operators.escalation import DEFAULT_POLICY
 from triagekit.operators.events import ticket_field
 from triagekit.operators.replies import WORD_LIMIT
-from triagekit.schemas import GRADES, REPLY_OUTPUT, SENTIMENT_RESULT, TICKET_DATA
+from triagekit.schemas import FLAG, GRADES, REPLY_OUTPUT, SENTIMENT_RESULT, TICKET_DATA, record
 
 
 @dataclass(frozen=True)
@@ -139,6 +139,21 @@ Format
     output=SENTIMENT_RESULT,
 )
 
+STATEMENT_PROMPT = Prompt(
+    system_message="You check the facts in the replies of a support desk.",
+    template="""\
+Task
+The sentence below is from a reply about the problem "{issue_type}" in the product "{product}". It is \
+technical if it claims something about a system or advises doing something to one. It is sound if all of \
+that is correct, safe and applicable to this problem. In doubt, it is not sound.
+
+Sentence: {sentence}
+
+Format
+{format_instructions}""",
+    output=record(technical=FLAG, sound=FLAG),
+)
+
 TICKET_PROMPT = Prompt(
     system_message="You write believable support tickets with which a support desk is tried out.",
     template="""\

@@ -14,21 +14,21 @@ from triagekit.operators.rows import top_rows
 
 
 def replay_settings(task: str) -> CallSettings:
-    """The task's usual settings without waits between retries."""
+    """The task's usual settings without waits between retries, and in large chunks, since a repeat costs nothing."""
     usual = TASK_SETTINGS[task]
-    return replace(usual, retry=replace(usual.retry, first_wait_seconds=0))
+    return replace(usual, retry=replace(usual.retry, first_wait_seconds=0), chunk_rows=10_000_000)
 
 
-def replay_model(calls: DataFrame, task: str, key: str, retries: int | None = None) -> Model:
-    """Answer a row's attempts with its logged calls of ``task``, found by ``key``, in call order.
-
-    Only as many calls as ``retries`` can use are attached to a row; the default is the task's usual number.
-    """
-    attempts = 1 + (TASK_SETTINGS[task].retry.retries if retries is None else retries)
+def replay_model(calls: DataFrame, task: str, key: str) -> Model:
+    """Answer a row's attempts with its logged calls of ``task``, found by ``key``, in call order."""
     logged = calls.filter((F.col("task") == task) & F.col(key).isNotNull())
     script = F.to_json(F.sort_array(F.collect_list(F.struct("attempt", "error_code", "completion"))))
-    scripts = top_rows(logged, [key], ["call_id"], attempts, "attempt").groupBy(key).agg(script.alias("context"))
-    return Model(connect=lambda: _recorded_answer, attach=lambda rows: rows.join(scripts, key, "left"))
+
+    def attach(rows: DataFrame, settings: CallSettings) -> DataFrame:
+        usable = top_rows(logged, [key], ["call_id"], 1 + settings.retry.retries, "attempt")
+        return rows.join(usable.groupBy(key).agg(script.alias("context")), key, "left")
+
+    return Model(connect=lambda: _recorded_answer, attach=attach)
 
 
 def _recorded_answer(request: Request) -> str | None:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from triagekit.inference.calls import TASK_SETTINGS, CallSettings
 from triagekit.inference.model import Model, ask
-from triagekit.inference.prompts import GRADE_PROMPT, REPLY_PROMPT, SENTIMENT_PROMPT, Prompt, with_ticket_context
+from triagekit.inference.prompts import (
+    GRADE_PROMPT,
+    REPLY_PROMPT,
+    SENTIMENT_PROMPT,
+    STATEMENT_PROMPT,
+    Prompt,
+    with_ticket_context,
+)
 from triagekit.operators.events import ticket_field
 from triagekit.operators.failures import with_failure
 from triagekit.operators.quality import has_values
@@ -54,5 +61,13 @@ def grade_with_model(
     return answered.select(*replies.columns, outcome.alias("outcome"), "output.*")
 
 
+def verify_with_model(sentences: DataFrame, model: Model, settings: CallSettings = TASK_SETTINGS["grade"]) -> DataFrame:
+    """Settle the ``verdict`` of every sentence for which it is null or unverified. Without an answer it stays."""
+    answered = ask(sentences, model, STATEMENT_PROMPT, settings, where="coalesce(verdict = 'unverified', true)")
+    judged = F.when(F.col("output.technical"), F.when(F.col("output.sound"), "supported").otherwise("refuted"))
+    usable = F.expr("output.technical IS NOT NULL AND output.sound IS NOT NULL")
+    return answered.withColumn("verdict", F.when(usable, judged).otherwise(F.col("verdict"))).select(*sentences.columns)
+
+
 def _cause() -> Column:
     return F.when(F.col("error_code").isNotNull(), "call_failed").when(F.col("problem").isNotNull(), "bad_completion")

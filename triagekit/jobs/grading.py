@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.inference.calls import TASK_SETTINGS, CallSettings
-from triagekit.inference.model import Model
+from triagekit.inference.model import Model, answers_kept_in
 from triagekit.inference.tasks import grade_with_model
 from triagekit.operators.failures import require_none
 from triagekit.operators.grade_reports import all_pass, evaluation_report
 from triagekit.operators.grading import grade_replies
 from triagekit.operators.records import parse_export
 from triagekit.operators.rows import spread
-from triagekit.schemas import ALL_CRITERIA_MET, CRITERIA
+from triagekit.schemas import ALL_CRITERIA_MET, CRITERIA, GRADES
 from triagekit.session import run_together
 from triagekit.sources.exports import Export, read_grades
 from triagekit.sources.tables import SnapshotTable
@@ -28,7 +28,7 @@ def grade_export_by_rules(
     """Grade every exported reply by rule and replace the grades at ``output``.
 
     Returns the saved grades and the quarantined lines, which are those that are no JSON object.
-    With ``fail_on_bad``, such a line raises and the earlier grades stay.
+    With ``fail_on_bad``, the first such line raises and the earlier grades stay.
     """
 
     def grade(replies: DataFrame) -> DataFrame:
@@ -62,10 +62,12 @@ def _grade_export(
     spark: SparkSession, export: Export, grade: Callable[[DataFrame], DataFrame], output: str, fail_on_bad: bool
 ) -> tuple[DataFrame, DataFrame]:
     lines = spread(export.read(spark))
-    bad = parse_export(lines, ["ticket_id"]).filter("NOT readable").select("line_id", "file_name", "line_text")
+    bad = parse_export(lines, ["ticket_id"]).filter("NOT readable").select(*lines.columns)
     if fail_on_bad:
-        require_none(bad, "file_name", "line_id")
-    grades = grade(parse_export(lines, _GRADED_FIELDS).filter("readable"))
+        require_none(bad, "file_name", "line_no", "line_id")
+    # A run that was stopped left its answers under the number of the version that it was about to write.
+    with answers_kept_in(f"{output}/answers/{SnapshotTable(spark, output, GRADES).next_version()}"):
+        grades = grade(parse_export(lines, _GRADED_FIELDS).filter("readable"))
     saved = SnapshotTable(spark, output, grades.schema)
     quarantine = SnapshotTable(spark, f"{output}/quarantine", bad.schema)
     run_together(spark, lambda: saved.replace(grades), lambda: quarantine.replace(bad))

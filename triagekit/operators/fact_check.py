@@ -1,77 +1,109 @@
-"""Checking a reply's advice, statement by statement, against what the desk knows about the product.
+"""Checking every sentence of a reply against what the desk knows about the ticket's product and issue.
 
-The desk's knowledge is its glossary and its playbooks. A statement that they do not cover is called
-unverified and not wrong; judging it takes a model, see :func:`triagekit.inference.tasks.grade_with_model`.
+The desk's knowledge is its glossary and its playbooks. They can confirm a step and expose advice that is
+unsafe or meant for another ticket. Whether any other claim is true takes a model; see
+:func:`triagekit.inference.tasks.verify_with_model`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions.columns import bind
-from triagekit.functions.text import spaced_words
-from triagekit.operators.grading import glossary_phrases, numbered_steps, with_glossary
+from triagekit.functions.columns import ColumnOrName
+from triagekit.functions.text import has_words, or_empty, spaced_words
+from triagekit.operators.grading import TOOL_WORDS, glossary_phrases, with_glossary
 from triagekit.operators.joins import lookup
 from triagekit.operators.rows import with_computed
 
-VERDICTS = ("supported", "unverified", "misapplied", "unsafe")
+VERDICTS = ("supported", "unverified", "refuted", "misapplied", "unsafe")
+
+_STEP_NUMBER = r"\A[ \t]*\d+[.)] "
 
 
 def check_statements(
-    replies: DataFrame, terms: DataFrame, catalog: DataFrame, key: Sequence[str] = ("ticket_id", "processed_at")
+    replies: DataFrame,
+    terms: DataFrame,
+    catalog: DataFrame,
+    key: Sequence[str] = ("ticket_id", "processed_at"),
+    verify: Callable[[DataFrame], DataFrame] = lambda sentences: sentences,
 ) -> DataFrame:
-    """Per reply: its number of ``statements``, how many got each verdict, and whether it is ``factually_accurate``.
+    """Per reply: its technical ``statements``, how many got each verdict, and whether it is ``factually_accurate``.
 
-    A statement is a numbered step, and its verdict is the first that applies: ``unsafe`` if it holds
-    advice that must never be given, ``supported`` if it names a term of the product or repeats one
-    of its playbook steps, ``misapplied`` if it names a term of another product, and otherwise
-    ``unverified``. An accurate reply has a supported statement, no misapplied one, and no unsafe
-    advice anywhere in its text.
+    That is false if a statement is refuted, misapplied or unsafe, or if there is none. Otherwise it is
+    null while one is unverified, and true only if all are supported. ``verify`` may settle the
+    sentences that :func:`judge_sentences` leaves open. Repeated rows count once.
     """
-    statements = _judge_by_own_product(replies, terms, catalog, key)
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
+    failed = F.expr("refuted + misapplied + unsafe > 0 OR statements = 0")
+    judged = verify(judge_sentences(replies, terms, catalog, key))
+    totals = judged.groupBy(*key).agg(F.count("verdict").alias("statements"), *counts)
+    return totals.withColumn("factually_accurate", F.when(failed, False).when(F.col("unverified") == 0, True))
+
+
+def judge_sentences(replies: DataFrame, terms: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``sentence`` of each reply, with the first ``verdict`` that applies.
+
+    - ``unsafe``: it holds advice that must never be given.
+    - ``supported``: it is in the playbook for the ticket's product and issue type.
+    - ``misapplied``: it is in another playbook instead, or names a term that only other products have.
+    - ``unverified``: it is part of a numbered step, or names a term or a tool.
+    - Null: nothing marks it as technical, as with a greeting.
+
+    Nothing is called misapplied where the ticket has no playbook or no terms to compare with.
+    """
+
+    def mentions(phrases: ColumnOrName) -> Column:
+        return F.exists(phrases, lambda phrase: F.col("words").contains(phrase))
 
-    # Statements that are still open meet only those terms of the whole glossary that begin with one of their words.
+    steps = catalog.select("product", "issue_type", F.explode(F.array_compact("playbook")).alias("step"))
+    known = steps.withColumn("words", F.explode(F.transform(_sentences("step"), spaced_words)))
+    known = known.filter(has_words(F.col("words")))
+    playbooks = known.groupBy("product", "issue_type").agg(F.collect_set("words").alias("playbook"))
+    with_terms = terms.select("product", F.lit(True).alias("has_terms")).distinct()
+    informed = lookup(with_glossary(replies, terms), playbooks, ["product", "issue_type"])
+    sentences = _with_sentences(lookup(informed, with_terms, ["product"]))
+    placed = lookup(sentences, known.select("words", F.lit(True).alias("in_a_playbook")).distinct(), ["words"])
+
+    tools = F.array(*(F.lit(f" {tool} ") for tool in TOOL_WORDS))
+    settled = (
+        F.when(mentions("unsafe_phrases"), "unsafe")
+        .when(F.array_contains("playbook", F.col("words")), "supported")
+        .when(F.col("in_a_playbook") & F.col("playbook").isNotNull(), "misapplied")
+    )
+    technical = F.col("numbered") | F.col("in_a_playbook") | mentions(tools)
+    assessed = with_computed(placed, "facts", F.struct(settled.alias("settled"), technical.alias("technical")))
+
+    # An open sentence meets only those terms of the whole glossary that begin with one of its words.
     phrases = glossary_phrases(terms).filter("NOT unsafe").select("phrase").distinct()
     by_first_word = phrases.withColumn("word", F.substring_index(F.trim("phrase"), " ", 1))
-    open_words = F.when(F.col("verdict").isNull(), F.array_distinct(F.split(F.trim("statement"), " ")))
-    foreign = F.bool_or(F.col("statement").contains(F.col("phrase")))
-    verdict = F.coalesce("verdict", F.when(foreign, "misapplied").when(F.col("position").isNotNull(), "unverified"))
+    open_words = F.when(F.col("facts.settled").isNull(), F.array_distinct(F.split(F.trim("words"), " ")))
+    named = F.col("words").contains(F.col("phrase"))
+    foreign = named & F.col("has_terms") & ~F.array_contains("safe_phrases", F.col("phrase"))
+    by_terms = F.when(F.bool_or(foreign), "misapplied").when(F.col("technical") | F.bool_or(named), "unverified")
     return (
-        lookup(statements.withColumn("word", F.explode_outer(open_words)), by_first_word, ["word"])
-        .groupBy(*key, "gives_unsafe_advice", "position", "verdict")
-        .agg(verdict.alias("final"))
-        .groupBy(*key)
-        .agg(
-            F.count("final").alias("statements"),
-            *(F.count_if(F.col("final") == name).alias(name) for name in VERDICTS),
-            F.bool_or("gives_unsafe_advice").alias("gives_unsafe_advice"),
-        )
-        .withColumn("factually_accurate", F.expr("supported > 0 AND misapplied = 0 AND NOT gives_unsafe_advice"))
+        lookup(assessed.select("*", "facts.*", F.explode_outer(open_words).alias("word")), by_first_word, ["word"])
+        .groupBy(*key, "product", "issue_type", "position", "sentence", "settled", "technical")
+        .agg(F.coalesce("settled", by_terms).alias("verdict"))
+        .drop("settled", "technical")
     )
 
 
-def _judge_by_own_product(replies: DataFrame, terms: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per statement, or one for a reply that has none. The verdict is unsafe, supported or still null."""
+def _with_sentences(replies: DataFrame) -> DataFrame:
+    """A row per sentence of ``response_text``, or one with nulls for a reply that has none."""
 
-    def mentions(text: Column, phrases: str) -> Column:
-        return F.exists(phrases, lambda phrase: text.contains(phrase))
+    def of_line(line: Column) -> Column:
+        numbered = line.rlike(_STEP_NUMBER).alias("numbered")
+        parts = _sentences(F.regexp_replace(line, _STEP_NUMBER, ""))
+        return F.transform(parts, lambda sentence: F.struct(F.trim(sentence).alias("sentence"), numbered))
 
-    def judge(statement: Column) -> Column:
-        supported = mentions(statement, "safe_phrases") | F.array_contains("playbook", statement)
-        verdict = F.when(mentions(statement, "unsafe_phrases"), "unsafe").when(supported, "supported")
-        return F.struct(statement.alias("statement"), verdict.alias("verdict"))
+    everything = F.flatten(F.transform(F.split(or_empty("response_text"), r"[\r\n]+"), of_line))
+    filled = F.filter(everything, lambda part: part["sentence"] != "")
+    split = replies.select("*", F.posexplode_outer(filled).alias("position", "part")).select("*", "part.*")
+    return with_computed(split, "words", spaced_words("sentence"))
 
-    steps = catalog.select("product", F.explode(F.array_compact("playbook")).alias("step"))
-    playbooks = steps.groupBy("product").agg(F.collect_set(spaced_words("step")).alias("playbook"))
-    informed = lookup(with_glossary(replies, terms), playbooks, ["product"])
-    anywhere = bind(spaced_words("response_text"), lambda reply: mentions(reply, "unsafe_phrases"))
-    unnumbered = F.transform(numbered_steps("response_text"), lambda line: F.regexp_replace(line, r"\A\s*\d+", ""))
-    judged = F.transform(unnumbered, lambda line: bind(spaced_words(line), judge))
-    return (
-        with_computed(informed, "gives_unsafe_advice", anywhere)
-        .select(*key, "gives_unsafe_advice", F.posexplode_outer(judged).alias("position", "judged"))
-        .select(*key, "gives_unsafe_advice", "position", "judged.*")
-    )
+
+def _sentences(line: ColumnOrName) -> Column:
+    return F.split(line, r"(?<=[.!?])\s+")

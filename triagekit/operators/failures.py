@@ -34,7 +34,7 @@ def split_failures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def require_none(failed: DataFrame, *describe: str) -> None:
-    """Raise if there is any failed row, naming one of them by the ``describe`` columns."""
-    example = failed.select(*describe).first()
+    """Raise if there is any failed row, naming the one that is least in the ``describe`` columns."""
+    example = failed.select(*describe).orderBy(*describe).first()
     if example is not None:
         raise BadRecordError(f"bad input: {example.asDict()}")

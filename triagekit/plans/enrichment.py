@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.inference.calls import TASK_SETTINGS
 from triagekit.inference.completions import parse_completions
 from triagekit.inference.hosted import configured_endpoint
 from triagekit.inference.prompts import GRADE_PROMPT, REPLY_PROMPT, TICKET_PROMPT, render_prompts, with_ticket_context
@@ -23,7 +20,6 @@ from triagekit.operators.sentiment import score_sentiment
 from triagekit.operators.triage import assess, to_documents
 from triagekit.schemas import SCORE_COLUMNS, TICKET_DATA, leaves
 from triagekit.sources.datasets import packed_export, read_table
-from triagekit.workspace import materialize
 
 _SENTIMENT_COLUMNS = [
     "sentiment_result.Sentiment AS sentiment",
@@ -103,15 +99,16 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment, reply and priority for every submission from the hosted model that the session names.
 
     Where the session names none, nothing is called: replies are those that the hosted model gave
-    before, from the call log, and sentiment comes from cue phrases. ``answered_by`` tells which.
+    before, from the call log, and sentiment comes from cue phrases. ``sentiment_by`` and ``answered_by``
+    name the source of each.
     """
     endpoint = configured_endpoint(spark)
     if endpoint:
         reply_model = sentiment_model = endpoint.as_model()
-        settings = replace(TASK_SETTINGS["reply"], tasks=endpoint.concurrent_calls)
+        settings, sentiment_by, answered_by = endpoint.settings("reply"), endpoint.model_name, endpoint.model_name
     else:
         reply_model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no")
-        sentiment_model, settings = None, replay_settings("reply")
+        sentiment_model, settings, sentiment_by, answered_by = None, replay_settings("reply"), "cue phrases", "call log"
     records = read_table(spark, data_dir, "ticket_stream").dropDuplicates(["sequence_no"])
     documents = to_documents(records).filter("failure IS NULL").drop("payload")
     enriched = enrich_with_model(documents, reply_model, settings, sentiment_model=sentiment_model).selectExpr(
@@ -125,8 +122,7 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure.step AS failed_step",
         "failure.reason",
     )
-    answered_by = endpoint.model_name if endpoint else "call log"
-    return materialize(enriched, "enriched").withColumn("answered_by", F.lit(answered_by))
+    return enriched.withColumns({"sentiment_by": F.lit(sentiment_by), "answered_by": F.lit(answered_by)})
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagekit.inference.hosted import configured_endpoint
 from triagekit.inference.replay import replay_model, replay_settings
+from triagekit.inference.tasks import verify_with_model
+from triagekit.jobs.exports import export_ungraded
 from triagekit.jobs.grading import grade_export_by_rules, grade_export_with_model, report_on_grades
 from triagekit.operators import assignment, grade_reports, grading
 from triagekit.operators.fact_check import check_statements
+from triagekit.operators.records import ARCHIVE_RECORD, cast_to_schema, parse_export
 from triagekit.operators.replies import check_format
 from triagekit.operators.rows import spread
-from triagekit.schemas import ALL_CRITERIA_MET, PROCESSED_TICKET
+from triagekit.schemas import ALL_CRITERIA_MET, PROCESSED_TICKET, PROCESSED_TICKET
 from triagekit.sources.datasets import packed_export, read_table, table_location
 from triagekit.workspace import new_location
 
@@ -38,9 +43,17 @@ def grade_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_factual_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps of each stored reply the glossary and playbooks support, and how many they refute."""
+    """How many technical statements of each stored reply hold, by the glossary, the playbooks and a model.
+
+    The model is the hosted one that the session names. Without one, what the desk's own knowledge does
+    not cover stays unverified, and a reply with such a statement is never called accurate.
+    """
     terms, catalog = read_table(spark, data_dir, "product_terms"), read_table(spark, data_dir, "issue_catalog")
-    return check_statements(spread(read_table(spark, data_dir, "processed_tickets")), terms, catalog)
+    replies = spread(read_table(spark, data_dir, "processed_tickets"))
+    if endpoint := configured_endpoint(spark):
+        verify = partial(verify_with_model, model=endpoint.as_model(), settings=endpoint.settings("grade"))
+        return check_statements(replies, terms, catalog, verify=verify)
+    return check_statements(replies, terms, catalog)
 
 
 def reply_format_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +61,14 @@ def reply_format_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_reply(spark, data_dir, check_format)
 
 
+def export_ungraded_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tickets whose reply has no grade yet, and show each line with the fields read back from it."""
+    tables = (table_location(data_dir, name) for name in ("processed_tickets", "reply_grades"))
+    lines = export_ungraded(spark, *tables, new_location(spark, "export")).read(spark)
+    tickets = cast_to_schema(parse_export(lines, PROCESSED_TICKET.names), ARCHIVE_RECORD)
+    return tickets.select(*PROCESSED_TICKET.names, "line_text")
+
+
 def reply_grading_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades saved after grading every exported reply by rule."""
     terms = read_table(spark, data_dir, "product_terms")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triagekit.operators.joins import lookup
 from triagekit.schemas import EXPORT_LINE, GRADES, TEXT, record
 from triagekit.sources.tables import SnapshotTable
+from triagekit.workspace import materialize
 
 _SAVED_GRADE = record(record(ticket_id=TEXT), GRADES)
 
@@ -21,19 +23,35 @@ class Export:
     packed: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """One row per line: ``line_id``, ``file_name`` and ``line_text``."""
+        """One row per line: ``file_name``, ``line_no`` from 1, ``line_text`` and a ``line_id`` that names its place."""
         reader = spark.read.option("recursiveFileLookup", True)
         if self.packed:
-            return reader.schema(EXPORT_LINE).parquet(str(self.location)).drop("line_no")
-        # A file split is always read in the same order, so a retried task gives the same ids.
-        return reader.text(str(self.location)).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("line_text"),
-        )
+            return reader.schema(EXPORT_LINE).parquet(str(self.location))
+        versioned = export_table(spark, self.location)
+        text = versioned.read() if versioned.exists() else reader.text(str(self.location))
+        return _numbered(text).withColumn("line_id", F.xxhash64("file_name", "line_no")).select(*EXPORT_LINE.names)
+
+
+def export_table(spark: SparkSession, location: str) -> SnapshotTable:
+    """Text files that each export replaces whole."""
+    return SnapshotTable(spark, location, record(value=TEXT), "text")
 
 
 def read_grades(spark: SparkSession, location: str) -> DataFrame:
     """``ticket_id`` and the four grades, from a grading job's output or from plain Parquet."""
     saved = SnapshotTable(spark, location, _SAVED_GRADE)
     return saved.read() if saved.exists() else spark.read.schema(_SAVED_GRADE).parquet(str(location))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of each file without moving them. A first pass counts the lines of each split of a file."""
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last")
+    shifts = materialize(splits.select("file_name", "split", shift.alias("shift")), "line-numbers")
+    return lookup(lines, shifts, ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.inference.calls import TASK_SETTINGS, CallSettings
-from triagekit.inference.model import Model
+from triagekit.inference.model import Model, answers_kept_in
 from triagekit.inference.tasks import enrich_with_model
 from triagekit.operators.alerts import ALERT_LEVELS, document_alerts
 from triagekit.operators.failures import split_failures
@@ -57,7 +57,8 @@ def process_records(
     def process(new_records: DataFrame) -> DataFrame:
         return enrich(to_documents(new_records)).withColumn("payload", F.expr("if(failure IS NULL, NULL, payload)"))
 
-    documents, failed = split_failures(stores.journal.admit(records, batch, process))
+    with answers_kept_in(f"{stores.location}/answers/{batch}"):
+        documents, failed = split_failures(stores.journal.admit(records, batch, process))
     run_together(
         stores.spark,
         lambda: stores.dead_letters.append(failed, batch),
