@@ -11,6 +11,11 @@ from tests.support.awkward import write_awkward_tables
 from triagekit.session import build_session
 
 
+def pytest_collection_finish(session):
+    if "TEST_DATA_DIR" not in os.environ and any("sample_data" in test.fixturenames for test in session.items):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
