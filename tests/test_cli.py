@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,7 @@ def test_from_publishing_a_ticket_to_the_report_on_its_reply(spark, run, tmp_pat
     run("publish", table_location(tmp_path, "processed_tickets"), topic)
     run("land", topic, tmp_path / "landing", tmp_path / "landing-state")
     run("intake", tmp_path / "landing", tmp_path / "store", tmp_path / "intake-state", "--catalog", catalog)
-    run("load", archive, tmp_path / "warehouse", tmp_path / "bookmark", "--layout", "lines")
+    run("load", "--final", archive, tmp_path / "warehouse", tmp_path / "bookmark", "--layout", "lines")
     run("grade", archive, tmp_path / "grades", "--terms", terms)
     run("report", tmp_path / "grades")
 
@@ -79,3 +80,20 @@ def test_the_documentation_lists_every_query():
 def test_intake_needs_a_catalog_or_a_model(run):
     with pytest.raises(SystemExit, match="--catalog"):
         run("intake", "source", "store", "state")
+
+
+def test_trained_models_and_the_export_and_notify_commands(spark, run, tmp_path, awkward_data):
+    table = partial(table_location, awkward_data)
+    run("train", table("processed_tickets"), tmp_path / "sentiment", tmp_path / "priority")
+    catalog = "--catalog", table("issue_catalog")
+    intake = "intake", table("ticket_stream"), tmp_path / "store", tmp_path / "intake", *catalog
+    with pytest.raises(SystemExit, match="together"):
+        run(*intake, "--sentiment-model", tmp_path / "sentiment")
+    run(*intake, "--sentiment-model", tmp_path / "sentiment", "--priority-model", tmp_path / "priority")
+    assert spark.read.json(str(tmp_path / "store/archive")).first().priority_reasoning.startswith("Past decisions")
+
+    run("export", table("processed_tickets"), table("reply_grades"), tmp_path / "export")
+    assert list(tmp_path.glob("export/*/part-*"))
+    sources = map(table, ("workflow_documents", "workflow_runs", "subscriber_lists"))
+    run("notify", *sources, tmp_path / "sent", tmp_path / "notify")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "sent/deliveries")), "kind")) == {("alarm",), ("ticket",)}

@@ -20,8 +20,7 @@ from triagekit.inference.model import Model
 from triagekit.jobs.events import publish_tickets, publish_to_kafka, split_records
 from triagekit.operators.failures import BadRecordError
 from triagekit.operators.triage import enrich_by_rules
-from triagekit.plans.enrichment import parse_ticket_completions
-from triagekit.plans.intake import generate_ticket_events, publish_ticket_events
+from triagekit.plans.intake import publish_ticket_events
 from triagekit.schemas import PROCESSED_TICKET, STREAM_RECORD, WORKFLOW_RUN
 from triagekit.sources.datasets import read_table
 from triagekit.sources.streams import StreamSource, from_kafka
@@ -184,15 +183,6 @@ def test_a_stream_reader_gets_every_replay_that_is_published(spark, tmp_path):
     assert rows_of(landing.read(), "partition_key") == [("A",), ("A",), ("B",), ("B",)]
 
 
-def test_generated_events_are_the_complete_written_tickets_under_new_ids(spark, awkward_data):
-    events = generate_ticket_events(spark, awkward_data)
-    written = parse_ticket_completions(spark, awkward_data).filter("outcome = 'parsed'").drop("call_id", "outcome")
-    assert rows_of(events, *written.columns) == rows_of(written) != []
-    ids = rows_of(events, "ticket_id", "partition_key", "submitted_at")
-    assert len({ticket_id for ticket_id, _, _ in ids}) == len(ids)
-    assert all(ticket_id == key and ticket_id[4:12] == time[:10].replace("-", "") for ticket_id, key, time in ids)
-
-
 def test_kafka_messages_become_stream_records_or_typed_rows(spark):
     schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
     sent_at, value = datetime(2025, 3, 9, 1, 0, tzinfo=timezone.utc), b'{"run_id": 7, "workflow": "%s"}' % (b"x" * 99)

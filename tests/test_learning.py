@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 
 from tests.support.build import deliver, envelope, frame, read_rows, stream_record, warehouse_row, write_table
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, run_sql
 from triagekit.learning.forecast import forecast_volume
 from triagekit.learning.labels import predict_sentiment, train_priority, train_sentiment
 from triagekit.learning.triage import enrich_by_learned_models
 from triagekit.plans import learning
+from triagekit.plans.intake import ticket_triage_learned
+from triagekit.plans.statements import statement
 from triagekit.schemas import CRITERIA, PRIORITIES, PROCESSED_TICKET, SCORE_COLUMNS
 from triagekit.sources.datasets import read_table
 from triagekit.sources.streams import StreamSource
@@ -143,3 +145,18 @@ def test_awkward_tickets_get_an_answer(spark, awkward_data, query):
     answers = query(spark, awkward_data).drop("actual", "issue_type").toPandas()
     assert len(answers) > 0
     assert answers.notna().all(axis=None)
+
+
+def test_intake_with_learned_models_agrees_with_the_cues_and_the_language_model(spark, sample_data):
+    data_dir = sample_data / "sf0.01"
+    rows = ticket_triage_learned(spark, str(data_dir)).collect()
+    by_cues = dict(run_sql(f"SELECT sequence_no, sentiment FROM ({statement('sentiment_by_cues')})", data_dir))
+    assert sorted(row.sequence_no for row in rows) == sorted(by_cues)
+    for row in rows:
+        assert abs(sum(row[3:7]) - 1) < 1e-6 and row[f"sentiment_score_{row.sentiment.lower()}"] == max(row[3:7])
+        assert row.alerted == (row.priority == "HIGH") and row.ticket_id in row.response_text
+    assert sum(row.sentiment == by_cues[row.sequence_no] for row in rows) / len(rows) >= 0.6
+    levels = "HIGH", "MEDIUM", "NORMAL"
+    logged = [(row.priority, row.logged_priority) for row in rows if row.logged_priority in levels]
+    [(commonest,)] = run_sql("SELECT mode(priority) FROM processed_tickets", data_dir)
+    assert sum((ours == theirs) - (commonest == theirs) for ours, theirs in logged) / len(logged) >= 0.2

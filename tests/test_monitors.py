@@ -12,6 +12,7 @@ from tests.support.crashes import Crash, crashing
 from triagekit.operators.alarms import AlarmSetting, alarm_notifications
 from triagekit.sources.datasets import read_table, table_stream
 from triagekit.streaming import monitors, traffic
+from triagekit.streaming.notifications import deliver_notifications
 
 # How the folder of every version of a keyed table begins.
 ANY_VERSION = "/v00000"
@@ -80,13 +81,30 @@ def test_run_health_in_pieces_counts_each_run_once(spark, tmp_path, awkward_data
     assert_same_rows(health.read(), run_sql(exact, awkward_data))
 
 
-def test_run_health_estimates_large_counts_and_closes_a_window_after_the_allowed_lateness(spark, tmp_path):
+def test_run_health_estimates_large_counts_and_is_blinded_by_no_clock(spark, tmp_path):
     busy_hour = [workflow_run(number, "SUCCEEDED", at(1)) for number in range(20_000)]
-    for runs in ([*busy_hour, workflow_run(-1, "FAILED", at(3 * 24 * 60))], [workflow_run(-2, "FAILED", at(2))]):
+    ahead = [workflow_run(-days, "FAILED", at(days * 24 * 60)) for days in (3, 365)]
+    for runs in (busy_hour + ahead, [workflow_run(30_000 + number, "FAILED", at(2)) for number in range(50)]):
         deliver(tmp_path, "workflow_runs", runs)
         source = table_stream(tmp_path, "workflow_runs")
         health = monitors.watch_run_health(spark, source, tmp_path / "health", tmp_path / "state")
-    assert rows_of(health.read(), "failures", "runs") == [(0, pytest.approx(20_000, rel=0.03)), (1, 1)]
+    assert rows_of(health.read(), "failures", "runs") == [(1, 1), (1, 1), (50, pytest.approx(20_050, rel=0.03))]
+
+
+def test_notifications_in_pieces_reach_one_outbox_and_every_subscriber_once(spark, tmp_path, awkward_data):
+    runs = sorted(read_rows(awkward_data, "workflow_runs"), key=lambda run: (run["reported_at"], run["run_id"]))
+    sources = [table_stream(tmp_path, table) for table in ("workflow_documents", "workflow_runs")]
+    lists, third = read_table(spark, awkward_data, "subscriber_lists"), len(runs) // 3 + 1
+    run = partial(deliver_notifications, spark, *sources, lists, tmp_path / "result", tmp_path / "state")
+    for number, table in enumerate(["/failing_minutes/", "/outbox/", "/deliveries/"]):
+        deliver(tmp_path, "workflow_documents", pieces(awkward_data, "workflow_documents")[number])
+        deliver(tmp_path, "workflow_runs", runs[: third * (number + 1)][::-1])
+        with crashing(table, after=True), pytest.raises(Crash):
+            run()
+        deliveries = run()
+    assert_matches_sql(deliveries.read(), "stream_notification_delivery", awkward_data)
+    outbox = spark.read.parquet(str(tmp_path / "result/outbox"))
+    assert_same_rows(outbox.select("kind", "source_id"), deliveries.read().select("kind", "source_id").distinct())
 
 
 def test_alarm_in_pieces_ends_with_one_notification_per_entry(spark, tmp_path, awkward_data):

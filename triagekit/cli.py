@@ -5,31 +5,34 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triagekit.inference.calls import TASK_SETTINGS, CallSettings
+from triagekit.inference.calls import CallSettings
 from triagekit.inference.hosted import SETTINGS_PREFIX, configured_endpoint
 from triagekit.inference.model import Model
 from triagekit.inference.tasks import enrich_with_model
 from triagekit.jobs.events import publish_tickets
+from triagekit.jobs.exports import export_ungraded
 from triagekit.jobs.grading import grade_export_by_rules, grade_export_with_model, report_on_grades
-from triagekit.jobs.warehouse import compact_archive, keyed_warehouse, merge_archive
+from triagekit.jobs.warehouse import compact_archive, keyed_warehouse, merge_archive, read_warehouse
+from triagekit.learning.triage import enrich_by_learned_models, train_triage_models
 from triagekit.operators.alarms import DEFAULT_ALARM, AlarmSetting
 from triagekit.operators.triage import enrich_by_rules
 from triagekit.plans.registry import QUERIES
-from triagekit.schemas import ISSUE_SCENARIO, LEGACY_TICKET, PROCESSED_TICKET, PRODUCT_TERM
+from triagekit.schemas import ISSUE_SCENARIO, LEGACY_TICKET, PROCESSED_TICKET, PRODUCT_TERM, SUBSCRIBER_LIST
 from triagekit.session import build_session
 from triagekit.sources.archive import LAYOUTS, Archive
 from triagekit.sources.exports import Export
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
-from triagekit.sources.warehouse import CatalogTable
-from triagekit.streaming.intake import land_raw_records, run_intake
-from triagekit.streaming.load import NullPolicy, for_new_files, load_warehouse
+from triagekit.sources.warehouse import CatalogTable, JdbcTable
+from triagekit.streaming.bookmark import for_new_files
+from triagekit.streaming.intake import Enricher, land_raw_records, run_intake
+from triagekit.streaming.load import NullPolicy, load_warehouse
 from triagekit.streaming.monitors import watch_failures
+from triagekit.streaming.notifications import deliver_notifications
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,12 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _intake(spark: SparkSession, options: Namespace) -> None:
     """Triage a stream into the keyed table, the archive and the alerts."""
-    if options.catalog:
-        enrich = partial(enrich_by_rules, catalog=spark.read.schema(ISSUE_SCENARIO).parquet(options.catalog))
-    else:
-        model, settings = _hosted_model(spark, "reply", instead_of="--catalog")
-        enrich = partial(enrich_with_model, model=model, settings=settings)
-    run_intake(spark, _source(options), options.target, options.state, enrich, options.every)
+    run_intake(spark, _source(options), options.target, options.state, _enricher(spark, options), options.every)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Learn sentiment and priority from a warehouse, for intake to use."""
+    train_triage_models(read_warehouse(spark, options.source), options.sentiment_model, options.priority_model)
+
+
+def _notify(spark: SparkSession, options: Namespace) -> None:
+    """Collect live alerts and alarms in one outbox, and address each to every subscriber."""
+    sources = StreamSource(options.documents), StreamSource(options.runs)
+    lists = spark.read.schema(SUBSCRIBER_LIST).parquet(options.subscribers)
+    deliver_notifications(spark, *sources, lists, options.target, options.state, options.every)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -65,11 +75,14 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     """Load new archive files into the warehouse."""
     policy = NullPolicy(options.policy)
     schema = LEGACY_TICKET if policy is NullPolicy.LEGACY else PROCESSED_TICKET
-    if options.table:
+    if options.target.startswith("jdbc:"):
+        target = JdbcTable(spark, {"url": options.target, "dbtable": options.table, **dict(options.option)}, schema)
+    elif options.table:
         target = CatalogTable(spark, options.table, options.target, schema)
     else:
         target = AppendTable(spark, options.target, schema)
-    load_warehouse(spark, Archive(options.source, options.layout), target, options.state, policy, options.every)
+    archive = Archive(options.source, options.layout)
+    load_warehouse(spark, archive, target, options.state, policy, options.every, final=options.final)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -96,6 +109,11 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     publish_tickets(spark, options.source, options.target)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the warehouse tickets whose reply has no grade as JSON lines."""
+    export_ungraded(spark, options.source, options.grades, options.target)
+
+
 def _grade(spark: SparkSession, options: Namespace) -> None:
     """Grade the replies in JSON-lines exports and save the grades."""
     export = Export(options.source)
@@ -125,11 +143,23 @@ def _source(options: Namespace) -> StreamSource:
     return StreamSource(options.source, options.format, options.start, options.batch_limit, dict(options.option))
 
 
+def _enricher(spark: SparkSession, options: Namespace) -> Enricher:
+    learned = {"sentiment_model": options.sentiment_model, "priority_model": options.priority_model}
+    if any(learned.values()) and not (options.catalog and all(learned.values())):
+        raise SystemExit("learned models need --sentiment-model, --priority-model and --catalog together")
+    if options.catalog:
+        enrich = partial(enrich_by_learned_models, **learned) if all(learned.values()) else enrich_by_rules
+        return partial(enrich, catalog=spark.read.schema(ISSUE_SCENARIO).parquet(options.catalog))
+    model, settings = _hosted_model(spark, "reply", instead_of="--catalog")
+    sentiment_model = model if options.hosted_sentiment else None
+    return partial(enrich_with_model, model=model, settings=settings, sentiment_model=sentiment_model)
+
+
 def _hosted_model(spark: SparkSession, task: str, instead_of: str) -> tuple[Model, CallSettings]:
     endpoint = configured_endpoint(spark)
     if endpoint is None:
         raise SystemExit(f"give {instead_of} to work by rule, or name a model in {SETTINGS_PREFIX}.url")
-    return endpoint.as_model(), replace(TASK_SETTINGS[task], tasks=endpoint.concurrent_calls)
+    return endpoint.as_model(), endpoint.settings(task)
 
 
 def _add_pairs(parser: ArgumentParser, flag: str, purpose: str) -> None:
@@ -169,7 +199,14 @@ def _parser() -> ArgumentParser:
         return added
 
     intake = stream_command("intake", _intake)
-    intake.add_argument("--catalog", help="the scenario catalog; without it, the session's hosted model replies")
+    answers = intake.add_mutually_exclusive_group()
+    answers.add_argument("--catalog", help="the scenario catalog; without it, the session's hosted model replies")
+    answers.add_argument("--hosted-sentiment", action="store_true", help="the hosted model scores sentiment as well")
+    intake.add_argument("--sentiment-model", help="a sentiment model that the train command saved")
+    intake.add_argument("--priority-model", help="a priority model that the train command saved")
+
+    command("train", _train, "source", "sentiment_model", "priority_model")
+    command("notify", _notify, "documents", "runs", "subscribers", "target", "state")
 
     stream_command("land", _land)
 
@@ -180,13 +217,17 @@ def _parser() -> ArgumentParser:
 
     load = archive_command("load", _load)
     load.add_argument("--policy", choices=[policy.value for policy in NullPolicy], default=NullPolicy.STRICT.value)
-    load.add_argument("--table", help="also register the target in the catalog under this name")
+    load.add_argument("--final", action="store_true", help="no more files will come, so judge open windows too")
+    load.add_argument("--table", help="the table of a target that is a JDBC URL, or a catalog name for a folder")
+    _add_pairs(load, "--option", "a JDBC option")
 
     archive_command("compact", _compact)
     archive_command("merge", _merge)
 
     command("publish", _publish, "source", "target")
 
+    command("export", _export, "source", "grades", "target")
+
     grade = command("grade", _grade, "source", "target")
     grade.add_argument("--terms", help="the glossary; without it, the session's hosted model grades")
     grade.add_argument("--fail-on-bad", action="store_true", help="stop at a line that is no JSON object")

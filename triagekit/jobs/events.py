@@ -7,19 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.functions.draws import DEFAULT_SEED
-from triagekit.functions.tickets import ticket_id
-from triagekit.functions.times import day_of, utc_now
-from triagekit.inference.calls import TASK_SETTINGS, CallSettings
-from triagekit.inference.model import Model, ask
-from triagekit.inference.prompts import TICKET_PROMPT
+from triagekit.functions.times import utc_now
+from triagekit.jobs.warehouse import read_warehouse
 from triagekit.operators.alerts import ticket_alerts
-from triagekit.operators.assignment import assign_moods, assign_scenarios
 from triagekit.operators.events import accepted_submissions, decode_records, encode_events, ticket_data, ticket_field
 from triagekit.operators.failures import require_none, split_failures
-from triagekit.operators.rows import latest_processing, spread, with_sparse_number
+from triagekit.operators.rows import latest_processing, spread
 from triagekit.operators.triage import assess
-from triagekit.schemas import DEAD_LETTER, ENVELOPE, PROCESSED_TICKET, STREAM_RECORD, TEXT, record
+from triagekit.schemas import DEAD_LETTER, ENVELOPE, STREAM_RECORD, TEXT, record
 from triagekit.sources.tables import AppendTable, new_batch
 
 SORTED_RECORD = record(DEAD_LETTER, ticket=ENVELOPE, outcome=TEXT)
@@ -87,26 +82,5 @@ def publish_to_kafka(events: DataFrame, topic: str, options: Mapping[str, str])
 
 def publish_tickets(spark: SparkSession, source: str, target: str, batch: str | None = None) -> DataFrame:
     """Publish each ticket's last row in the warehouse table at ``source``, for a replay or a migration."""
-    tickets = spark.read.schema(PROCESSED_TICKET).parquet(str(source))
+    tickets = read_warehouse(spark, source)
     return publish(encode_events(latest_processing(tickets, "submitted_at", ticket_data())), target, batch)
-
-
-def generate_tickets(
-    requests: DataFrame,
-    key: str,
-    catalog: DataFrame,
-    model: Model,
-    target: str,
-    settings: CallSettings = TASK_SETTINGS["ticket"],
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Have a model write one trial ticket per request, and publish those that came out complete.
-
-    A request is a unique ``key`` and a ``submitted_at``. Each gets a scenario, a mood and a ticket id
-    that depend only on the requests and the seed.
-    """
-    numbered = with_sparse_number(requests.withColumn("day", day_of("submitted_at")), ["day"], [key], "ordinal")
-    named = numbered.withColumn("ticket_id", ticket_id("submitted_at", "ordinal"))
-    drawn = assign_moods(assign_scenarios(named, catalog, key, seed), key=key, seed=seed)
-    written = ask(drawn, model, TICKET_PROMPT, settings).filter("problem IS NULL")
-    return publish(encode_events(written.withColumnRenamed("output", "data")), target)

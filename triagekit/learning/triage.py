@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.learning.labels import predict_priority, predict_sentiment
+from triagekit.learning.features import PRIORITY_INPUTS
+from triagekit.learning.labels import predict_priority, predict_sentiment, train_priority, train_sentiment
 from triagekit.operators.events import ticket_field
 from triagekit.operators.records import attach
+from triagekit.operators.rows import latest_processing, spread
 from triagekit.operators.triage import reply_from_playbooks
-from triagekit.schemas import SCORE_COLUMNS
+from triagekit.schemas import PRIORITIES, SCORE_COLUMNS, SENTIMENTS
+from triagekit.session import run_together
+from triagekit.workspace import materialize
+
+
+def train_triage_models(warehouse: DataFrame, sentiment_model: str, priority_model: str) -> None:
+    """Learn sentiment and priority from the last row of every warehouse ticket, and save the two models."""
+    columns = dict.fromkeys(["description", "sentiment", *PRIORITY_INPUTS, "priority"])
+    tickets = spread(materialize(latest_processing(warehouse, *columns), "tickets"))
+    rated = tickets.filter(F.col("description").isNotNull() & F.col("sentiment").isin(*SENTIMENTS))
+    run_together(
+        warehouse.sparkSession,
+        lambda: train_sentiment(rated, sentiment_model),
+        lambda: train_priority(tickets.filter(F.col("priority").isin(*PRIORITIES)), priority_model),
+    )
 
 
 def enrich_by_learned_models(

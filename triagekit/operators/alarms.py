@@ -73,7 +73,7 @@ def alarm_timeline(counts: DataFrame, setting: AlarmSetting = DEFAULT_ALARM) ->
     )
 
 
-def alarm_notifications(periods: DataFrame) -> DataFrame:
+def alarm_notifications(periods: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One notification per given period, with an id that is the same in every run."""
     return periods.select(
         F.concat_ws("/", F.lit("alarm"), "workflow", iso_text("period_start")).alias("alert_id"),
@@ -84,6 +84,7 @@ def alarm_notifications(periods: DataFrame) -> DataFrame:
         F.col("period_start").alias("raised_at"),
         F.lit(ALARM_SUBJECT).alias("subject"),
         F.format_string("%d failed", "failures").alias("message"),
+        *keep,
     )
 
 

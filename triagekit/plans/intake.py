@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.encoding import decode_base64, decode_utf8
 from triagekit.inference.replay import replay_model, replay_settings
-from triagekit.jobs.events import backfill_alerts, generate_tickets, publish_tickets, split_records
+from triagekit.jobs.events import backfill_alerts, publish_tickets, split_records
+from triagekit.learning.triage import enrich_by_learned_models, train_triage_models
 from triagekit.operators.events import decode_records, flatten_events, is_submission
 from triagekit.operators.records import document_columns, with_flat_scores
 from triagekit.operators.rows import spread
 from triagekit.operators.triage import enrich_by_rules
-from triagekit.schemas import PROCESSED_TICKET
+from triagekit.schemas import PROCESSED_TICKET, SCORE_COLUMNS
 from triagekit.sources.datasets import read_table, table_location, table_stream
 from triagekit.sources.tables import AppendTable
-from triagekit.streaming.intake import IntakeStores, land_raw_records, redrive, triage_by_rules, triage_with_model
+from triagekit.streaming.intake import (
+    IntakeStores,
+    land_raw_records,
+    redrive,
+    run_intake,
+    triage_by_rules,
+    triage_with_model,
+)
 from triagekit.streaming.load import intake_and_load
 from triagekit.workspace import new_location
 
@@ -75,6 +83,23 @@ def ticket_triage_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticket_triage_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submission after live intake with models trained on the warehouse, beside the language model's priority."""
+    work = new_location(spark, "learned-triage")
+    models = {"sentiment_model": f"{work}/sentiment", "priority_model": f"{work}/priority"}
+    train_triage_models(read_table(spark, data_dir, "processed_tickets"), **models)
+    enrich = partial(enrich_by_learned_models, catalog=read_table(spark, data_dir, "issue_catalog"), **models)
+    stores = run_intake(spark, table_stream(data_dir, "ticket_stream"), f"{work}/store", f"{work}/state", enrich)
+    logged = ticket_triage_with_model(spark, data_dir).selectExpr("sequence_no", "priority AS logged_priority")
+    decisions = "sentiment", *SCORE_COLUMNS.values(), "priority", "response_text"
+    return (
+        stores.archive.read()
+        .join(stores.alerts.read().select("execution_id", "alert_id"), "execution_id", "left")
+        .selectExpr("execution_id AS sequence_no", "ticket_id", *decisions, "alert_id IS NOT NULL AS alerted")
+        .join(logged, "sequence_no", "left")
+    )
+
+
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that the model left unanswered, after the rules have answered them in its place."""
     enrich = partial(enrich_by_rules, catalog=read_table(spark, data_dir, "issue_catalog"))
@@ -106,15 +131,6 @@ def publish_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_events(decode_records(spread(records)).select("partition_key", text, "ticket"))
 
 
-def generate_ticket_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial tickets written by a model and published under new ids; here the model replays its logged tickets."""
-    calls, catalog = read_table(spark, data_dir, "model_calls"), read_table(spark, data_dir, "issue_catalog")
-    requests = calls.filter("task = 'ticket'").selectExpr("call_id", "called_at AS submitted_at")
-    model = replay_model(calls, "ticket", "call_id")
-    records = generate_tickets(requests, "call_id", catalog, model, new_location(spark, "generated"))
-    return flatten_events(decode_records(records).select("partition_key", "ticket"))
-
-
 def _replay_triage(spark: SparkSession, data_dir: str) -> IntakeStores:
     work = new_location(spark, "model-triage")
     model = replay_model(read_table(spark, data_dir, "model_calls"), "reply", "sequence_no")

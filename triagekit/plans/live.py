@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.sources.datasets import read_table, table_stream
-from triagekit.streaming import monitors, traffic
+from triagekit.streaming import monitors, notifications, traffic
 from triagekit.workspace import new_location
 
 
@@ -15,6 +15,13 @@ def failure_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarm.timeline().withColumnRenamed("period_start", "minute_start")
 
 
+def stream_notification_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live HIGH alert and every new failure episode's alarm, addressed to every subscriber."""
+    sources = table_stream(data_dir, "workflow_documents"), table_stream(data_dir, "workflow_runs")
+    lists = read_table(spark, data_dir, "subscriber_lists")
+    return notifications.deliver_notifications(spark, *sources, lists, *_locations(spark, "notifications")).read()
+
+
 def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow's estimated runs, failures and timeouts and its slowest run, hour by hour."""
     source = table_stream(data_dir, "workflow_runs")
