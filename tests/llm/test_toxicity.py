@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,16 +48,30 @@ def labelled_corpus(spark, size: int = 240):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 2), max_size=8),
+    st.dictionaries(st.text("abc", min_size=1, max_size=6), st.integers(0, 3), max_size=8),
     st.lists(st.text("abcd", max_size=8), max_size=20),
 )
 def test_the_automaton_agrees_with_computing_every_distance(terms, words):
     matcher = TermMatcher(terms)
     for word in words:
-        near = [(edit_distance(word, term), term) for term in terms if term[0] == word[:1]]
+        near = [(edit_distance(word, term), term) for term in terms if word]
         assert matcher.match(word) == min((pair for pair in near if pair[0] <= terms[pair[1]]), default=None)
 
 
+def test_a_single_term_is_found_wherever_its_edits_fall():
+    words = ["".join(letters) for size in range(1, 8) for letters in product("ab", repeat=size)]
+    for term, allowed in product(words[:62], range(4)):
+        matcher = TermMatcher({term: allowed})
+        for word in words:
+            distance = edit_distance(word, term)
+            assert matcher.match(word) == ((distance, term) if distance <= allowed else None), (term, allowed, word)
+
+
+def test_abuse_with_a_disguised_first_letter_is_caught():
+    for abuse in ("you 1diot", "you @sshole", "you $cumbag", "you xmoron"):
+        assert score(abuse) >= THRESHOLD, abuse
+
+
 def test_forgetting_states_changes_no_match(monkeypatch):
     monkeypatch.setattr(lexicon, "_STATE_LIMIT", 3)
     matcher = TermMatcher({"moron": 1})

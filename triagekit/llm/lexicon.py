@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 # Ends a term that is a stem, and so stands for every word that begins with it.
 ANY_ENDING = "*"
 
+# Labels the edge from a stem to its endings, and equals no letter.
+_REST = ""
 _DEAD, _START = 0, 1
 _STATE_LIMIT = 80_000
 
@@ -17,38 +20,75 @@ def allowed_edits(term: str) -> int:
 
 
 class TermMatcher:
-    """Matches words against all terms at once, each within its own number of ``edits`` after the first letter.
+    """Matches words against all terms at once, each within its own number of ``edits``, wherever they fall.
 
-    The first letter is seldom misspelled, and insisting on it keeps most of the trie out of every search.
-
-    A state of the automaton is the set of trie nodes that the letters so far can lead to, each with
-    the fewest insertions, deletions and substitutions that it takes. A branch is cut off once those
-    exceed what any term below it allows. States are built when first reached and then remembered, up
-    to a limit, so a word usually costs one lookup per letter whatever the size of the lexicon.
+    Edits near the root would keep most of a trie in every search. But a word has at most half of its
+    edits in the first half of a term, or else fewer than half in the second. It is therefore read once
+    from each end, strictly at first, and no match is lost. After Mihov and Schulz, "Fast Approximate
+    Search in Large Dictionaries" (2004).
     """
 
     def __init__(self, edits: Mapping[str, int]):
-        self._edits = dict(edits)
+        forward, backward = [], []
+        for term, allowed in edits.items():
+            if term.endswith(ANY_ENDING):
+                forward.append(_Path(term, [*term[:-1], _REST], allowed, 0, allowed))
+                continue
+            forward.append(_Path(term, term, allowed, len(term) // 2, allowed // 2))
+            if allowed:
+                backward.append(_Path(term, term[::-1], allowed, (len(term) - 1) // 2, (allowed - 1) // 2))
+        self._forward, self._backward = _Automaton(forward), _Automaton(backward)
+
+    def match(self, word: str) -> tuple[int, str] | None:
+        """The distance to the nearest term within its allowance, and that term; ties go by the alphabet.
+
+        An empty word matches nothing.
+        """
+        one, other = self._forward.nearest(word), self._backward.nearest(word[::-1])
+        return min(one, other) if one and other else one or other
+
+
+class _Path(NamedTuple):
+    """A term's way through a trie. Down to ``strict_depth``, only ``strict_edits`` of its ``edits`` may be spent."""
+
+    term: str
+    labels: Sequence[str]
+    edits: int
+    strict_depth: int
+    strict_edits: int
+
+
+class _Automaton:
+    """The Levenshtein automaton of a trie.
+
+    A state is the set of trie nodes that the letters so far can lead to, each with the fewest
+    insertions, deletions and substitutions that it takes. A branch is cut off once those exceed what
+    any term below it allows there. States are built when first reached and then remembered, up to a
+    limit, so a word usually costs one lookup per letter whatever the size of the lexicon.
+    """
+
+    def __init__(self, paths: Sequence[_Path]):
         self._children: list[dict[str, int]] = [{}]
-        self._allowance = [0]
+        self._allowance = [max((path.strict_edits for path in paths), default=0)]
+        self._edits = {path.term: path.edits for path in paths}
         self._terms: dict[int, str] = {}
         # The nodes below stems, which take any number of letters for free.
         self._endings: set[int] = set()
-        for term, allowed in edits.items():
-            node, is_stem = 0, term.endswith(ANY_ENDING)
-            for letter in [*term[:-1], ""] if is_stem else term:
-                node = self._children[node].setdefault(letter, len(self._children))
+        for path in paths:
+            node = 0
+            for depth, label in enumerate(path.labels, 1):
+                node = self._children[node].setdefault(label, len(self._children))
                 if node == len(self._children):
                     self._children.append({})
                     self._allowance.append(0)
+                allowed = path.strict_edits if depth <= path.strict_depth else path.edits
                 self._allowance[node] = max(self._allowance[node], allowed)
-            self._terms[node] = term
-            if is_stem:
-                self._endings.add(node)
+                if label == _REST:
+                    self._endings.add(node)
+            self._terms[node] = path.term
         self._forget_states()
 
-    def match(self, word: str) -> tuple[int, str] | None:
-        """The distance to the nearest term within its allowance, and that term; ties go by the alphabet."""
+    def nearest(self, word: str) -> tuple[int, str] | None:
         if len(self._moves) > _STATE_LIMIT:
             self._forget_states()
         state, moves = _START if word else _DEAD, self._moves
@@ -62,8 +102,6 @@ class TermMatcher:
         return self._nearest[state]
 
     def _step(self, state: int, letter: str) -> int:
-        if state == _START:
-            return self._state_of([(self._children[0][letter], 0)] if letter in self._children[0] else [])
         reached = []
         for node, edits in self._members[state]:
             reached.append((node, edits + (node not in self._endings)))
