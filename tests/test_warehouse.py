@@ -31,7 +31,7 @@ from triagekit.sources.archive import Archive
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import CatalogTable, JdbcTable
 from triagekit.streaming.bookmark import for_new_files
-from triagekit.streaming.load import NullPolicy, load_warehouse, retry_rejected
+from triagekit.streaming.load import TRACED_TICKET, NullPolicy, load_history, load_warehouse, retry_rejected
 
 
 @pytest.fixture
@@ -94,6 +94,26 @@ def test_a_late_file_of_a_rejected_batch_is_kept_with_it(spark, tmp_path, archiv
     assert state.rejected.read().count() == 4
 
 
+def test_the_history_tells_what_became_of_each_version_of_a_file(spark, tmp_path):
+    folder, target = tmp_path / "tickets", AppendTable(spark, tmp_path / "target", TRACED_TICKET)
+    load = partial(load_warehouse, spark, Archive(folder), target, tmp_path / "bookmark", NullPolicy.QUARANTINE)
+    write_file(folder / "ticket_A.json", archived("A", priority=None), at(0))
+    write_file(folder / "ticket_B.json", archived("B"), at(1))
+    write_file(folder / "ticket_C.json", archived("C"), at(2))
+    load()
+    write_file(folder / "ticket_A.json", archived("A"), at(60))
+    write_file(folder / "ticket_B.json", archived("B"), at(61))
+    with crashing("target/batch=job", after=True), pytest.raises(Crash):
+        load()
+    assert rows_of(load_history(load(), target), "ticket_id", "window_start", "rewritten", "outcome") == [
+        ("A", at(-60), False, "quarantined"),
+        ("A", at(60), True, "loaded"),
+        ("B", at(-60), False, "loaded"),
+        ("B", at(60), True, "loaded"),
+        ("C", at(-60), False, "loaded"),
+    ]
+
+
 def test_an_empty_file_spoils_its_batch(spark, tmp_path):
     write_file(tmp_path / "tickets/a/ticket_A.json", archived("A"), at(0))
     write_file(tmp_path / "tickets/b/ticket_B.json", "", at(1))

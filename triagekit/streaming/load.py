@@ -18,12 +18,13 @@ from triagekit.operators.records import cast_to_schema, legacy_projection, parse
 from triagekit.operators.rows import cached, spread
 from triagekit.schemas import ARCHIVE_FILE, LONG, PROCESSED_TICKET, TEXT, TIME, record
 from triagekit.session import run_together
-from triagekit.sources.archive import Archive
+from triagekit.sources.archive import FILE_VERSION, Archive
 from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable
 from triagekit.sources.warehouse import Warehouse
 from triagekit.streaming.bookmark import for_new_files
 from triagekit.streaming.intake import Enricher, IntakeStores, run_intake
+from triagekit.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,8 @@ LOAD_REPORT = record(
     null_cells=LONG,
     null_counts=MapType(TEXT, LONG),
 )
+# A target with these columns also keeps the version of the file that each row came from.
+TRACED_TICKET = record(FILE_VERSION, PROCESSED_TICKET)
 
 
 class NullPolicy(Enum):
@@ -107,6 +110,27 @@ def retry_rejected(
     return load_warehouse(state.spark, kept_aside, target, f"{state.location}/retry", policy, repair=repair)
 
 
+def load_history(state: LoadState, target: AppendTable) -> DataFrame:
+    """What became of every version of a file that the loads have read: its typed ticket and its ``outcome``.
+
+    ``target`` must have the columns of ``TRACED_TICKET``. ``rewritten`` tells that an older version of
+    the file was read before. Those files are found on the key columns alone.
+    """
+    refused = cast_to_schema(parse_tickets(state.rejected.read())).select(*TRACED_TICKET.names)
+    loaded = target.read().withColumn("outcome", F.lit("loaded"))
+    read = loaded.unionByName(refused.withColumn("outcome", F.lit("quarantined")))
+    versions = target.read().select(*FILE_VERSION.names).union(state.rejected.read().select(*FILE_VERSION.names))
+    spans = versions.groupBy("object_key").agg(F.min("modified_at").alias("first"), F.max("modified_at").alias("last"))
+    rewrites = materialize(spans.filter("first < last").drop("last"), "rewritten-files")
+    return with_load_window(lookup(read, rewrites, ["object_key"])).selectExpr(
+        "object_key AS archive_key",
+        "window_start",
+        "(modified_at > first) IS TRUE AS rewritten",
+        "outcome",
+        *PROCESSED_TICKET.names,
+    )
+
+
 def intake_and_load(
     spark: SparkSession, source: StreamSource, store: str, target: Warehouse, state: str, enrich: Enricher
 ) -> tuple[IntakeStores, LoadState]:
