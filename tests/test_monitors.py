@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.build import at, deliver, document, envelope, read_rows, stream_record, workflow_run
@@ -65,6 +67,29 @@ def test_result_in_pieces_is_the_result_of_the_whole(spark, tmp_path, awkward_da
     assert_matches_sql(run_in_pieces(job, spark, tmp_path, awkward_data, tables).read(), name, awkward_data)
 
 
+def test_resends_are_counted_without_reading_the_texts_of_other_batches(spark, tmp_path):
+    source = table_stream(tmp_path, "ticket_stream")
+    run = partial(traffic.track_first_submissions, spark, source, tmp_path / "result", tmp_path / "state")
+
+    def send(sequence_no: int, description: str):
+        deliver(tmp_path, "ticket_stream", [stream_record(sequence_no, envelope("A", description=description))])
+        return run()
+
+    send(1, "first")
+    send(2, "changed")
+    # Damage made up for the test: reading a description of the second batch now fails.
+    paths = list(tmp_path.glob("result/submissions/*/batch=*1/*.parquet"))
+    for path in paths:
+        table = pq.ParquetFile(path).read().drop_columns("description")
+        pq.write_table(table.append_column("description", pa.repeat(0.5, len(table))), path)
+        path.with_name(f".{path.name}.crc").unlink()
+    result = send(3, "first").read()
+    assert paths and rows_of(result, "sequence_no", "description", "resends", "changed_resends") == [(1, "first", 2, 1)]
+
+    deliver(tmp_path, "ticket_stream", [stream_record(4, "no submission")])
+    assert_same_rows(run().read(), result)
+
+
 def test_surges_in_pieces_are_the_surges_of_the_whole(spark, tmp_path, awkward_data):
     job = partial(traffic.track_product_surges, catalog=read_table(spark, awkward_data, "issue_catalog"))
     surges = run_in_pieces(job, spark, tmp_path, awkward_data, ["ticket_stream"])

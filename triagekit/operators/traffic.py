@@ -15,10 +15,18 @@ SURGE_SLIDE_SECONDS = 15 * MINUTE
 SURGE_RECORDS = 3
 
 
-def first_submissions(submissions: DataFrame) -> DataFrame:
-    """Each ticket's first record, with its number of ``resends`` and of those with another description."""
-    kept = F.struct("sequence_no", "arrived_at", "subject", "description")
-    wordings = submissions.groupBy("ticket_id", F.sha2("description", 256)).agg(
+def with_wording(submissions: DataFrame) -> DataFrame:
+    """Add ``wording``, a digest by which descriptions can be compared without reading them again."""
+    return submissions.withColumn("wording", F.unhex(F.sha2("description", 256)))
+
+
+def first_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
+    """``sequence_no`` and ``columns`` of each ticket's first record, and how many ``resends`` followed it.
+
+    ``changed_resends`` are those with another ``wording``; see :func:`with_wording`.
+    """
+    kept = F.struct("sequence_no", *columns)
+    wordings = submissions.groupBy("ticket_id", "wording").agg(
         F.count("*").alias("records"), F.min_by(kept, "sequence_no").alias("kept")
     )
     return (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from triagekit.functions.text import folded
 from triagekit.functions.times import time_literal
@@ -21,6 +22,7 @@ from triagekit.sources.streams import StreamSource
 from triagekit.sources.tables import AppendTable, KeyedTable
 from triagekit.streaming.ledger import Ledger, SubmissionLedger, accumulate, decoded_once
 from triagekit.streaming.runner import TimeSpan, run_batches
+from triagekit.workspace import materialize
 
 _SUBMISSION = record(ticket_id=TEXT, sequence_no=LONG, arrived_at=TIME, subject=TEXT, description=TEXT)
 _SESSION_BOUNDS = record(customer=TEXT, first_arrived_at=TIME, last_arrived_at=TIME)
@@ -41,18 +43,22 @@ def track_first_submissions(
     """Keep each ticket's first submission and count its resends, however late they come.
 
     Records are shelved by the day in their ticket id. All records of a ticket are thus on one shelf,
-    and a batch reads only the few shelves of its own tickets.
+    and a batch reads only the few shelves of its own tickets. It counts on their ids and digests, and
+    reads texts only from the batches that brought the first record of one of its tickets.
     """
-    seen = AppendTable(spark, f"{target}/submissions", record(_SUBMISSION, shelf=INT), "shelf")
+    seen = AppendTable(spark, f"{target}/submissions", record(_SUBMISSION, wording=BinaryType(), shelf=INT), "shelf")
     result = KeyedTable(spark, target, FIRST_SUBMISSION, ["ticket_id"])
 
     def handle(records: DataFrame, batch: str) -> None:
         with decoded_once(records, ["ticket_id", "subject", "description"]) as submissions:
-            touched = seen.append_new(submissions.withColumn("shelf", _shelf("ticket_id")), "sequence_no", batch)
-        if result.exists():
-            shelved = seen.read(seen.partitions(batch))
-            touched = lookup(shelved, touched.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
-        result.upsert(traffic.first_submissions(touched), batch)
+            filed = submissions.withColumn("shelf", _shelf("ticket_id"))
+            new = seen.append_new(filed, "sequence_no", batch, complete=traffic.with_wording)
+        shelved = seen.read(seen.partitions(batch), with_batch=True)
+        touched = lookup(shelved, new.select("ticket_id").distinct(), ["ticket_id"], "left_semi")
+        firsts = materialize(traffic.first_submissions(touched, "batch"), "first-records")
+        origins = [row.batch for row in firsts.select("batch").distinct().collect()]
+        texts = shelved.filter(F.col("batch").isin(origins)).drop("ticket_id", "batch")
+        result.upsert(texts.join(firsts, "sequence_no"), batch)
 
     run_batches(source.open(spark, STREAM_RECORD, state), handle, state, every)
     return result
