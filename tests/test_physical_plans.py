@@ -7,11 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from triagekit.operators.events import decode_records
 from triagekit.operators.grading import grade_tone
-from triagekit.operators.joins import BROADCAST_LIMIT_SETTING
-from triagekit.operators.rows import spread
+from triagekit.operators.joins import BROADCAST_LIMIT_SETTING, latest_with_few_repeats, split_by_keys
+from triagekit.operators.rows import latest, spread
 from triagekit.plans.registry import QUERIES
 from triagekit.sources.datasets import read_table
 
@@ -97,6 +97,21 @@ def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, awkward_data,
     assert_matches_sql(QUERIES[name](spark, str(awkward_data)), name, awkward_data)
 
 
+def test_rows_of_other_keys_are_set_apart_without_a_shuffle(spark):
+    rows = spark.range(10_000)
+    others, wanted = split_by_keys(rows, spark.range(0, 10_000, 100, numPartitions=1), ["id"])
+    assert "hashpartitioning(id" not in plan_of(others) and "SortMergeJoin" not in plan_of(others)
+    assert others.filter("id % 100 = 0").isEmpty()
+    assert 100 <= wanted.count() == 10_000 - others.count() < 105
+
+
+@pytest.mark.parametrize("mark_words", [1, 2**20])
+def test_keys_that_share_a_bit_keep_their_latest_rows(spark, monkeypatch, mark_words):
+    monkeypatch.setattr("triagekit.operators.joins.MARK_WORDS", mark_words)
+    rows = spark.range(500).selectExpr("nullif(id % 470, 0) AS key", "id AS time", "string(id) AS text")
+    assert_same_rows(latest_with_few_repeats(rows, ["key"], ["time"]), latest(rows, ["key"], ["time"]))
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "RoundRobin" in plan_of(spread(spark.range(100_000)))
     assert "RoundRobin" not in plan_of(spread(spark.range(10**10)))

@@ -12,7 +12,8 @@ from triagekit.jobs.warehouse import read_warehouse
 from triagekit.operators.alerts import ticket_alerts
 from triagekit.operators.events import accepted_submissions, decode_records, encode_events, ticket_data, ticket_field
 from triagekit.operators.failures import require_none, split_failures
-from triagekit.operators.rows import latest_processing, spread
+from triagekit.operators.joins import latest_with_few_repeats
+from triagekit.operators.rows import spread
 from triagekit.operators.triage import assess
 from triagekit.schemas import DEAD_LETTER, ENVELOPE, STREAM_RECORD, TEXT, record
 from triagekit.sources.tables import AppendTable, new_batch
@@ -82,5 +83,5 @@ def publish_to_kafka(events: DataFrame, topic: str, options: Mapping[str, str])
 
 def publish_tickets(spark: SparkSession, source: str, target: str, batch: str | None = None) -> DataFrame:
     """Publish each ticket's last row in the warehouse table at ``source``, for a replay or a migration."""
-    tickets = read_warehouse(spark, source)
-    return publish(encode_events(latest_processing(tickets, "submitted_at", ticket_data())), target, batch)
+    tickets = read_warehouse(spark, source).select("ticket_id", "processed_at", "submitted_at", ticket_data())
+    return publish(encode_events(latest_with_few_repeats(tickets, ["ticket_id"], ["processed_at"])), target, batch)

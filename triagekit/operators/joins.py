@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.columns import ColumnOrName
-from triagekit.operators.rows import stored_bytes
+from triagekit.operators.rows import latest, stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.triagekit.broadcastLimitBytes"
+# Keys are marked in a bitmap of so many 64-bit words, which bounds what is broadcast.
+MARK_WORDS = 2**20
+
 _DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 # Adaptive execution splits a part further if it is still too large for one task.
 _PARTS_PER_KEY = 256
@@ -35,6 +38,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not among ``keys``, and the others, without shuffling ``rows``.
+
+    Keys are compared by one bit of a bitmap, so the second part also gets the rows that share a marked
+    bit by chance: one in eight for eight million keys. The rows of one key always stay together.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {MARK_WORDS}) AS _word"), F.expr(f"1L << int({hashed} & 63)")
+    marks = keys.groupBy(word).agg(F.bit_or(bit).alias("_marks"))
+    probed = rows.select("*", word).join(F.broadcast(marks), "_word", "left")
+    marked = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.filter(~marked).select(*rows.columns), probed.filter(marked).select(*rows.columns)
+
+
+def latest_with_few_repeats(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``rows.latest`` for a stored table of wide rows in which most keys occur once.
+
+    The repeated keys are found on the key columns alone, and only their rows are sorted and shuffled.
+    The table is read three times, so it must give the same rows each time.
+    """
+    single, contested = split_by_keys(rows, rows.groupBy(*key).count().filter("count > 1"), key)
+    return single.unionByName(latest(contested, key, order_by))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``key`` in which null is a value like any other."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagekit.files import Folder
-from triagekit.operators.joins import fits_broadcast
+from triagekit.operators.joins import MARK_WORDS, fits_broadcast, split_by_keys
 from triagekit.operators.rows import empty_frame, latest, stored_bytes
 from triagekit.schemas import FLAG, INT, TEXT, record
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SNAPSHOT, _FOLDED = "snapshot", "folded"
-# Changed keys are marked in a bitmap of so many 64-bit words, which bounds what a read broadcasts.
-_MARK_WORDS = 2**20
 _VERSION = re.compile(r"v(\d{9})-(.+)")
 
 
@@ -272,7 +270,7 @@ class KeyedTable(SnapshotTable):
     def _fold_changes(self) -> None:
         live = self._live_versions()
         base, changes = self._scan(live[:1], self._stored), self._scan(live[1:], self._stored)
-        if stored_bytes(changes) >= stored_bytes(base) or changes.count() > 8 * _MARK_WORDS:
+        if stored_bytes(changes) >= stored_bytes(base) or changes.count() > 8 * MARK_WORDS:
             self.compact()
         else:
             self._publish(self._winners(changes), _FOLDED)
@@ -284,10 +282,5 @@ class KeyedTable(SnapshotTable):
         """Only the rows whose key hashes to the bit of a changed key are shuffled: these and a few others."""
         if fits_broadcast(base):
             return self._winners(base.unionByName(changes))
-        hashed = f"xxhash64({', '.join(self.key)})"
-        word, bit = F.expr(f"pmod({hashed} >> 6, {_MARK_WORDS}) AS _word"), F.expr(f"1L << int({hashed} & 63)")
-        marks = changes.groupBy(word).agg(F.bit_or(bit).alias("_marks"))
-        probed = base.select("*", word).join(F.broadcast(marks), "_word", "left")
-        marked = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
-        untouched, contested = (probed.filter(side).select(*base.columns) for side in (~marked, marked))
+        untouched, contested = split_by_keys(base, changes, self.key)
         return untouched.unionByName(self._winners(contested.unionByName(changes)))
