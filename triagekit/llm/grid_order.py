@@ -7,12 +7,15 @@ High-Dimensional Data" (2001).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 _LEAF_ROWS = 256
 
+_Box = tuple[np.ndarray, np.ndarray]
+
 
 def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the positions of those that have it and their directions in double precision."""
@@ -48,18 +51,27 @@ def join_intervals(
 
     The rows are in grid order, and ``left`` is either the same interval as ``right`` or lies before
     it. Intervals are halved until their bounding boxes are more than ``epsilon`` apart, or until they
-    are short enough to be multiplied.
+    are short enough to be multiplied. Single precision rules out the rows that fall short by more than
+    its rounding can explain, and double precision decides on the others.
     """
+    rough = directions.astype(np.float32)
+    doubtful = threshold - (directions.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    @cache
+    def box(start: int, stop: int) -> _Box:
+        return coordinates[start:stop].min(axis=0), coordinates[start:stop].max(axis=0)
+
     pending = [(left, right)] if _size(left) and _size(right) else []
     while pending:
         left, right = pending.pop()
-        if _gap(coordinates[left], coordinates[right]) > epsilon:
+        if _gap(box(left.start, left.stop), box(right.start, right.stop)) > epsilon:
             continue
         if max(_size(left), _size(right)) <= _LEAF_ROWS:
-            close = directions[left] @ directions[right].T >= threshold
-            if close.any():
-                first, second = np.nonzero(np.triu(close, 1) if left == right else close)
-                yield first + left.start, second + right.start
+            rows = left.start + np.flatnonzero((rough[right] @ rough[left].T).max(axis=0) >= doubtful)
+            if len(rows):
+                first, second = np.nonzero(directions[rows] @ directions[right].T >= threshold)
+                first, second = rows[first], second + right.start
+                yield first[first < second], second[first < second]
         elif left == right:
             lower, upper = _halves(left)
             pending += [(lower, lower), (lower, upper), (upper, upper)]
@@ -78,6 +90,7 @@ def _halves(interval: slice) -> tuple[slice, slice]:
     return slice(interval.start, middle), slice(middle, interval.stop)
 
 
-def _gap(left: np.ndarray, right: np.ndarray) -> float:
-    apart = np.maximum(left.min(axis=0) - right.max(axis=0), right.min(axis=0) - left.max(axis=0))
+def _gap(left: _Box, right: _Box) -> float:
+    (left_low, left_high), (right_low, right_high) = left, right
+    apart = np.maximum(left_low - right_high, right_low - left_high)
     return float(np.linalg.norm(apart.clip(min=0)))
