@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from triagekit.llm import embeddings
-from triagekit.llm.embeddings import embedding_groups
+from triagekit.llm.embeddings import BLOCK_VALUES, embedding_groups, rows_per_block
 from triagekit.llm.queries import embedding_near_duplicates
 
 
@@ -53,6 +53,14 @@ def test_distant_blocks_are_skipped_without_losing_a_link(spark, monkeypatch):
     assert compared[0] < (60 * 61 / 2) / 4
 
 
+def test_blocks_grow_with_the_table_until_they_fill_a_task():
+    assert rows_per_block(100, 64, cores=4) == 4096
+    assert rows_per_block(100_000, 64, cores=4) == 25_000
+    assert rows_per_block(1_000_000, 64, cores=400) == 25_000
+    for length in (64, 4096):
+        assert rows_per_block(10**10, length, cores=400) * length == BLOCK_VALUES
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [

@@ -24,22 +24,29 @@ from triagekit.operators.joins import join_spread
 from triagekit.workspace import materialize
 
 THRESHOLD = 0.9
+# A block holds at most so many components of vectors, 32 MiB in double precision.
+BLOCK_VALUES = 2**22
 
 _FAN_OUT = 16
+_FEWEST_BLOCK_ROWS, _MOST_BLOCK_ROWS = 2**12, 2**17
 # Keeps rounding in the projection from hiding a pair that lies exactly on the threshold.
 _SLACK = 1e-7
 _IS_USABLE = "(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) IS TRUE"
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = THRESHOLD, axes: int = 8, block_rows: int = 4096, axis_sample: int = 2048
+    vectors: DataFrame,
+    threshold: float = THRESHOLD,
+    axes: int = 8,
+    block_rows: int | None = None,
+    axis_sample: int = 2048,
 ) -> DataFrame:
     """Each row's ``vec_id``, its ``n_links`` to other rows and ``component_id``, the least id that links lead to.
 
     Rows link if the cosine of their ``embedding`` is ``threshold`` or more in double precision. The
     ``axes`` of the grid are fitted on at most ``axis_sample`` vectors, which affects only the speed.
-    A task holds two blocks of ``block_rows`` vectors, and returns counts and one link per vector
-    instead of pairs. Exact copies are compared once.
+    A task holds two blocks of ``block_rows`` vectors, by default :func:`rows_per_block`, and returns
+    counts and one link per vector instead of pairs. Exact copies are compared once.
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, link with nothing, and
     neither do vectors of different lengths. Repeated rows are all returned and link with each other.
@@ -48,12 +55,13 @@ def embedding_groups(
     rows = vectors.select("vec_id", "embedding")
     usable = rows.filter(_IS_USABLE).withColumn("node", digest("embedding"))
     distinct = materialize(usable.groupBy("node", "embedding").agg(F.count("*").alias("copies")), "vectors")
-    total = distinct.count()
+    total, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sample = bounded_sample(distinct, "node", total, axis_sample).select("embedding").toArrow()["embedding"]
     basis = principal_axes(sample.combine_chunks(), axes)
     epsilon = math.sqrt(max(0.0, 2 - 2 * threshold)) + _SLACK
 
-    blocks = max(1, math.ceil(total / block_rows))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(total / (block_rows or rows_per_block(total, longest or 1, cores))))
     ordered = _in_grid_order(distinct, basis, epsilon, max(1, math.ceil(total / blocks)))
     pairs = _close_blocks(ordered, blocks, axes, epsilon)
     found = materialize(_join_blocks(ordered, pairs, basis, threshold, epsilon), "vector-links")
@@ -67,6 +75,16 @@ def embedding_groups(
     return linked.unionByName(alone)
 
 
+def rows_per_block(total: int, length: int, cores: int) -> int:
+    """The largest block of vectors of ``length`` that fits a task and leaves each core two pairs of blocks.
+
+    A vector is shuffled once for every block near its own, so the shuffle shrinks as the blocks grow.
+    """
+    blocks = math.ceil(2 * math.sqrt(cores))
+    wanted = max(_FEWEST_BLOCK_ROWS, math.ceil(total / blocks))
+    return max(1, min(wanted, _MOST_BLOCK_ROWS, BLOCK_VALUES // length))
+
+
 def _in_grid_order(vectors: DataFrame, basis: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
     """Add the ``coordinates``, the ``rank`` in grid order and the ``block`` of consecutive ranks."""
 
