@@ -106,7 +106,8 @@ def test_rows_of_other_keys_are_set_apart_without_a_shuffle(spark):
 
 
 @pytest.mark.parametrize("mark_words", [1, 2**20])
-def test_keys_that_share_a_bit_keep_their_latest_rows(spark, monkeypatch, mark_words):
+def test_keys_that_share_a_bit_keep_their_latest_rows(spark, monkeypatch, setting, mark_words):
+    setting(BROADCAST_LIMIT_SETTING, 0)
     monkeypatch.setattr("triagekit.operators.joins.MARK_WORDS", mark_words)
     rows = spark.range(500).selectExpr("nullif(id % 470, 0) AS key", "id AS time", "string(id) AS text")
     assert_same_rows(latest_with_few_repeats(rows, ["key"], ["time"]), latest(rows, ["key"], ["time"]))

@@ -56,8 +56,10 @@ def latest_with_few_repeats(rows: DataFrame, key: Sequence[str], order_by: Seque
     """``rows.latest`` for a stored table of wide rows in which most keys occur once.
 
     The repeated keys are found on the key columns alone, and only their rows are sorted and shuffled.
-    The table is read three times, so it must give the same rows each time.
+    That takes three reads, which must give the same rows. A small table is cheaper to shuffle whole.
     """
+    if fits_broadcast(rows):
+        return latest(rows, key, order_by)
     single, contested = split_by_keys(rows, rows.groupBy(*key).count().filter("count > 1"), key)
     return single.unionByName(latest(contested, key, order_by))
 
