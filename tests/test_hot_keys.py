@@ -34,30 +34,39 @@ def runs_by_key(ordered: list[tuple]) -> dict[str, list[list[tuple]]]:
     return {key: [list(run) for _, run in groupby(own, lambda row: row[3])] for key, own in by_key}
 
 
-@pytest.mark.parametrize("slot_seconds", [60, 1800, 10**6])
-def test_value_runs(spark, slot_seconds):
+@pytest.mark.parametrize("ranges", [1, 7, 60])
+def test_value_runs(spark, ranges):
     given, expected = events(1, [True, True, True, False, None]), []
     for key, runs in runs_by_key(given).items():
         starts = [run[0][1] for run in runs] + [None]
         expected += [(key, no + 1, run[0][3], starts[no], starts[no + 1], len(run)) for no, run in enumerate(runs)]
     assert_same_rows(
-        sequences.value_runs(frame(spark, EVENT, given), "key", "time", "value", ["tie"], slot_seconds), expected
+        sequences.value_runs(frame(spark, EVENT, given), "key", "time", "value", ["tie"], ranges), expected
     )
 
 
-@pytest.mark.parametrize("slot_seconds", [60, 1800, 10**6])
-def test_streak_summary(spark, slot_seconds):
+@pytest.mark.parametrize("ranges", [1, 7, 60])
+def test_streak_summary(spark, ranges):
     given, expected = [("calm", at(), 0, False), *events(2, [True] * 5 + [False])], []
     for key, runs in runs_by_key(given).items():
         longest = max((run for run in runs if run[0][3]), key=len, default=[])
         current = len(runs[-1]) if runs[-1][0][3] else 0
         expected.append((key, sum(map(len, runs)), len(longest), longest[0][1] if longest else None, current))
-    found = sequences.streak_summary(frame(spark, EVENT, given), "key", "time", "value", ["tie"], slot_seconds)
+    found = sequences.streak_summary(frame(spark, EVENT, given), "key", "time", "value", ["tie"], ranges)
     assert_same_rows(found, expected)
 
 
+def test_a_key_that_is_hot_at_one_instant_spans_many_ranges(spark):
+    given = spark.range(6000).selectExpr("if(id % 3 = 0, 3000, id) AS key", "0 AS time", "id AS tie")
+    ranged = rows_of(sequences.in_ranges(given, ["key", "time", "tie"], 12), "key", "tie", "_range")
+    numbers = [number for *_, number in sorted(ranged)]
+    assert len(numbers) == 6000 and numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 1000
+
+
+@pytest.mark.parametrize("ranges", [1, 60])
 @pytest.mark.parametrize("inclusive", [False, True])
-def test_next_event(spark, inclusive):
+def test_next_event(spark, inclusive, ranges):
     probes, marks = [*events(3, [True]), (None, at(), 0, True)], [*events(4, [True], 40), (None, at(999), 0, True)]
 
     def following(key, time):
@@ -65,7 +74,7 @@ def test_next_event(spark, inclusive):
         return min(later, default=None)
 
     found = sequences.with_next_event(
-        frame(spark, EVENT, probes), frame(spark, EVENT, marks), "key", "time", "next", inclusive
+        frame(spark, EVENT, probes), frame(spark, EVENT, marks), "key", "time", "next", inclusive, ranges
     )
     assert_same_rows(found, [(*probe, following(*probe[:2])) for probe in probes])
 
@@ -141,6 +150,17 @@ def test_lookup_gives_the_same_rows_when_the_table_is_too_large_to_broadcast(spa
     assert_same_rows(joins.lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("size_limit", [0, 2**20])
+def test_tiles_give_each_pair_once_whichever_side_is_crowded(spark, setting, size_limit):
+    setting(joins.BROADCAST_LIMIT_SETTING, size_limit)
+    sizes = {"both": (40, 25), "left": (30, 1), "right": (2, 30), "lonely": (30, 0), "calm": (3, 2), None: (20, 20)}
+    left, right = (
+        frame(spark, f"key string, {name} int", [(key, n // 2) for key in sizes for n in range(sizes[key][side])])
+        for side, name in enumerate(["one", "other"])
+    )
+    assert_same_rows(joins.join_in_tiles(left, right, ["key"], "one", "other", 8), left.join(right, "key"))
+
+
 @pytest.mark.parametrize("size_limit", [0, 2**20])
 def test_group_totals(spark, setting, size_limit):
     setting(joins.BROADCAST_LIMIT_SETTING, size_limit)

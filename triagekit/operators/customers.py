@@ -13,18 +13,18 @@ from triagekit.operators.graphs import connected_components
 from triagekit.operators.joins import with_group_totals
 from triagekit.operators.records import document_columns
 from triagekit.operators.rows import latest_processing
-from triagekit.operators.sequences import SLOT_SECONDS, streak_summary, widen_to_sessions
+from triagekit.operators.sequences import streak_summary, widen_to_sessions
 from triagekit.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 SESSION = ("customer", "first_arrived_at", "last_arrived_at")
 
 
-def at_risk_customers(tickets: DataFrame, at_least: int = 3, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def at_risk_customers(tickets: DataFrame, at_least: int = 3) -> DataFrame:
     """Customers who sent ``at_least`` NEGATIVE tickets in a row, with their longest and current streak."""
     negative = is_true(F.col("sentiment") == "NEGATIVE").alias("negative")
     moods = latest_processing(tickets, "submitted_at", _customer(), negative).filter("customer IS NOT NULL")
-    summary = streak_summary(moods, "customer", "submitted_at", "negative", ["ticket_id"], slot_seconds)
+    summary = streak_summary(moods, "customer", "submitted_at", "negative", ["ticket_id"])
     return summary.withColumnRenamed("rows", "tickets").filter(F.col("longest_streak") >= at_least)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.files import Folder
-from triagekit.operators.joins import with_group_totals
+from triagekit.operators.joins import join_spread, with_group_totals
 from triagekit.workspace import new_location, write_and_reread
 
 
@@ -20,12 +20,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     """Add to the ``node``, ``parent`` links of a forest each node's ``root`` and ``depth``.
 
     Pointer jumping: a node takes over its ancestor's ancestor, which doubles its reach per pass.
-    Both sides of the join are plain scans, which lets Spark split a much-cited ancestor.
+    The descendants of a much-cited ancestor are split among many tasks.
     """
 
     def jump(state: DataFrame) -> DataFrame:
         above = state.selectExpr("node AS root", "root AS further", "depth AS more", "settled AS further_settled")
-        moved = state.filter("NOT settled").join(above, "root", "left")
+        moved = join_spread(state.filter("NOT settled"), above, ["root"], "node")
         return state.filter("settled").unionByName(
             moved.selectExpr(
                 "node",
@@ -53,7 +53,7 @@ def follow_paths(steps: DataFrame) -> DataFrame:
         alive = state.join(marks, "node", "left").filter("reached OR marked IS NOT NULL")
         alive = alive.selectExpr("node", "next", "reached OR marked IS TRUE AS reached")
         onward = state.selectExpr("node AS next", "next AS further")
-        moved = alive.join(onward, "next").selectExpr("node", "further AS next", "reached")
+        moved = join_spread(alive, onward, ["next"], "node", "inner").selectExpr("node", "further AS next", "reached")
         return alive.filter("next IS NULL").unionByName(moved)
 
     def finished(state: DataFrame) -> bool:

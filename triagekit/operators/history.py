@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.tickets import cited_ticket
 from triagekit.functions.times import day_of, micros_between
 from triagekit.operators.graphs import find_roots
-from triagekit.operators.joins import join_null_safe, with_group_totals
+from triagekit.operators.joins import join_null_safe, join_spread, with_group_totals
 from triagekit.operators.quantiles import exact_percentiles
 from triagekit.operators.rows import earliest, latest_processing
 from triagekit.operators.sequences import value_runs
@@ -64,7 +64,7 @@ def follow_up_chains(tickets: DataFrame) -> DataFrame:
     nodes = materialize(latest_processing(tickets, "submitted_at", citation).drop("processed_at"), "citations")
     cited = nodes.selectExpr("ticket_id AS parent", "submitted_at AS parent_submitted_at")
     links = (
-        nodes.join(cited, "parent")
+        join_spread(nodes, cited, ["parent"], "ticket_id", "inner")
         .filter("parent_submitted_at < submitted_at")
         .selectExpr("ticket_id AS node", "parent")
     )

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.columns import ColumnOrName
 from triagekit.operators.rows import latest, stored_bytes
+from triagekit.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.triagekit.broadcastLimitBytes"
 # Keys are marked in a bitmap of so many 64-bit words, which bounds what is broadcast.
 MARK_WORDS = 2**20
+# About so many rows of a key from each side meet in one tile of a many-to-many join.
+TILE_ROWS = 4096
 
 _DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 # Adaptive execution splits a part further if it is still too large for one task.
@@ -83,6 +86,32 @@ def join_spread(rows: DataFrame, facts: DataFrame, key: Sequence[str], spread_by
     return salted.join(copies, part, how).drop("_salt")
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_by: str, right_by: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join in which a key may have many rows on either side or on both.
+
+    A side with more than ``tile_rows`` rows of a key is cut into parts by the hash of ``left_by`` or
+    ``right_by``, and each part meets each part of the other side under a join key of its own. The rows
+    of other keys are not copied. Counting takes a first pass over the key columns.
+    """
+    left, right = left.dropna(subset=list(key)), right.dropna(subset=list(key))
+    sides = left.selectExpr(*key, "true AS _left").union(right.selectExpr(*key, "false AS _left"))
+    parts = sides.groupBy(*key).agg(
+        F.ceil(F.count_if("_left") / tile_rows).alias("_across"),
+        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_down"),
+    )
+    grids = materialize(parts.filter("_across > 1 OR _down > 1"), "tiles")
+
+    def dealt(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, grids, key).fillna(1, [own, other]).filter(F.col(other) > 0)
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(spread_by), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    across, down = dealt(left, left_by, "_across", "_down"), dealt(right, right_by, "_down", "_across")
+    return across.join(down, [*key, "_across", "_down"]).drop("_across", "_down")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: Sequence[str],

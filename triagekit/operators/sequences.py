@@ -1,7 +1,8 @@
 """Order-dependent work per key that never sorts a key's rows in one task.
 
-A key's timeline is cut into short slots. Rows are ordered only within their slot; what passes from
-slot to slot is worked out on one summary row per slot, and the calendar bounds those.
+The rows are cut into ranges of about equal size in the order of key and time, so a busy key spans many
+of them even if its rows share one instant. Rows are ordered only within their range; what passes from
+range to range is worked out on one summary row per key and range.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triagekit.functions.columns import ColumnOrName, is_true
 from triagekit.functions.times import MINUTE, add_seconds, slot_of
+from triagekit.workspace import materialize
 
 SLOT_SECONDS = 15 * MINUTE
 _SLOTS_PER_ARRAY = 4096
@@ -25,30 +27,39 @@ def with_each_slot(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, nam
     return pages.withColumn(name, F.explode(F.sequence("_page", page_end))).drop("_page")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
+    """Add ``_range``, a number that never falls along ``order`` and that about equally many rows share.
+
+    There are as many ranges as shuffle partitions unless ``ranges`` says otherwise. Their bounds come
+    from a sample, so the rows are stored, and every later read sees the same numbers.
+    """
+    ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+
+
 def value_runs(
-    rows: DataFrame, key: str, time: str, value: str, ties: Sequence[str] = (), slot_seconds: int = SLOT_SECONDS
+    rows: DataFrame, key: str, time: str, value: str, ties: Sequence[str] = (), ranges: int | None = None
 ) -> DataFrame:
     """The maximal runs of equal ``value`` in each non-null key's rows, ordered by ``time`` and ``ties``.
 
     Returns ``key``, ``run_no`` (from 1), ``value``, ``started_at``, ``next_started_at`` (null for
     the last run) and ``length``. Null values are equal to each other.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.lag(F.struct(value)).over(Window.partitionBy(key, "_slot").orderBy(time, *ties))
+    in_range = Window.partitionBy(key, "_range").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag(F.struct(value)).over(Window.partitionBy(key, "_range").orderBy(time, *ties))
     pieces = (
-        rows.withColumn("_slot", slot_of(time, slot_seconds))
-        .filter(f"{key} IS NOT NULL AND _slot IS NOT NULL")
+        in_ranges(rows.select(key, time, *ties, value).dropna(subset=[key, time]), [key, time, *ties], ranges)
         .withColumn("_opens", ~F.struct(value).eqNullSafe(before))
-        .withColumn("_piece", F.count_if("_opens").over(in_slot))
-        .groupBy(key, "_slot", "_piece", value)
+        .withColumn("_piece", F.count_if("_opens").over(in_range))
+        .groupBy(key, "_range", "_piece", value)
         .agg(F.min(time).alias("started_at"), F.count("*").alias("length"))
-        .withColumn("_next", F.lead("started_at").over(Window.partitionBy(key, "_slot").orderBy("_piece")))
+        .withColumn("_next", F.lead("started_at").over(Window.partitionBy(key, "_range").orderBy("_piece")))
     )
 
-    across = Window.partitionBy(key).orderBy("_slot")
+    across = Window.partitionBy(key).orderBy("_range")
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
-    slots = (
-        pieces.groupBy(key, "_slot")
+    summaries = (
+        pieces.groupBy(key, "_range")
         .agg(
             F.max("_piece").alias("_pieces"),
             F.min("started_at").alias("_start"),
@@ -58,41 +69,41 @@ def value_runs(
         .withColumn("_new_runs", F.col("_pieces") - continues.cast("long"))
         .select(
             key,
-            "_slot",
+            "_range",
             (F.sum("_new_runs").over(across) - F.col("_pieces")).alias("_offset"),
-            F.lead("_start").over(across).alias("_next_slot"),
+            F.lead("_start").over(across).alias("_next_range"),
         )
     )
 
-    following = F.coalesce("_next", "_next_slot")
+    following = F.coalesce("_next", "_next_range")
     return (
-        pieces.join(slots, [key, "_slot"])
+        pieces.join(summaries, [key, "_range"])
         .groupBy(key, (F.col("_offset") + F.col("_piece")).alias("run_no"), value)
         .agg(
             F.min("started_at").alias("started_at"),
-            F.max_by(following, "_slot").alias("next_started_at"),
+            F.max_by(following, "_range").alias("next_started_at"),
             F.sum("length").alias("length"),
         )
     )
 
 
 def streak_summary(
-    rows: DataFrame, key: str, time: str, flag: str, ties: Sequence[str] = (), slot_seconds: int = SLOT_SECONDS
+    rows: DataFrame, key: str, time: str, flag: str, ties: Sequence[str] = (), ranges: int | None = None
 ) -> DataFrame:
     """Per key, the streaks of consecutive rows whose non-null ``flag`` is true.
 
     Returns ``key``, ``rows``, ``longest_streak``, the ``streak_started_at`` of the earliest that long,
-    and the ``current_streak`` that holds the last row. Of a slot's streaks only three can matter: the
+    and the ``current_streak`` that holds the last row. Of a range's streaks only three can matter: the
     one it opens with, its longest, and the one it closes with.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy(key, "_range").orderBy(time, *ties).rowsBetween(Window.unboundedPreceding, 0)
     streak = F.struct(F.count_if(flag).alias("length"), F.min(F.when(F.col(flag), F.col(time))).alias("start"))
-    slots = (
-        rows.withColumn("_slot", slot_of(time, slot_seconds))
-        .withColumn("breaks", F.count_if(~F.col(flag)).over(in_slot))
-        .groupBy(key, "_slot", "breaks")
+    summaries = (
+        in_ranges(rows.select(key, time, *ties, flag), [key, time, *ties], ranges)
+        .withColumn("breaks", F.count_if(~F.col(flag)).over(in_range))
+        .groupBy(key, "_range", "breaks")
         .agg(F.count("*").alias("rows"), streak.alias("streak"))
-        .groupBy(key, "_slot")
+        .groupBy(key, "_range")
         .agg(
             F.sum("rows").alias("rows"),
             F.expr("max(breaks) > 0 AS broken"),
@@ -101,11 +112,11 @@ def streak_summary(
             F.expr("max_by(streak, breaks) AS closing"),
         )
     )
-    # A slot's closing streak gets the same number as the openings that continue it.
-    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    # A range's closing streak gets the same number as the openings that continue it.
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     pieces = "stack(3, 0, opening, rows, 1, longest, 0L, 2, closing, 0L) AS (place, streak, rows)"
     return (
-        slots.withColumn("first_no", 2 * F.count_if("broken").over(earlier))
+        summaries.withColumn("first_no", 2 * F.count_if("broken").over(earlier))
         .selectExpr(key, "first_no", "broken", pieces)
         .filter("broken OR place = 0")
         .groupBy(key, F.expr("first_no + place AS streak_no"))
@@ -131,31 +142,32 @@ def with_next_event(
     time: str,
     name: str,
     inclusive: bool = False,
-    slot_seconds: int = SLOT_SECONDS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """A forward as-of join: give each probe, as ``name``, the ``time`` of its key's next event.
 
     An event at the probe's own time counts only if ``inclusive``. Null is a key of its own.
     """
-    marks = (
-        probes.withColumn("_probe", F.lit(True))
-        .unionByName(events.selectExpr(key, time, f"{time} AS _event", "false AS _probe"), allowMissingColumns=True)
-        .withColumn("_slot", slot_of(time, slot_seconds))
+    marks = probes.withColumn("_probe", F.lit(True)).unionByName(
+        events.selectExpr(key, time, f"{time} AS _event", "false AS _probe"), allowMissingColumns=True
     )
+    # At one instant, the events come after the probes exactly if they count for them.
+    comes_last = F.col("_probe") != inclusive
+    marks = in_ranges(marks, [key, time, comes_last, F.xxhash64(*probes.columns)], ranges)
 
-    # Each slot with probes gets one extra event: the first that comes after the slot.
-    later = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    # Each range with probes gets one extra event: the first that comes after the range.
+    later = Window.partitionBy(key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        marks.groupBy(key, "_slot")
+        marks.groupBy(key, "_range")
         .agg(F.min("_event").alias("_first"), F.bool_or("_probe").alias("_probed"))
         .withColumn("_event", F.min("_first").over(later))
         .filter("_probed AND _event IS NOT NULL")
-        .selectExpr(key, "_slot", "_event", f"_event AS {time}", "false AS _probe")
+        .selectExpr(key, "_range", "_event", f"_event AS {time}", "false AS _probe")
     )
 
     backwards = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.desc(time), F.asc("_probe") if inclusive else F.desc("_probe"))
+        Window.partitionBy(key, "_range")
+        .orderBy(F.desc(time), comes_last.desc())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.times import MICROS, MINUTE, add_seconds, micros_between, slot_of
+from triagekit.operators.joins import join_in_tiles
 from triagekit.operators.sequences import with_next_event
 
 PICKUP_SECONDS = 10 * MINUTE
@@ -62,21 +63,24 @@ def match_outcomes(
 ) -> DataFrame:
     """Pair each submission with the runs of its ticket that started within the time limit.
 
-    The time slot is part of the join key, so a much-repeated ticket is compared only with itself nearby.
+    The time slot is part of the join key, so a much-repeated ticket is compared only with itself nearby,
+    and a crowded slot is cut into tiles. ``how`` is inner, or left to keep the submissions without a run.
     """
     slot = slot_of("started_at", within_seconds)
     candidates = runs.select(
-        F.col("ticket_id").alias("run_ticket"),
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        "run_id",
-        "status",
-        "started_at",
-        "finished_at",
+        "ticket_id", F.explode(F.array(slot - 1, slot)).alias("slot"), "run_id", "status", "started_at", "finished_at"
+    )
+    arrivals = submissions.select(
+        "ticket_id", slot_of("arrived_at", within_seconds).alias("slot"), "sequence_no", "arrived_at"
     )
-    matches = [
-        F.col("ticket_id") == F.col("run_ticket"),
-        slot_of("arrived_at", within_seconds) == F.col("slot"),
-        F.col("started_at").between(F.col("arrived_at"), add_seconds("arrived_at", within_seconds)),
-    ]
     elapsed = micros_between("arrived_at", "finished_at").alias("elapsed_us")
-    return submissions.join(candidates, matches, how).select("sequence_no", "run_id", "ticket_id", "status", elapsed)
+    matched = (
+        join_in_tiles(arrivals, candidates, ["ticket_id", "slot"], "sequence_no", "run_id")
+        .filter(F.col("started_at").between(F.col("arrived_at"), add_seconds("arrived_at", within_seconds)))
+        .select("sequence_no", "run_id", "ticket_id", "status", elapsed)
+    )
+    if how == "inner":
+        return matched
+    picked_up = matched.select("sequence_no").distinct()
+    unmatched = submissions.select("sequence_no", "ticket_id").join(picked_up, "sequence_no", "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
