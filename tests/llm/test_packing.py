@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, sample_texts, with_clashing_columns
+from tests.llm.corpus import UNUSUAL_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
-from triagekit.llm.packing import optimal_boundaries, pack_documents, pack_lengths
+from triagekit.llm.packing import optimal_boundaries, pack_documents, pack_lengths, padded_batches
 from triagekit.llm.queries import length_bucket_batches
 from triagekit.llm.tokens import library_encoder, tokenizer_file
 
@@ -79,6 +79,23 @@ def test_odd_rows_are_all_accounted_for(spark):
     assert pack_documents(docs.limit(0), encoder).count() == 0
 
 
+def test_padded_batches_hold_the_planned_sequences_with_their_ids(spark):
+    tokenizer, encoder = Tokenizer.from_file(str(tokenizer_file())), library_encoder(spark, tokenizer_file())
+    texts = dict(enumerate([*UNUSUAL_TEXTS, *(prose(words, words) for words in range(1, 40)), prose(0, 3000)]))
+    texts[None] = "no id"
+    docs = with_clashing_columns(documents(spark, [*texts.items(), (20, texts[20])]))
+    held = []
+    for batch in padded_batches(docs, encoder, -1, max_length=64, buckets=4, token_budget=256).collect():
+        sequences = zip(batch.doc_ids, batch.pieces, batch.lengths, batch.input_ids, strict=True)
+        for slot, (doc_id, piece, length, ids) in enumerate(sequences):
+            own = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids[64 * piece : 64 * (piece + 1)]
+            assert ids == own + [-1] * (batch.bucket_length - len(own))
+            held.append((doc_id, piece, length, batch.batch_id, slot))
+    planned = pack_documents(docs, encoder, 64, 4, 256).filter("n_tokens > 0")
+    assert_same_rows(planned.select("doc_id", "piece", "n_tokens", "batch_id", "slot"), held)
+    assert padded_batches(docs.limit(0), encoder, -1).count() == 0
+
+
 def test_a_budget_below_one_sequence_is_refused(spark):
     with pytest.raises(ValueError):
         pack_lengths(spark.createDataFrame([], "doc_id long, n_tokens int"), max_length=10, token_budget=9)

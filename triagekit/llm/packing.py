@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.llm.tokens import Encoder, token_count
+from triagekit.llm.tokens import Encoder, token_count, token_ids
 from triagekit.workspace import materialize
 
 MAX_LENGTH = 4096
@@ -31,6 +31,41 @@ def pack_documents(
     return pack_lengths(lengths, max_length, buckets, token_budget)
 
 
+def padded_batches(
+    docs: DataFrame,
+    encoder: Encoder,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """The batches of :func:`pack_documents` with their token ids, one row each, as a trainer takes them.
+
+    ``input_ids`` has one array per slot, filled up with ``pad_id`` to the ``bucket_length``, and
+    ``doc_ids``, ``pieces`` and ``lengths`` say what each holds. Every text is encoded once, and no row
+    has more than ``token_budget`` ids. Null and empty texts have no tokens and are in no batch. Long
+    texts, repeated rows and rows without an id are treated as in :func:`pack_lengths`.
+    """
+    _require_room(max_length, buckets, token_budget)
+    cut = f"""transform(sequence(0L, greatest(size(ids) - 1, 0) div {max_length}),
+        piece -> struct(piece, slice(ids, int(piece * {max_length} + 1), {max_length})))"""
+    pieces = docs.select("doc_id", token_ids("text", encoder).alias("ids")).selectExpr(
+        "doc_id", f"inline({cut}) AS (piece, ids)"
+    )
+    stored = materialize(pieces.withColumn("n_tokens", F.size("ids").cast("long")), "sequences")
+    placed = _in_batches(stored.filter("n_tokens > 0"), max_length, buckets, token_budget)
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "piece", "n_tokens", "ids"))).alias("slots")
+    padded = f"transform(slots.ids, ids -> concat(ids, array_repeat({pad_id}, int(bucket_length - size(ids)))))"
+    return placed.groupBy("batch_id", "bucket_length").agg(slots).selectExpr(
+        "batch_id",
+        "bucket_length",
+        "slots.doc_id AS doc_ids",
+        "slots.piece AS pieces",
+        "slots.n_tokens AS lengths",
+        f"{padded} AS input_ids",
+    )
+
+
 def pack_lengths(
     lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET
 ) -> DataFrame:
@@ -45,29 +80,9 @@ def pack_lengths(
     A document with null or no tokens gets one row without bucket or batch. Repeated rows and rows
     without an id are packed like any other, each in a slot of its own.
     """
-    if not 1 <= max_length <= token_budget or buckets < 1:
-        raise ValueError("there must be a bucket, and the token budget must hold a sequence of the greatest length")
+    _require_room(max_length, buckets, token_budget)
     sequences = _sequences(lengths, max_length)
-    filled = sequences.filter("n_tokens > 0")
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    limits = optimal_boundaries(histogram, buckets) or [max_length]
-
-    sizes = [sum(histogram.get(n, 0) for n in range(low + 1, high + 1)) for low, high in pairwise([0, *limits])]
-    per_batch = [token_budget // limit for limit in limits]
-    first_batch = list(accumulate((-(-size // rows) for size, rows in zip(sizes, per_batch, strict=True)), initial=0))
-    bucket = sum(((F.col("n_tokens") > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-
-    def of_bucket(values: list[int]) -> Column:
-        return F.lit(values).cast("array<long>")[F.col("bucket")]
-
-    ranked = _with_rank(filled.withColumn("bucket", bucket)).withColumn("per_batch", of_bucket(per_batch))
-    batched = ranked.select(
-        *sequences.columns,
-        of_bucket(limits).alias("bucket_length"),
-        (of_bucket(limits) - F.col("n_tokens")).alias("padding"),
-        (of_bucket(first_batch) + F.expr("rank div per_batch")).alias("batch_id"),
-        F.expr("rank % per_batch AS slot"),
-    )
+    batched = _in_batches(sequences.filter("n_tokens > 0"), max_length, buckets, token_budget)
     return batched.unionByName(sequences.filter("n_tokens = 0"), allowMissingColumns=True)
 
 
@@ -96,6 +111,34 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return limits[::-1]
 
 
+def _require_room(max_length: int, buckets: int, token_budget: int) -> None:
+    if not 1 <= max_length <= token_budget or buckets < 1:
+        raise ValueError("there must be a bucket, and the token budget must hold a sequence of the greatest length")
+
+
+def _in_batches(sequences: DataFrame, max_length: int, buckets: int, token_budget: int) -> DataFrame:
+    """Add ``bucket_length``, ``padding``, ``batch_id`` and ``slot``. The histogram has at most ``max_length`` rows."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    limits = optimal_boundaries(histogram, buckets) or [max_length]
+
+    sizes = [sum(histogram.get(n, 0) for n in range(low + 1, high + 1)) for low, high in pairwise([0, *limits])]
+    per_batch = [token_budget // limit for limit in limits]
+    first_batch = list(accumulate((-(-size // rows) for size, rows in zip(sizes, per_batch, strict=True)), initial=0))
+    bucket = sum(((F.col("n_tokens") > limit).cast("int") for limit in limits[:-1]), F.lit(0))
+
+    def of_bucket(values: list[int]) -> Column:
+        return F.lit(values).cast("array<long>")[F.col("bucket")]
+
+    ranked = _with_rank(sequences.withColumn("bucket", bucket)).withColumn("per_batch", of_bucket(per_batch))
+    return ranked.select(
+        *sequences.columns,
+        of_bucket(limits).alias("bucket_length"),
+        (of_bucket(limits) - F.col("n_tokens")).alias("padding"),
+        (of_bucket(first_batch) + F.expr("rank div per_batch")).alias("batch_id"),
+        F.expr("rank % per_batch AS slot"),
+    )
+
+
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     whole = lengths.select("doc_id", F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total"))
     pieces = whole.withColumn("piece", F.expr(f"explode(sequence(0L, greatest(total - 1, 0) div {max_length}))"))
@@ -112,5 +155,5 @@ def _with_rank(sequences: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     # At most one row per bucket and lane, whatever the number of sequences.
     offsets = F.broadcast(laned.groupBy("bucket", "lane").count().select("bucket", "lane", before.alias("before")))
-    in_lane = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("draw", "doc_id", "piece"))
+    in_lane = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("draw", *sequences.columns))
     return laned.join(offsets, ["bucket", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
