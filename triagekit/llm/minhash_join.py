@@ -18,7 +18,7 @@ from triagekit.llm.frames import DIGEST_TYPE, digest
 from triagekit.llm.groups import Forest, with_leaders
 from triagekit.llm.minhash import MinHasher
 from triagekit.operators.graphs import connected_components
-from triagekit.operators.joins import join_spread
+from triagekit.operators.joins import join_spread, split_by_keys
 from triagekit.workspace import materialize
 
 THRESHOLD = 0.8
@@ -36,37 +36,46 @@ def minhash_groups(
     """Each row's ``doc_id`` and ``component_id``, the least id that links lead to.
 
     No pair below ``threshold`` links. With the default 21 bands of 6 values, a pair exactly at 0.8
-    shares a band 998 times in 1000, and every such pair ends up in one group.
+    shares a band 998 times in 1000, and every such pair ends up in one group. Texts are signed where
+    they lie. Only those that share a band, and those that a bitmap mistakes for them, are shuffled.
 
     Equal texts are compared once, and null, empty and blank texts form one group. Repeated rows are
     all returned. A row without an id links too; ``component_id`` is null only if no row of its group
     has an id.
     """
     rows = docs.select("doc_id", "text", digest("text").alias("node"))
-    texts = materialize(rows.groupBy("node").agg(F.first("text").alias("text")), "texts")
-    buckets = materialize(_shared_buckets(texts, hasher, band_values), "buckets")
-    shingle_set = per_text(lambda text: np.unique(hasher.shingles(text).view(np.int64)), "array<long>")
-    candidates = texts.join(buckets.select("node"), "node", "left_semi")
-    sets = materialize(candidates.select("node", shingle_set("text").alias("shingles")), "shingles")
+    keys = _band_keys("text", hasher, band_values).alias("keys")
+    signed = materialize(rows.select("doc_id", "node", keys), "bands")
+    buckets = materialize(_shared_buckets(signed.select("node", "keys").distinct()), "buckets")
+    sets = materialize(_shingle_sets(rows, buckets.select("node"), hasher), "shingles")
 
     first_links = materialize(_links_to_pivots(buckets, sets, threshold), "links")
     grouped = buckets.join(connected_components(first_links), "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")), "buckets")
     links = first_links.union(_links_of_outsiders(grouped, sets, threshold, block_shingles))
-    members = materialize(rows.drop("text"), "members")
-    return with_leaders(members, links, "doc_id").selectExpr("doc_id", "leader AS component_id")
-
+    return with_leaders(signed.drop("keys"), links, "doc_id").selectExpr("doc_id", "leader AS component_id")
 
-def _shared_buckets(texts: DataFrame, hasher: MinHasher, band_values: int) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's least node as ``pivot``, for the buckets with several texts."""
 
-    def band_keys(text: bytes) -> list[int]:
-        signature, width = hasher.signature(text).tobytes(), 4 * band_values
+def _band_keys(text: str, hasher: MinHasher, band_values: int) -> Column:
+    def hash_bands(value: bytes) -> list[int]:
+        signature, width = hasher.signature(value).tobytes(), 4 * band_values
         starts = range(0, len(signature) - width + 1, width)
         return [xxhash.xxh3_64_intdigest(signature[start : start + width], start) >> 1 for start in starts]
 
-    keyed = materialize(texts.select("node", per_text(band_keys, "array<long>")("text").alias("keys")), "bands")
-    bands = keyed.select("node", F.explode("keys").alias("bucket"))
+    return per_text(hash_bands, "array<long>")(text)
+
+
+def _shingle_sets(rows: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The distinct ``shingles`` of each candidate ``node``. Every task sends at most one copy of a text."""
+    _, marked = split_by_keys(rows, candidates, ["node"])
+    texts = marked.groupBy("node").agg(F.first("text").alias("text")).join(candidates.distinct(), "node", "left_semi")
+    shingle_set = per_text(lambda text: np.unique(hasher.shingles(text).view(np.int64)), "array<long>")
+    return texts.select("node", shingle_set("text").alias("shingles"))
+
+
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and the bucket's least node as ``pivot``, for the buckets with several texts."""
+    bands = signed.select("node", F.explode("keys").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("texts"))
     return join_spread(bands, sizes.filter("texts > 1").drop("texts"), ["bucket"], "node", "inner")
 
