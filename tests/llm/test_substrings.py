@@ -105,5 +105,13 @@ def test_odd_rows_do_not_depend_on_partitioning(spark, partitions):
     assert_same_rows(result, [row + extra for row in expected])
 
 
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_a_passage_in_a_third_of_all_documents_stays_once_wherever_its_copies_meet(spark, partitions):
+    common, own = prose(0, 120), [prose(seed, 40) for seed in range(1, 301)]
+    texts = [f"{common}\n{text}\n{common}" if number % 3 == 0 else text for number, text in enumerate(own)]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)).repartition(partitions))
+    assert_same_rows(result, list(enumerate([f"{common}\n{own[0]}", *own[1:]])))
+
+
 def test_no_rows_give_no_rows(spark):
     assert deduplicated(spark, []) == []

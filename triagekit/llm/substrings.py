@@ -16,7 +16,8 @@ from triagekit.llm.chunking import Chunker
 from triagekit.llm.frames import spare_name
 from triagekit.workspace import materialize
 
-_STRETCH = "doc_id long, content int, start int, end int, high long, low long, repeat boolean"
+# A place holds a start in its upper 32 bits and a length in the lower. A known repeat has no digest.
+_STRETCH = "doc_id long, content int, place long, high long, low long"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _BYTES_COMPARED_IN_TASK = 8 * 2**20
 
@@ -48,53 +49,68 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), span
 
 
 def _repeats(docs: DataFrame, chunker: Chunker) -> DataFrame:
-    """Per document that has any, the stretches that are not the first with their digest.
+    """Per document that has any, the ascending places of the stretches that are not the first with their digest.
 
-    Each task first compares its own stretches, several megabytes of text at a time. Those it already
-    knows to be repeats are spread over the shuffle, so only one of each portion competes with the
-    others, however many documents share a passage.
+    Each task first compares its own stretches, several megabytes of text at a time, so only one of each
+    portion competes with the others, however many documents share a passage. The rest are known repeats.
+    They are joined into one row per passage and spread evenly over the shuffle.
     """
 
     def digest_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _BYTES_COMPARED_IN_TASK):
-                yield _stretch_rows(batch[part], chunker)
+                yield from _stretch_rows(batch[part], chunker)
 
     stretches = docs.select("doc_id", F.hash("text").alias("content"), "text").mapInArrow(digest_stretches, _STRETCH)
-    salt = F.when(F.col("repeat"), F.hash("doc_id", "content", "start"))
-    rivals = Window.partitionBy("high", "low", salt).orderBy(F.asc_nulls_last("doc_id"), "content", "start")
-    later = stretches.withColumn("turn", F.rank().over(rivals)).filter("repeat OR turn > 1")
-    found = later.groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    dealt = stretches.withColumn("high", F.coalesce("high", F.xxhash64("doc_id", "content", "place")))
+    rivals = Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "content", "place")
+    later = dealt.withColumn("turn", F.rank().over(rivals)).filter("low IS NULL OR turn > 1")
+    found = later.groupBy("doc_id", "content").agg(F.sort_array(F.collect_set("place")).alias("found"))
     return found.select(F.struct("doc_id", "content").alias("identity"), "found")
 
 
-def _stretch_rows(docs: pa.RecordBatch, chunker: Chunker) -> pa.RecordBatch:
-    """The stretches of some documents with their 128-bit digests, marked if these documents hold an earlier one."""
+def _stretch_rows(docs: pa.RecordBatch, chunker: Chunker) -> Iterator[pa.RecordBatch]:
+    """The stretches that come first among some documents, with their 128-bit digests, and then their repeats."""
     docs = docs.sort_by([("doc_id", "ascending"), ("content", "ascending")])
     identities = zip(docs["doc_id"].to_pylist(), docs["content"].to_pylist(), strict=True)
     starts, ends, digests, previous = [], [], [], None
-    for identity, text in zip(identities, each_text(docs["text"]), strict=True):
+    for number, (identity, text) in enumerate(zip(identities, each_text(docs["text"]), strict=True)):
         start, end = chunker.stretches(b"" if identity == previous else text)
         pieces = map(text.__getitem__, map(slice, start.tolist(), end.tolist()))
         digests.append(b"".join(map(xxhash.xxh3_128_digest, pieces)))
-        starts.append(start)
-        ends.append(end)
+        # With the document's number above them, the offsets of all documents lie on one line.
+        starts.append((number << 32) + start)
+        ends.append((number << 32) + end)
         previous = identity
-    owner = np.repeat(np.arange(len(docs)), list(map(len, starts)))
-    start, end = np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)
+    start, end = np.concatenate(starts), np.concatenate(ends)
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
 
-    order = np.lexsort(((owner << 32) + start, high))
-    repeat = np.zeros(len(order), bool)
-    repeat[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
-    owners = {name: docs[name].take(owner) for name in ("doc_id", "content")}
-    owners["doc_id"] = owners["doc_id"].cast(pa.int64())
-    return pa.record_batch(owners | {"start": start, "end": end, "high": high, "low": low, "repeat": repeat})
+    order = np.lexsort((start, high))
+    first = np.ones(len(order), bool)
+    first[order[1:]] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    yield _placed(docs, start[first], end[first], pa.array(high[first]), pa.array(low[first]))
+    start, end = _without_overlaps(start[~first], end[~first])
+    no_digest = pa.nulls(len(start), pa.int64())
+    yield _placed(docs, start, end, no_digest, no_digest)
+
+
+def _placed(docs: pa.RecordBatch, start: np.ndarray, end: np.ndarray, high: pa.Array, low: pa.Array) -> pa.RecordBatch:
+    owner, offset = np.divmod(start, 2**32)
+    owners = {"doc_id": docs["doc_id"].cast(pa.int64()).take(owner), "content": docs["content"].take(owner)}
+    return pa.record_batch(owners | {"place": (offset << 32) + end - start, "high": high, "low": low})
+
+
+def _without_overlaps(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest ascending intervals that cover what the given ones cover."""
+    start, end = np.sort(start), np.sort(end)
+    gaps = np.flatnonzero(start[1:] > end[:-1])
+    return np.concatenate([start[:1], start[gaps + 1]]), np.concatenate([end[gaps], end[-1:]])
 
 
 def _cut_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
     remaining, removed = [], []
-    starts, ends = (side.to_numpy() for side in found.values.flatten())
+    starts, lengths = np.divmod(found.values.to_numpy(), 2**32)
+    ends = starts + lengths
     for text, (first, stop) in zip(each_text(texts), pairwise(found.offsets.to_numpy().tolist()), strict=True):
         spans = _merged(text, zip(starts[first:stop].tolist(), ends[first:stop].tolist(), strict=True))
         remaining.append(_without(text, spans) if spans else None)
@@ -104,9 +120,9 @@ def _cut_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
 
 
 def _merged(text: bytes, stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Stretches that overlap, or have only white space between them, as single spans."""
+    """Ascending stretches that overlap, or have only white space between them, as single spans."""
     spans: list[tuple[int, int]] = []
-    for start, end in sorted(stretches):
+    for start, end in stretches:
         if spans and not text[spans[-1][1] : start].strip():
             spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:
