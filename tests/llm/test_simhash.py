@@ -94,7 +94,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, sample_data, tmp_path)
     assert_same_rows(simhash_near_duplicates(spark, str(tmp_path)), expected)
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+@pytest.fixture(params=["with a bitmap", "without a bitmap"])
+def either_plan(request, monkeypatch):
+    if request.param == "without a bitmap":
+        monkeypatch.setattr("triagekit.llm.simhash.MOST_MARKED", 0)
+
+
+def test_a_row_repeated_throughout_is_reduced_before_the_shuffle(spark):
+    own = [(number, prose(number, 30)) for number in range(1, 200)]
+    kept = drop_near_duplicates(documents(spark, own + [(None, prose(0, 30))] * 100))
+    assert_same_rows(kept, [*own, (None, prose(0, 30))])
+    assert "row_number(), 1, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_plan):
     one, two, three, four = (prose(seed, 50) for seed in range(4))
     rows = [(4, None), (3, ""), (None, one), (7, one), (7, one), (9, one.upper()), (7, two), (None, three), (1, four)]
     docs = with_clashing_columns(documents(spark, rows))

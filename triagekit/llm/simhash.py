@@ -9,13 +9,15 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from triagekit.llm.batches import per_text
-from triagekit.llm.frames import bounded_sample, spare_name
+from triagekit.llm.frames import bounded_sample
 from triagekit.llm.groups import Forest, with_leaders
 from triagekit.llm.vantage import ShardTree, close_pairs
+from triagekit.operators.joins import MARK_WORDS, split_by_keys
+from triagekit.operators.rows import top_rows
 from triagekit.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -25,6 +27,8 @@ SHARD_ROWS = 50_000
 # sample decides only how even the shards are; all fingerprints are then routed and compared.
 SAMPLE_PER_SHARD = 256
 SAMPLE_LIMIT = 500_000
+# With more duplicates than this, a bitmap of them would clear too few texts to be worth a second read.
+MOST_MARKED = 64 * MARK_WORDS
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -51,17 +55,27 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`simhash_groups`, with all its columns.
 
     It is the row with the least id; a row without an id stays only if its group has no other. Ties go
-    by a hash of the text, and of rows equal in id and text any one stays. The texts are shuffled once.
+    by a hash of the text, and of rows equal in id and text any one stays.
+
+    A bounded bitmap of the duplicates lets most other texts pass without a shuffle. Beyond ``MOST_MARKED``
+    duplicates all texts are shuffled once, with the same result. Each task sends a repeated row only once.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     prints = docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("node"))
     members = materialize(prints, "fingerprints")
     grouped = with_leaders(members, _spanning_links(members, max_distance, shard_rows), "identity")
-    key, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
-    leaders = grouped.filter("identity = leader").select(F.col("identity").alias(key))
-    kept = docs.withColumn(key, identity).join(leaders, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return numbered.filter(F.col(copy) == 1).drop(key, copy)
+    fates = grouped.groupBy("identity", F.expr("identity = leader AS leads")).count()
+    duplicates = materialize(fates.filter("count > 1 OR NOT leads"), "duplicates")
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        once = top_rows(rows, ["identity"], ["identity"], 1, "copy")
+        return once.join(duplicates.filter("NOT leads"), "identity", "left_anti").select("row.*")
+
+    whole = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    if duplicates.count() > MOST_MARKED:
+        return survivors(whole)
+    unique, marked = split_by_keys(whole, duplicates, ["identity"])
+    return unique.select("row.*").union(survivors(marked))
 
 
 def fingerprint_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS) -> DataFrame:
