@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from tests.support.build import deliver, envelope, frame, read_rows, stream_record, warehouse_row, write_table
 from tests.support.compare import rows_of, run_sql
 from triagekit.learning.forecast import forecast_volume
 from triagekit.learning.labels import predict_sentiment, train_priority, train_sentiment
+from triagekit.learning.themes import discover_themes
 from triagekit.learning.triage import enrich_by_learned_models
 from triagekit.plans import learning
 from triagekit.plans.intake import ticket_triage_learned
@@ -77,6 +81,31 @@ def test_themes_follow_issue_types_without_seeing_them(spark, sample_data):
         assert all(word in texts.lower() for word in keywords.split())
 
 
+def test_themes_are_learned_from_every_ticket_in_tasks_of_bounded_size(spark):
+    # Made up for the test: 40 MB of text in one partition, nearly all of it copies of one padded ticket.
+    tickets = spark.range(400, numPartitions=1).selectExpr(
+        "id", "if(id < 40, 'Invoice wrong', 'Login fails') AS subject", "repeat('0', 100000) AS description"
+    )
+    fit, parts = KMeans.fit, []
+
+    def watched_fit(learner, vectors):
+        parts.extend(row["count"] for row in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, vectors)
+
+    with patch.object(KMeans, "fit", watched_fit):
+        themed = discover_themes(tickets, themes=2)
+    assert sum(parts) == 400
+    assert max(parts) * 100_000 <= 16 * 2**20
+    assert sorted(themed.select("id", "theme_tickets", "keywords").collect()) == [
+        (number, 40, "invoice wrong") if number < 40 else (number, 360, "fails login") for number in range(400)
+    ]
+
+
+def test_no_tickets_give_no_themes(spark):
+    themed = discover_themes(frame(spark, "id long, subject string, description string", []))
+    assert (themed.columns, themed.count()) == (["id", "theme", "theme_tickets", "keywords"], 0)
+
+
 def test_the_forecast_beats_a_flat_mean(spark, sample_data):
     forecast = learning.forecast_ticket_volume(spark, sample_data / "sf0.1").toPandas()
     past = last_rows(sample_data / "sf0.1").query("submitted_at < @HOLDOUT")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -16,6 +18,11 @@ from triagekit.workspace import materialize
 # A subject says what the ticket is about, while much of a description is background.
 SUBJECT_WEIGHT = 3
 SHORTEST_KEYWORD = 3
+# About so much text goes to one task. Its vectors are several times as large, and are read in every pass.
+TASK_TEXT_BYTES = 16 * 2**20
+
+# What a ticket counts for besides its text, so that very short ones fill a task too.
+_TICKET_BYTES = 64
 
 
 def discover_themes(
@@ -24,11 +31,13 @@ def discover_themes(
     """Replace ``subject`` and ``description`` by a ``theme``, its ``theme_tickets`` and its ``keywords``."""
     subject = F.flatten(F.array_repeat(text_words("subject"), SUBJECT_WEIGHT))
     terms = F.concat(subject, F.array_distinct(text_words("description")))
-    described = tickets.withColumn("terms", terms).drop("subject", "description")
+    described = _in_bounded_parts(tickets).withColumn("terms", terms).drop("subject", "description")
     hashing = HashingTF(inputCol="terms", outputCol="frequencies", numFeatures=dimensions)
-    with cached(hashing.transform(described)) as counted:
-        assigned = described.withColumn("theme", F.lit(0)) if counted.isEmpty() else _cluster(counted, themes, seed)
-        assigned = materialize(assigned.select(*described.columns, "theme"), "themes")
+    # A cached array spends 16 bytes or more on every word, so the terms wait as one string.
+    with cached(hashing.transform(described).withColumn("terms", F.array_join("terms", " "))) as counted:
+        themed = counted.withColumn("theme", F.lit(0)) if counted.isEmpty() else _cluster(counted, themes, seed)
+        worded = themed.withColumn("terms", F.split("terms", " "))
+        assigned = materialize(worded.select(*described.columns, "theme"), "themes")
     summaries = materialize(summarize_themes(assigned, keywords), "theme-keywords")
     return lookup(assigned, summaries, ["theme"]).select(*assigned.drop("terms").columns, "theme_tickets", "keywords")
 
@@ -46,6 +55,21 @@ def summarize_themes(assigned: DataFrame, keywords: int) -> DataFrame:
     )
 
 
+def _in_bounded_parts(tickets: DataFrame) -> DataFrame:
+    """Deal the tickets out evenly if a partition holds more text than one task should.
+
+    Spark splits files by their compressed size, which says little about the text in them. The new
+    parts are sorted, because k-means draws its first centres by position.
+    """
+    size = F.octet_length(F.concat_ws(" ", "subject", "description")) + _TICKET_BYTES
+    parts = tickets.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    count, total, largest = parts.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    if not count or largest <= TASK_TEXT_BYTES:
+        return tickets
+    dealt = tickets.repartition(max(count, math.ceil(total / TASK_TEXT_BYTES)))
+    return dealt.sortWithinPartitions("subject", "description")
+
+
 def _cluster(counted: DataFrame, themes: int, seed: int) -> DataFrame:
     weighted = IDF(inputCol="frequencies", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
