@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import tracemalloc
 import urllib.error
 from dataclasses import replace
 from unittest.mock import Mock, patch
@@ -18,7 +19,7 @@ from triagekit.inference.model import Model, ask
 from triagekit.inference.prompts import Prompt
 from triagekit.plans import enrichment
 from triagekit.plans.statements import statement
-from triagekit.schemas import TEXT, record
+from triagekit.schemas import LONG, TEXT, record
 
 REQUEST = Request("Be brief.", "Hello", temperature=0.5, max_tokens=9)
 
@@ -62,6 +63,25 @@ def test_each_row_is_asked_once_and_gets_its_own_answer(spark, tmp_path):
     assert all(answer == f"Echo {word}" for word, answer in echoes)
 
 
+def test_a_task_holds_only_a_few_megabytes_of_its_prompts_at_a_time(spark):
+    def measure(request):
+        _, held = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return json.dumps({"output": {"held": held, "length": len(request.prompt)}})
+
+    def connect():
+        tracemalloc.start()
+        return measure
+
+    rows = spark.newSession().range(1000).selectExpr("id", "rpad(string(id), 40000, '.') AS text")
+    prompt = Prompt("Measure", "{text}", record(held=LONG, length=LONG))
+    answered = ask(rows, Model(connect), prompt, CallSettings(0, 9, tasks=1))
+    ids, lengths, held = zip(*rows_of(answered, "id", "output.length", "output.held"), strict=True)
+    assert sorted(ids) == list(range(1000))
+    assert set(lengths) == {40000}
+    assert 0 < max(held) < 16 * 2**20
+
+
 def test_an_endpoint_gets_the_request_and_the_token_from_the_environment(monkeypatch):
     monkeypatch.setenv("DESK_TOKEN", "made-up-token")
     send = Mock(return_value=io.BytesIO(b'{"choices": [{"message": {"content": "Hi"}}]}'))

@@ -15,6 +15,7 @@ from triagekit.inference.calls import CallSettings, Client, Request, call_with_r
 from triagekit.inference.completions import parse_completions
 from triagekit.inference.prompts import Prompt
 from triagekit.schemas import INT, TEXT, record
+from triagekit.session import use_small_batches
 from triagekit.sources.tables import AppendTable, new_batch
 from triagekit.workspace import materialize, new_location
 
@@ -53,9 +54,10 @@ def ask(rows: DataFrame, model: Model, prompt: Prompt, settings: CallSettings, w
     Adds ``attempts``, the ``error_code`` of a call that got no answer, the parsed ``output`` and its
     ``problem``. Equal requests are sent once. They go out chunk by chunk, each chunk's answers are
     written to a journal, and what that holds is never asked again. A lost task therefore repeats only
-    its share of the chunk in flight.
+    its share of the chunk in flight. However large a chunk is, Python holds a few megabytes of it at a time.
     """
     spark = rows.sparkSession
+    use_small_batches(spark)
     informed = model.attach(rows, settings) if model.attach else rows.withColumn("context", F.lit(None).cast(TEXT))
     content = F.to_json(F.array(F.lit(prompt.system_message), prompt.render(), "context"))
     stored = materialize(informed.withColumn("request", F.when(F.expr(where), F.sha2(content, 256))), "requests")

@@ -14,20 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-T = TypeVar("T")
-
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
-
+from triagekit.session import use_small_batches
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python 4 MiB at a time, unless it has chosen a size itself.
-
-    A batch is copied several times outside the JVM's heap, so with Spark's default each task that
-    reads texts takes hundreds of megabytes there.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+T = TypeVar("T")
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

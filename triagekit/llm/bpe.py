@@ -20,9 +20,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triagekit.llm.batches import each_text, once_per_worker, use_small_batches
+from triagekit.llm.batches import each_text, once_per_worker
 from triagekit.llm.tokens import Encoder, build_encoder, from_ids, latin_word_shortcut, pack_ids, token_ids
 from triagekit.llm.transducer import MergeTransducer
+from triagekit.session import use_small_batches
 
 # Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and number the others from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.llm.batches import each_text, text_slices, use_small_batches
+from triagekit.llm.batches import each_text, text_slices
 from triagekit.llm.chunking import Chunker
 from triagekit.llm.frames import spare_name
+from triagekit.session import use_small_batches
 from triagekit.workspace import materialize
 
 # A place holds a start in its upper 32 bits and a length in the lower. A known repeat has no digest.

@@ -17,7 +17,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from triagekit.llm.batches import each_text, once_per_worker, text_slices, use_small_batches
+from triagekit.llm.batches import each_text, once_per_worker, text_slices
+from triagekit.session import use_small_batches
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"

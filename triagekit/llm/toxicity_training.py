@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.llm.batches import each_text, per_text, text_slices, use_small_batches
+from triagekit.llm.batches import each_text, per_text, text_slices
 from triagekit.llm.frames import bounded_sample
 from triagekit.llm.lexicon import ANY_ENDING
 from triagekit.llm.toxicity import ToxicityModel, score_toxicity, split_words, term_matcher
+from triagekit.session import use_small_batches
 from triagekit.workspace import materialize, scratch
 
 EXAMPLES_PER_CLASS = 30_000
